@@ -1,0 +1,85 @@
+"""Read raw tables as streams, and run a stream until it has caught up."""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tillbook.sources import schemas
+from tillbook.sources.raw import SCHEMAS, RawTables
+from tillbook.sources.tables import Table
+from tillbook.sources.warehouse import Warehouse
+from tillbook.support.files import Folder
+from tillbook.support.parallel import run_together
+
+# A backlog is worked off in at least this many batches, of at most this many files each.
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
+ROWS_PER_FILE = 100_000
+
+# State that never expires has to live off the heap, and be checkpointed by its changes only.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def read_stream(raw: RawTables, warehouse: Warehouse, table: str) -> DataFrame:
+    """A raw table as a stream with its declared schema.
+
+    A folder is followed in place, so files that arrive later are picked up. Spark can't stream
+    from a single file; such a table is cut into a few files in the warehouse, once.
+    """
+    folder = raw.path(table)
+    if Folder(raw.spark, folder).is_file():
+        folder = _cut_into_files(raw, table, warehouse)
+    schema = schemas.ddl(SCHEMAS[table])
+    files = len(raw.spark.read.schema(schema).parquet(folder).inputFiles())
+    per_batch = min(max(1, math.ceil(files / MIN_BATCHES)), MAX_FILES_PER_BATCH)
+    reader = raw.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(folder)
+
+
+def read_streams(raw: RawTables, warehouse: Warehouse, *tables: str) -> list[DataFrame]:
+    return run_together(raw.spark, *(partial(read_stream, raw, warehouse, name) for name in tables))
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with those of ``STATE_SETTINGS`` that the session leaves open."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        return writer.start()
+    finally:
+        # The stream has taken its own copy of the settings.
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything that has arrived since the stream last ran, then stop."""
+    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+
+
+def _cut_into_files(raw: RawTables, table: str, warehouse: Warehouse) -> str:
+    pieces = Table(raw.spark, f"{warehouse.folder}/stream_sources/{table}")
+    source = raw.fingerprint(table)
+    if not pieces.exists():
+        pieces.publish(_in_pieces(raw.read(table)), source)
+    elif pieces.label() != source:
+        raise ValueError(f"{raw.path(table)} changed under a stream; deliver new rows as a folder")
+    return pieces.folders()[0]
+
+
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    """Spread rows over whole batches of files, keeping neighbours in the file together."""
+    files = MIN_BATCHES * max(1, math.ceil(rows.count() / MIN_BATCHES / ROWS_PER_FILE))
+    placed = rows.withColumn("position", F.col("_metadata.row_index"))
+    return placed.repartitionByRange(files, "position").drop("position")
