@@ -1,0 +1,117 @@
+"""Explain the reconciliation's anomalies, and cross-check the raw data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.models import anomaly_rules
+from tillbook.operators import audits, causes, reconciliation
+from tillbook.plans.inputs import facts_of
+from tillbook.sources.raw import RawTables
+from tillbook.support.scratch import materialize
+
+
+def recon_item_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The item fact's side of the reconciliation: unrounded sums per completed order and day."""
+    return reconciliation.item_side_totals(facts_of(spark, data_dir, output_dir).item_fact())
+
+
+def recon_order_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The order fact's side of the reconciliation: unrounded sums per completed order and day."""
+    return reconciliation.order_side_totals(facts_of(spark, data_dir, output_dir).order_fact())
+
+
+def recon_daily_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How many orders fail reconciliation, and by how much, per day and payment method."""
+    facts = facts_of(spark, data_dir, output_dir)
+    return reconciliation.daily_summary(facts.reconciliation_report())
+
+
+def recon_anomaly_causes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each order that fails reconciliation, tagged with its known causes or as unexplained."""
+    return causes.anomaly_causes(_diagnosis(spark, data_dir, output_dir))
+
+
+def recon_anomaly_patterns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learnt rules for which orders fail reconciliation, overall and where no cause is known."""
+    raw = RawTables(spark, data_dir)
+    traits = anomaly_rules.order_traits(raw.lines, raw.orders)
+    return anomaly_rules.learn_anomaly_rules(_diagnosis(spark, data_dir, output_dir), traits)
+
+
+def recon_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    payment_method: str = "GoFood",
+) -> DataFrame:
+    """The items behind a payment method's discounted anomalies, beside the order's differences."""
+    report, items = _report_with_items(
+        spark, data_dir, output_dir, *reconciliation.DRILLDOWN_COLUMNS
+    )
+    return reconciliation.drilldown(report, items, payment_method)
+
+
+def fact_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the two facts describe differently, because their rules differ."""
+    return audits.fact_rule_differences(RawTables(spark, data_dir).orders)
+
+
+def dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines whose money never reaches the item fact.
+
+    The reason is 'no_order', 'empty_bundle', or for a modifier 'no_parent' or 'sku_mismatch'.
+    """
+    raw = RawTables(spark, data_dir)
+    return audits.dropped_lines(raw.lines, raw.orders)
+
+
+def unallocated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax and additional charges that reach no item, because of 'no_lines' or 'no_weight'."""
+    raw = RawTables(spark, data_dir)
+    return audits.unallocated_charges(raw.lines, raw.orders)
+
+
+def embedded_lines_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that an order lists but the line table lacks, and the other way round."""
+    raw = RawTables(spark, data_dir)
+    return audits.embedded_lines_check(raw.lines, raw.orders)
+
+
+def payment_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose payments miss the amount due, or don't fit the three payment slots."""
+    return audits.payment_balance_check(RawTables(spark, data_dir).orders)
+
+
+def promo_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose stated reductions disagree with their own lists or their lines' lists."""
+    raw = RawTables(spark, data_dir)
+    return audits.promo_totals_check(raw.lines, raw.orders)
+
+
+def _diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    report, items = _report_with_items(spark, data_dir, output_dir, "sic")
+    return causes.diagnose(report, items, raw.lines, raw.orders, raw.product_master)
+
+
+def _report_with_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *columns: str
+) -> tuple[DataFrame, DataFrame]:
+    """The report and the item fact, with at least ``columns``, computing the items only once."""
+    facts = facts_of(spark, data_dir, output_dir)
+    if output_dir:
+        return facts.reconciliation_report(), facts.item_fact()
+    needed = dict.fromkeys((*reconciliation.ITEM_COLUMNS, *columns))
+    items = materialize(facts.item_fact().select(*needed), "items")
+    return reconciliation.reconcile(items, facts.order_fact()), items

@@ -1,0 +1,85 @@
+"""Links, patterns, estimates and predictions drawn from the raw tables."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.models import cancellation, demand, pickup_time, recommendations, segments
+from tillbook.operators import ancestry, baskets, estimates, identity
+from tillbook.plans.inputs import DEFAULT_START
+from tillbook.sources.raw import RawTables
+from tillbook.sources.warehouse import Warehouse
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each account, found through chains of shared phones and emails."""
+    return identity.identity_clusters(RawTables(spark, data_dir).orders)
+
+
+def line_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's top product and depth, or whether its chain of parents is broken or loops."""
+    return ancestry.resolve_roots(RawTables(spark, data_dir).lines)
+
+
+def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for new bundles: two to four products in at least 5 and 0.1% of all baskets."""
+    return baskets.frequent_sets(RawTables(spark, data_dir).lines)
+
+
+def approx_distinct_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimated distinct customers per outlet and month and across both.
+
+    Publishes one sketch per outlet and day, and merges these for every level.
+    """
+    daily = estimates.daily_customer_sketches(RawTables(spark, data_dir).orders)
+    stored = Warehouse(spark, output_dir).publish("daily_customer_sketches", daily)
+    return estimates.distinct_customers(stored)
+
+
+def approx_service_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and tail of waiting times, per outlet and delivery method."""
+    return estimates.service_percentiles(RawTables(spark, data_dir).orders)
+
+
+def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared or house accounts: those on about 1% or more of all orders that have an account."""
+    return estimates.heavy_accounts(RawTables(spark, data_dir).orders)
+
+
+def pickup_time_estimate(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_START
+) -> DataFrame:
+    """The estimated pickup time of each order from ``cutoff`` on, learnt from earlier orders."""
+    return pickup_time.estimate_pickup_times(RawTables(spark, data_dir).orders, cutoff)
+
+
+def cancellation_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_START
+) -> DataFrame:
+    """The chance that each order from ``cutoff`` on is cancelled or refunded."""
+    return cancellation.score_cancellation_risk(RawTables(spark, data_dir).orders, cutoff)
+
+
+def outlet_demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_START
+) -> DataFrame:
+    """Each outlet's forecast and actual orders per day, from ``cutoff`` to the month's end."""
+    return demand.forecast_demand(RawTables(spark, data_dir).orders, cutoff)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's tier, one of five clusters by recency, frequency and spending."""
+    return segments.segment_customers(RawTables(spark, data_dir).orders)
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_START
+) -> DataFrame:
+    """Five products for each customer to try next, learnt from purchases before ``cutoff``."""
+    raw = RawTables(spark, data_dir)
+    purchases = recommendations.purchases_before(raw.lines, raw.orders, cutoff)
+    return recommendations.recommend_products(purchases)

@@ -1,0 +1,74 @@
+"""The item-level steps of the item fact, each on its own."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.functions.variants import RECIPE_PHRASES, SERVING_PHRASES
+from tillbook.operators import items, products, promotions
+from tillbook.sources.raw import RawTables
+
+
+def plain_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sold item for each product that isn't a bundle, with its modifiers folded in."""
+    raw = RawTables(spark, data_dir)
+    return items.plain_items(raw.lines, raw.orders)
+
+
+def bundle_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sold item for each component of a bundle, with its share of the bundle's money."""
+    raw = RawTables(spark, data_dir)
+    return items.bundle_items(raw.lines, raw.orders)
+
+
+def bag_charge_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's additional charge as a sold item of its own, a paper bag."""
+    return items.bag_charge_items(items.product_items(_priced(spark, data_dir)))
+
+
+def sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All plain items, bundle items and bags, with the tax contained in their reductions."""
+    return items.sold_items(_priced(spark, data_dir))
+
+
+def item_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold item's quantity, subtotal, discount, tax, total, unit price and tax code."""
+    return items.item_money(sold_items(spark, data_dir))
+
+
+def item_promo_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold item's first three promotion names and values."""
+    return items.item_promo_slots(sold_items(spark, data_dir))
+
+
+def item_serving_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sold item was served: iced or hot, with how much ice, in which size."""
+    return items.item_variants(sold_items(spark, data_dir), *SERVING_PHRASES)
+
+
+def item_recipe_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold item's milk, sugar, syrup, shots, topping, bean, foam and flavour."""
+    return items.item_variants(sold_items(spark, data_dir), *RECIPE_PHRASES)
+
+
+def item_promo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discounts and promotions listed on each order's items, totalled by name."""
+    return promotions.item_promo_totals(items.product_items(_priced(spark, data_dir)))
+
+
+def gofood_promo_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's promotion slots, with GoFood's generic names replaced by those on its items."""
+    raw = RawTables(spark, data_dir)
+    named = promotions.order_promotions(raw.orders, items.product_lists(raw.lines))
+    return named.drop("promoAmountTotal")
+
+
+def master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sold product codes the product master lacks or repeats, and the revenue affected."""
+    raw = RawTables(spark, data_dir)
+    return products.master_coverage(sold_items(spark, data_dir), raw.product_master)
+
+
+def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return items.priced_lines(raw.lines, raw.orders)

@@ -1,0 +1,59 @@
+"""The line-level steps of the item fact, each on its own."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.operators import bundles, items, lines, modifiers, products, proration
+from tillbook.sources.raw import RawTables
+from tillbook.sources.warehouse import Warehouse
+
+
+def line_proration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line with its share of the order's tax and additional charge in place of the till's."""
+    raw = RawTables(spark, data_dir)
+    return proration.line_proration(raw.lines, raw.orders)
+
+
+def line_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each line is a plain product, a bundle or a modifier, and lies inside a bundle."""
+    return lines.line_roles(RawTables(spark, data_dir).lines)
+
+
+def line_promo_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's listed discounts and promotions as three amount slots and a total."""
+    return lines.line_promo_amounts(RawTables(spark, data_dir).lines)
+
+
+def line_promo_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each line's effective discounts and promotions, largest first.
+
+    Also publishes ``line_promo_lists``, which has every line with its ranking as one JSON list.
+    """
+    promo_lists = lines.ranked_promo_lists(RawTables(spark, data_dir).lines)
+    return lines.promo_ranks(Warehouse(spark, output_dir).publish("line_promo_lists", promo_lists))
+
+
+def modifier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modifiers of each product as one row of joined names and summed money."""
+    raw = RawTables(spark, data_dir)
+    return modifiers.modifier_rollup(raw.lines, raw.orders)
+
+
+def bundle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components of each bundle, with their share of it by quantity."""
+    raw = RawTables(spark, data_dir)
+    return items.bundle_components(raw.lines, raw.orders)
+
+
+def bundle_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bundle's promotions, with GoFood's named after the bundle and equal entries merged."""
+    return bundles.bundle_promotions(RawTables(spark, data_dir).lines)
+
+
+def line_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product line with its category, once per listing of its code in the product master."""
+    raw = RawTables(spark, data_dir)
+    return products.line_categories(raw.lines, raw.product_master)

@@ -1,0 +1,113 @@
+"""Run each stream until it has caught up with the raw tables, and return the table it keeps.
+
+Given the same ``output_dir`` again, a stream carries on where it stopped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.operators.reconciliation import DIFFERENCES
+from tillbook.sources.raw import FEED, LINES, ORDER_UPDATES, ORDERS, RawTables
+from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming import aggregates, facts
+from tillbook.streaming.replay import catch_up, read_stream, read_streams
+from tillbook.streaming.sinks import upsert_into
+
+# The columns of each live fact that its job reports back.
+_ORDER_DIGEST = (
+    "refId",
+    "message_id",
+    "storeId",
+    "localDate",
+    "localWeek",
+    "paymentMethod1",
+    "paymentMethod",
+    "orderType",
+    "paymentStatus",
+    "subTotal",
+    "discount",
+    "total",
+    "tax",
+    "nettSales",
+    "items_qty",
+    "food_qty",
+)
+_ITEM_DIGEST = (
+    "refId",
+    "localDate",
+    "paymentStatus",
+    "sic",
+    "globalProductName",
+    "bundleItemId",
+    "variantSize",
+    "variantMilkType",
+    "items_quantity",
+    "items_subTotal",
+    "items_discount",
+    "items_total",
+    "items_tax",
+)
+
+
+def stream_order_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the order fact current from till messages, across redeliveries and resent orders."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    catch_up(spark, facts.maintain_order_fact(read_stream(raw, warehouse, FEED), warehouse))
+    return warehouse.table("live_order_fact").read().select(*_ORDER_DIGEST)
+
+
+def stream_item_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the item fact current while orders and lines arrive on separate streams."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    orders, lines = read_streams(raw, warehouse, ORDERS, LINES)
+    catch_up(spark, facts.maintain_item_fact(orders, lines, raw.product_master, warehouse))
+    return warehouse.table("live_item_fact").read().select(*_ITEM_DIGEST)
+
+
+def stream_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a list of the orders that fail reconciliation, withdrawing those that late rows mend."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    orders, lines = read_streams(raw, warehouse, ORDERS, LINES)
+    catch_up(spark, facts.maintain_anomalies(orders, lines, raw.product_master, warehouse))
+    anomalies = warehouse.table("live_anomalies").read()
+    return anomalies.select("RefId", "LocalDate", "paymentMethod1", *DIFFERENCES)
+
+
+def stream_order_line_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep track of which orders are complete and which still wait for their order or lines."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    orders, lines = read_streams(raw, warehouse, ORDERS, LINES)
+    states = aggregates.order_completeness(orders, lines)
+    return _caught_up(states, warehouse, "live_order_completeness")
+
+
+def stream_hourly_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep hourly sales per outlet right when offline tills send orders late or twice."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    totals = aggregates.hourly_sales(read_stream(raw, warehouse, ORDERS))
+    return _caught_up(totals, warehouse, "live_hourly_sales")
+
+
+def stream_order_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each order's latest status, despite redelivered and out-of-order updates."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
+    states = aggregates.order_state(read_stream(raw, warehouse, ORDER_UPDATES))
+    return _caught_up(states, warehouse, "live_order_state")
+
+
+def _caught_up(aggregate: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    catch_up(warehouse.spark, upsert_into(aggregate, warehouse, name))
+    return warehouse.table(name).read()

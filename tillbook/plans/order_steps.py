@@ -1,0 +1,54 @@
+"""The order-level steps of the facts, each on its own."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.operators import orders, promotions
+from tillbook.sources.raw import RawTables
+
+
+def order_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity, customer, store and calendar columns of each order row."""
+    return orders.order_header(RawTables(spark, data_dir).orders)
+
+
+def order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order row's three payment slots and the payment method it is reported under.
+
+    A delivery platform replaces the first payment's type. Wastage and staff meals are reported as
+    such, however they were rung up.
+    """
+    return orders.order_payments(RawTables(spark, data_dir).orders)
+
+
+def order_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order row's delivery method, order type and payment status, in both facts' forms."""
+    return orders.order_classification(RawTables(spark, data_dir).orders)
+
+
+def order_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order row's money as in the order fact, with GoFood's discounts grossed up by 11%."""
+    return orders.order_money(RawTables(spark, data_dir).orders)
+
+
+def order_money_item_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order row's money as in the item fact, with GoFood's discounts read from its lists."""
+    return orders.order_money_item_form(RawTables(spark, data_dir).orders)
+
+
+def embedded_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line list embedded in each order row, flattened to one row per entry."""
+    return orders.embedded_lines(
+        RawTables(spark, data_dir).orders, "order_detail_id", "product_type"
+    )
+
+
+def order_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of items and of food items that each order lists."""
+    return orders.order_item_counts(RawTables(spark, data_dir).orders)
+
+
+def order_promo_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's first three discounts or promotions, and the total of all of them."""
+    return promotions.order_promo_slots(RawTables(spark, data_dir).orders)

@@ -1,0 +1,72 @@
+"""The two facts, their reconciliation, the extracts, and the run that publishes them all."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.jobs.reporting import Publisher, run_reporting
+from tillbook.plans.inputs import DEFAULT_START, facts_of
+from tillbook.sources.raw import RawTables
+from tillbook.sources.warehouse import Warehouse
+
+
+def order_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The order fact: each order row in the published 80 columns, newest first."""
+    return facts_of(spark, data_dir, output_dir).order_fact().orderBy(F.desc("createdAt"))
+
+
+def item_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The item fact: each sold item in the published 95 columns, newest first."""
+    fact = facts_of(spark, data_dir, output_dir).item_fact()
+    return fact.orderBy(F.desc("localTime"), "refId")
+
+
+def reconciliation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish both facts, compare them per order and day, and publish the comparison.
+
+    An order is an anomaly if its items' subtotal, discount, total or tax differs from its own. Rows
+    come newest day first.
+    """
+    report = _publisher(spark, data_dir, output_dir).reconciliation_report()
+    return report.orderBy(F.desc("LocalDate"), "RefId")
+
+
+def extract_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = DEFAULT_START
+) -> DataFrame:
+    """Export the raw orders from ``start`` on, without their embedded line lists."""
+    return _publisher(spark, data_dir, output_dir).extract_orders(start)
+
+
+def extract_order_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = DEFAULT_START
+) -> DataFrame:
+    """Export the raw lines of the orders placed from ``start`` on."""
+    return _publisher(spark, data_dir, output_dir).extract_order_details(start)
+
+
+def extract_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = DEFAULT_START
+) -> DataFrame:
+    """Publish the reconciliation report and export its rows from ``start`` on."""
+    return _publisher(spark, data_dir, output_dir).extract_reconciliation(start)
+
+
+def reporting_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = DEFAULT_START
+) -> DataFrame:
+    """Publish both facts, the reconciliation report and the three extracts, and count them.
+
+    Input schemas are checked before anything is written. A run that was stopped resumes with the
+    datasets that it hadn't finished.
+    """
+    return run_reporting(RawTables(spark, data_dir), Warehouse(spark, output_dir), start)
+
+
+def _publisher(spark: SparkSession, data_dir: str, output_dir: str | None) -> Publisher:
+    return Publisher(RawTables(spark, data_dir), Warehouse(spark, output_dir))

@@ -1,0 +1,73 @@
+"""Sales reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.operators import product_sales, sales
+from tillbook.operators.item_fact import ordered_items
+from tillbook.plans.inputs import facts_of
+from tillbook.sources.raw import RawTables
+
+
+def daily_outlet_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Sales per outlet and day, with the average ticket and a seven-day total."""
+    return sales.daily_outlet_sales(facts_of(spark, data_dir, output_dir).order_fact())
+
+
+def monthly_sales_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Sales by month, order type and outlet, with subtotals and a grand total."""
+    return sales.monthly_sales_rollup(facts_of(spark, data_dir, output_dir).order_fact())
+
+
+def weekly_channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales of each delivery platform and of the shops, with share and growth."""
+    return sales.weekly_channel_growth(RawTables(spark, data_dir).orders)
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money taken per outlet, month and payment type, split payments included."""
+    return sales.payment_mix(RawTables(spark, data_dir).orders)
+
+
+def promo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly use and cost of each discount and promotion, against the sales it came with."""
+    return sales.promo_performance(RawTables(spark, data_dir).orders)
+
+
+def wastage_and_staff_meals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value written off as wastage or staff meals per outlet and month, and its share of sales."""
+    return sales.wastage_and_staff_meals(RawTables(spark, data_dir).orders)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention and spending of customers, grouped by the month of their first order."""
+    return sales.customer_cohorts(RawTables(spark, data_dir).orders)
+
+
+def top_products_per_outlet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The ten products with the most units per outlet and month, bundled units included."""
+    return product_sales.top_products_per_outlet(facts_of(spark, data_dir, output_dir).item_fact())
+
+
+def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item sales per month, order type and category; a code listed twice counts once."""
+    raw = RawTables(spark, data_dir)
+    items = ordered_items(raw.lines, raw.orders)
+    return product_sales.category_monthly_sales(items, raw.product_master)
+
+
+def variant_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How often each size, milk, sugar level and other variant is chosen for each product."""
+    return product_sales.variant_mix(facts_of(spark, data_dir, output_dir).item_fact())
+
+
+def bundle_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which products are picked inside each bundle, and the revenue and discount they carry."""
+    return product_sales.bundle_mix(facts_of(spark, data_dir, output_dir).item_fact())

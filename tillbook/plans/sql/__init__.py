@@ -1,0 +1,44 @@
+"""What each exact query returns, stated a second time in plain DuckDB SQL.
+
+The statements favour obviousness over speed, and the tests hold the Spark queries against them.
+Each file is one ``SELECT`` over the raw tables. It may read another file by its name after
+``FROM`` or ``JOIN``, or embed it as ``${name}`` to run it over substituted input tables.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+from tillbook.sources.fact_schemas import ITEM_FACT, ORDER_FACT
+
+_FOLDER = files(__name__)
+
+# The facts' files state only the filled columns; the published layout supplies the null ones.
+_LAYOUTS = {"order_fact": ORDER_FACT, "item_fact": ITEM_FACT}
+
+
+def statement(name: str) -> str:
+    """The self-contained statement for a query, with the files that it reads as ``WITH`` steps."""
+    steps: dict[str, str] = {}
+    _add_step(name, steps)
+    clauses = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
+
+
+def has_statement(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
+def _add_step(name: str, steps: dict[str, str]) -> None:
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+        if source not in steps and has_statement(source):
+            _add_step(source, steps)
+    if name in _LAYOUTS:
+        columns = (
+            f'NULL::{data_type.removesuffix("_ntz")} AS "{column}"'
+            for column, data_type in _LAYOUTS[name].items()
+        )
+        text = f"SELECT {', '.join(columns)} WHERE false\nUNION ALL BY NAME\n{text}"
+    steps[name] = re.sub(r"\$\{(\w+)\}", lambda embedded: statement(embedded[1]), text)

@@ -1,0 +1 @@
+SELECT * FROM reconciliation_report WHERE LocalDate >= DATE '2026-03-01'

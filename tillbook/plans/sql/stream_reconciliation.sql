@@ -1,0 +1,3 @@
+SELECT RefId, LocalDate, paymentMethod1, COLUMNS('_Difference$')
+FROM reconciliation_report
+WHERE Is_Anomaly
