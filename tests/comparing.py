@@ -33,8 +33,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not differing, f"{differing} in {got}"
+        missed = {name: value for name, value in wanted.items() if not _same(got[name], value)}
+        assert not missed, f"expected {missed} in {got}"
 
 
 def records(result: DataFrame, *columns: str) -> list[tuple]:

@@ -1,3 +1 @@
 """Point-of-sale reporting on Spark: order and item facts, their reconciliation, and reports."""
-
-__version__ = "0.1.0"

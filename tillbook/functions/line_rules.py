@@ -23,6 +23,10 @@ def is_product() -> Column:
     return F.col("product_modifier_id").isNull()
 
 
+def has_parent() -> Column:
+    return F.col("parent_order_detail_id").isNotNull()
+
+
 @cache
 def is_bundle() -> Column:
     """Whether the line is a product made of components. Never null."""

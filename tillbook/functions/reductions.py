@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -17,19 +18,17 @@ GENERIC_PROMOTION = "GoFood Promotion"
 
 RANKED_TYPE = "array<struct<promo_name: string, promo_amount: double>>"
 
-_FIELDS = ("discount_name", "discount_amount", "promotion_name", "promotion_amount")
-
 
 @cache
-def listed_reductions() -> Column:
-    """A raw row's discounts, then its promotions, as an array of ``name`` and ``amount``."""
-    return _named_amounts(("discounts", "promotions"), "discount", "promotion")
+def listed_reductions(*parts: str) -> Column:
+    """A raw row's discounts, then its promotions, with ``parts`` out of "name" and "amount"."""
+    return _reductions(("discounts", "promotions"), ("discount", "promotion"), parts)
 
 
 @cache
-def item_reductions() -> Column:
+def item_reductions(*parts: str) -> Column:
     """The same for a sold item, where an entry's promotion fields win over its discount fields."""
-    return _named_amounts(("i_promotions", "i_discounts"), "promotion", "discount")
+    return _reductions(("i_promotions", "i_discounts"), ("promotion", "discount"), parts)
 
 
 def discount_amounts() -> Column:
@@ -52,7 +51,7 @@ def ranked_reductions() -> Column:
 
     The sort is stable, so equal amounts keep their list order.
     """
-    effective = F.filter(listed_reductions(), lambda entry: entry["amount"] > 0)
+    effective = F.filter(listed_reductions("name", "amount"), lambda entry: entry["amount"] > 0)
     ranked = F.array_sort(effective, lambda a, b: F.signum(b["amount"] - a["amount"]).cast("int"))
     return ranked.cast(RANKED_TYPE)
 
@@ -89,11 +88,13 @@ def as_json_list(entries: Column) -> Column:
     return F.to_json(entries, {"ignoreNullFields": "false"})
 
 
-def _named_amounts(columns: tuple[str, ...], first: str, second: str) -> Column:
-    def named_amount(entry: Column) -> Column:
-        name = F.coalesce(entry[f"{first}_name"], entry[f"{second}_name"])
-        amount = F.coalesce(entry[f"{first}_amount"], entry[f"{second}_amount"], F.lit(0.0))
-        return F.struct(name.alias("name"), amount.alias("amount"))
+def _reductions(columns: Sequence[str], kinds: Sequence[str], parts: Sequence[str]) -> Column:
+    """Tills put either kind of entry in either list, so each is read as ``kinds`` in turn."""
+    defaults = {"name": F.lit(None), "amount": F.lit(0.0)}
+
+    def read(entry: Column, part: str) -> Column:
+        return F.coalesce(*(entry[f"{kind}_{part}"] for kind in kinds), defaults[part]).alias(part)
 
-    lists = (json_lists.entries(column, *_FIELDS) for column in columns)
-    return F.transform(F.concat(*lists), named_amount)
+    fields = [f"{kind}_{part}" for kind in kinds for part in parts]
+    listed = F.concat(*(json_lists.entries(column, *fields) for column in columns))
+    return F.transform(listed, lambda entry: F.struct(*(read(entry, part) for part in parts)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,8 +57,16 @@ def variant(name: str) -> Column:
     Unless a stronger mark decides, it is the phrase that starts earliest in the modifier names,
     in any letter case and even inside a word: "Juice" counts as "Ice".
     """
-    earliest = F.regexp_substr(F.lower("mod_product_name"), F.lit("|".join(PHRASES[name])))
-    return F.coalesce(*_stronger_marks(name), F.initcap(earliest)).alias(name)
+    return F.coalesce(*_stronger_marks(name), _earliest(PHRASES[name])).alias(name)
+
+
+def _earliest(phrases: tuple[str, ...]) -> Column:
+    text = F.lower("mod_product_name")
+    # Looking for the phrases' last words first spares most items the far slower pattern search.
+    last_words = dict.fromkeys(phrase.split()[-1] for phrase in phrases)
+    possible = reduce(or_, map(text.contains, last_words))
+    found = F.when(possible, F.initcap(F.regexp_extract(text, "|".join(phrases), 0)))
+    return F.nullif(found, F.lit(""))
 
 
 def _stronger_marks(name: str) -> list[Column]:

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.item_fact import item_fact
+from tillbook.operators.item_fact import item_fact, item_sales
 from tillbook.operators.order_fact import order_fact
 from tillbook.operators.rebuild import Rebuild
 from tillbook.operators.reconciliation import reconcile, state_changes
@@ -59,7 +59,7 @@ def refresh_reconciliation(raw: RawTables, warehouse: Warehouse) -> DataFrame:
     changes = warehouse.table("reconciliation_changes")
     if not table.exists():
         with scratch_scope():
-            items = item_fact(raw.lines, raw.orders, raw.product_master)
+            items = item_sales(raw.lines, raw.orders, raw.product_master)
             table.publish(reconcile(items, order_fact(raw.orders)))
     with _unapplied(table, raw, ORDER_UPDATES, LINE_UPDATES) as pending:
         if not (pending.isEmpty() and changes.exists()):

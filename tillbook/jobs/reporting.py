@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from enum import Enum, auto
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +34,21 @@ DATASETS = {
 }
 
 
-class Publisher:
-    """Publishes a dataset, after those it is built from, and returns it as read back.
+class Reuse(Enum):
+    """Which stored datasets a ``Publisher`` keeps instead of building them again."""
+
+    NONE = auto()
+    SAME_INPUTS = auto()
+    ANY = auto()
 
-    With ``resume``, a dataset is kept if it was built from the same input files and parameters.
-    """
 
-    def __init__(self, raw: RawTables, warehouse: Warehouse, resume: bool = False) -> None:
+class Publisher:
+    """Publishes a dataset, after those it is built from, and returns it as read back."""
+
+    def __init__(self, raw: RawTables, warehouse: Warehouse, reuse: Reuse = Reuse.NONE) -> None:
         self.raw = raw
         self.warehouse = warehouse
-        self._inputs = f"{raw.fingerprint(*INPUTS)} {till_system(raw.spark)}" if resume else None
+        self.reuse = reuse
 
     def order_fact(self) -> DataFrame:
         return self._publish("order_fact", lambda: order_fact(self.raw.orders))
@@ -77,12 +84,21 @@ class Publisher:
             "extract_reconciliation", lambda: extracts.report_since(report, start), start
         )
 
+    @cached_property
+    def _inputs(self) -> str:
+        return f"{till_system(self.raw.spark)} files {self.raw.fingerprint(*INPUTS)}"
+
     def _publish(
         self, name: str, build: Callable[[], DataFrame], start: date | None = None
     ) -> DataFrame:
         table = self.warehouse.table(name)
-        label = self._inputs and f"{self._inputs} {start or 'all dates'}"
-        if label is None or table.label() != label:
+        label = None
+        if self.reuse is Reuse.SAME_INPUTS:
+            label = f"{self._inputs} from {start or 'the beginning'}"
+            finished = table.label() == label
+        else:
+            finished = self.reuse is Reuse.ANY and table.exists()
+        if not finished:
             with scratch_scope():
                 table.publish(build(), label)
         return table.read()
@@ -91,7 +107,7 @@ class Publisher:
 def run_reporting(raw: RawTables, warehouse: Warehouse, start: date) -> DataFrame:
     """Bring all six datasets up to date, skipping finished ones, and count what they hold."""
     raw.check_schemas(*INPUTS)
-    publisher = Publisher(raw, warehouse, resume=True)
+    publisher = Publisher(raw, warehouse, Reuse.SAME_INPUTS)
     run_together(
         raw.spark,
         publisher.item_fact,

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import json_lists, line_rules, reductions
+from tillbook.functions import line_rules, order_rules, reductions
 from tillbook.functions.money import is_material, or_zero
 from tillbook.support.joins import stack
 from tillbook.support.parallel import run_together
@@ -36,32 +36,33 @@ def order_traits(lines: DataFrame, orders: DataFrame) -> DataFrame:
         "has discounts": F.col("total_discount_amount") != 0,
         "has promotions": F.col("total_promotion_amount") != 0,
     }
-    listed_amounts = F.concat(reductions.discount_amounts(), reductions.promotion_amounts())
-    damaged = [
-        json_lists.is_damaged(name) & F.col(name).contains("{") for name in ("discounts", "promotions")
-    ]
     of_lines = {
         "has a bundle": line_rules.is_bundle(),
         "has modifiers": ~line_rules.is_product(),
-        "has a nested product": line_rules.is_product() & F.col("parent_order_detail_id").isNotNull(),
+        "has a nested product": line_rules.is_product() & line_rules.has_parent(),
         "has a line without value": F.col("total_order_amount").isNull(),
-        "has a line with a damaged list": F.greatest(*damaged),
-        "has a line with an unreadable amount": F.exists(listed_amounts, F.isnull),
     }
     per_order = orders.groupBy("order_id").agg(
         *(F.max(name).alias(name) for name in labels),
         *(F.max(test).alias(trait) for trait, test in of_order.items()),
         F.max("total_order_amount").alias("order_value"),
+        F.max(order_rules.known_reductions()).alias("order_reductions"),
     )
     per_lines = lines.groupBy("order_id").agg(
         *(F.max(test).alias(trait) for trait, test in of_lines.items()),
         F.sum("total_order_amount").alias("line_value"),
+        F.sum(reductions.listed_total()).alias("line_reductions"),
     )
-    mismatch = is_material(or_zero("order_value") - or_zero("line_value"))
+
+    def mismatch(figure: str) -> Column:
+        differs = is_material(or_zero(f"order_{figure}") - or_zero(f"line_{figure}"))
+        return F.when(differs, f"differs from its lines in {figure}")
+
     traits = F.array(
         *(F.concat(F.lit(f"{name} is "), F.coalesce(name, F.lit("missing"))) for name in labels),
         *(F.when(F.col(trait), trait) for trait in (*of_order, *of_lines)),
-        F.when(mismatch, "differs in value from its lines"),
+        mismatch("value"),
+        mismatch("reductions"),
     )
     return per_order.join(per_lines, "order_id", "left").select(
         F.col("order_id").alias("RefId"), F.array_compact(traits).alias("traits")

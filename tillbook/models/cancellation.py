@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import order_rules, periods
 from tillbook.models.features import placed_orders, vectorize
-from tillbook.operators.orders import unrepeated_orders
 
 FEATURES = ("channel", "source", "part_of_day", "size", "value", "gross_value")
 
@@ -21,8 +20,8 @@ PRIOR_STRENGTH = 5.0
 
 def score_cancellation_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """Train on the orders before ``cutoff`` and score the rest; null with nothing to train on."""
-    dated = unrepeated_orders(orders).where(F.col("order_date").isNotNull())
-    placed = placed_orders(dated, order_rules.is_cancelled_or_refunded().alias("cancelled"))
+    cancelled = order_rules.is_cancelled_or_refunded().alias("cancelled")
+    placed = placed_orders(orders, F.col("order_date").isNotNull(), cancelled)
     examples = vectorize(placed, FEATURES).withColumn("label", F.col("cancelled").cast("double"))
     is_past = F.col("order_date") < periods.midnight(cutoff)
     past, coming = examples.where(is_past), examples.where(~is_past)

@@ -9,14 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import json_lists, order_rules
+from tillbook.support.joins import drop_matching
 from tillbook.support.scratch import materialize
 
 # Hashing fixes the model's size however many outlets there are, and copes with unseen values.
 HASHED_FEATURES = 1 << 14
 
+# Amounts below about half the price of a drink are all alike to the models.
+SMALL_AMOUNT = 10_000
 
-def placed_orders(orders: DataFrame, *outcomes: Column) -> DataFrame:
-    """Store each order's id, date, ``outcomes`` and features, none of which is null."""
+
+def placed_orders(orders: DataFrame, eligible: Column, outcome: Column) -> DataFrame:
+    """Store each eligible order's id, date, ``outcome`` and features, none of which is null.
+
+    Orders with several rows are left out, since it isn't known which row is true.
+    """
     channel = F.coalesce("channel", F.lit("unknown"))
     value = F.coalesce("total_amount", "subtotal", "total_order_amount")
     size = F.log1p("items")
@@ -29,14 +36,13 @@ def placed_orders(orders: DataFrame, *outcomes: Column) -> DataFrame:
         "size": size,
         "size_squared": size * size,
         "delivery_size": F.when(channel == "food_delivery", size).otherwise(0.0),
-        "value": F.log1p(F.greatest(value, F.lit(0)) / 10_000),
-        "gross_value": F.log1p(F.greatest(F.coalesce("total_order_amount", value), F.lit(0)) / 10_000),
+        "value": _log_amount(value),
+        "gross_value": _log_amount(F.coalesce("total_order_amount", value)),
     }
-    counted = orders.withColumn("items", json_lists.entry_count("order_details"))
-    described = counted.select(
-        "order_id", "order_date", *outcomes, *(column.alias(name) for name, column in features.items())
-    )
-    return materialize(described, "order-features")
+    counted = orders.where(eligible).withColumn("items", json_lists.entry_count("order_details"))
+    described = counted.withColumns(features).select("order_id", "order_date", outcome, *features)
+    repeated = orders.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+    return materialize(drop_matching(described, repeated), "order-features")
 
 
 def vectorize(placed: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -45,3 +51,7 @@ def vectorize(placed: DataFrame, features: Sequence[str]) -> DataFrame:
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
     return hasher.transform(placed)
+
+
+def _log_amount(amount: Column) -> Column:
+    return F.log1p(F.greatest(amount, F.lit(0)) / SMALL_AMOUNT)

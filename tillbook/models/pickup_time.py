@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import order_rules, periods
 from tillbook.models.features import placed_orders, vectorize
-from tillbook.operators.orders import unrepeated_orders
 
 FEATURES = ("outlet", "channel", "hour", "size", "size_squared", "delivery_size")
 
 
 def estimate_pickup_times(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Train on the orders before ``cutoff`` and estimate the rest; null with nothing to train on."""
-    handed_over = unrepeated_orders(orders).where(order_rules.is_handed_over())
-    placed = placed_orders(handed_over, periods.wait_seconds().alias("actual_seconds"))
+    """Train on the orders before ``cutoff`` and estimate the rest, as null if there are none."""
+    actual = periods.wait_seconds().alias("actual_seconds")
+    placed = placed_orders(orders, order_rules.is_handed_over(), actual)
     examples = vectorize(placed, FEATURES).withColumn("label", F.log1p("actual_seconds"))
     is_past = F.col("order_date") < periods.midnight(cutoff)
     past, coming = examples.where(is_past), examples.where(~is_past)

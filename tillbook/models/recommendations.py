@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
@@ -60,24 +59,19 @@ def recommend_products(purchases: DataFrame, count: int = 5, seed: int = 7) -> D
 def _with_taste(histories: DataFrame, customer_count: int, seed: int) -> DataFrame:
     if customer_count < 2:
         return histories.withColumn("taste", F.lit(0))
-    clustering = Pipeline(
-        stages=[
-            HashingTF(inputCol="bought", outputCol="features", numFeatures=HASHED_PRODUCTS),
-            KMeans(k=TASTES, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="taste"),
-        ]
-    )
-    return clustering.fit(histories).transform(histories).select(*histories.columns, "taste")
+    hasher = HashingTF(inputCol="bought", outputCol="features", numFeatures=HASHED_PRODUCTS)
+    points = hasher.transform(histories)
+    model = KMeans(k=TASTES, distanceMeasure="cosine", maxIter=15, seed=seed).fit(points)
+    return model.transform(points).select(*histories.columns, F.col("prediction").alias("taste"))
 
 
 def _ranked_menus(customers: DataFrame, customer_count: int) -> DataFrame:
     """One row per taste, with ``menu``: every code that anyone bought, best first."""
+    by_taste = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(TASTES)))
     by_code = (
         customers.select("taste", F.explode("bought").alias("sic"))
         .groupBy("sic")
-        .agg(
-            F.count("*").alias("all_buyers"),
-            F.array(*(F.count_if(F.col("taste") == taste) for taste in range(TASTES))).alias("by_taste"),
-        )
+        .agg(F.count("*").alias("all_buyers"), by_taste.alias("by_taste"))
     )
     prior = F.try_divide(F.col("all_buyers") * PRIOR_CUSTOMERS, F.lit(customer_count))
     ranked = F.struct((-(F.col("buyers") + prior)).alias("rank"), "sic")

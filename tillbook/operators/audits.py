@@ -159,7 +159,7 @@ def promo_totals_check(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _empty_bundles(lines: DataFrame) -> DataFrame:
     filled = (
-        lines.dropna(subset=_PARENT)
+        lines.where(line_rules.has_parent())
         .groupBy(F.col(_PARENT).alias("order_detail_id"))
         .agg(net_sum("quantity").alias("units"))
         .where(F.col("units") != 0)

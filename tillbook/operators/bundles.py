@@ -6,7 +6,9 @@ Every repeat of a bundle row repeats its components, as the published item fact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import line_rules, reductions
@@ -34,9 +36,9 @@ def bundle_lines(lines: DataFrame) -> DataFrame:
 
     A bundle inside a bundle appears in both roles. Bundles carry their rewritten promotions.
     """
-    bundles = with_promo_amounts(lines.where(line_rules.is_bundle()), as_product=F.lit(True))
-    children = keep_matching(lines.dropna(subset="parent_order_detail_id"), bundle_parents(lines))
-    components = with_promo_amounts(children, as_product=F.lit(False))
+    bundles = with_promo_amounts(lines.where(line_rules.is_bundle()))
+    children = keep_matching(lines.where(line_rules.has_parent()), bundle_parents(lines))
+    components = with_promo_amounts(children, as_components=True)
     return stack(
         bundles.withColumns(
             {
@@ -79,10 +81,6 @@ def expand_bundles(prorated: DataFrame) -> DataFrame:
     # A blank component for each childless bundle makes this an inner join, which adaptive
     # execution can split on the components' side too.
     pairs = _with_role(prorated, BUNDLE).join(stack(shares, childless), "bundle_id")
-    shared_out = {
-        amount: or_zero(f"part_{amount}") + or_zero(F.col("bnd_factor") * F.col(amount))
-        for amount in AMOUNTS
-    }
     return pairs.withColumns(
         {
             "bundle_product_id": F.col("product_id"),
@@ -91,11 +89,17 @@ def expand_bundles(prorated: DataFrame) -> DataFrame:
             "product_name": F.coalesce("part_product_name", "product_name"),
             "sku": F.coalesce("part_modifier_product_sku", "sku"),
             "quantity": F.coalesce("part_quantity", "quantity"),
-            **shared_out,
+            **{amount: _with_share(amount) for amount in AMOUNTS},
         }
     )
 
 
+@cache
+def _with_share(amount: str) -> Column:
+    """A component's own amount plus its share of the bundle's."""
+    return or_zero(f"part_{amount}") + or_zero(F.col("bnd_factor") * F.col(amount))
+
+
 def _with_role(rows: DataFrame, *roles: str) -> DataFrame:
     return rows.where(F.col("role").isin(*roles))
 

@@ -30,7 +30,7 @@ def diagnose(
     orders: DataFrame,
     product_master: DataFrame,
 ) -> DataFrame:
-    """Every reported order with ``anomalous``, a flag per cause, and ``unexplained`` if it has none.
+    """Each reported order with ``anomalous``, a flag per cause, and ``unexplained`` for no cause.
 
     Each source contributes rows of evidence, and one aggregation combines them all.
     """

@@ -23,7 +23,7 @@ TRACKED_ACCOUNTS = 10_000
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of customer ids per outlet and day."""
     return (
-        orders.dropna(subset=["customer_id", "outlet_id", "order_date"])
+        orders.where("customer_id IS NOT NULL AND outlet_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("outlet_id", periods.order_day().alias("localDate"))
         # Hashed first, because the sketch would skip an empty id.
         .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), HLL_PRECISION).alias("customers"))

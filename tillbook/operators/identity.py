@@ -31,7 +31,7 @@ def identity_clusters(orders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Given edges from a ``high`` to a smaller ``low`` node, link each node to its smallest relative.
+    """Given edges from ``high`` to a smaller ``low``, link each node to its smallest relative.
 
     The smallest node of each component has no row of its own.
     """

@@ -12,11 +12,13 @@ from tillbook.functions.money import CURRENCY
 from tillbook.functions.reductions import SLOTS
 from tillbook.operators import items
 from tillbook.operators.orders import money_columns_item_form, shared_fact_columns, with_payments
-from tillbook.operators.products import listed_products
+from tillbook.operators.products import once_per_listing
 from tillbook.operators.promotions import order_promotions
 from tillbook.sources.fact_schemas import ITEM_FACT
 from tillbook.sources.schemas import conform
 from tillbook.support.joins import attach
+from tillbook.support.parallel import run_together
+from tillbook.support.scratch import materialize
 from tillbook.support.session import till_system
 
 # Columns with one value on every row: tills take no loyalty points and refund whole orders only.
@@ -37,46 +39,67 @@ SYNONYMS = {
     "storehubSKU": "sic",
 }
 
+_SALES_INPUTS = ("product_id", "product_name", *items.MONEY_INPUTS)
 
-def item_fact(lines: DataFrame, orders: DataFrame, product_master: DataFrame) -> DataFrame:
-    """Build the item fact as it is published.
-
-    An item appears once per listing of its code in the product master, and once if it isn't
-    listed. ``products.master_coverage`` shows what repeated listings add.
-    """
-    listed_codes = listed_products(product_master).select("sic")
-    return attach(ordered_items(lines, orders), listed_codes, "sic")
 
-
-def ordered_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The item fact before the product master repeats anything: a row per item and order row."""
-    priced = items.priced_lines(lines, orders)
-    sold = items.with_promo_names(items.sold_items(priced)).select(*_item_columns())
-    promoted = attach(with_payments(orders), order_promotions(orders, priced), "order_id")
-    rows = sold.join(promoted.select(*_order_columns()), "refId")
+def item_fact(lines: DataFrame, orders: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Build the item fact: each sold item once per row of its order and listing of its code."""
+    inputs = (*_SALES_INPUTS, *items.PROMO_INPUTS, *items.VARIANT_INPUTS)
+    priced, promotions = run_together(
+        lines.sparkSession,
+        lambda: items.priced_lines(lines, orders, inputs),
+        lambda: materialize(order_promotions(orders, items.product_lists(lines)), "promotions"),
+    )
+    # The variants share a projection with the JSON parsing, which Spark compiles on its own. Fused
+    # with the join, they would make a generated method too long for the JVM to optimise.
+    described = items.sold_items(priced).select("*", *map(variants.variant, variants.PHRASES))
+    sold = items.with_promo_names(described).select(
+        *_item_columns(), *items.promo_slot_columns(), *variants.PHRASES
+    )
+    promoted = attach(with_payments(orders), promotions, "order_id")
+    slots = (f"{prefix}{slot}" for prefix in ("promoName", "promoValue") for slot in SLOTS)
+    rows = once_per_listing(
+        sold.join(promoted.select(*_order_columns(), *money_columns_item_form(), *slots), "refId"),
+        product_master,
+    )
     constants = {**CONSTANTS, "userPlatform": till_system(orders.sparkSession)}
-    # What can be derived from other columns is added only after the shuffle.
     completed = rows.select(
         "*",
-        *map(variants.variant, variants.PHRASES),
         *(F.col(source).alias(name) for name, source in SYNONYMS.items()),
         *(F.lit(value).alias(name) for name, value in constants.items()),
     )
     return conform(completed, ITEM_FACT)
 
 
+def item_sales(
+    lines: DataFrame,
+    orders: DataFrame,
+    product_master: DataFrame | None = None,
+    with_variants: bool = False,
+) -> DataFrame:
+    """The item fact's rows with only what was sold, in which order and for how much.
+
+    This is about half the work of the whole fact, and all that most reports read. Without
+    ``product_master``, repeated listings repeat nothing.
+    """
+    inputs, columns = _SALES_INPUTS, _item_columns()
+    if with_variants:
+        inputs += items.VARIANT_INPUTS
+        columns += tuple(map(variants.variant, variants.PHRASES))
+    sold = items.sold_items(items.priced_lines(lines, orders, inputs)).select(*columns)
+    rows = sold.join(with_payments(orders).select(*_order_columns()), "refId")
+    return rows if product_master is None else once_per_listing(rows, product_master)
+
+
 @cache
 def _item_columns() -> tuple[Column, ...]:
     return (
         F.col("order_id").alias("refId"),
-        F.col("sku"),
-        F.col("mod_product_name"),
         line_rules.product_code().alias("sic"),
         F.col("product_id").alias("storehub_productId"),
         F.col("product_name").alias("globalProductName"),
         F.col("bundle_product_id").alias("bundleItemId"),
         *items.money_columns(),
-        *items.promo_slot_columns(),
     )
 
 
@@ -84,9 +107,7 @@ def _item_columns() -> tuple[Column, ...]:
 def _order_columns() -> tuple[Column, ...]:
     return (
         *shared_fact_columns(),
-        *money_columns_item_form(),
         order_rules.payment_status_item_form().alias("paymentStatus"),
         order_rules.order_type_item_form().alias("orderType"),
-        *(F.col(f"{prefix}{slot}") for prefix in ("promoName", "promoValue") for slot in SLOTS),
         F.col("total_shipping_amount").alias("items_deliveryFee"),
     )

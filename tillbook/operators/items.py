@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from tillbook.functions.line_rules import PLAIN
 from tillbook.functions.reductions import SLOTS
 from tillbook.functions.variants import variant
 from tillbook.operators import bundles, modifiers
-from tillbook.operators.lines import AMOUNTS
+from tillbook.operators.lines import AMOUNTS, PROMO_AMOUNTS
 from tillbook.operators.proration import CHARGES, prorate
 from tillbook.sources.schemas import Schema, conform
 from tillbook.support.joins import stack
@@ -56,7 +57,7 @@ SOLD_ITEM_COLUMNS = (
     "discount_order_amount",
     "disc_promo_amount_total",
     "tax_disc_promo",
-    *(f"disc_promo_amount_{slot}" for slot in SLOTS),
+    *PROMO_AMOUNTS[:-1],
     "tax_percentage",
     "base_price",
     "i_promotions",
@@ -65,13 +66,15 @@ SOLD_ITEM_COLUMNS = (
     "bundle_product_id",
 )
 
+# The item columns from which the published money, promotion slots and variants are derived.
+MONEY_INPUTS = ("total_order_amount", "tax_amount", "disc_promo_amount_total", "base_price")
+PROMO_INPUTS = ("i_promotions", "i_discounts", *PROMO_AMOUNTS[:-1])
+VARIANT_INPUTS = ("product_name", "mod_product_name")
+
 _ITEM_LISTS = {"promotions": "i_promotions", "discounts": "i_discounts"}
-_PRICED_LINE: Schema = {
-    **PRODUCT_ITEM,
-    "role": "string",
-    "bundle_id": "string",
-    "modifier_product_sku": "string",
-}
+_BUNDLE_LINKS: Schema = {"role": "string", "bundle_id": "string", "modifier_product_sku": "string"}
+_PRICED_LINE: Schema = {**PRODUCT_ITEM, **_BUNDLE_LINKS}
+_ALWAYS_STORED = ("order_id", "sku", "quantity", "additional_charge", "tax_percentage")
 
 
 def plain_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -98,18 +101,22 @@ def bundle_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return conform(bundles.expand_bundles(priced), PRODUCT_ITEM)
 
 
-def priced_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def priced_lines(
+    lines: DataFrame, orders: DataFrame, columns: Iterable[str] = PRODUCT_ITEM
+) -> DataFrame:
     """Finished plain items, and prorated bundles and components, each marked with its ``role``.
 
-    This is the costly part of the item pipeline, and items, bags and promotion names all start
-    from it, so it is computed once and stored.
+    This is the costly part of the item pipeline. Bundles and bags both go over it again, so it is
+    computed once and stored. Spark can't prune columns through a stored result; a caller names
+    the item ``columns`` that it will read, and those that nothing needs are left null.
     """
     sellable = stack(
         modifiers.plain_products(lines).withColumn("role", F.lit(PLAIN)),
         bundles.bundle_lines(lines),
     )
     priced = modifiers.add_modifier_amounts(prorate(sellable, lines, orders))
-    return materialize(_in_layout(priced, _PRICED_LINE), "priced-lines")
+    stored = {name: _PRICED_LINE[name] for name in (*_ALWAYS_STORED, *_BUNDLE_LINKS, *columns)}
+    return conform(materialize(_in_layout(priced, stored), "priced-lines"), _PRICED_LINE)
 
 
 def product_items(priced: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def bundle_parents(lines: DataFrame) -> DataFrame:
 def line_roles(lines: DataFrame) -> DataFrame:
     described = lines.withColumn("role", line_rules.role())
     parents = bundle_parents(lines).withColumn("under_bundle", F.lit(True))
-    has_parent = F.col("parent_order_detail_id").isNotNull()
+    has_parent = line_rules.has_parent()
     # Half of all lines have no parent. They bypass the join, where they would be one hot key.
     marked = stack(
         attach(described.where(has_parent), parents, "parent_order_detail_id"),
@@ -49,30 +51,21 @@ def line_roles(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_promo_amounts(lines: DataFrame, as_product: Column) -> DataFrame:
+def with_promo_amounts(lines: DataFrame, as_components: bool = False) -> DataFrame:
     """Add ``PROMO_AMOUNTS``: slot n is the n-th discount plus the n-th promotion.
 
-    Where ``as_product`` holds, the third slot leaves the discount out, as the published item fact
-    always has. The total counts every entry.
+    A product's third slot leaves the discount out, as the published item fact always has, unless
+    the product is taken as a bundle's component. The total counts every entry.
     """
-
-    def slot_amount(slot: int) -> Column:
-        discount = F.get("_discounts", slot - 1)
-        shown = F.when(~as_product, discount) if slot == SLOTS[-1] else discount
-        return or_zero(shown) + or_zero(F.get("_promotions", slot - 1))
-
     parsed = {
         "_discounts": reductions.discount_amounts(),
         "_promotions": reductions.promotion_amounts(),
     }
-    total = json_lists.total(F.col("_discounts")) + json_lists.total(F.col("_promotions"))
-    amounts = dict(zip(PROMO_AMOUNTS, [*map(slot_amount, SLOTS), total], strict=True))
-    return lines.withColumns(parsed).withColumns(amounts).drop(*parsed)
+    return lines.withColumns(parsed).select("*", *_promo_amounts(as_components)).drop(*parsed)
 
 
 def line_promo_amounts(lines: DataFrame) -> DataFrame:
-    priced = with_promo_amounts(lines, as_product=line_rules.is_product())
-    return priced.select("order_id", "order_detail_id", *PROMO_AMOUNTS)
+    return with_promo_amounts(lines).select("order_id", "order_detail_id", *PROMO_AMOUNTS)
 
 
 def ranked_promo_lists(lines: DataFrame) -> DataFrame:
@@ -89,3 +82,16 @@ def promo_ranks(promo_lists: DataFrame) -> DataFrame:
         .select("order_id", "order_detail_id", entries)
         .select("order_id", "order_detail_id", (F.col("index") + 1).alias("promo_rank"), "entry.*")
     )
+
+
+@cache
+def _promo_amounts(as_components: bool) -> tuple[Column, ...]:
+    def slot_amount(slot: int) -> Column:
+        discount = F.get("_discounts", slot - 1)
+        if slot == SLOTS[-1] and not as_components:
+            discount = F.when(~line_rules.is_product(), discount)
+        return or_zero(discount) + or_zero(F.get("_promotions", slot - 1))
+
+    total = json_lists.total(F.col("_discounts")) + json_lists.total(F.col("_promotions"))
+    amounts = zip([*map(slot_amount, SLOTS), total], PROMO_AMOUNTS, strict=True)
+    return tuple(amount.alias(name) for amount, name in amounts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,31 +33,28 @@ def plain_products(lines: DataFrame) -> DataFrame:
     carries exactly its sku. Other modifiers are lost; ``audits.dropped_lines`` lists them.
     """
     products = lines.where(line_rules.is_product() & ~line_rules.is_bundle())
-    totals = _raw_totals(lines.dropna(subset=["parent_order_detail_id", "sku"]))
-    return attach(
-        with_promo_amounts(products, as_product=F.lit(True)),
-        totals.withColumnRenamed("parent_order_detail_id", "order_detail_id"),
-        "order_id",
-        "order_detail_id",
-        "sku",
-    )
+    totals = _raw_totals(lines).withColumnRenamed("parent_order_detail_id", "order_detail_id")
+    return attach(with_promo_amounts(products), totals, "order_id", "order_detail_id", "sku")
 
 
 def add_modifier_amounts(prorated: DataFrame) -> DataFrame:
     """Add the modifiers' money to the own money of prorated ``plain_products``."""
-    return prorated.withColumns(
-        {amount: or_zero(amount) + or_zero(_prorated_total(amount)) for amount in AMOUNTS}
-    )
+    return prorated.withColumns({amount: _with_modifiers(amount) for amount in AMOUNTS})
 
 
 def _raw_totals(lines: DataFrame) -> DataFrame:
-    modifiers = with_promo_amounts(lines.where(~line_rules.is_product()), as_product=F.lit(False))
+    modifiers = with_promo_amounts(lines.where(~line_rules.is_product()))
     return modifiers.groupBy(*_GROUP).agg(
         *(_joined(text).alias(f"mod_{text}") for text in _JOINED_TEXTS),
         *(F.sum(amount).alias(f"mod_{amount}") for amount in AMOUNTS),
     )
 
 
+@cache
+def _with_modifiers(amount: str) -> Column:
+    return or_zero(amount) + or_zero(_prorated_total(amount))
+
+
 def _prorated_total(amount: str) -> Column:
     return over_all_copies(F.col(f"mod_{amount}"), amount)
 

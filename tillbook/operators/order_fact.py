@@ -48,5 +48,6 @@ def order_fact(orders: DataFrame) -> DataFrame:
         )
     )
     counts = order_item_counts(orders).withColumnRenamed("order_id", "refId")
-    fact = attach(described, counts, "refId")
-    return conform(fact.withColumn("userPlatform", F.lit(till_system(orders.sparkSession))), ORDER_FACT)
+    platform = F.lit(till_system(orders.sparkSession))
+    fact = attach(described, counts, "refId").withColumn("userPlatform", platform)
+    return conform(fact, ORDER_FACT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import json_lists, order_rules, periods
 from tillbook.functions.reductions import SLOTS, listed_reductions
-from tillbook.support.joins import attach, drop_matching
+from tillbook.support.joins import attach
 
 # An embedded line is food if its product type contains this, in this letter case.
 FOOD_TYPE = "Food"
@@ -128,7 +128,7 @@ def order_money_item_form(orders: DataFrame) -> DataFrame:
 def with_listed_total(orders: DataFrame) -> DataFrame:
     """Add ``promoAmountTotal``: the listed reductions of all the order's rows, null if none."""
     totals = (
-        orders.select("order_id", F.inline(listed_reductions()))
+        orders.select("order_id", F.inline(listed_reductions("amount")))
         .groupBy("order_id")
         .agg(F.sum("amount").alias("promoAmountTotal"))
     )
@@ -152,12 +152,6 @@ def order_item_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def unrepeated_orders(orders: DataFrame) -> DataFrame:
-    """The orders whose id has exactly one row."""
-    repeated = orders.groupBy("order_id").count().where(F.col("count") > 1)
-    return drop_matching(orders, repeated.select("order_id"))
-
-
 def _money_columns(gofood_discount: Column, nett_sales: str) -> tuple[Column, ...]:
     return (
         order_rules.gross_amount().alias("subTotal"),

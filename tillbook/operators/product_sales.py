@@ -36,14 +36,14 @@ def top_products_per_outlet(item_fact: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def category_monthly_sales(ordered_items: DataFrame, product_master: DataFrame) -> DataFrame:
-    """Takes ``item_fact.ordered_items``, so that a code listed twice is counted once."""
+def category_monthly_sales(item_sales: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Takes ``item_sales`` built without the master, so that a code listed twice counts once."""
     categories = (
         listed_products(product_master)
         .groupBy("sic")
         .agg(F.min("sic_category_1").alias("category"))
     )
-    sold = ordered_items.where(is_completed() & F.col("localMonth").isNotNull())
+    sold = item_sales.where(is_completed() & F.col("localMonth").isNotNull())
     return (
         attach(sold, categories, "sic")
         .fillna({"category": UNMAPPED})

@@ -27,6 +27,14 @@ def listing_counts(product_master: DataFrame) -> DataFrame:
     return listed_products(product_master).groupBy("sic").agg(F.count("*").alias("master_rows"))
 
 
+def once_per_listing(rows: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Each row once per listing of its ``sic``, and once if that isn't listed.
+
+    The published item fact has always repeated items so; ``master_coverage`` shows the effect.
+    """
+    return attach(rows, listed_products(product_master).select("sic"), "sic")
+
+
 def line_categories(lines: DataFrame, product_master: DataFrame) -> DataFrame:
     products = lines.where(line_rules.is_product()).select(
         "order_id", "order_detail_id", "sku", line_rules.product_code().alias("sic")

@@ -15,11 +15,8 @@ def order_promo_slots(orders: DataFrame) -> DataFrame:
     Where an order has several rows, entries at the same position go by name, then amount.
     """
     on_gofood = F.col("channel").eqNullSafe("food_delivery") & order_rules.is_gofood()
-    entries = orders.select(
-        "order_id",
-        on_gofood.alias("on_gofood"),
-        F.posexplode(listed_reductions()).alias("index", "entry"),
-    ).select("order_id", "on_gofood", "index", "entry.*")
+    listed = F.posexplode(listed_reductions("name", "amount")).alias("index", "entry")
+    entries = orders.select("order_id", listed).select("order_id", "index", "entry.*")
     slot_columns = {
         f"{prefix}{slot}": _in_slot(slot, field)
         for slot in SLOTS
@@ -30,8 +27,11 @@ def order_promo_slots(orders: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(*(value.alias(name) for name, value in slot_columns.items()))
     )
-    totals = entries.groupBy("order_id").agg(
-        F.max("on_gofood").alias("gofood_flag"), F.sum("amount").alias("promoAmountTotal")
+    amounts = F.inline(listed_reductions("amount"))
+    totals = (
+        orders.select("order_id", on_gofood.alias("on_gofood"), amounts)
+        .groupBy("order_id")
+        .agg(F.max("on_gofood").alias("gofood_flag"), F.sum("amount").alias("promoAmountTotal"))
     )
     return totals.join(slots, "order_id", "left").select(
         "order_id", "gofood_flag", *slot_columns, "promoAmountTotal"
@@ -41,7 +41,7 @@ def order_promo_slots(orders: DataFrame) -> DataFrame:
 def item_promo_totals(products: DataFrame) -> DataFrame:
     """The reductions listed on product items, summed per order and name and numbered by name."""
     totals = (
-        products.select("order_id", F.inline(item_reductions()))
+        products.select("order_id", F.inline(item_reductions("name", "amount")))
         .groupBy("order_id", "name")
         .agg(F.sum("amount").alias("total_amount"))
     )
@@ -57,7 +57,7 @@ def order_promotions(orders: DataFrame, products: DataFrame) -> DataFrame:
     ``products`` take over. The third name falls back on the order's *second*, on every channel;
     published reports have always shown it so.
     """
-    names = products.select("order_id", F.explode(item_reductions()["name"]).alias("name"))
+    names = products.select("order_id", F.inline(item_reductions("name")))
     item_names = (
         _fill_slots(names.distinct(), "name")
         .groupBy("order_id")

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import line_rules
-from tillbook.operators.item_fact import item_fact
+from tillbook.operators.item_fact import item_fact, item_sales
 from tillbook.operators.order_fact import order_fact
 from tillbook.operators.reconciliation import reconcile
 from tillbook.support.joins import keep_matching, stack
@@ -42,13 +42,9 @@ class Rebuild:
         stored before it is used, so that Spark knows when it may broadcast it and scan the large
         tables without shuffling them.
         """
-        bundles = line_versions.where(line_rules.is_bundle()).select(
-            "order_id", F.col("order_detail_id").alias("bundle_id")
-        )
-        children = line_versions.where(F.col("parent_order_detail_id").isNotNull()).select(
-            "order_id", F.col("parent_order_detail_id").alias("bundle_id")
-        )
-        contributors = stack(bundles, children)
+        own_id = F.when(line_rules.is_bundle(), F.col("order_detail_id"))
+        bundles = _links(line_versions, own_id)
+        contributors = _links(line_versions, own_id, F.col("parent_order_detail_id"))
         changed = materialize(changed.select("order_id").distinct(), "changed-orders")
         affected = _with_linked(changed, leaving_by=contributors, arriving_by=bundles)
         needed = _with_linked(affected, leaving_by=bundles, arriving_by=contributors)
@@ -65,13 +61,17 @@ class Rebuild:
 
     def report(self, product_master: DataFrame) -> DataFrame:
         """The affected orders' rows of the reconciliation report."""
-        own_orders = self._only_affected(order_fact(self.orders))
-        return reconcile(self.item_fact(product_master), own_orders)
+        items = item_sales(self.lines, self.orders, product_master)
+        return reconcile(self._only_affected(items), self._only_affected(order_fact(self.orders)))
 
     def _only_affected(self, fact: DataFrame) -> DataFrame:
         return keep_matching(fact, self.affected.toDF("refId"))
 
 
+def _links(lines: DataFrame, *bundle_ids: Column) -> DataFrame:
+    return lines.select("order_id", F.explode(F.array(*bundle_ids)).alias("bundle_id")).dropna()
+
+
 def _with_linked(order_ids: DataFrame, leaving_by: DataFrame, arriving_by: DataFrame) -> DataFrame:
     links = keep_matching(leaving_by, order_ids).select("bundle_id").distinct()
     linked = keep_matching(arriving_by, materialize(links, "bundle-links")).select("order_id")

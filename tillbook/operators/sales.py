@@ -22,7 +22,7 @@ def daily_outlet_sales(order_fact: DataFrame) -> DataFrame:
     completed = order_rules.is_completed()
     # Collapsing each order's rows first turns both distinct counts into plain ones.
     per_order = (
-        order_fact.dropna(subset="localDate")
+        order_fact.where(F.col("localDate").isNotNull())
         .groupBy(*day, "refId", "paymentStatus")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
@@ -87,9 +87,10 @@ def payment_mix(orders: DataFrame) -> DataFrame:
         return F.transform(payments, lambda paid: paid.withField("split", F.size(payments) > 1))
 
     payments = json_lists.entries("transactions", "payment_type_name", "amount")
+    each_payment = F.inline(json_lists.using(payments, flag_splits))
     by_type = (
         orders.where(order_rules.is_dated_sale())
-        .select("order_id", "outlet_id", _month(), F.inline(json_lists.using(payments, flag_splits)))
+        .select("order_id", "outlet_id", _month(), each_payment)
         .groupBy("outlet_id", "localMonth", "payment_type_name")
         .agg(
             F.count("*").alias("payment_count"),
@@ -142,7 +143,7 @@ def wastage_and_staff_meals(orders: DataFrame) -> DataFrame:
 def customer_cohorts(orders: DataFrame) -> DataFrame:
     visits = (
         orders.where(order_rules.is_dated_sale())
-        .dropna(subset="customer_id")
+        .where(F.col("customer_id").isNotNull())
         .withColumn("month", F.trunc(periods.order_day(), "month"))
     )
     cohorts = visits.groupBy("customer_id").agg(F.min("month").alias("cohort"))

@@ -32,6 +32,8 @@ def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 def newer_than(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The changes that come later in ``order`` than the stored row of their key, if it has one."""
     version = F.struct(*order)
-    versions = stored.dropna(subset=list(order)).select(key, version.alias("stored_version"))
+    # Rows of the first load have no version; their files are skipped by their statistics.
+    versioned = stored.where(F.col(order[-1]).isNotNull())
+    versions = versioned.select(key, version.alias("stored_version"))
     is_newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
     return look_up(changes, versions, key).where(is_newer).drop("stored_version")

@@ -92,7 +92,7 @@ def _broken_links(lines: DataFrame, orders: DataFrame) -> DataFrame:
     orphans = drop_matching(links, orders.select("order_id").distinct())
 
     parents = lines.select(F.col("order_detail_id").alias("parent_order_detail_id"), "order_id")
-    children = links.dropna(subset="parent_order_detail_id")
+    children = links.where(line_rules.has_parent())
     strays = materialize(drop_matching(children, parents.distinct()), "stray-lines")
     elsewhere = (
         keep_matching(parents.drop("order_id"), strays.select("parent_order_detail_id").distinct())
@@ -101,7 +101,7 @@ def _broken_links(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     unattached = stack(
         attach(strays, elsewhere, "parent_order_detail_id"),
-        links.where(F.col("parent_order_detail_id").isNull()),
+        links.where(~line_rules.has_parent()),
     )
     rule = F.coalesce("rule", F.when(~line_rules.is_product(), "no_parent"))
     return stack(

@@ -15,7 +15,7 @@ def recon_item_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The item fact's side of the reconciliation: unrounded sums per completed order and day."""
-    return reconciliation.item_side_totals(facts_of(spark, data_dir, output_dir).item_fact())
+    return reconciliation.item_side_totals(facts_of(spark, data_dir, output_dir).item_sales())
 
 
 def recon_order_totals(
@@ -56,9 +56,9 @@ def recon_drilldown(
     payment_method: str = "GoFood",
 ) -> DataFrame:
     """The items behind a payment method's discounted anomalies, beside the order's differences."""
-    report, items = _report_with_items(
-        spark, data_dir, output_dir, *reconciliation.DRILLDOWN_COLUMNS
-    )
+    facts = facts_of(spark, data_dir, output_dir)
+    items = _stored(facts.item_fact(), *reconciliation.DRILLDOWN_COLUMNS)
+    report = reconciliation.reconcile(items, facts.order_fact())
     return reconciliation.drilldown(report, items, payment_method)
 
 
@@ -100,18 +100,13 @@ def promo_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    raw = RawTables(spark, data_dir)
-    report, items = _report_with_items(spark, data_dir, output_dir, "sic")
+    raw, facts = RawTables(spark, data_dir), facts_of(spark, data_dir, output_dir)
+    items = _stored(facts.item_sales(), "sic")
+    report = reconciliation.reconcile(items, facts.order_fact())
     return causes.diagnose(report, items, raw.lines, raw.orders, raw.product_master)
 
 
-def _report_with_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *columns: str
-) -> tuple[DataFrame, DataFrame]:
-    """The report and the item fact, with at least ``columns``, computing the items only once."""
-    facts = facts_of(spark, data_dir, output_dir)
-    if output_dir:
-        return facts.reconciliation_report(), facts.item_fact()
+def _stored(item_fact: DataFrame, *columns: str) -> DataFrame:
+    """The reconciled item columns and the given ones, computed once for their two readers."""
     needed = dict.fromkeys((*reconciliation.ITEM_COLUMNS, *columns))
-    items = materialize(facts.item_fact().select(*needed), "items")
-    return reconciliation.reconcile(items, facts.order_fact()), items
+    return materialize(item_fact.select(*needed), "items")

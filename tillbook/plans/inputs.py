@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.reporting import Publisher
-from tillbook.operators.item_fact import item_fact
+from tillbook.jobs.reporting import Publisher, Reuse
+from tillbook.operators.item_fact import item_fact, item_sales
 from tillbook.operators.order_fact import order_fact
 from tillbook.operators.reconciliation import reconcile
 from tillbook.sources.raw import RawTables
@@ -17,7 +17,7 @@ from tillbook.sources.warehouse import Warehouse
 DEFAULT_START = date(2026, 3, 1)
 
 
-class UnpublishedFacts:
+class Facts:
     """The facts as plans over the raw tables, of which Spark computes only the columns used."""
 
     def __init__(self, raw: RawTables) -> None:
@@ -29,19 +29,38 @@ class UnpublishedFacts:
     def item_fact(self) -> DataFrame:
         return item_fact(self.raw.lines, self.raw.orders, self.raw.product_master)
 
+    def item_sales(self, with_variants: bool = False) -> DataFrame:
+        return item_sales(self.raw.lines, self.raw.orders, self.raw.product_master, with_variants)
+
+    def reconciliation_report(self) -> DataFrame:
+        return reconcile(self.item_sales(), self.order_fact())
+
+
+class PublishedFacts(Facts):
+    """The facts as published tables, of which columns that nobody reads cost nothing."""
+
+    def __init__(self, raw: RawTables, warehouse: Warehouse) -> None:
+        super().__init__(raw)
+        self._publisher = Publisher(raw, warehouse, reuse=Reuse.ANY)
+
+    def order_fact(self) -> DataFrame:
+        return self._publisher.order_fact()
+
+    def item_fact(self) -> DataFrame:
+        return self._publisher.item_fact()
+
+    def item_sales(self, with_variants: bool = False) -> DataFrame:
+        return self.item_fact()
+
     def reconciliation_report(self) -> DataFrame:
-        return reconcile(self.item_fact(), self.order_fact())
+        return self._publisher.reconciliation_report()
 
 
-def facts_of(
-    spark: SparkSession, data_dir: str, output_dir: str | None
-) -> Publisher | UnpublishedFacts:
+def facts_of(spark: SparkSession, data_dir: str, output_dir: str | None) -> Facts:
     """The facts for a report to read.
 
-    With ``output_dir`` these are the published tables, built only if the raw files have changed,
-    so that any number of reports share one computation.
+    With ``output_dir`` these are the tables published there, as the last run or refresh left
+    them, so any number of reports share one computation. A missing table is published first.
     """
     raw = RawTables(spark, data_dir)
-    if output_dir:
-        return Publisher(raw, Warehouse(spark, output_dir), resume=True)
-    return UnpublishedFacts(raw)
+    return PublishedFacts(raw, Warehouse(spark, output_dir)) if output_dir else Facts(raw)

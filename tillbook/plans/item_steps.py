@@ -28,32 +28,33 @@ def bag_charge_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plain items, bundle items and bags, with the tax contained in their reductions."""
-    return items.sold_items(_priced(spark, data_dir))
+    return _sold(spark, data_dir, *items.PRODUCT_ITEM)
 
 
 def item_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold item's quantity, subtotal, discount, tax, total, unit price and tax code."""
-    return items.item_money(sold_items(spark, data_dir))
+    return items.item_money(_sold(spark, data_dir, "product_name", *items.MONEY_INPUTS))
 
 
 def item_promo_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold item's first three promotion names and values."""
-    return items.item_promo_slots(sold_items(spark, data_dir))
+    return items.item_promo_slots(_sold(spark, data_dir, "product_name", *items.PROMO_INPUTS))
 
 
 def item_serving_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sold item was served: iced or hot, with how much ice, in which size."""
-    return items.item_variants(sold_items(spark, data_dir), *SERVING_PHRASES)
+    return items.item_variants(_sold(spark, data_dir, *items.VARIANT_INPUTS), *SERVING_PHRASES)
 
 
 def item_recipe_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold item's milk, sugar, syrup, shots, topping, bean, foam and flavour."""
-    return items.item_variants(sold_items(spark, data_dir), *RECIPE_PHRASES)
+    return items.item_variants(_sold(spark, data_dir, *items.VARIANT_INPUTS), *RECIPE_PHRASES)
 
 
 def item_promo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounts and promotions listed on each order's items, totalled by name."""
-    return promotions.item_promo_totals(items.product_items(_priced(spark, data_dir)))
+    priced = _priced(spark, data_dir, "i_promotions", "i_discounts")
+    return promotions.item_promo_totals(items.product_items(priced))
 
 
 def gofood_promo_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +66,14 @@ def gofood_promo_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sold product codes the product master lacks or repeats, and the revenue affected."""
-    raw = RawTables(spark, data_dir)
-    return products.master_coverage(sold_items(spark, data_dir), raw.product_master)
+    sold = _sold(spark, data_dir, "total_order_amount")
+    return products.master_coverage(sold, RawTables(spark, data_dir).product_master)
 
 
-def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
+def _priced(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    return items.priced_lines(raw.lines, raw.orders)
+    return items.priced_lines(raw.lines, raw.orders, columns)
+
+
+def _sold(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return items.sold_items(_priced(spark, data_dir, *columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import product_sales, sales
-from tillbook.operators.item_fact import ordered_items
+from tillbook.operators.item_fact import item_sales
 from tillbook.plans.inputs import facts_of
 from tillbook.sources.raw import RawTables
 
@@ -53,21 +53,24 @@ def top_products_per_outlet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The ten products with the most units per outlet and month, bundled units included."""
-    return product_sales.top_products_per_outlet(facts_of(spark, data_dir, output_dir).item_fact())
+    facts = facts_of(spark, data_dir, output_dir)
+    return product_sales.top_products_per_outlet(facts.item_sales())
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item sales per month, order type and category; a code listed twice counts once."""
     raw = RawTables(spark, data_dir)
-    items = ordered_items(raw.lines, raw.orders)
+    items = item_sales(raw.lines, raw.orders)
     return product_sales.category_monthly_sales(items, raw.product_master)
 
 
 def variant_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How often each size, milk, sugar level and other variant is chosen for each product."""
-    return product_sales.variant_mix(facts_of(spark, data_dir, output_dir).item_fact())
+    facts = facts_of(spark, data_dir, output_dir)
+    return product_sales.variant_mix(facts.item_sales(with_variants=True))
 
 
 def bundle_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which products are picked inside each bundle, and the revenue and discount they carry."""
-    return product_sales.bundle_mix(facts_of(spark, data_dir, output_dir).item_fact())
+    facts = facts_of(spark, data_dir, output_dir)
+    return product_sales.bundle_mix(facts.item_sales())

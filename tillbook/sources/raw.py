@@ -83,7 +83,8 @@ class RawTables:
             .option("recursiveFileLookup", "true")
             .load([self.path(table) for table in tables])
         )
-        return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(digest)).first()[0]
 
     def _schema_problems(self, table: str) -> list[str]:
         try:

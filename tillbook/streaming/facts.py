@@ -53,9 +53,11 @@ def maintain_item_fact(
     orders: DataFrame, lines: DataFrame, product_master: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Keep ``live_item_fact`` equal to the item fact of all rows received so far."""
-    return _rebuild_on_arrival(
-        orders, lines, warehouse, "live_item_fact", lambda rebuild: rebuild.item_fact(product_master)
-    )
+
+    def items(rebuild: Rebuild) -> DataFrame:
+        return rebuild.item_fact(product_master)
+
+    return _rebuild_on_arrival(orders, lines, warehouse, "live_item_fact", items)
 
 
 def maintain_anomalies(
@@ -91,8 +93,11 @@ def _rebuild_on_arrival(
         rows = held.read()
         all_lines = rows.where(F.col("is_line")).select(*schemas.LINES)
         all_orders = rows.where(~F.col("is_line")).select(*schemas.ORDERS)
-        arrived = rows.where(F.col("batch_id") == batch_id)
-        rebuild = Rebuild.around(arrived, all_lines, all_lines, all_orders)
+        arrived = rows.where(F.col("batch_id") == batch_id).select("order_id")
+        if batch_id == 0:
+            rebuild = Rebuild(arrived.distinct(), all_lines, all_orders)
+        else:
+            rebuild = Rebuild.around(arrived, all_lines, all_lines, all_orders)
         table.replace_keys(rebuild.affected, build(rebuild), label)
 
     arrivals = stack(

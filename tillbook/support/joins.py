@@ -6,8 +6,7 @@ which combines map-side, and joins the result back, which adaptive execution can
 Adaptive execution splits a hot partition only if both sides of the join come straight from a
 shuffle and nothing downstream relies on the join's partitioning. A plain equi-join to a
 ``groupBy`` result fails the first condition, because it reuses the aggregate's partitioning. A
-null-safe join is partitioned by expressions derived from the keys, so it meets both. It also
-treats null as a key of its own, just as ``groupBy`` does.
+null-safe comparison makes Spark partition by expressions derived from the keys, which meets both.
 
 Two such joins in a row on the same keys would share their partitioning again: combine the
 summaries first and attach them once.
@@ -23,18 +22,19 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Add the columns of ``summary`` to the rows with the same ``keys``."""
-    return _null_safe_join(rows, summary, keys, how)
+    """Add the columns of ``summary`` to the rows with the same non-null ``keys``."""
+    # The plain comparison lets Spark drop the join when none of an aggregate's columns are used.
+    return _join(rows, summary, how, null_safe=keys[:1], plain=keys)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of the distinct ``keys`` in all of its columns."""
-    return _null_safe_join(rows, keys, keys.columns, "left_semi")
+    """The rows that agree with one of the distinct ``keys`` in all its columns, nulls included."""
+    return _join(rows, keys, "left_semi", null_safe=keys.columns)
 
 
 def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with none of the distinct ``keys``."""
-    return _null_safe_join(rows, keys, keys.columns, "left_anti")
+    """The rows that ``keep_matching`` leaves out."""
+    return _join(rows, keys, "left_anti", null_safe=keys.columns)
 
 
 def look_up(few: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
@@ -51,7 +51,11 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def _null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_other_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+def _join(
+    rows: DataFrame, other: DataFrame, how: str, null_safe: Sequence[str], plain: Sequence[str] = ()
+) -> DataFrame:
+    aliases = {key: f"_other_{key}" for key in (*plain, *null_safe)}
+    tests = [f"`{key}` = `{aliases[key]}`" for key in plain]
+    tests += [f"`{key}` <=> `{aliases[key]}`" for key in null_safe]
+    joined = rows.join(other.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*aliases.values())
