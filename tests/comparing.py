@@ -9,22 +9,22 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.plans import sql
+from tillbook.plans import statements
 from tillbook.sources.raw import SCHEMAS
 
 
-def run_sql(text: str, data_dir: str | Path) -> pa.Table:
-    """Run DuckDB SQL with the folder's raw tables registered as views."""
+def run_sql(name: str, data_dir: str | Path) -> pa.Table:
+    """Run a named statement in DuckDB, with the folder's raw tables registered as views."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
-        return connection.sql(text).to_arrow_table()
+        return connection.sql(statements.statement(name)).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    assert_same_rows(result, run_sql(sql.statement(name), data_dir))
+    assert_same_rows(result, run_sql(name, data_dir))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -13,6 +13,7 @@ from tests.rows import write_tables
 from tests.tangled import tangled_tables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.support.scratch import scratch_scope
+from tillbook.support.session import session_builder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -20,14 +21,12 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tillbook tests")
+        .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tillbook.plans import sql
+from tillbook.plans import statements
 from tillbook.plans.catalog import GROUPS, QUERIES
 from tillbook.support.scratch import scratch_scope
 
@@ -25,7 +25,7 @@ def test_queries_match_their_sql(spark, sample_dir, tangled_dir, subtests, group
         comparisons = {
             name: pool.submit(compare, name)
             for name, query in QUERIES.items()
-            if query.__module__ == group.__name__ and sql.has_statement(name)
+            if query.__module__ == group.__name__ and statements.has_statement(name)
         }
     assert comparisons
     for name, comparison in comparisons.items():

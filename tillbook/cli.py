@@ -11,7 +11,7 @@ from tillbook.plans.catalog import QUERIES
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import TABLES, Warehouse
 from tillbook.support.scratch import scratch_scope
-from tillbook.support.session import build_session
+from tillbook.support.session import session_builder
 
 # Options that only some queries take.
 _PARAMETERS = ("start", "cutoff", "payment_method")
@@ -58,7 +58,7 @@ def _run(options: argparse.Namespace) -> None:
     if "output_dir" in accepted:
         given["output_dir"] = options.output
 
-    spark = build_session(f"tillbook {options.query}")
+    spark = session_builder(f"tillbook {options.query}").getOrCreate()
     with scratch_scope():
         result = query(spark, options.input, **given)
         if options.save:
@@ -70,7 +70,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    table = Warehouse(build_session("tillbook compact"), options.output).table(options.table)
+    spark = session_builder("tillbook compact").getOrCreate()
+    table = Warehouse(spark, options.output).table(options.table)
     table.compact()
     print("compacted into", *table.folders())
     for folder in table.unused_folders():

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import order_rules, periods
 from tillbook.functions.money import sum_or_zero
+from tillbook.operators.extracts import orders_since
 from tillbook.operators.order_fact import order_fact
-from tillbook.operators.updates import apply_updates
+from tillbook.operators.updates import corrected_orders
 from tillbook.sources.raw import ORDER_UPDATES, ORDERS, RawTables
 from tillbook.sources.warehouse import Warehouse
-from tillbook.support.joins import keep_matching
+from tillbook.support.joins import stack
 from tillbook.support.scratch import materialize, scratch_scope
 
 _FINISHED = "the end"
@@ -55,11 +56,11 @@ def daily_totals(fact: DataFrame, start: date) -> DataFrame:
 
 
 def _corrected_fact(raw: RawTables, first: date) -> DataFrame:
-    corrected = apply_updates(raw.orders, raw.order_updates, "order_id")
     # An order's item counts add up over all its rows, also those dated before the range.
-    in_range = corrected.where(F.col("order_date") >= periods.midnight(first))
-    order_ids = materialize(in_range.select("order_id").distinct(), "backfill-orders")
-    fact = order_fact(keep_matching(corrected, order_ids))
+    versions = stack(raw.orders, raw.order_updates)
+    in_range = orders_since(versions, first).select("order_id").distinct()
+    order_ids = materialize(in_range, "backfill-orders")
+    fact = order_fact(corrected_orders(raw.orders, raw.order_updates, order_ids))
     # Sorted, so that each span can skip the other spans' pages.
     return fact.where(_between(first, None)).sortWithinPartitions("localDate")
 

@@ -19,7 +19,7 @@ from tillbook.operators.item_fact import item_fact, item_sales
 from tillbook.operators.order_fact import order_fact
 from tillbook.operators.rebuild import Rebuild
 from tillbook.operators.reconciliation import reconcile, state_changes
-from tillbook.operators.updates import apply_updates, winning_updates
+from tillbook.operators.updates import apply_updates, corrected_orders, surviving_rows
 from tillbook.sources.raw import LINE_UPDATES, ORDER_UPDATES, RawTables
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
@@ -35,8 +35,8 @@ def refresh_order_fact(raw: RawTables, warehouse: Warehouse) -> DataFrame:
     with _unapplied(table, raw, ORDER_UPDATES) as pending:
         if not pending.isEmpty():
             changed = pending.select("order_id").distinct()
-            winners = winning_updates(keep_matching(raw.order_updates, changed), "order_id")
-            table.replace_keys(changed, order_fact(winners.where(~F.col("is_deleted"))))
+            orders = surviving_rows(keep_matching(raw.order_updates, changed), "order_id")
+            table.replace_keys(changed, order_fact(orders))
     return table.read()
 
 
@@ -86,17 +86,19 @@ def _unapplied(table: Table, raw: RawTables, *logs: str) -> Iterator[DataFrame]:
         unseen = drop_matching(updates, applied.read()) if applied.exists() else updates
         pending = materialize(unseen, "pending-updates")
         yield pending
-        applied.append(pending.select("log", "update_id"))
+        if not pending.isEmpty():
+            applied.append(pending.select("log", "update_id"))
 
 
 def _rebuild_for(pending: DataFrame, raw: RawTables) -> Rebuild:
+    def rows_of(order_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        first_load = keep_matching(raw.lines, order_ids)
+        lines = apply_updates(first_load, raw.line_updates, "order_detail_id")
+        orders = corrected_orders(raw.orders, raw.order_updates, order_ids)
+        return keep_matching(lines, order_ids), orders
+
     # An update may move a line, so the orders that any version of it lay in have changed.
     line_versions = stack(raw.lines, raw.line_updates)
     moved_from = keep_matching(line_versions, pending.select("order_detail_id").distinct())
     changed = stack(pending.select("order_id"), moved_from.select("order_id"))
-    return Rebuild.around(
-        changed,
-        line_versions,
-        lines=apply_updates(raw.lines, raw.line_updates, "order_detail_id"),
-        orders=apply_updates(raw.orders, raw.order_updates, "order_id"),
-    )
+    return Rebuild.around(changed, line_versions, rows_of)

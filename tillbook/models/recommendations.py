@@ -35,7 +35,8 @@ def purchases_before(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataF
     bought = lines.where(line_rules.is_product() & F.col("sku").isNotNull()).select(
         "order_id", line_rules.product_code().alias("sic")
     )
-    return bought.distinct().join(buyers, "order_id").select("customer_id", "sic").distinct()
+    purchases = attach(bought.distinct(), buyers, "order_id", how="inner")
+    return purchases.select("customer_id", "sic").distinct()
 
 
 def recommend_products(purchases: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:

@@ -142,7 +142,12 @@ def payment_balance_check(orders: DataFrame) -> DataFrame:
 
 def promo_totals_check(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The order rows whose stated reductions, own lists and lines' lists don't all agree."""
-    on_lines = lines.groupBy("order_id").agg(F.sum(reductions.listed_total()).alias("line_amount"))
+    amounts = F.explode(F.concat(reductions.discount_amounts(), reductions.promotion_amounts()))
+    on_lines = (
+        lines.select("order_id", amounts.alias("amount"))
+        .groupBy("order_id")
+        .agg(F.sum("amount").alias("line_amount"))
+    )
     on_orders = orders.select(
         "order_id",
         "channel_detail",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.updates import UPDATE_ORDER
+from tillbook.support.joins import attach
 from tillbook.support.scratch import materialize
 
 STATE = ("status", "payment_status", "is_deleted")
@@ -20,7 +21,7 @@ def status_history(updates: DataFrame) -> DataFrame:
     """One row per unbroken run of an order's updates with the same state, numbered from 1."""
     runs = _runs_within_slices(updates)
     periods = (
-        runs.join(_version_offsets(runs), ["order_id", "slice"])
+        attach(runs, _version_offsets(runs), "order_id", "slice")
         .groupBy("order_id", (F.col("offset") + F.col("run")).cast("int").alias("version"), *STATE)
         .agg(F.min("valid_from").alias("valid_from"), F.sum("update_count").alias("update_count"))
     )

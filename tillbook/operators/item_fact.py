@@ -58,10 +58,8 @@ def item_fact(lines: DataFrame, orders: DataFrame, product_master: DataFrame) ->
     )
     promoted = attach(with_payments(orders), promotions, "order_id")
     slots = (f"{prefix}{slot}" for prefix in ("promoName", "promoValue") for slot in SLOTS)
-    rows = once_per_listing(
-        sold.join(promoted.select(*_order_columns(), *money_columns_item_form(), *slots), "refId"),
-        product_master,
-    )
+    headers = promoted.select(*_order_columns(), *money_columns_item_form(), *slots)
+    rows = once_per_listing(attach(sold, headers, "refId", how="inner"), product_master)
     constants = {**CONSTANTS, "userPlatform": till_system(orders.sparkSession)}
     completed = rows.select(
         "*",
@@ -87,7 +85,7 @@ def item_sales(
         inputs += items.VARIANT_INPUTS
         columns += tuple(map(variants.variant, variants.PHRASES))
     sold = items.sold_items(items.priced_lines(lines, orders, inputs)).select(*columns)
-    rows = sold.join(with_payments(orders).select(*_order_columns()), "refId")
+    rows = attach(sold, with_payments(orders).select(*_order_columns()), "refId", how="inner")
     return rows if product_master is None else once_per_listing(rows, product_master)
 
 

@@ -9,7 +9,9 @@ and those of their bundles' contributors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from tillbook.support.joins import keep_matching, stack
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize
 
+# Given order ids, returns those orders' current lines and their current order rows.
+RowFetcher = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True)
 class Rebuild:
@@ -32,15 +37,12 @@ class Rebuild:
     orders: DataFrame
 
     @classmethod
-    def around(
-        cls, changed: DataFrame, line_versions: DataFrame, lines: DataFrame, orders: DataFrame
-    ) -> Rebuild:
+    def around(cls, changed: DataFrame, line_versions: DataFrame, rows_of: RowFetcher) -> Rebuild:
         """Gather what a change to the orders in ``changed`` reaches.
 
-        ``lines`` and ``orders`` are the current rows. ``line_versions`` holds the current lines
-        and what they were before, since a link that was removed matters too. Each set of ids is
-        stored before it is used, so that Spark knows when it may broadcast it and scan the large
-        tables without shuffling them.
+        ``line_versions`` holds the current lines and what they were before, since a link that was
+        removed matters too. Each set of ids is stored before it is used, so that Spark knows when
+        it may broadcast it and scan the large tables without shuffling them.
         """
         own_id = F.when(line_rules.is_bundle(), F.col("order_detail_id"))
         bundles = _links(line_versions, own_id)
@@ -48,12 +50,8 @@ class Rebuild:
         changed = materialize(changed.select("order_id").distinct(), "changed-orders")
         affected = _with_linked(changed, leaving_by=contributors, arriving_by=bundles)
         needed = _with_linked(affected, leaving_by=bundles, arriving_by=contributors)
-        needed_rows = run_together(
-            lines.sparkSession,
-            lambda: materialize(keep_matching(lines, needed), "needed-lines"),
-            lambda: materialize(keep_matching(orders, needed), "needed-orders"),
-        )
-        return cls(affected, *needed_rows)
+        fetches = (partial(materialize, rows, "needed-rows") for rows in rows_of(needed))
+        return cls(affected, *run_together(line_versions.sparkSession, *fetches))
 
     def item_fact(self, product_master: DataFrame) -> DataFrame:
         """The affected orders' rows of the item fact."""

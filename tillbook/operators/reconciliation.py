@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import is_material, or_zero, to_cents
 from tillbook.functions.order_rules import is_completed
+from tillbook.support.joins import attach
 
 # The report's verdicts.
 ANOMALY = "❌ Anomaly"
@@ -97,15 +98,9 @@ def drilldown(report: DataFrame, item_fact: DataFrame, payment_method: str) -> D
         & (F.col("Item_Discount") > 0)
         & F.col("paymentMethod1").contains(payment_method)
     ).select("RefId", "LocalDate", "Item_Discount", *context)
-    return (
-        item_fact.where(is_completed())
-        .join(suspects, ["refId", "localDate"])
-        .select(
-            *DRILLDOWN_COLUMNS,
-            F.try_divide("items_discount", "Item_Discount").alias("discount_share"),
-            *context,
-        )
-    )
+    items = attach(item_fact.where(is_completed()), suspects, "RefId", "LocalDate", how="inner")
+    share = F.try_divide("items_discount", "Item_Discount").alias("discount_share")
+    return items.select(*DRILLDOWN_COLUMNS, share, *context)
 
 
 def state_changes(before: DataFrame, after: DataFrame) -> DataFrame:

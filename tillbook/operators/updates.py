@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.support.joins import drop_matching, look_up, stack
+from tillbook.support.joins import drop_matching, keep_matching, look_up, stack
 
 UPDATE_ORDER = ("updated_at", "update_id")
 
@@ -22,11 +22,21 @@ def winning_updates(updates: DataFrame, key: str) -> DataFrame:
     return updates.groupBy(key).agg(winner.alias("winner")).select("winner.*")
 
 
+def surviving_rows(updates: DataFrame, key: str) -> DataFrame:
+    """The winning updates that aren't deletions."""
+    return winning_updates(updates, key).where(~F.col("is_deleted"))
+
+
 def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """``rows``, with all rows of each updated key replaced by its winner unless that deletes it."""
-    replacements = winning_updates(updates, key).where(~F.col("is_deleted"))
+    """``rows``, with all rows of each updated key replaced by its surviving row, if any."""
     untouched = drop_matching(rows, updates.select(key).distinct())
-    return stack(untouched, replacements.select(*rows.columns))
+    return stack(untouched, surviving_rows(updates, key).select(*rows.columns))
+
+
+def corrected_orders(orders: DataFrame, updates: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The current rows of some orders. Both inputs are cut down before they meet in a shuffle."""
+    wanted, their_updates = keep_matching(orders, order_ids), keep_matching(updates, order_ids)
+    return apply_updates(wanted, their_updates, "order_id")
 
 
 def newer_than(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """What each exact query returns, stated a second time in plain DuckDB SQL.
 
 The statements favour obviousness over speed, and the tests hold the Spark queries against them.
-Each file is one ``SELECT`` over the raw tables. It may read another file by its name after
-``FROM`` or ``JOIN``, or embed it as ``${name}`` to run it over substituted input tables.
+Each ``.sql`` file lies beside its query and is one ``SELECT`` over the raw tables. It may read
+another file by its name after ``FROM`` or ``JOIN``, or embed it as ``${name}`` to run it over
+substituted input tables.
 """
 
 from __future__ import annotations
@@ -12,7 +13,13 @@ from importlib.resources import files
 
 from tillbook.sources.fact_schemas import ITEM_FACT, ORDER_FACT
 
-_FOLDER = files(__name__)
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for group in files(__package__).iterdir()
+    if group.is_dir()
+    for file in group.iterdir()
+    if file.name.endswith(".sql")
+}
 
 # The facts' files state only the filled columns; the published layout supplies the null ones.
 _LAYOUTS = {"order_fact": ORDER_FACT, "item_fact": ITEM_FACT}
@@ -27,11 +34,11 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
-    return (_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def _add_step(name: str, steps: dict[str, str]) -> None:
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
         if source not in steps and has_statement(source):
             _add_step(source, steps)

@@ -139,7 +139,7 @@ class Table:
             if condition := _replaced_where(later):
                 rows = rows.where(f"({condition}) IS NOT TRUE")
             if (keys := self._replaced_keys(later, schema)) is not None:
-                rows = drop_matching(rows, keys)
+                rows = drop_matching(rows, keys, nulls_match=True)
             live.append(rows)
         return stack(*live).selectExpr(*(f"`{name}`" for name in schema.names))
 

@@ -15,7 +15,7 @@ from tillbook.operators.updates import newer_than
 from tillbook.sources import schemas
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.sinks import for_each_batch
-from tillbook.support.joins import stack
+from tillbook.support.joins import keep_matching, stack
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize
 
@@ -90,17 +90,21 @@ def _rebuild_on_arrival(
         label = f"batch {batch_id}"
         if held.label() != label:
             held.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), label)
-        rows = held.read()
-        all_lines = rows.where(F.col("is_line")).select(*schemas.LINES)
-        all_orders = rows.where(~F.col("is_line")).select(*schemas.ORDERS)
-        arrived = rows.where(F.col("batch_id") == batch_id).select("order_id")
-        if batch_id == 0:
-            rebuild = Rebuild(arrived.distinct(), all_lines, all_orders)
-        else:
-            rebuild = Rebuild.around(arrived, all_lines, all_lines, all_orders)
+        rebuild = _reach_of_batch(held.read(), batch_id)
         table.replace_keys(rebuild.affected, build(rebuild), label)
 
     arrivals = stack(
         orders.withColumn("is_line", F.lit(False)), lines.withColumn("is_line", F.lit(True))
     )
     return for_each_batch(arrivals, warehouse, name, apply)
+
+
+def _reach_of_batch(held: DataFrame, batch_id: int) -> Rebuild:
+    lines = held.where(F.col("is_line")).select(*schemas.LINES)
+    orders = held.where(~F.col("is_line")).select(*schemas.ORDERS)
+    arrived = held.where(F.col("batch_id") == batch_id).select("order_id")
+    if batch_id == 0:
+        return Rebuild(arrived.distinct(), lines, orders)
+    return Rebuild.around(
+        arrived, lines, lambda ids: (keep_matching(lines, ids), keep_matching(orders, ids))
+    )

@@ -51,5 +51,8 @@ class Folder:
     def remove(self) -> None:
         self._files.delete(self._root, True)
 
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._root)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)

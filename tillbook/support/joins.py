@@ -4,16 +4,15 @@ A window over a key sends all the key's rows to one task. The library instead ag
 which combines map-side, and joins the result back, which adaptive execution can split.
 
 Adaptive execution splits a hot partition only if both sides of the join come straight from a
-shuffle and nothing downstream relies on the join's partitioning. A plain equi-join to a
-``groupBy`` result fails the first condition, because it reuses the aggregate's partitioning. A
-null-safe comparison makes Spark partition by expressions derived from the keys, which meets both.
-
-Two such joins in a row on the same keys would share their partitioning again: combine the
-summaries first and attach them once.
+shuffle and nothing downstream relies on the join's partitioning. A plain equi-join next to a
+``groupBy`` or another join on the same key shares its partitioning, and so is never split. The
+joins here also compare a salted hash of the key. That changes no result, but gives each join a
+partitioning of its own.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,18 +22,17 @@ from pyspark.sql import functions as F
 
 def attach(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Add the columns of ``summary`` to the rows with the same non-null ``keys``."""
-    # The plain comparison lets Spark drop the join when none of an aggregate's columns are used.
-    return _join(rows, summary, how, null_safe=keys[:1], plain=keys)
+    return _join(rows, summary, keys, how)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of the distinct ``keys`` in all its columns, nulls included."""
-    return _join(rows, keys, "left_semi", null_safe=keys.columns)
+    """The rows that equal one of the distinct ``keys`` in all its columns."""
+    return _join(rows, keys, keys.columns, "left_semi")
 
 
-def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``keep_matching`` leaves out."""
-    return _join(rows, keys, "left_anti", null_safe=keys.columns)
+def drop_matching(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
+    """The rows that equal none of the distinct ``keys``."""
+    return _join(rows, keys, keys.columns, "left_anti", equals="<=>" if nulls_match else "=")
 
 
 def look_up(few: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
@@ -52,10 +50,11 @@ def stack(*parts: DataFrame) -> DataFrame:
 
 
 def _join(
-    rows: DataFrame, other: DataFrame, how: str, null_safe: Sequence[str], plain: Sequence[str] = ()
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, equals: str = "="
 ) -> DataFrame:
-    aliases = {key: f"_other_{key}" for key in (*plain, *null_safe)}
-    tests = [f"`{key}` = `{aliases[key]}`" for key in plain]
-    tests += [f"`{key}` <=> `{aliases[key]}`" for key in null_safe]
+    aliases = {key: f"_other_{key}" for key in keys}
+    salt = zlib.crc32(" ".join([how, *other.columns]).encode())
+    tests = [f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()]
+    tests.append(f"hash({salt}, `{keys[0]}`) = hash({salt}, `{aliases[keys[0]]}`)")
     joined = rows.join(other.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
     return joined.drop(*aliases.values())

@@ -29,11 +29,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored copy.
 
     Besides cutting the lineage, this tells Spark the result's true size, so a later join
-    broadcasts it only when it is under the session's broadcast threshold.
+    broadcasts it only when it is under the session's broadcast threshold. The copy lasts until
+    the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
+    if _made_in_scope.get() is None:
+        Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,20 +6,20 @@ from pyspark.sql import SparkSession
 
 TILL_SYSTEM_SETTING = "spark.tillbook.tillSystem"
 
-# Tuning only: no result depends on these, and a value given to spark-submit wins.
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The facts have wide plans. Keep their compiled code between jobs and micro-batches, and
+    # don't record a Python call site for each of their thousands of expression nodes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON that repeats a key is valid; without this, Spark would take it for damaged.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
-def build_session(app_name: str) -> SparkSession:
-    """Get or create a session; master, memory and shuffle width come from the deployment."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with ``SETTINGS``; master, memory and shuffle width come from the deployment."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
 def till_system(spark: SparkSession) -> str:
