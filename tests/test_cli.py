@@ -33,8 +33,10 @@ def test_a_run_takes_its_parameters_and_keeps_its_output(spark, warehouse, tmp_p
     saved = capsys.readouterr().out.splitlines()[0].removeprefix("saved to ")
     assert spark.read.parquet(saved).count() == 2
 
+    cli.main(["tables", "--output", warehouse.folder])
+    assert f"extract_orders current {extract.folders()[0]}" in capsys.readouterr().out
     cli.main(["compact", "extract_orders", "--output", warehouse.folder])
-    assert capsys.readouterr().out.count("no longer used") == 2
+    assert capsys.readouterr().out.count("extract_orders unused") == 2
 
 
 def test_a_parameter_that_the_query_lacks_is_refused():

@@ -96,7 +96,7 @@ def test_the_feed_loads_each_orders_last_good_message_once(spark, warehouse, tmp
     assert records(loaded_lines, "line_number", "order_id", "total_order_amount", "quantity") == [
         (3, "a", 12.5, None)
     ]
-    stored = {name: warehouse.table(name).read() for name in warehouse.register_views()}
+    stored = {name: warehouse.table(name).read() for name in warehouse.published()}
     assert stored["feed_orders"].dtypes == list(schemas.ORDERS.items())
     assert stored["feed_order_details"].dtypes == list(schemas.LINES.items())
     assert records(stored["feed_orders"], "order_id", "total_amount") == [("a", 90)]

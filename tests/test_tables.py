@@ -110,7 +110,7 @@ def test_two_writers_cannot_take_the_same_version(spark, tmp_path):
 
 def test_published_tables_can_be_queried_by_name(spark, warehouse, rows):
     warehouse.publish("extract_orders", rows((1, 7, 10)))
-    assert warehouse.register_views() == ["extract_orders"]
+    warehouse.register_views()
     assert records(spark.sql("SELECT amount FROM extract_orders")) == [(10,)]
 
 

@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or compact a published table."""
+"""The command line: list and run queries, and look after the published tables."""
 
 from __future__ import annotations
 
@@ -37,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--payment-method", help="text that a drill-down looks for")
     run.add_argument("--save", action="store_true", help="store the result under OUTPUT/results")
 
+    tables = commands.add_parser("tables", help="show where each published table's rows are")
+    tables.set_defaults(command=_tables)
+    tables.add_argument("--output", required=True, help="folder of the published tables")
+
     compact = commands.add_parser("compact", help="rewrite a published table as one snapshot")
     compact.set_defaults(command=_compact)
     compact.add_argument("table", choices=TABLES, metavar="TABLE")
@@ -69,10 +73,20 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _tables(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(session_builder("tillbook tables").getOrCreate(), options.output)
+    for name in warehouse.published():
+        _describe(name, warehouse.table(name))
+
+
 def _compact(options: argparse.Namespace) -> None:
-    spark = session_builder("tillbook compact").getOrCreate()
-    table = Warehouse(spark, options.output).table(options.table)
+    warehouse = Warehouse(session_builder("tillbook compact").getOrCreate(), options.output)
+    table = warehouse.table(options.table)
     table.compact()
-    print("compacted into", *table.folders())
-    for folder in table.unused_folders():
-        print("no longer used:", folder)
+    _describe(options.table, table)
+
+
+def _describe(name: str, table: Table) -> None:
+    for state, folders in (("current", table.folders()), ("unused", table.unused_folders())):
+        for folder in folders:
+            print(name, state, folder)

@@ -21,7 +21,7 @@ from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize
 from tillbook.support.session import till_system
 
-# Columns with one value on every row: tills take no loyalty points and refund whole orders only.
+# Columns that the layout fills with one value on every row.
 CONSTANTS = {
     "currency": CURRENCY,
     "refund": 0.0,

@@ -13,7 +13,7 @@ from tillbook.functions.line_rules import PLAIN
 from tillbook.functions.reductions import SLOTS
 from tillbook.functions.variants import variant
 from tillbook.operators import bundles, modifiers
-from tillbook.operators.lines import AMOUNTS, PROMO_AMOUNTS
+from tillbook.operators.lines import AMOUNTS, SLOT_AMOUNTS
 from tillbook.operators.proration import CHARGES, prorate
 from tillbook.sources.schemas import Schema, conform
 from tillbook.support.joins import stack
@@ -57,7 +57,7 @@ SOLD_ITEM_COLUMNS = (
     "discount_order_amount",
     "disc_promo_amount_total",
     "tax_disc_promo",
-    *PROMO_AMOUNTS[:-1],
+    *SLOT_AMOUNTS,
     "tax_percentage",
     "base_price",
     "i_promotions",
@@ -68,7 +68,7 @@ SOLD_ITEM_COLUMNS = (
 
 # The item columns from which the published money, promotion slots and variants are derived.
 MONEY_INPUTS = ("total_order_amount", "tax_amount", "disc_promo_amount_total", "base_price")
-PROMO_INPUTS = ("i_promotions", "i_discounts", *PROMO_AMOUNTS[:-1])
+PROMO_INPUTS = ("i_promotions", "i_discounts", *SLOT_AMOUNTS)
 VARIANT_INPUTS = ("product_name", "mod_product_name")
 
 _ITEM_LISTS = {"promotions": "i_promotions", "discounts": "i_discounts"}

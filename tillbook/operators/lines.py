@@ -12,7 +12,8 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.reductions import SLOTS
 from tillbook.support.joins import attach, stack
 
-PROMO_AMOUNTS = (*(f"disc_promo_amount_{slot}" for slot in SLOTS), "disc_promo_amount_total")
+SLOT_AMOUNTS = tuple(f"disc_promo_amount_{slot}" for slot in SLOTS)
+PROMO_AMOUNTS = (*SLOT_AMOUNTS, "disc_promo_amount_total")
 
 # The amounts that move from modifiers to their product, and from a bundle to its components.
 AMOUNTS = (

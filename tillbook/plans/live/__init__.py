@@ -11,8 +11,9 @@ from tillbook.operators.reconciliation import DIFFERENCES
 from tillbook.sources.raw import FEED, LINES, ORDER_UPDATES, ORDERS, RawTables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import aggregates, facts
-from tillbook.streaming.replay import catch_up, read_stream, read_streams
+from tillbook.streaming.running import catch_up
 from tillbook.streaming.sinks import upsert_into
+from tillbook.streaming.sources import read_stream, read_streams
 
 # The columns of each live fact that its job reports back.
 _ORDER_DIGEST = (

@@ -83,9 +83,10 @@ class Warehouse:
         """Where the stream that feeds a table keeps its progress and its state."""
         return f"{self.folder}/{name}/stream"
 
-    def register_views(self) -> list[str]:
-        """Make every published table available to Spark SQL under its name; return the names."""
-        published = [name for name in TABLES if self.table(name).exists()]
-        for name in published:
+    def published(self) -> list[str]:
+        return [name for name in TABLES if self.table(name).exists()]
+
+    def register_views(self) -> None:
+        """Make every published table available to Spark SQL under its name."""
+        for name in self.published():
             self.table(name).read().createOrReplaceTempView(name)
-        return published

@@ -6,6 +6,9 @@ the single row, and the aggregates combine map-side, so a busy order or outlet i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +24,15 @@ _LATEST = ("update_id", "updated_at", "is_deleted", "status", "payment_status",
 def hourly_sales(orders: DataFrame) -> DataFrame:
     """Orders and sales per outlet and clock hour. Rows equal in all columns count once."""
     cancelled = order_rules.is_cancelled()
+    dated = orders.where(F.col("order_date").isNotNull()).select(
+        _row_digest().alias("digest"),
+        "outlet_id",
+        periods.hour_start(F.col("order_date")).alias("hour_start"),
+        "status",
+        "total_amount",
+    )
     return (
-        orders.where(F.col("order_date").isNotNull())
-        .select(
-            _row_digest().alias("digest"),
-            "outlet_id",
-            periods.hour_start(F.col("order_date")).alias("hour_start"),
-            "status",
-            "total_amount",
-        )
-        .dropDuplicates(["digest"])
+        _first_sightings(dated, "digest")
         .groupBy("outlet_id", "hour_start")
         .agg(
             F.count_if(~cancelled).alias("order_count"),
@@ -44,8 +46,7 @@ def order_state(updates: DataFrame) -> DataFrame:
     """Each order's latest update, its number of updates and when it was first cancelled."""
     cancelled_at = F.when(order_rules.is_cancelled_or_refunded(), F.col("updated_at"))
     return (
-        updates.select("order_id", *_LATEST)
-        .dropDuplicates(["update_id"])
+        _first_sightings(updates.select("order_id", *_LATEST), "update_id")
         .groupBy("order_id")
         .agg(
             F.max_by(F.struct(*_LATEST), F.struct(*UPDATE_ORDER)).alias("latest"),
@@ -84,7 +85,7 @@ def order_completeness(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("complete")
     )
     return (
-        seen.distinct()
+        _first_sightings(seen, *seen.columns)
         .groupBy("order_id")
         .agg(
             state.alias("state"),
@@ -95,6 +96,21 @@ def order_completeness(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _first_sightings(rows: DataFrame, *identity: str) -> DataFrame:
+    """Drop the rows whose ``identity`` was seen before; rows that share it must be copies.
+
+    Streaming deduplication has no map-side step, so a till stuck resending one row would flood a
+    single task. Copies within an Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(list(identity))
+
+
 def _row_digest() -> Column:
     """SHA-256 of all columns, so that the state holds 32 bytes per row instead of the row."""
     text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
