@@ -156,7 +156,7 @@ def test_item_names_replace_order_names_on_gofood_only(spark):
     lines = lines_frame(
         spark, bundle("1", "counter", promotions=generic), bundle("2", "gofood", promotions=generic)
     )
-    named = order_promotions(orders, items.product_lists(lines))
+    named = order_promotions(lines, orders)
     assert records(named, "order_id", "promoName1", "promoName2", "promoName3", "promoValue3") == [
         ("counter", "A", "B", "B", 3),
         ("gofood", "Duo", "Lunch", "B", 3),

@@ -50,6 +50,11 @@ def as_amount(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def may_have_entries(column: str) -> Column:
+    """False for "[]" and empty text, which most lists are and which needn't reach the parser."""
+    return F.octet_length(column) > 2
+
+
 @cache
 def entries(column: str, *fields: str) -> Column:
     """The entries of a JSON list column as an array, never null, of structs of ``fields``."""
@@ -62,8 +67,7 @@ def entries(column: str, *fields: str) -> Column:
         return F.struct(*(read(entry[field]).alias(field) for field, read in readers.items()))
 
     parsed = F.transform(whole_value(F.col(column), f"array<struct<{stored}>>"), typed)
-    # Most lists are "[]" or empty text, and never reach the parser.
-    return F.coalesce(F.when(F.octet_length(column) > 2, parsed), F.array())
+    return F.coalesce(F.when(may_have_entries(column), parsed), F.array())
 
 
 def entry_count(column: str) -> Column:

@@ -16,6 +16,9 @@ SLOTS = (1, 2, 3)
 # The name that GoFood sends for every promotion of its own.
 GENERIC_PROMOTION = "GoFood Promotion"
 
+# What a line's lists are called on its sold items.
+ITEM_LISTS = {"promotions": "i_promotions", "discounts": "i_discounts"}
+
 RANKED_TYPE = "array<struct<promo_name: string, promo_amount: double>>"
 
 
@@ -28,7 +31,12 @@ def listed_reductions(*parts: str) -> Column:
 @cache
 def item_reductions(*parts: str) -> Column:
     """The same for a sold item, where an entry's promotion fields win over its discount fields."""
-    return _reductions(("i_promotions", "i_discounts"), ("promotion", "discount"), parts)
+    return _reductions(tuple(ITEM_LISTS.values()), ("promotion", "discount"), parts)
+
+
+def may_list_any() -> Column:
+    """A cheap test that most raw rows without entries fail, and all rows with entries pass."""
+    return json_lists.may_have_entries("discounts") | json_lists.may_have_entries("promotions")
 
 
 def discount_amounts() -> Column:

@@ -43,7 +43,10 @@ class Reuse(Enum):
 
 
 class Publisher:
-    """Publishes a dataset, after those it is built from, and returns it as read back."""
+    """Publishes a dataset, after those it is built from, and returns it as read back.
+
+    The dataset also becomes available to the session's SQL under its name.
+    """
 
     def __init__(self, raw: RawTables, warehouse: Warehouse, reuse: Reuse = Reuse.NONE) -> None:
         self.raw = raw
@@ -101,7 +104,9 @@ class Publisher:
         if not finished:
             with scratch_scope():
                 table.publish(build(), label)
-        return table.read()
+        published = table.read()
+        published.createOrReplaceTempView(name)
+        return published
 
 
 def run_reporting(raw: RawTables, warehouse: Warehouse, start: date) -> DataFrame:

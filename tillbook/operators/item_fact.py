@@ -48,7 +48,7 @@ def item_fact(lines: DataFrame, orders: DataFrame, product_master: DataFrame) ->
     priced, promotions = run_together(
         lines.sparkSession,
         lambda: items.priced_lines(lines, orders, inputs),
-        lambda: materialize(order_promotions(orders, items.product_lists(lines)), "promotions"),
+        lambda: materialize(order_promotions(lines, orders), "promotions"),
     )
     # The variants share a projection with the JSON parsing, which Spark compiles on its own. Fused
     # with the join, they would make a generated method too long for the JVM to optimise.

@@ -8,9 +8,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import json_lists, line_rules, reductions
+from tillbook.functions import json_lists
 from tillbook.functions.line_rules import PLAIN
-from tillbook.functions.reductions import SLOTS
+from tillbook.functions.reductions import ITEM_LISTS, SLOTS
 from tillbook.functions.variants import variant
 from tillbook.operators import bundles, modifiers
 from tillbook.operators.lines import AMOUNTS, SLOT_AMOUNTS
@@ -71,7 +71,6 @@ MONEY_INPUTS = ("total_order_amount", "tax_amount", "disc_promo_amount_total", "
 PROMO_INPUTS = ("i_promotions", "i_discounts", *SLOT_AMOUNTS)
 VARIANT_INPUTS = ("product_name", "mod_product_name")
 
-_ITEM_LISTS = {"promotions": "i_promotions", "discounts": "i_discounts"}
 _BUNDLE_LINKS: Schema = {"role": "string", "bundle_id": "string", "modifier_product_sku": "string"}
 _PRICED_LINE: Schema = {**PRODUCT_ITEM, **_BUNDLE_LINKS}
 _ALWAYS_STORED = ("order_id", "sku", "quantity", "additional_charge", "tax_percentage")
@@ -127,15 +126,6 @@ def product_items(priced: DataFrame) -> DataFrame:
     )
 
 
-def product_lists(lines: DataFrame) -> DataFrame:
-    """The lists that each product line passes on to its items, without building the items."""
-    rewritten = reductions.as_json_list(reductions.bundle_promotion_entries())
-    promotions = F.when(line_rules.is_bundle(), rewritten).otherwise(F.col("promotions"))
-    return lines.where(line_rules.is_product()).select(
-        "order_id", promotions.alias("i_promotions"), F.col("discounts").alias("i_discounts")
-    )
-
-
 def bag_charge_items(products: DataFrame) -> DataFrame:
     """One bag per order among ``product_items``, priced at their additional charge, even if 0."""
     charge, rate = F.col("charge"), F.col("tax_percentage")
@@ -220,4 +210,4 @@ def item_variants(items: DataFrame, *names: str) -> DataFrame:
 
 
 def _in_layout(rows: DataFrame, layout: Schema) -> DataFrame:
-    return conform(rows.withColumnsRenamed(_ITEM_LISTS), layout)
+    return conform(rows.withColumnsRenamed(ITEM_LISTS), layout)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import order_rules
+from tillbook.functions import line_rules, order_rules, reductions
 from tillbook.functions.reductions import SLOTS, item_reductions, listed_reductions
+from tillbook.support.joins import keep_matching
 
 
 def order_promo_slots(orders: DataFrame) -> DataFrame:
@@ -14,7 +15,6 @@ def order_promo_slots(orders: DataFrame) -> DataFrame:
 
     Where an order has several rows, entries at the same position go by name, then amount.
     """
-    on_gofood = F.col("channel").eqNullSafe("food_delivery") & order_rules.is_gofood()
     listed = F.posexplode(listed_reductions("name", "amount")).alias("index", "entry")
     entries = orders.select("order_id", listed).select("order_id", "index", "entry.*")
     slot_columns = {
@@ -29,7 +29,7 @@ def order_promo_slots(orders: DataFrame) -> DataFrame:
     )
     amounts = F.inline(listed_reductions("amount"))
     totals = (
-        orders.select("order_id", on_gofood.alias("on_gofood"), amounts)
+        orders.select("order_id", _on_gofood().alias("on_gofood"), amounts)
         .groupBy("order_id")
         .agg(F.max("on_gofood").alias("gofood_flag"), F.sum("amount").alias("promoAmountTotal"))
     )
@@ -50,16 +50,15 @@ def item_promo_totals(products: DataFrame) -> DataFrame:
     return totals.select("order_id", position.alias("position"), "name", "total_amount")
 
 
-def order_promotions(orders: DataFrame, products: DataFrame) -> DataFrame:
+def order_promotions(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The order-level promotion slots as the item fact shows them, with ``promoAmountTotal``.
 
-    GoFood names all its promotions alike, so on its orders the names found in the lists of
-    ``products`` take over. The third name falls back on the order's *second*, on every channel;
-    published reports have always shown it so.
+    GoFood names all its promotions alike, so on its orders the names found on the items take
+    over. The third name falls back on the order's *second*, on every channel; published reports
+    have always shown it so.
     """
-    names = products.select("order_id", F.inline(item_reductions("name")))
     item_names = (
-        _fill_slots(names.distinct(), "name")
+        _fill_slots(_gofood_item_names(lines, orders), "name")
         .groupBy("order_id")
         .agg(*(_in_slot(slot, "name").alias(f"itemName{slot}") for slot in SLOTS))
     )
@@ -80,6 +79,25 @@ def order_promotions(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _on_gofood() -> Column:
+    return F.col("channel").eqNullSafe("food_delivery") & order_rules.is_gofood()
+
+
+def _gofood_item_names(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct names listed on the items of GoFood orders.
+
+    Every product line passes its lists on to at least one item, so the items needn't be built.
+    """
+    products = keep_matching(
+        lines.where(line_rules.is_product() & reductions.may_list_any()),
+        orders.where(_on_gofood()).select("order_id").distinct(),
+    )
+    rewritten = reductions.as_json_list(reductions.bundle_promotion_entries())
+    shown = F.when(line_rules.is_bundle(), rewritten).otherwise(F.col("promotions"))
+    item_lists = products.withColumn("promotions", shown).withColumnsRenamed(reductions.ITEM_LISTS)
+    return item_lists.select("order_id", F.inline(item_reductions("name"))).distinct()
+
+
 def _fill_slots(entries: DataFrame, *order_by: str) -> DataFrame:
     """Each order's first entries, numbered in ``slot``.
 

@@ -60,8 +60,7 @@ def item_promo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def gofood_promo_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's promotion slots, with GoFood's generic names replaced by those on its items."""
     raw = RawTables(spark, data_dir)
-    named = promotions.order_promotions(raw.orders, items.product_lists(raw.lines))
-    return named.drop("promoAmountTotal")
+    return promotions.order_promotions(raw.lines, raw.orders).drop("promoAmountTotal")
 
 
 def master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

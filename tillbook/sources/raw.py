@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources import schemas
+from tillbook.support.files import data_files
 
 ORDERS = "pos_orders"
 LINES = "pos_order_details"
@@ -78,13 +79,8 @@ class RawTables:
 
     def fingerprint(self, *tables: str) -> str:
         """A short text that changes whenever one of the tables' files does. Reads no content."""
-        files = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load([self.path(table) for table in tables])
-        )
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return files.agg(F.hex(digest)).first()[0]
+        files = data_files(self.spark, *map(self.path, tables))
+        return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
     def _schema_problems(self, table: str) -> list[str]:
         try:

@@ -12,7 +12,7 @@ from tillbook.sources import schemas
 from tillbook.sources.raw import SCHEMAS, RawTables
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
-from tillbook.support.files import Folder
+from tillbook.support.files import Folder, data_files
 from tillbook.support.parallel import run_together
 
 # A backlog is worked off in about this many batches: enough that a stop loses only part of the
@@ -31,11 +31,9 @@ def read_stream(raw: RawTables, warehouse: Warehouse, table: str) -> DataFrame:
     folder = raw.path(table)
     if Folder(raw.spark, folder).is_file():
         folder = _as_folder(raw, warehouse, table)
-    schema = schemas.ddl(SCHEMAS[table])
-    files = len(raw.spark.read.schema(schema).parquet(folder).inputFiles())
-    per_batch = max(1, math.ceil(files / BACKLOG_BATCHES))
-    reader = raw.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
+    per_batch = max(1, math.ceil(data_files(raw.spark, folder).count() / BACKLOG_BATCHES))
+    reader = raw.spark.readStream.schema(schemas.ddl(SCHEMAS[table]))
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
 def read_streams(raw: RawTables, warehouse: Warehouse, *tables: str) -> list[DataFrame]:

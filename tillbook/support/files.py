@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -56,3 +56,9 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each file under the given paths."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(list(paths)).drop("content")

@@ -8,6 +8,9 @@ TILL_SYSTEM_SETTING = "spark.tillbook.tillSystem"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark reports only average block sizes, which hides a hot
+    # key from adaptive execution. This keeps the true sizes of the outliers.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The facts have wide plans. Keep their compiled code between jobs and micro-batches, and
     # don't record a Python call site for each of their thousands of expression nodes.
     "spark.sql.codegen.cache.maxEntries": "4000",
