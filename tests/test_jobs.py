@@ -54,6 +54,11 @@ def test_a_reporting_run_writes_nothing_if_a_schema_is_wrong(spark, warehouse, t
     assert not Path(warehouse.folder).exists()
 
 
+def test_empty_tables_give_empty_datasets(spark, tmp_path):
+    summary = reporting.reporting_run(spark, write_tables(tmp_path))
+    assert records(summary, "row_count", "order_count") == [(0, 0)] * len(DATASETS)
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     raw = RawTables(spark, write_tables(tmp_path))
     before = raw.fingerprint("pos_orders")

@@ -37,6 +37,14 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, warehouse, tmp_p
     assert_matches_sql(run(slice(0, 4)), name, data_dir)
 
 
+def test_a_single_file_is_read_in_several_batches_and_only_once(spark, warehouse, sample_dir):
+    data_dir = sample_dir("sf0.001")
+    for _ in range(2):
+        states = live.stream_order_state(spark, data_dir, warehouse.folder)
+        assert len(warehouse.table("live_order_state").folders()) == 3
+    assert_matches_sql(states, "stream_order_state", data_dir)
+
+
 def test_late_lines_withdraw_an_anomaly(spark, warehouse, tmp_path):
     data_dir = write_tables(
         tmp_path,
