@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import records
 from tillbook.sources import tables
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import Layout, Table
 from tillbook.support.files import Folder
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize, scratch_scope
@@ -19,7 +19,7 @@ from tillbook.support.scratch import materialize, scratch_scope
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), key=["name"], partition_by="day")
+    return Table(spark, str(tmp_path / "table"), Layout(("name",), "day", partition_by="day"))
 
 
 @pytest.fixture

@@ -27,7 +27,7 @@ def bring_up_to_date(table: Table, first_load: DataFrame, updates: DataFrame) ->
 
 def merge_updates(table: Table, updates: DataFrame) -> None:
     """Write the updates that outrank what is stored, in one commit."""
-    (key,) = table.key
+    (key,) = table.layout.key
     stored = table.read()
     with scratch_scope():
         winners = materialize(winning_updates(updates, key), "winning-updates")

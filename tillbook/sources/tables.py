@@ -30,6 +30,23 @@ from tillbook.support.joins import drop_matching, stack
 PATCHES_PER_FOLD = 8
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored.
+
+    ``key`` names the columns by which rows are replaced; several rows may share a key. Snapshots
+    and replaced ranges keep the rows of one ``cluster_by`` value in the same files, so filters on
+    it skip the other files, and get a folder per ``partition_by`` value.
+    """
+
+    key: tuple[str, ...] = ()
+    cluster_by: str | None = None
+    partition_by: str | None = None
+
+
+_AS_GIVEN = Layout()
+
+
 @dataclass(frozen=True)
 class _Part:
     """One folder of rows, and which rows of the earlier parts it replaces."""
@@ -52,22 +69,13 @@ class _Commit:
 class Table:
     """A published dataset.
 
-    ``key`` names the columns by which rows are replaced; several rows may share a key.
-    ``partition_by`` names the column by which snapshots and replaced ranges are laid out.
     Every write takes a ``label``, by which a restarted job can tell that it is already done.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = _AS_GIVEN) -> None:
         self.spark = spark
         self.path = path
-        self.key = tuple(key)
-        self.partition_by = partition_by
+        self.layout = layout
         self._commits = Folder(spark, f"{path}/commits")
 
     def exists(self) -> bool:
@@ -107,13 +115,13 @@ class Table:
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Remove all stored rows with one of ``keys``, and add ``rows``."""
         base = self._latest_for(rows)
-        part = _Part(self._write(rows), replaced_keys=self._write(keys.toDF(*self.key)))
-        self._patch(base, part, label)
+        replaced = self._write(keys.toDF(*self.layout.key))
+        self._patch(base, _Part(self._write(rows), replaced_keys=replaced), label)
 
     def replace_where(self, condition: str, rows: DataFrame, label: str | None = None) -> None:
         """Replace the stored rows that meet a SQL condition by those of ``rows`` that meet it."""
         base = self._latest_for(rows)
-        folder = self._write(rows.where(condition), self.partition_by)
+        folder = self._write(rows.where(condition), self.layout)
         self._patch(base, _Part(folder, replaced_where=condition), label)
 
     def compact(self) -> None:
@@ -147,11 +155,11 @@ class Table:
         paths = [self._data_path(part.replaced_keys) for part in parts if part.replaced_keys]
         if not paths:
             return None
-        key_schema = StructType([schema[name] for name in self.key])
+        key_schema = StructType([schema[name] for name in self.layout.key])
         return self.spark.read.schema(key_schema).parquet(*paths)
 
     def _snapshot(self, rows: DataFrame) -> tuple[_Part]:
-        return (_Part(self._write(rows, self.partition_by), generation=None),)
+        return (_Part(self._write(rows, self.layout), generation=None),)
 
     def _patch(self, base: _Commit, part: _Part, label: str | None) -> None:
         parts = [*base.parts, part]
@@ -168,13 +176,12 @@ class Table:
             generation=parts[0].generation + 1,
         )
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, layout: Layout = _AS_GIVEN) -> str:
         name = uuid4().hex
-        if partition_by:
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
-            writer = rows.write
+        if layout.cluster_by:
+            # Rebalancing puts quiet days together and spreads a busy day over many tasks.
+            rows = rows.hint("rebalance", layout.cluster_by)
+        writer = rows.write.partitionBy(layout.partition_by) if layout.partition_by else rows.write
         writer.parquet(self._data_path(name))
         return name
 

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import Layout, Table
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import new_folder
 
-
-class Layout(NamedTuple):
-    key: tuple[str, ...] = ()
-    partition_by: str | None = None
-
+# Orders are corrected by the day and items are reported by the month. The report is so narrow that
+# a folder per day would only make small files.
+_ORDER_FACT = Layout(("refId",), cluster_by="localDate", partition_by="localDate")
+_ITEM_FACT = Layout(("refId",), cluster_by="localDate", partition_by="localMonth")
+_REPORT = Layout(("RefId",), cluster_by="LocalDate")
 
 TABLES = {
     # The facts, their reconciliation and the analysts' extracts.
-    "order_fact": Layout(("refId",), partition_by="localDate"),
-    "item_fact": Layout(("refId",), partition_by="localDate"),
-    "reconciliation_report": Layout(("RefId",), partition_by="LocalDate"),
+    "order_fact": _ORDER_FACT,
+    "item_fact": _ITEM_FACT,
+    "reconciliation_report": _REPORT,
     "reconciliation_changes": Layout(("RefId",)),
     "extract_orders": Layout(),
     "extract_order_details": Layout(),
@@ -46,9 +45,9 @@ TABLES = {
     "line_promo_lists": Layout(),
     "daily_customer_sketches": Layout(),
     # Kept current by streams.
-    "live_order_fact": Layout(("refId",), partition_by="localDate"),
+    "live_order_fact": _ORDER_FACT,
     "live_rejected_messages": Layout(("message_id",)),
-    "live_item_fact": Layout(("refId",), partition_by="localDate"),
+    "live_item_fact": _ITEM_FACT,
     "live_item_fact_inputs": Layout(),
     "live_anomalies": Layout(("RefId",)),
     "live_anomalies_inputs": Layout(),
@@ -66,7 +65,7 @@ class Warehouse:
         self.folder = (folder or new_folder(spark, "warehouse")).rstrip("/")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", *TABLES[name])
+        return Table(self.spark, f"{self.folder}/{name}", TABLES[name])
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
