@@ -42,3 +42,9 @@ def test_a_run_takes_its_parameters_and_keeps_its_output(spark, warehouse, tmp_p
 def test_a_parameter_that_the_query_lacks_is_refused():
     with pytest.raises(SystemExit, match="takes no start"):
         cli.main(["run", "order_money", "--input", "a", "--output", "b", "--start", "2026-01-01"])
+
+
+def test_the_check_passes_complete_input_only(spark, tmp_path):
+    with pytest.raises(SystemExit, match="pos_order_feed cannot be read"):
+        cli.main(["check", "--input", str(tmp_path)])
+    cli.main(["check", "--input", write_tables(tmp_path)])

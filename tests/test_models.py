@@ -1,4 +1,4 @@
-"""Models are judged on orders that they haven't seen, and must cope with too little data."""
+"""Models are scored on orders that they haven't seen, and must cope with too little data."""
 
 from __future__ import annotations
 
@@ -160,5 +160,5 @@ def test_the_rules_cover_every_reported_order_and_separate_the_anomalies(spark,
     report = run_sql("reconciliation_report", data_dir).to_pandas()
     anomalous = report.groupby("RefId").Is_Anomaly.any()
     assert (rules.order_count.sum(), rules.anomaly_count.sum()) == (len(anomalous), anomalous.sum())
-    misjudged = np.minimum(rules.anomaly_count, rules.order_count - rules.anomaly_count).sum()
-    assert misjudged < 0.1 * len(anomalous)
+    mislabelled = np.minimum(rules.anomaly_count, rules.order_count - rules.anomaly_count).sum()
+    assert mislabelled < 0.1 * len(anomalous)

@@ -72,24 +72,25 @@ def test_any_series_of_changes_equals_the_same_changes_to_a_list(spark, table, r
     random = Random(5)
     expected = [(day, name, 0) for day in (None, 1, 2) for name in (None, 1, 2, 3, 4, 5)]
     table.publish(rows(*expected))
-    for step in range(1, 15):
+    for step in range(1, 16):
         day, name = random.choice([None, 1, 2]), random.choice([None, 1, 2, 3, 4])
         new = (day, name, step)
-        if step % 4 == 0:
+        if step in (2, 3, 4, 15):
+            new = (2, name, step)
+            table.replace_where("day >= 2", rows(new, (1, 9, 9)))
+            expected = [row for row in expected if row[0] != 2]
+        elif step % 3 == 0:
             table.append(rows(new))
-        elif step % 4 == 1:
+        elif step % 3 == 1:
             table.upsert(rows(new))
             expected = [row for row in expected if row[1] != name]
-        elif step % 4 == 2:
+        else:
             table.replace_keys(rows((0, step % 5, 0)).select("name"), rows(new))
             expected = [row for row in expected if row[1] != step % 5]
-        else:
-            new = (2, name, step)
-            table.replace_where("day >= 2", rows(new, (1, 9, 9)))
-            expected = [row for row in expected if row[0] != 2]
         expected.append(new)
         assert records(table.read()) == records(rows(*expected))
-    assert len(table.folders()) == 5
+    # Of the sixteen writes, nine patches in a row were folded twice over, into one folder.
+    assert len(table.folders()) == 8
 
     edition = table.edition()
     table.compact()

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from tillbook.plans.catalog import QUERIES
+from tillbook.sources.raw import SCHEMAS, RawTables, SchemaError
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import TABLES, Warehouse
 from tillbook.support.scratch import scratch_scope
@@ -37,6 +38,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--payment-method", help="text that a drill-down looks for")
     run.add_argument("--save", action="store_true", help="store the result under OUTPUT/results")
 
+    check = commands.add_parser("check", help="compare the raw tables with their declared schemas")
+    check.set_defaults(command=_check)
+    check.add_argument("--input", required=True, help="folder of the raw tables")
+
     tables = commands.add_parser("tables", help="show where each published table's rows are")
     tables.set_defaults(command=_tables)
     tables.add_argument("--output", required=True, help="folder of the published tables")
@@ -73,6 +78,15 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _check(options: argparse.Namespace) -> None:
+    raw = RawTables(session_builder("tillbook check").getOrCreate(), options.input)
+    try:
+        raw.check_schemas(*SCHEMAS)
+    except SchemaError as error:
+        raise SystemExit(str(error)) from error
+    print("all raw tables have their declared columns")
+
+
 def _tables(options: argparse.Namespace) -> None:
     warehouse = Warehouse(session_builder("tillbook tables").getOrCreate(), options.output)
     for name in warehouse.published():

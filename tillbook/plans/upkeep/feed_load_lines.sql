@@ -1,7 +1,7 @@
 WITH entries AS (
     SELECT message_id, good ->> 'order_id' AS order_id, unnest(good -> '$.lines[*]') AS e,
            generate_subscripts(good -> '$.lines[*]', 1)::INT AS line_number
-    FROM judged_messages
+    FROM screened_messages
     WHERE outcome = 'loaded'
 )
 SELECT message_id, line_number, e ->> 'order_detail_id' AS order_detail_id, order_id,

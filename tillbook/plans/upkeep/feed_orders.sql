@@ -11,5 +11,5 @@ SELECT unnest(json_transform(good, '{
     "total_discount_amount": "DOUBLE", "total_promotion_amount": "DOUBLE",
     "total_amount": "DOUBLE", "total_shipping_amount": "DOUBLE", "order_details": "VARCHAR",
     "transactions": "VARCHAR", "discounts": "VARCHAR", "promotions": "VARCHAR"}')), message_id
-FROM judged_messages
+FROM screened_messages
 WHERE outcome = 'loaded'

@@ -54,7 +54,7 @@ class _Part:
     rows: str
     replaced_keys: str | None = None
     replaced_where: str | None = None
-    generation: int | None = 0  # None marks a full snapshot, which is never folded.
+    generation: int | None = 0  # None for snapshots and ranges: they keep their layout.
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ class Table:
         """Replace the stored rows that meet a SQL condition by those of ``rows`` that meet it."""
         base = self._latest_for(rows)
         folder = self._write(rows.where(condition), self.layout)
-        self._patch(base, _Part(folder, replaced_where=condition), label)
+        self._patch(base, _Part(folder, replaced_where=condition, generation=None), label)
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, which any Parquet reader can open."""
@@ -144,7 +144,7 @@ class Table:
         for position, part in enumerate(parts):
             rows = self.spark.read.schema(schema).parquet(self._data_path(part.rows))
             later = parts[position + 1 :]
-            if condition := _replaced_where(later):
+            for condition in filter(None, (newer.replaced_where for newer in later)):
                 rows = rows.where(f"({condition}) IS NOT TRUE")
             if (keys := self._replaced_keys(later, schema)) is not None:
                 rows = drop_matching(rows, keys, nulls_match=True)
@@ -172,7 +172,6 @@ class Table:
         return _Part(
             rows=self._write(self._live_rows(parts, schema).hint("rebalance")),
             replaced_keys=None if keys is None else self._write(keys.distinct()),
-            replaced_where=_replaced_where(parts),
             generation=parts[0].generation + 1,
         )
 
@@ -234,9 +233,6 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _replaced_where(parts: Sequence[_Part]) -> str | None:
-    return " OR ".join(f"({part.replaced_where})" for part in parts if part.replaced_where) or None
-
-
 def _due_for_folding(parts: Sequence[_Part]) -> bool:
-    return len(parts) == PATCHES_PER_FOLD and len({part.generation for part in parts}) == 1
+    generations = {part.generation for part in parts}
+    return len(parts) == PATCHES_PER_FOLD and len(generations) == 1 and None not in generations
