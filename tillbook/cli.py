@@ -75,7 +75,7 @@ def _run(options: argparse.Namespace) -> None:
             saved.publish(result)
             result = saved.read()
             print("saved to", *saved.folders())
-        result.show()
+        result.show(truncate=40)
 
 
 def _check(options: argparse.Namespace) -> None:

@@ -71,6 +71,7 @@ def entries(column: str, *fields: str) -> Column:
 
 
 def entry_count(column: str) -> Column:
+    """The number of entries of a JSON list column."""
     return F.coalesce(F.array_size(whole_value(F.col(column), "array<variant>")), F.lit(0))
 
 

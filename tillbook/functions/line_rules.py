@@ -38,6 +38,7 @@ def is_bundle() -> Column:
 
 
 def role() -> Column:
+    """``MODIFIER``, ``BUNDLE`` or ``PLAIN``."""
     return F.when(~is_product(), MODIFIER).when(is_bundle(), BUNDLE).otherwise(PLAIN)
 
 

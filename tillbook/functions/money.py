@@ -34,6 +34,7 @@ def net_sum(weight: Column | str) -> Column:
 
 
 def is_material(difference: Column | str) -> Column:
+    """Whether a difference is beyond ``TOLERANCE`` in either direction."""
     return F.abs(difference) > TOLERANCE
 
 

@@ -40,6 +40,7 @@ def platform() -> Column:
 
 @cache
 def platform_payment_method() -> Column:
+    """The payment method of the order's ``platform``, or null."""
     labels = [F.lit(text) for pair in PLATFORM_PAYMENT_METHODS.items() for text in pair]
     return F.try_element_at(F.create_map(*labels), platform())
 
@@ -52,6 +53,7 @@ def write_off() -> Column:
 
 
 def delivery_method() -> Column:
+    """'Delivery' if the order type mentions it, else 'Pick Up'."""
     return F.when(F.lower("order_type").contains("delivery"), "Delivery").otherwise("Pick Up")
 
 

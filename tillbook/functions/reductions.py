@@ -40,10 +40,12 @@ def may_list_any() -> Column:
 
 
 def discount_amounts() -> Column:
+    """The amount of each of a raw row's discounts, null where it can't be read."""
     return json_lists.entries("discounts", "discount_amount")["discount_amount"]
 
 
 def promotion_amounts() -> Column:
+    """The amount of each of a raw row's promotions, null where it can't be read."""
     return json_lists.entries("promotions", "promotion_amount")["promotion_amount"]
 
 
@@ -93,6 +95,7 @@ def bundle_promotion_entries() -> Column:
 
 
 def as_json_list(entries: Column) -> Column:
+    """An array of entries as JSON text, with null fields spelt out."""
     return F.to_json(entries, {"ignoreNullFields": "false"})
 
 

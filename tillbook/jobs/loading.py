@@ -42,10 +42,12 @@ def load_feed_lines(till_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def validate_orders(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Publish ``orders_clean`` and ``orders_quarantine``, and return the findings."""
     return _screen(warehouse, "orders", orders, validation.order_findings(orders), "order_id")
 
 
 def validate_lines(lines: DataFrame, orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Publish ``order_details_clean`` and ``order_details_quarantine``; return the findings."""
     findings = validation.line_findings(lines, orders)
     return _screen(warehouse, "order_details", lines, findings, "order_detail_id")
 

@@ -23,6 +23,7 @@ _FROM_COMPONENT = ("product_name", "modifier_product_sku", "quantity", *AMOUNTS)
 
 
 def bundle_promotions(lines: DataFrame) -> DataFrame:
+    """One row per entry of each bundle row's rewritten promotion list, numbered from 1."""
     entries = F.posexplode(reductions.bundle_promotion_entries()).alias("index", "entry")
     return (
         lines.where(line_rules.is_bundle())

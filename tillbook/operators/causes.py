@@ -59,6 +59,7 @@ def diagnose(
 
 
 def anomaly_causes(diagnosis: DataFrame) -> DataFrame:
+    """The anomalous orders of ``diagnose``."""
     return diagnosis.where("anomalous").drop("anomalous")
 
 

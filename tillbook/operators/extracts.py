@@ -22,4 +22,5 @@ def lines_since(lines: DataFrame, orders: DataFrame, start: date) -> DataFrame:
 
 
 def report_since(report: DataFrame, start: date) -> DataFrame:
+    """Report rows from ``start`` on, matched or not."""
     return report.where(F.col("LocalDate") >= midnight(start).cast("date"))

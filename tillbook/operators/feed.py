@@ -46,6 +46,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The bad messages as they were received, each with its ``reason``."""
     bad = messages.where(F.col("fault").isNotNull())
     return bad.select(*schemas.FEED, F.col("fault").alias("reason"))
 

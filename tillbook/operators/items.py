@@ -77,11 +77,13 @@ _ALWAYS_STORED = ("order_id", "sku", "quantity", "additional_charge", "tax_perce
 
 
 def plain_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One item per prorated product that isn't a bundle; its amounts include its modifiers'."""
     prorated = prorate(modifiers.plain_products(lines), lines, orders)
     return _in_layout(modifiers.add_modifier_amounts(prorated), PRODUCT_ITEM)
 
 
 def bundle_components(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each bundle's prorated components, with their share ``bnd_factor`` of the bundle."""
     own = ("modifier_product_sku", "product_name", "quantity", "total_order_amount", *CHARGES)
     prorated = prorate(bundles.bundle_lines(lines), lines, orders)
     narrow = prorated.select("order_id", "order_detail_id", "role", "bundle_id", *own)
@@ -95,6 +97,11 @@ def bundle_components(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def bundle_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One item per bundle and component.
+
+    Name, sku and quantity are the component's. The bundle's name goes in ``mod_product_name``, and
+    its product id, tax rate, unit price and lists stay.
+    """
     prorated = prorate(bundles.bundle_lines(lines), lines, orders)
     priced = materialize(_in_layout(prorated, _PRICED_LINE), "bundle-lines")
     return conform(bundles.expand_bundles(priced), PRODUCT_ITEM)
@@ -198,14 +205,17 @@ def promo_slot_columns() -> tuple[Column, ...]:
 
 
 def item_money(items: DataFrame) -> DataFrame:
+    """``sold_items`` with their published money."""
     return items.select("order_id", "sku", "product_name", *money_columns())
 
 
 def item_promo_slots(items: DataFrame) -> DataFrame:
+    """``sold_items`` with their published promotion slots, which are null on bags."""
     return with_promo_names(items).select("order_id", "sku", "product_name", *promo_slot_columns())
 
 
 def item_variants(items: DataFrame, *names: str) -> DataFrame:
+    """``sold_items`` with the named variant columns."""
     return items.select("order_id", "sku", "mod_product_name", *map(variant, names))
 
 

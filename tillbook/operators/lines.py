@@ -34,6 +34,7 @@ def bundle_parents(lines: DataFrame) -> DataFrame:
 
 
 def line_roles(lines: DataFrame) -> DataFrame:
+    """Each line's ``role``, and ``is_component`` if its parent is a bundle in any order."""
     described = lines.withColumn("role", line_rules.role())
     parents = bundle_parents(lines).withColumn("under_bundle", F.lit(True))
     has_parent = line_rules.has_parent()
@@ -66,6 +67,7 @@ def with_promo_amounts(lines: DataFrame, as_components: bool = False) -> DataFra
 
 
 def line_promo_amounts(lines: DataFrame) -> DataFrame:
+    """Each line's ids and ``PROMO_AMOUNTS``, none of which is null."""
     return with_promo_amounts(lines).select("order_id", "order_detail_id", *PROMO_AMOUNTS)
 
 

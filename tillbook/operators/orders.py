@@ -34,11 +34,13 @@ def party_columns() -> tuple[Column, ...]:
 
 
 def customer_name() -> Column:
+    """First and last name; null if either is."""
     return F.concat("customer_first_name", F.lit(" "), "customer_last_name").alias("customerName")
 
 
 @cache
 def calendar_columns() -> tuple[Column, ...]:
+    """When the order was placed, down to its month and ISO week."""
     day = periods.order_day()
     return (
         F.col("order_date").alias("createdAt"),
@@ -98,14 +100,17 @@ def money_columns_item_form() -> tuple[Column, ...]:
 
 
 def order_header(orders: DataFrame) -> DataFrame:
+    """Who placed each order row, where and when."""
     return orders.select(*party_columns(), customer_name(), *calendar_columns())
 
 
 def order_payments(orders: DataFrame) -> DataFrame:
+    """Each order row's ``payment_columns``."""
     return with_payments(orders).select(ref_id(), *payment_columns())
 
 
 def order_classification(orders: DataFrame) -> DataFrame:
+    """Each order row's labels. Those ending in ``_item`` are in the item fact's form."""
     return orders.select(
         ref_id(),
         order_rules.delivery_method().alias("deliveryMethod"),
@@ -118,10 +123,12 @@ def order_classification(orders: DataFrame) -> DataFrame:
 
 
 def order_money(orders: DataFrame) -> DataFrame:
+    """Each order row's money in the order fact's form."""
     return orders.select(ref_id(), *money_columns())
 
 
 def order_money_item_form(orders: DataFrame) -> DataFrame:
+    """Each order row's money in the item fact's form."""
     return with_listed_total(orders).select(ref_id(), *money_columns_item_form())
 
 

@@ -21,6 +21,10 @@ _MEASURES = {"units": "items_quantity", "discount": "items_discount", "revenue":
 
 
 def top_products_per_outlet(item_fact: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` products by completed units per outlet and month; ties go to the smaller code.
+
+    Bags aren't products, and items without an outlet, a date or a code are left out.
+    """
     keys = ["storeId", "localMonth", "sic"]
     sold = (
         item_fact.where(is_completed() & (F.col("sic") != BAG_SKU))
@@ -53,6 +57,10 @@ def category_monthly_sales(item_sales: DataFrame, product_master: DataFrame) ->
 
 
 def variant_mix(item_fact: DataFrame) -> DataFrame:
+    """Completed items per product, variant ``attribute`` and ``choice``.
+
+    ``share`` is of all the product's rows, including those where nothing was chosen.
+    """
     attributes = list(variants.PHRASES)
     # Items are counted per recipe first, so that only recipes are multiplied by the attributes.
     recipes = (
@@ -71,6 +79,7 @@ def variant_mix(item_fact: DataFrame) -> DataFrame:
 
 
 def bundle_mix(item_fact: DataFrame) -> DataFrame:
+    """Completed sales per bundle and product, with the product's share of the bundle's units."""
     picks = (
         item_fact.where(is_completed() & F.col("bundleItemId").isNotNull())
         .groupBy("bundleItemId", "sic")

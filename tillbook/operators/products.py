@@ -36,6 +36,7 @@ def once_per_listing(rows: DataFrame, product_master: DataFrame) -> DataFrame:
 
 
 def line_categories(lines: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Each product line once per listing of its code, or once with ``in_master`` false."""
     products = lines.where(line_rules.is_product()).select(
         "order_id", "order_detail_id", "sku", line_rules.product_code().alias("sic")
     )
@@ -44,6 +45,10 @@ def line_categories(lines: DataFrame, product_master: DataFrame) -> DataFrame:
 
 
 def master_coverage(items: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Per code among ``sold_items``, whether its listing is 'missing', 'ok' or 'repeated'.
+
+    ``inflated_amount`` is what the repeated listings add to the item fact's gross value.
+    """
     sold = items.groupBy(line_rules.product_code().alias("sic")).agg(
         F.count("*").alias("item_rows"), F.sum("total_order_amount").alias("gross_amount")
     )

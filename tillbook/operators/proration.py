@@ -74,6 +74,7 @@ def over_all_copies(raw_sum: Column, amount: str) -> Column:
 
 
 def line_proration(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """All lines in their own layout, with prorated charges."""
     return prorate(lines, lines, orders).select(*lines.columns)
 
 

@@ -17,6 +17,10 @@ TRAILING_DAYS = 7
 
 
 def daily_outlet_sales(order_fact: DataFrame) -> DataFrame:
+    """Distinct completed and cancelled orders per outlet and day, and the completed ones' money.
+
+    ``total_7d`` covers the day and the six calendar days before it.
+    """
     day = ("storeId", "localDate")
     measures = ("subTotal", "discount", "tax", "total", "items_qty")
     completed = order_rules.is_completed()
@@ -41,6 +45,10 @@ def daily_outlet_sales(order_fact: DataFrame) -> DataFrame:
 
 
 def monthly_sales_rollup(order_fact: DataFrame) -> DataFrame:
+    """Completed sales at the levels 'store', 'type', 'month' and 'all', with exact counts.
+
+    ``level`` tells a subtotal from a group whose month or outlet is null in the data.
+    """
     level = (
         F.when(F.grouping("localMonth") == 1, "all")
         .when(F.grouping("orderType") == 1, "month")
@@ -62,6 +70,11 @@ def monthly_sales_rollup(order_fact: DataFrame) -> DataFrame:
 
 
 def weekly_channel_growth(orders: DataFrame) -> DataFrame:
+    """Sales per ISO week and platform; orders without a platform count as 'offline'.
+
+    ``share`` is of the week's sales. ``growth_factor`` compares with the calendar week before, and
+    is null if the platform sold nothing then.
+    """
     weekly = (
         orders.where(order_rules.is_dated_sale())
         .groupBy(
@@ -83,6 +96,11 @@ def weekly_channel_growth(orders: DataFrame) -> DataFrame:
 
 
 def payment_mix(orders: DataFrame) -> DataFrame:
+    """All payments per outlet, month and type, with their ``share`` of the outlet's month.
+
+    ``split_count`` counts the payments that were one of several for their order.
+    """
+
     def flag_splits(payments: Column) -> Column:
         return F.transform(payments, lambda paid: paid.withField("split", F.size(payments) > 1))
 
@@ -104,6 +122,10 @@ def payment_mix(orders: DataFrame) -> DataFrame:
 
 
 def promo_performance(orders: DataFrame) -> DataFrame:
+    """Use and ``cost`` per month, kind and name of reduction; nameless entries are left out.
+
+    ``gross_sales`` counts an order row once, however often it lists the name.
+    """
     uses = F.inline(F.concat(_uses("discount"), _uses("promotion")))
     return (
         orders.where(order_rules.is_dated_sale())
@@ -122,6 +144,7 @@ def promo_performance(orders: DataFrame) -> DataFrame:
 
 
 def wastage_and_staff_meals(orders: DataFrame) -> DataFrame:
+    """Written-off orders per outlet and month: their number, gross value and share of all."""
     wastage = F.col("write_off") == order_rules.WASTAGE
     meal = F.col("write_off") == order_rules.STAFF_MEAL
     written_off = F.col("wastage_amount") + F.col("meal_amount")
@@ -141,6 +164,10 @@ def wastage_and_staff_meals(orders: DataFrame) -> DataFrame:
 
 
 def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Activity per month of first order and ``months_since``.
+
+    ``retention`` is the share of the cohort that ordered in that month.
+    """
     visits = (
         orders.where(order_rules.is_dated_sale())
         .where(F.col("customer_id").isNotNull())

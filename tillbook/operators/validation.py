@@ -32,6 +32,7 @@ _ORDER_AMOUNTS = (
 
 
 def order_findings(orders: DataFrame) -> DataFrame:
+    """Check orders row by row, and for repeated ids ('conflicting_rows' if the rows differ)."""
     rules = {
         "no_order_date": F.col("order_date").isNull(),
         "closed_before_order": F.col("closed_date") < F.col("order_date"),
@@ -55,6 +56,7 @@ def order_findings(orders: DataFrame) -> DataFrame:
 
 
 def line_findings(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Check lines row by row, for repeated ids, and for links to missing orders or parents."""
     rules = {
         "no_sku": F.col("sku").isNull() | (F.length("sku") < line_rules.PRODUCT_CODE_LENGTH),
         "bad_quantity": F.col("quantity").isNull() | (F.col("quantity") <= 0),
