@@ -21,7 +21,8 @@ def order_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def item_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The item fact: each sold item in the published 95 columns, newest first."""
     fact = facts_of(spark, data_dir, output_dir).item_fact()
-    return fact.orderBy(F.desc("localTime"), "refId")
+    # Ordering within an order too lets the sort spread a very large one over several tasks.
+    return fact.orderBy(F.desc("localTime"), "refId", "sic", "items_total")
 
 
 def reconciliation_report(
