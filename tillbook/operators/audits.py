@@ -22,30 +22,30 @@ _PARENT = "parent_order_detail_id"
 def fact_rule_differences(orders: DataFrame) -> DataFrame:
     """The order rows whose status, type, discount or total differs between the two facts."""
     stated, listed = order_rules.uplifted_reductions(), F.col("promoAmountTotal")
-    labels = {
-        "paymentStatus": (order_rules.payment_status(), order_rules.payment_status_item_form()),
-        "orderType": (order_rules.order_type(), order_rules.order_type_item_form()),
+    from_own_row = {
+        "paymentStatus": order_rules.payment_status(),
+        "paymentStatus_item": order_rules.payment_status_item_form(),
+        "orderType": order_rules.order_type(),
+        "orderType_item": order_rules.order_type_item_form(),
+        "discount": order_rules.discount(stated),
+        "total": order_rules.net_total(stated),
     }
-    amounts = {
-        "discount": (order_rules.discount(stated), order_rules.discount(listed)),
-        "total": (order_rules.net_total(stated), order_rules.net_total(listed)),
-    }
-    forms = {}
-    for name, (order_form, item_form) in {**labels, **amounts}.items():
-        forms |= {name: order_form, f"{name}_item": item_form}
+    both_forms = with_listed_total(orders.withColumns(from_own_row)).withColumns(
+        {"discount_item": order_rules.discount(listed), "total_item": order_rules.net_total(listed)}
+    )
+    amounts = ("discount", "total")
+    compared = ("paymentStatus", "orderType", *amounts)
 
     def differs(name: str) -> Column:
         one, other = F.col(name), F.col(f"{name}_item")
         unequal = ~one.eqNullSafe(other)
         return F.coalesce(is_material(one - other), unequal) if name in amounts else unequal
 
-    differing = F.concat_ws(",", *(F.when(differs(name), name) for name in (*labels, *amounts)))
-    return (
-        with_listed_total(orders)
-        .withColumns(forms)
-        .select(F.col("order_id").alias("refId"), differing.alias("differing"), *forms)
-        .where(F.col("differing") != "")
-    )
+    return both_forms.select(
+        F.col("order_id").alias("refId"),
+        F.concat_ws(",", *(F.when(differs(name), name) for name in compared)).alias("differing"),
+        *(f"{name}{form}" for name in compared for form in ("", "_item")),
+    ).where(F.col("differing") != "")
 
 
 def dropped_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

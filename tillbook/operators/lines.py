@@ -73,7 +73,8 @@ def line_promo_amounts(lines: DataFrame) -> DataFrame:
 
 def ranked_promo_lists(lines: DataFrame) -> DataFrame:
     """Every line with ``promos``, its effective reductions as one JSON list, largest first."""
-    promos = reductions.as_json_list(reductions.ranked_reductions())
+    ranked = reductions.as_json_list(reductions.ranked_reductions())
+    promos = F.when(reductions.may_list_any(), ranked).otherwise("[]")
     return lines.select("order_id", "order_detail_id", promos.alias("promos"))
 
 

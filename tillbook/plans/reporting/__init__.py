@@ -15,14 +15,12 @@ from tillbook.sources.warehouse import Warehouse
 
 def order_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The order fact: each order row in the published 80 columns, newest first."""
-    return facts_of(spark, data_dir, output_dir).order_fact().orderBy(F.desc("createdAt"))
+    return _newest_first(facts_of(spark, data_dir, output_dir).order_fact())
 
 
 def item_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The item fact: each sold item in the published 95 columns, newest first."""
-    fact = facts_of(spark, data_dir, output_dir).item_fact()
-    # Ordering within an order too lets the sort spread a very large one over several tasks.
-    return fact.orderBy(F.desc("localTime"), "refId", "sic", "items_total")
+    return _newest_first(facts_of(spark, data_dir, output_dir).item_fact())
 
 
 def reconciliation_report(
@@ -71,3 +69,8 @@ def reporting_run(
 
 def _publisher(spark: SparkSession, data_dir: str, output_dir: str | None) -> Publisher:
     return Publisher(RawTables(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def _newest_first(fact: DataFrame) -> DataFrame:
+    # Rows with equal sort keys go to one task. The last key keeps a hot order's rows spread out.
+    return fact.orderBy(F.desc("localTime"), "refId", F.spark_partition_id())
