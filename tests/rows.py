@@ -111,10 +111,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one file of rows to a raw table."""
+    """Add one file of rows to a raw table, without a running stream seeing it half-written."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(SCHEMAS[table], rows), target / f"{uuid4().hex}.parquet")
+    draft = target / ".draft"
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), draft)
+    draft.rename(target / f"{uuid4().hex}.parquet")
 
 
 def _arrow_table(schema: schemas.Schema, rows: list[dict]) -> pa.Table:

@@ -10,6 +10,10 @@ from tests.stopping import stopped_before_commit
 from tests.tangled import tangled_tables
 from tillbook.plans import live
 from tillbook.sources.fact_schemas import ORDER_FACT
+from tillbook.sources.raw import RawTables
+from tillbook.streaming import aggregates, running
+from tillbook.streaming.sinks import upsert_into
+from tillbook.streaming.sources import read_stream
 
 LIVE_TABLES = {
     "stream_order_fact": "live_order_fact",
@@ -71,3 +75,25 @@ def test_an_older_or_bad_message_never_replaces_an_order(spark, warehouse, tmp_p
     assert warehouse.table("live_order_fact").read().columns == [*ORDER_FACT, "message_id"]
     rejected = warehouse.table("live_rejected_messages").read()
     assert records(rejected, "payload", "reason") == [(bad["payload"], "unreadable")]
+
+
+def test_a_running_stream_picks_up_new_files_and_keeps_its_settings_to_itself(
+    spark, warehouse, tmp_path
+):
+    raw = RawTables(spark, write_tables(tmp_path, pos_orders=[order("a")] * 3))
+    totals = aggregates.hourly_sales(read_stream(raw, warehouse, "pos_orders"))
+    query = running.start(spark, upsert_into(totals, warehouse, "live_hourly_sales"))
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, "pos_orders", [order("a"), order("b", 50)])
+        # The first wait may be answered by a poll that began just before the file arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+        state_metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    finally:
+        query.stop()
+
+    stored = warehouse.table("live_hourly_sales").read()
+    assert records(stored, "order_count", "nett_sales") == [(2, 150)]
+    assert any(name.startswith("rocksdb") for name in state_metrics)
+    assert not any(spark.conf.get(name, None) for name in running.STATE_SETTINGS)
