@@ -16,6 +16,13 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder doesn't exist."""
         if not self._files.exists(self._root):
@@ -38,11 +45,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft = self._entry(f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._entry(name)):

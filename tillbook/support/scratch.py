@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,27 +14,30 @@ from tillbook.support.files import Folder
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a fresh folder under ``spark.checkpoint.dir``."""
-    path = f"{_shared_root(spark)}/tillbook-{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> str:
+    """Make an empty folder under ``spark.checkpoint.dir``, or else under the SQL warehouse.
+
+    It lasts until the application ends or, if ``scoped``, the enclosing ``scratch_scope`` does.
+    """
+    folder = Folder(spark, f"{_shared_root(spark)}/tillbook-{purpose}-{uuid4().hex}")
+    folder.create()
     made = _made_in_scope.get()
-    if made is not None:
-        made.append(Folder(spark, path))
-    return path
+    if scoped and made is not None:
+        made.append(folder)
+    else:
+        folder.remove_on_exit()
+    return folder.path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, store them as Parquet and return the stored copy.
+def materialize(rows: DataFrame, purpose: str, **write_options: str) -> DataFrame:
+    """Compute ``rows`` once, store them as Parquet in a ``new_folder`` and return the copy.
 
     Besides cutting the lineage, this tells Spark the result's true size, so a later join
-    broadcasts it only when it is under the session's broadcast threshold. The copy lasts until
-    the end of the enclosing ``scratch_scope``, or else of the application.
+    broadcasts it only when it is under the session's broadcast threshold.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    if _made_in_scope.get() is None:
-        Folder(spark, path).remove_on_exit()
+    path = f"{new_folder(spark, purpose)}/rows"
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -54,11 +55,9 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return root.rstrip("/")

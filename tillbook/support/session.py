@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 TILL_SYSTEM_SETTING = "spark.tillbook.tillSystem"
@@ -28,3 +31,17 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 def till_system(spark: SparkSession) -> str:
     """The name of the deployment's till software, which the facts show as ``userPlatform``."""
     return spark.conf.get(TILL_SYSTEM_SETTING, "POS")
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
