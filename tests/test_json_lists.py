@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from tests.comparing import records
+from tests.rows import order, write_tables
 from tillbook.functions import json_lists
+from tillbook.plans import order_steps, upkeep
 
 NOT_A_WHOLE_ARRAY = [
     "",
@@ -15,6 +18,8 @@ NOT_A_WHOLE_ARRAY = [
     '[{"discount_amount": 9}]]',
     '[{"discount_amount": 9}],[]',
     '[{"discount_amount": 9}],"more":[]',
+    '[{"discount_amount": 9}],"<end>"] junk',
+    '[{"discount_amount": 9}],["<end>"]] junk',
     '[{"discount_amount": 9},]',
     "[{'discount_amount': 9}]",
     '[{"discount_amount": NaN}]',
@@ -49,6 +54,11 @@ def test_an_amount_is_a_number_or_a_quoted_number(spark):
         "5": 5.0,
         "-1.50": -1.5,
         "1e3": 1000.0,
+        "1e100": 1e100,
+        "-2.5E-120": -2.5e-120,
+        "0.00000000012": 1.2e-10,
+        "1" + "0" * 45: 1e45,
+        **dict.fromkeys(['"1e3"', "1e999", '"Infinity"', f'"{"9" * 400}"'], None),
         '"1500.00"': 1500.0,
         **dict.fromkeys(['"n/a"', '"5d"', '"1,500"', '""', '" 5"', '"5\\n"', '"NaN"'], None),
         **dict.fromkeys(["null", "true", "[5]", '{"value": 5}'], None),
@@ -69,3 +79,17 @@ def test_text_is_unescaped_and_nested_values_are_null(spark):
     }
     texts = [f'[{{"discount_name": {spelling}}}]' for spelling in names]
     assert read(spark, texts, "discount_name") == [[(name,)] for name in names.values()]
+
+
+def test_valid_lists_are_read_in_a_session_without_the_librarys_settings(spark, tmp_path):
+    lists = {
+        "long": f'[{{"note": "{"x" * 21_000_000}", "amount": 5}}]',
+        "repeated key": '[{"amount": 5, "x": 1, "x": 1}]',
+    }
+    orders = [order(name, transactions=text) for name, text in lists.items()]
+    data_dir = write_tables(tmp_path, pos_orders=orders)
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    payments = order_steps.order_payments(plain, data_dir)
+    assert records(payments, "refId", "paymentMethod1_amount") == [(name, 5) for name in lists]
+    assert upkeep.validate_orders(plain, data_dir).isEmpty()

@@ -5,38 +5,53 @@ The text is often damaged, so reading is strict about the list and lenient about
 * text that isn't one whole JSON array has no entries;
 * every element is an entry and keeps its position, even if it isn't an object;
 * a field that is missing, null or nested is null;
-* an amount is a number, quoted or not; anything else is null.
+* an amount is a finite JSON number or a quoted plain decimal; anything else is null.
 
-``from_json`` can't do this: one odd element voids its whole result, and it returns nested values
-as text. The lists are therefore parsed as variants, which keep each value's own type.
+A typed ``from_json`` can't do this: one odd element voids its whole result, and it returns nested
+values as text. Entries are therefore parsed as variants, which keep each value's own type.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
+from secrets import token_hex
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 AMOUNT_FIELDS = frozenset({"amount", "discount_amount", "promotion_amount"})
 
-# Narrower than Spark's cast to double, which also takes "5d", "NaN" and padded text.
-_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,2})?\z"
-_END_MARK = "<end>"
+# Narrower than Spark's cast to double, which also takes "5d", "1e3", "NaN" and padded text.
+_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
+# Drawn at random, so that no input can contain it.
+_END_MARK = token_hex(8)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
-def whole_value(text: Column, data_type: str) -> Column:
-    """``text`` read as ``data_type``; null unless it is exactly one JSON value of that shape.
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON that repeats a key is valid, but a session takes it for damaged unless it is told."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def whole_value(text: Column, data_type: str = "array<variant>") -> Column:
+    """``text`` as a variant or an array of them; null unless it is exactly one such JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is parsed with
     an end mark behind it, and counts only if the parser arrives at that mark.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    intact = F.filter(
-        F.array(marked), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", data_type)
+
+    def is_intact(parsed: Column) -> Column:
+        return F.get(F.get(parsed, 1).try_cast("array<string>"), 0) == _END_MARK
+
+    marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+    parsed = F.from_json(marked, f"array<{data_type}>", _STANDARD_JSON)
+    return using(parsed, lambda values: F.when(is_intact(values), F.get(values, 0)))
 
 
 def as_text(value: Column) -> Column:
@@ -45,9 +60,12 @@ def as_text(value: Column) -> Column:
     return F.when(~nested, value.try_cast("string"))
 
 
-def as_amount(text: Column) -> Column:
-    """The number that ``text`` spells, else null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def as_amount(value: Column) -> Column:
+    """The finite number that a variant is or spells, else null."""
+    kind = F.schema_of_variant(value)
+    spells_decimal = value.try_cast("string").rlike(_DECIMAL)
+    amount = F.when(spells_decimal | (kind == "DOUBLE"), value.try_cast("double"))
+    return F.when(F.abs(value.try_cast("double")) < float("inf"), amount)
 
 
 def may_have_entries(column: str) -> Column:
@@ -58,28 +76,26 @@ def may_have_entries(column: str) -> Column:
 @cache
 def entries(column: str, *fields: str) -> Column:
     """The entries of a JSON list column as an array, never null, of structs of ``fields``."""
-    stored = ", ".join(
-        f"{field}: {'string' if field in AMOUNT_FIELDS else 'variant'}" for field in fields
-    )
+    stored = ", ".join(f"{field}: variant" for field in fields)
 
     def typed(entry: Column) -> Column:
         readers = {field: as_amount if field in AMOUNT_FIELDS else as_text for field in fields}
         return F.struct(*(read(entry[field]).alias(field) for field, read in readers.items()))
 
-    parsed = F.transform(whole_value(F.col(column), f"array<struct<{stored}>>"), typed)
+    parsed = F.transform(whole_value(F.col(column)).try_cast(f"array<struct<{stored}>>"), typed)
     return F.coalesce(F.when(may_have_entries(column), parsed), F.array())
 
 
 def entry_count(column: str) -> Column:
     """The number of entries of a JSON list column."""
-    return F.coalesce(F.array_size(whole_value(F.col(column), "array<variant>")), F.lit(0))
+    return F.coalesce(F.array_size(whole_value(F.col(column))), F.lit(0))
 
 
 @cache
 def is_damaged(column: str) -> Column:
     """Whether the column holds text that isn't a whole JSON array. Null is not damage."""
     text = F.col(column)
-    return text.isNotNull() & (text != "[]") & whole_value(text, "array<variant>").isNull()
+    return text.isNotNull() & (text != "[]") & whole_value(text).isNull()
 
 
 def using(parsed: Column, derive: Callable[[Column], Column]) -> Column:

@@ -26,11 +26,11 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     ``fault`` is null on a good message. Only bad messages keep their ``payload``.
     """
     fields = _stored_fields(schemas.ORDERS, schemas.ORDER_JSON_LISTS)
-    declared = f"struct<{fields}, lines: array<variant>>"
+    parsed = json_lists.whole_value(F.col("payload"), "variant")
     return (
         feed.select(*schemas.FEED)
         .distinct()
-        .withColumn("message", json_lists.whole_value(F.col("payload"), declared))
+        .withColumn("message", parsed.try_cast(f"struct<{fields}, lines: array<variant>>"))
         .select("*", *_order_columns())
         .withColumn("fault", _fault())
         .select(
@@ -98,7 +98,7 @@ def _stored_fields(schema: Schema, lists: Collection[str]) -> str:
     def stored(name: str) -> str:
         if name in lists:
             return "array<variant>"
-        return "variant" if schema[name] == "string" else "string"
+        return "string" if schema[name] == "timestamp_ntz" else "variant"
 
     return ", ".join(f"{name}: {stored(name)}" for name in schema)
 
@@ -128,7 +128,7 @@ def _line_columns() -> tuple[Column, ...]:
 @cache
 def _fault() -> Column:
     def unusable(name: str) -> Column:
-        return F.col(f"message.{name}").isNotNull() & F.col(name).isNull()
+        return F.col(f"message.{name}").try_cast("string").isNotNull() & F.col(name).isNull()
 
     id_is_text = F.schema_of_variant("message.order_id").eqNullSafe("STRING")
     amounts = (name for name, kind in schemas.ORDERS.items() if kind == "double")

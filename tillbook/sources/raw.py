@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.json_lists import accept_repeated_keys
 from tillbook.sources import schemas
 from tillbook.support.files import data_files
 
@@ -36,6 +37,7 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        accept_repeated_keys(spark)
 
     @property
     def orders(self) -> DataFrame:
