@@ -110,7 +110,9 @@ def _leaves(profiles: DataFrame, population: str, depth: int, min_orders: int) -
     if outcomes < 2 or orders <= 2 * min_orders:
         ruled = profiles.withColumn("rule", F.lit(_rule_text([])))
     else:
-        vectorizer = CountVectorizer(inputCol="traits", outputCol="features").fit(profiles)
+        n_traits = profiles.select(F.explode("traits")).distinct().count()
+        counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=n_traits + 1)
+        vectorizer = counter.fit(profiles)
         examples = vectorizer.transform(profiles)
         # A classifier would merge leaves whose majority agrees, and so hide rare causes.
         tree = DecisionTreeRegressor(

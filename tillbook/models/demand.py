@@ -18,8 +18,8 @@ from tillbook.support.scratch import materialize
 # A day this long ago counts half towards an outlet's share.
 SHARE_HALF_LIFE_DAYS = 60
 
-# With a shorter history, growth can't be told from noise.
-MIN_DAYS_FOR_GROWTH = 28
+# Growth is hard to tell from noise in a short history. After this many days it counts half.
+GROWTH_HALF_TRUST_DAYS = 21
 
 
 def forecast_demand(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -74,8 +74,9 @@ def _chain_forecast(past: DataFrame, training_days: int) -> Column:
         .take(7)
     )
     spread = sum(fit.level * fit.spread for fit in weekdays)
-    enough = spread > 0 and training_days >= MIN_DAYS_FOR_GROWTH
-    growth = sum(fit.covariation for fit in weekdays) / spread if enough else 0.0
+    # The evidence for a slope grows with the cube of the days that it is fitted over.
+    trust = training_days**3 / (training_days**3 + GROWTH_HALF_TRUST_DAYS**3)
+    growth = trust * sum(fit.covariation for fit in weekdays) / (spread or 1)
     by_weekday = (
         F.when(weekday == fit.weekday, fit.level * (1 + growth * (F.col("day") - fit.centre)))
         for fit in weekdays

@@ -6,6 +6,7 @@ logarithm. Undoing the logarithm gives a median, which suits an error measured i
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -17,6 +18,9 @@ from tillbook.models.features import placed_orders, vectorize
 
 FEATURES = ("outlet", "channel", "hour", "size", "size_squared", "delivery_size")
 
+# Three centuries, in seconds. It keeps a wild extrapolation from overflowing the pickup time.
+_OVERFLOW_GUARD = 1e10
+
 
 def estimate_pickup_times(orders: DataFrame, cutoff: date) -> DataFrame:
     """Train on the orders before ``cutoff`` and estimate the rest, as null if there are none."""
@@ -26,13 +30,11 @@ def estimate_pickup_times(orders: DataFrame, cutoff: date) -> DataFrame:
     is_past = F.col("order_date") < periods.midnight(cutoff)
     past, coming = examples.where(is_past), examples.where(~is_past)
 
-    longest = past.agg(F.max("label")).first()[0]
-    if longest is None:
+    if past.isEmpty():
         estimated = coming.withColumn("predicted_seconds", F.lit(None).cast("double"))
     else:
         model = LinearRegression(solver="l-bfgs", maxIter=30, tol=1e-4, regParam=1e-3).fit(past)
-        # An order unlike any seen before gets no longer an estimate than the longest wait seen.
-        bounded = F.greatest(F.least("prediction", F.lit(longest)), F.lit(0.0))
+        bounded = F.greatest(F.least("prediction", F.lit(math.log(_OVERFLOW_GUARD))), F.lit(0.0))
         estimated = model.transform(coming).withColumn("predicted_seconds", F.expm1(bounded))
 
     wait = F.make_dt_interval(secs=F.col("predicted_seconds"))
