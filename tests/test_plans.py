@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from tests.recording import recorded
 from tests.rows import bundle, deliver, modifier, order, product, write_tables
 from tillbook.operators import audits, extracts, items, sales
 from tillbook.operators.item_fact import item_sales
@@ -17,11 +18,10 @@ from tillbook.operators.reconciliation import item_side_totals
 from tillbook.plans.catalog import QUERIES
 from tillbook.sources.raw import RawTables
 
-# Thresholds at which a few thousand rows behave like a large table.
+# Settings under which a few thousand rows are shuffled like a large table.
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.files.maxPartitionBytes": "1m",
 }
 
@@ -64,15 +64,15 @@ def hot_keys(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", HOT_KEY_JOBS)
-def test_a_hot_key_is_split_over_several_tasks(settings, plan_of, hot_keys, job):
+def test_a_hot_key_is_split_over_several_tasks(spark, settings, plan_of, hot_keys, tmp_path, job):
     settings(LARGE_TABLE_SETTINGS)
-    result = HOT_KEY_JOBS[job](hot_keys)
-    result.collect()
-    plan = plan_of(result, "simple")
-    assert "skew=true" in plan
-    assert not re.search("Broadcast|Cartesian|Python", plan)
-    # The only window runs over a cohort's months, which are already aggregated.
-    assert set(re.findall(r"windowspecdefinition\((\w+)", plan)) <= {"cohort"}
+    with recorded(spark, tmp_path) as run:
+        result = HOT_KEY_JOBS[job](hot_keys)
+        result.collect()
+    # Each hot key has 8,000 rows or more, so no task may get even half of one.
+    largest = max(map(max, run.shuffled_rows_by_stage()))
+    assert 0 < largest < 4000
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result, "simple"))
 
 
 def test_promo_slots_are_limited_before_the_shuffle(plan_of, hot_keys):
@@ -107,4 +107,4 @@ def test_a_published_fact_is_read_by_day(plan_of, warehouse, hot_keys):
     ],
 )
 def test_each_needed_list_is_parsed_once(spark, plan_of, hot_keys, query, lists):
-    assert plan_of(QUERIES[query](spark, hot_keys.folder), "simple").count("parseJson") == lists
+    assert plan_of(QUERIES[query](spark, hot_keys.folder), "simple").count("from_json") == lists

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 PLAIN = "plain"
 BUNDLE = "bundle"
 MODIFIER = "modifier"
+COMPONENT = "component"
 
 # A product is a bundle if its sku or its name fits one of these LIKE patterns.
 BUNDLE_SKUS = ("BND%",)
@@ -42,6 +43,17 @@ def role() -> Column:
     return F.when(~is_product(), MODIFIER).when(is_bundle(), BUNDLE).otherwise(PLAIN)
 
 
+def modifier_link(product_id: str) -> Column:
+    """The text that a product shares with its modifiers alone: its line id, order and sku."""
+    lengths = (F.length(product_id), F.length("order_id"), F.col("sku").isNull())
+    return F.concat_ws(" ", product_id, "order_id", "sku", *lengths)
+
+
+def bundle_link(bundle_id: str) -> Column:
+    """The text that a bundle shares with its components alone, in whatever order these lie."""
+    return F.concat(bundle_id, F.lit(" bundle"))
+
+
 def product_code() -> Column:
     """The sku without its variant suffix, as listed in the product master's ``sic``."""
     return F.substring("sku", 1, PRODUCT_CODE_LENGTH)

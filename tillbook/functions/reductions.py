@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions import json_lists
+from tillbook.functions import json_lists, line_rules
 
 # The facts show this many payments, discounts and promotions, in numbered columns.
 SLOTS = (1, 2, 3)
@@ -94,6 +94,13 @@ def bundle_promotion_entries() -> Column:
     return json_lists.using(F.transform(json_lists.entries("promotions", *fields), renamed), merged)
 
 
+@cache
+def promotions_on_items() -> Column:
+    """The promotion list that a product line hands to its items: rewritten if it is a bundle."""
+    rewritten = as_json_list(bundle_promotion_entries())
+    return F.when(line_rules.is_bundle(), rewritten).otherwise(F.col("promotions"))
+
+
 def as_json_list(entries: Column) -> Column:
     """An array of entries as JSON text, with null fields spelt out."""
     return F.to_json(entries, {"ignoreNullFields": "false"})

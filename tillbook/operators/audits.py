@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillbook.functions import json_lists, line_rules, order_rules, reductions
 from tillbook.functions.money import is_material, net_sum, or_zero, to_cents
 from tillbook.functions.reductions import SLOTS
+from tillbook.operators.census import CHARGES
 from tillbook.operators.lines import bundle_parents
 from tillbook.operators.orders import embedded_lines, with_listed_total
-from tillbook.operators.proration import CHARGES
 from tillbook.support.joins import attach, drop_matching, stack
+from tillbook.support.skew import Shares, hot_keys
 
 # The name under which each prorated charge is reported.
 CHARGE_KINDS = {"tax_amount": "tax", "additional_charge": "additional_charge"}
@@ -53,12 +54,14 @@ def dropped_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     A line under a bundle is never listed: its money goes with the bundle, whatever its own order.
     """
+    in_order = ("order_id", _PARENT)
+    hot = hot_keys(lines, "order_id", "order_detail_id", in_order, (*in_order, "sku"))
     order_ids = orders.select("order_id").distinct()
-    marked = attach(
-        stack(_empty_bundles(lines), _detached_modifiers(lines)), order_ids, "order_id", how="inner"
-    )
-    orderless = drop_matching(lines, order_ids).withColumn("reason", F.lit("no_order"))
-    return drop_matching(stack(orderless, marked), bundle_parents(lines)).select(
+    suspects = stack(_empty_bundles(lines, hot), _detached_modifiers(lines, hot))
+    marked = attach(suspects, order_ids, "order_id", how="inner", hot=hot)
+    orderless = drop_matching(lines, order_ids, hot=hot).withColumn("reason", F.lit("no_order"))
+    listed = stack(orderless, marked)
+    return drop_matching(listed, bundle_parents(lines), hot=hot_keys(lines, _PARENT)).select(
         "order_id", "order_detail_id", "sku", "reason", F.col("total_order_amount").alias("amount")
     )
 
@@ -81,7 +84,7 @@ def unallocated_charges(lines: DataFrame, orders: DataFrame) -> DataFrame:
     charged = orders.where(F.greatest(*map(F.abs, CHARGES.values())) > 0)
     reason = F.when(F.col("line_count").isNull(), "no_lines").otherwise("no_weight")
     return (
-        attach(charged, weights, "order_id")
+        attach(charged, weights, "order_id", hot=hot_keys(charged, "order_id"))
         .select("order_id", "line_count", F.inline(charges))
         .where((F.col("amount") != 0) & (F.col("weight") == 0))
         .withColumns({"reason": reason, "line_count": or_zero("line_count")})
@@ -156,27 +159,29 @@ def promo_totals_check(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     figures = ("stated_amount", "listed_amount", "line_amount")
     return (
-        attach(on_orders, on_lines, "order_id")
+        attach(on_orders, on_lines, "order_id", hot=hot_keys(orders, "order_id"))
         .withColumn("line_amount", or_zero("line_amount"))
         .where(is_material(F.greatest(*figures) - F.least(*figures)))
     )
 
 
-def _empty_bundles(lines: DataFrame) -> DataFrame:
+def _empty_bundles(lines: DataFrame, hot: Shares) -> DataFrame:
     filled = (
         lines.where(line_rules.has_parent())
         .groupBy(F.col(_PARENT).alias("order_detail_id"))
         .agg(net_sum("quantity").alias("units"))
         .where(F.col("units") != 0)
+        .select("order_detail_id")
     )
-    empty = drop_matching(lines.where(line_rules.is_bundle()), filled.select("order_detail_id"))
+    empty = drop_matching(lines.where(line_rules.is_bundle()), filled, hot=hot)
     return empty.withColumn("reason", F.lit("empty_bundle"))
 
 
-def _detached_modifiers(lines: DataFrame) -> DataFrame:
+def _detached_modifiers(lines: DataFrame, hot: Shares) -> DataFrame:
     products = lines.where(line_rules.is_product()).select(
         "order_id", F.col("order_detail_id").alias(_PARENT), "sku"
     )
-    detached = drop_matching(lines.where(~line_rules.is_product()), products.dropna().distinct())
+    modifiers = lines.where(~line_rules.is_product())
+    detached = drop_matching(modifiers, products.dropna().distinct(), hot=hot)
     parents = products.select("order_id", _PARENT, F.lit("sku_mismatch").alias("reason")).distinct()
-    return attach(detached, parents, "order_id", _PARENT).fillna({"reason": "no_parent"})
+    return attach(detached, parents, "order_id", _PARENT, hot=hot).fillna({"reason": "no_parent"})

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import line_rules, reductions
-from tillbook.functions.line_rules import BUNDLE
+from tillbook.functions.line_rules import BUNDLE, COMPONENT
 from tillbook.functions.money import net_sum, or_zero
-from tillbook.operators.lines import AMOUNTS, bundle_parents, with_promo_amounts
-from tillbook.support.joins import attach, keep_matching, stack
-
-COMPONENT = "component"
+from tillbook.operators.census import Census
+from tillbook.operators.lines import AMOUNTS
+from tillbook.support.joins import attach, stack
 
 _FROM_COMPONENT = ("product_name", "modifier_product_sku", "quantity", *AMOUNTS)
 
@@ -32,56 +31,32 @@ def bundle_promotions(lines: DataFrame) -> DataFrame:
     )
 
 
-def bundle_lines(lines: DataFrame) -> DataFrame:
-    """Bundles and their components, told apart by ``role`` and tied together by ``bundle_id``.
-
-    A bundle inside a bundle appears in both roles. Bundles carry their rewritten promotions.
-    """
-    bundles = with_promo_amounts(lines.where(line_rules.is_bundle()))
-    children = keep_matching(lines.where(line_rules.has_parent()), bundle_parents(lines))
-    components = with_promo_amounts(children, as_components=True)
-    return stack(
-        bundles.withColumns(
-            {
-                "role": F.lit(BUNDLE),
-                "bundle_id": F.col("order_detail_id"),
-                "promotions": reductions.as_json_list(reductions.bundle_promotion_entries()),
-            }
-        ),
-        components.select(
-            "order_id",
-            "order_detail_id",
-            *_FROM_COMPONENT,
-            F.lit(COMPONENT).alias("role"),
-            F.col("parent_order_detail_id").alias("bundle_id"),
-        ),
-    )
-
-
-def component_shares(prorated: DataFrame) -> DataFrame:
-    """The components among prorated ``bundle_lines``, with their share ``bnd_factor``.
+def component_shares(prorated: DataFrame, census: Census) -> DataFrame:
+    """The components among prorated sellable lines, with their share ``bnd_factor``.
 
     A bundle id's shares add up to 1. They are null where the quantity is, or the quantities sum
     to 0.
     """
-    components = attach(_with_role(prorated, COMPONENT), _bundle_totals(prorated), "bundle_id")
-    factor = F.try_divide("quantity", F.col("total_quantity") * F.col("bundle_rows"))
-    once_per_bundle_row = F.explode(F.sequence(F.lit(1), "bundle_rows"))
-    return components.select("*", factor.alias("bnd_factor"), once_per_bundle_row.alias("copy"))
+    return _with_factors(_with_role(prorated, COMPONENT), prorated, census)
 
 
-def expand_bundles(prorated: DataFrame) -> DataFrame:
-    """One item per bundle and component among prorated ``bundle_lines``.
+def expand_bundles(prorated: DataFrame, census: Census) -> DataFrame:
+    """One item per bundle and component among prorated sellable lines.
 
     A bundle without components stays as one item, but has nothing to put its money on.
     """
-    shares = component_shares(prorated).select(
-        "bundle_id", "bnd_factor", *(F.col(name).alias(f"part_{name}") for name in _FROM_COMPONENT)
+    # A blank component for each childless bundle makes the join an inner one, which can be split
+    # on the components' side too.
+    components = _with_role(prorated, COMPONENT).select("link", "role", *_FROM_COMPONENT)
+    parts = _with_factors(stack(components, census.childless_bundles), prorated, census)
+    pairs = attach(
+        parts.selectExpr("link", "bnd_factor", *(f"{c} AS part_{c}" for c in _FROM_COMPONENT)),
+        _with_role(prorated, BUNDLE),
+        "link",
+        how="inner",
+        hot=census.hot_links,
+        hot_in_other=census.hot_bundles,
     )
-    childless = _bundle_totals(prorated).where(F.col("component_rows") == 0).select("bundle_id")
-    # A blank component for each childless bundle makes this an inner join, which adaptive
-    # execution can split on the components' side too.
-    pairs = _with_role(prorated, BUNDLE).join(stack(shares, childless), "bundle_id")
     return pairs.withColumns(
         {
             "bundle_product_id": F.col("product_id"),
@@ -105,14 +80,19 @@ def _with_role(rows: DataFrame, *roles: str) -> DataFrame:
     return rows.where(F.col("role").isin(*roles))
 
 
-def _bundle_totals(prorated: DataFrame) -> DataFrame:
+def _with_factors(parts: DataFrame, prorated: DataFrame, census: Census) -> DataFrame:
+    """Add ``bnd_factor``, and repeat each real component once per row of its bundle."""
     is_component = F.col("role") == COMPONENT
-    return (
+    totals = (
         _with_role(prorated, BUNDLE, COMPONENT)
-        .groupBy("bundle_id")
+        .groupBy("link")
         .agg(
             F.count_if(~is_component).alias("bundle_rows"),
-            F.count_if(is_component).alias("component_rows"),
             net_sum(F.when(is_component, F.col("quantity"))).alias("total_quantity"),
         )
     )
+    factor = F.try_divide("quantity", F.col("total_quantity") * F.col("bundle_rows"))
+    copies = F.sequence(F.lit(1), F.when(is_component, F.col("bundle_rows")).otherwise(1))
+    return attach(parts, totals, "link", how="inner", hot=census.hot_links).select(
+        "*", factor.alias("bnd_factor"), F.explode(copies).alias("copy")
+    )

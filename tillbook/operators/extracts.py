@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import midnight
+from tillbook.support.joins import attach
+from tillbook.support.parallel import run_together
+from tillbook.support.skew import hot_keys
 
 
 def orders_since(orders: DataFrame, start: date) -> DataFrame:
@@ -18,7 +21,12 @@ def orders_since(orders: DataFrame, start: date) -> DataFrame:
 def lines_since(lines: DataFrame, orders: DataFrame, start: date) -> DataFrame:
     """Raw lines, once for each row of their order that is dated from ``start`` on."""
     recent = orders_since(orders, start).select("order_id")
-    return lines.join(recent, "order_id").select(*lines.columns)
+    hot_lines, hot_orders = run_together(
+        lines.sparkSession,
+        lambda: hot_keys(lines, "order_id"),
+        lambda: hot_keys(recent, "order_id"),
+    )
+    return attach(lines, recent, "order_id", how="inner", hot=hot_lines, hot_in_other=hot_orders)
 
 
 def report_since(report: DataFrame, start: date) -> DataFrame:

@@ -11,14 +11,13 @@ from tillbook.functions import line_rules, order_rules, variants
 from tillbook.functions.money import CURRENCY
 from tillbook.functions.reductions import SLOTS
 from tillbook.operators import items
+from tillbook.operators.census import Census
 from tillbook.operators.orders import money_columns_item_form, shared_fact_columns, with_payments
 from tillbook.operators.products import once_per_listing
-from tillbook.operators.promotions import order_promotions
+from tillbook.operators.promotions import named_promo_slots
 from tillbook.sources.fact_schemas import ITEM_FACT
 from tillbook.sources.schemas import conform
 from tillbook.support.joins import attach
-from tillbook.support.parallel import run_together
-from tillbook.support.scratch import materialize
 from tillbook.support.session import till_system
 
 # Columns that the layout fills with one value on every row.
@@ -45,21 +44,18 @@ _SALES_INPUTS = ("product_id", "product_name", *items.MONEY_INPUTS)
 def item_fact(lines: DataFrame, orders: DataFrame, product_master: DataFrame) -> DataFrame:
     """Build the item fact: each sold item once per row of its order and listing of its code."""
     inputs = (*_SALES_INPUTS, *items.PROMO_INPUTS, *items.VARIANT_INPUTS)
-    priced, promotions = run_together(
-        lines.sparkSession,
-        lambda: items.priced_lines(lines, orders, inputs),
-        lambda: materialize(order_promotions(lines, orders), "promotions"),
-    )
+    priced = items.priced_lines(lines, orders, inputs)
+    promotions = named_promo_slots(priced.rows.where(F.col("role") != line_rules.COMPONENT), orders)
     # The variants share a projection with the JSON parsing, which Spark compiles on its own. Fused
     # with the join, they would make a generated method too long for the JVM to optimise.
     described = items.sold_items(priced).select("*", *map(variants.variant, variants.PHRASES))
     sold = items.with_promo_names(described).select(
         *_item_columns(), *items.promo_slot_columns(), *variants.PHRASES
     )
-    promoted = attach(with_payments(orders), promotions, "order_id")
+    promoted = attach(with_payments(orders), promotions, "order_id", hot=priced.census.hot_orders)
     slots = (f"{prefix}{slot}" for prefix in ("promoName", "promoValue") for slot in SLOTS)
     headers = promoted.select(*_order_columns(), *money_columns_item_form(), *slots)
-    rows = once_per_listing(attach(sold, headers, "refId", how="inner"), product_master)
+    rows = once_per_listing(_under_headers(sold, headers, priced.census), product_master)
     constants = {**CONSTANTS, "userPlatform": till_system(orders.sparkSession)}
     completed = rows.select(
         "*",
@@ -84,11 +80,18 @@ def item_sales(
     if with_variants:
         inputs += items.VARIANT_INPUTS
         columns += tuple(map(variants.variant, variants.PHRASES))
-    sold = items.sold_items(items.priced_lines(lines, orders, inputs)).select(*columns)
-    rows = attach(sold, with_payments(orders).select(*_order_columns()), "refId", how="inner")
+    priced = items.priced_lines(lines, orders, inputs)
+    headers = with_payments(orders).select(*_order_columns())
+    rows = _under_headers(items.sold_items(priced).select(*columns), headers, priced.census)
     return rows if product_master is None else once_per_listing(rows, product_master)
 
 
+def _under_headers(sold: DataFrame, headers: DataFrame, census: Census) -> DataFrame:
+    return attach(
+        sold, headers, "refId", how="inner", hot=census.hot_items, hot_in_other=census.hot_orders
+    )
+
+
 @cache
 def _item_columns() -> tuple[Column, ...]:
     return (

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import json_lists
-from tillbook.functions.line_rules import PLAIN
+from tillbook.functions import json_lists, line_rules, reductions
+from tillbook.functions.line_rules import BUNDLE, COMPONENT, PLAIN
 from tillbook.functions.reductions import ITEM_LISTS, SLOTS
 from tillbook.functions.variants import variant
 from tillbook.operators import bundles, modifiers
-from tillbook.operators.lines import AMOUNTS, SLOT_AMOUNTS
-from tillbook.operators.proration import CHARGES, prorate
+from tillbook.operators.census import CHARGES, Census, take_census
+from tillbook.operators.lines import AMOUNTS, SLOT_AMOUNTS, with_promo_amounts
+from tillbook.operators.proration import prorate
 from tillbook.sources.schemas import Schema, conform
-from tillbook.support.joins import stack
+from tillbook.support.joins import attach, stack
 from tillbook.support.scratch import materialize
 
 # The product under which an order's additional charge is sold.
@@ -71,29 +73,72 @@ MONEY_INPUTS = ("total_order_amount", "tax_amount", "disc_promo_amount_total", "
 PROMO_INPUTS = ("i_promotions", "i_discounts", *SLOT_AMOUNTS)
 VARIANT_INPUTS = ("product_name", "mod_product_name")
 
-_BUNDLE_LINKS: Schema = {"role": "string", "bundle_id": "string", "modifier_product_sku": "string"}
-_PRICED_LINE: Schema = {**PRODUCT_ITEM, **_BUNDLE_LINKS}
-_ALWAYS_STORED = ("order_id", "sku", "quantity", "additional_charge", "tax_percentage")
+_PRICED_LINE = {**PRODUCT_ITEM, **dict.fromkeys(("role", "link", "modifier_product_sku"), "string")}
+_ALWAYS_STORED = (
+    "order_id",
+    "role",
+    "link",
+    "sku",
+    "modifier_product_sku",
+    "quantity",
+    "additional_charge",
+    "tax_percentage",
+)
+_PARENT = "parent_order_detail_id"
+
+
+@dataclass(frozen=True)
+class PricedLines:
+    """Stored plain items, bundles and components, each with its ``role``, and their census."""
+
+    rows: DataFrame
+    census: Census
+
+
+def sellable_lines(lines: DataFrame, census: Census, *roles: str) -> DataFrame:
+    """Each line once for each of ``roles`` that it plays, beside the totals of its modifiers.
+
+    A modifier belongs to a plain product only if it names it as parent within the same order and
+    carries exactly its sku. Other modifiers are lost; ``audits.dropped_lines`` lists them. Bundles
+    and their components share a ``link``, and a bundle inside a bundle appears in both roles.
+
+    One join brings products their modifiers and tells children whether their parent is a bundle.
+    """
+    is_bundle, role = line_rules.is_bundle(), F.col("role")
+    is_modifier = ~line_rules.is_product() & line_rules.has_parent() & F.col("sku").isNotNull()
+    is_wanted = (is_modifier & F.lit(PLAIN in roles)) | (is_bundle & F.lit(BUNDLE in roles))
+    own_link = line_rules.bundle_link("order_detail_id")
+    link = F.when(is_bundle, own_link).otherwise(line_rules.modifier_link(_PARENT)).alias("link")
+    totals = (
+        with_promo_amounts(lines.where(is_wanted))
+        .groupBy(link)
+        .agg(F.lit(True).alias("is_linked"), *modifiers.raw_totals())
+    )
+    cast = lines.select("*", F.inline(_roles_and_links())).where(role.isin(*roles))
+    joined = attach(cast, totals, "link", hot=census.hot_links)
+    sellable = joined.where((role != COMPONENT) | F.col("is_linked"))
+    return with_promo_amounts(sellable, by_role=True).withColumns(
+        {
+            "promotions": reductions.promotions_on_items(),
+            "link": F.when(role != PLAIN, F.col("link")),
+        }
+    )
 
 
 def plain_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One item per prorated product that isn't a bundle; its amounts include its modifiers'."""
-    prorated = prorate(modifiers.plain_products(lines), lines, orders)
-    return _in_layout(modifiers.add_modifier_amounts(prorated), PRODUCT_ITEM)
+    return _in_layout(_priced(lines, orders, take_census(lines, orders), PLAIN), PRODUCT_ITEM)
 
 
 def bundle_components(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each bundle's prorated components, with their share ``bnd_factor`` of the bundle."""
-    own = ("modifier_product_sku", "product_name", "quantity", "total_order_amount", *CHARGES)
-    prorated = prorate(bundles.bundle_lines(lines), lines, orders)
-    narrow = prorated.select("order_id", "order_detail_id", "role", "bundle_id", *own)
-    return bundles.component_shares(materialize(narrow, "bundle-lines")).select(
-        "order_id",
-        "order_detail_id",
-        F.col("bundle_id").alias("parent_order_detail_id"),
-        *own,
-        "bnd_factor",
-    )
+    ids = ("order_id", "order_detail_id", _PARENT)
+    own = (*ids, "modifier_product_sku", "product_name", "quantity", "total_order_amount", *CHARGES)
+    census = take_census(lines, orders)
+    prorated = prorate(sellable_lines(lines, census, BUNDLE, COMPONENT), orders, census)
+    narrow = prorated.select("role", "link", *own)
+    shares = bundles.component_shares(materialize(narrow, "bundle-lines"), census)
+    return shares.select(*own, "bnd_factor")
 
 
 def bundle_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -102,35 +147,31 @@ def bundle_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Name, sku and quantity are the component's. The bundle's name goes in ``mod_product_name``, and
     its product id, tax rate, unit price and lists stay.
     """
-    prorated = prorate(bundles.bundle_lines(lines), lines, orders)
-    priced = materialize(_in_layout(prorated, _PRICED_LINE), "bundle-lines")
-    return conform(bundles.expand_bundles(priced), PRODUCT_ITEM)
+    return _expanded(priced_lines(lines, orders, roles=(BUNDLE, COMPONENT)))
 
 
 def priced_lines(
-    lines: DataFrame, orders: DataFrame, columns: Iterable[str] = PRODUCT_ITEM
-) -> DataFrame:
-    """Finished plain items, and prorated bundles and components, each marked with its ``role``.
+    lines: DataFrame,
+    orders: DataFrame,
+    columns: Iterable[str] = PRODUCT_ITEM,
+    roles: Iterable[str] = (PLAIN, BUNDLE, COMPONENT),
+) -> PricedLines:
+    """Finished plain items, and prorated bundles and components.
 
     This is the costly part of the item pipeline. Bundles and bags both go over it again, so it is
     computed once and stored. Spark can't prune columns through a stored result; a caller names
     the item ``columns`` that it will read, and those that nothing needs are left null.
     """
-    sellable = stack(
-        modifiers.plain_products(lines).withColumn("role", F.lit(PLAIN)),
-        bundles.bundle_lines(lines),
-    )
-    priced = modifiers.add_modifier_amounts(prorate(sellable, lines, orders))
-    stored = {name: _PRICED_LINE[name] for name in (*_ALWAYS_STORED, *_BUNDLE_LINKS, *columns)}
-    return conform(materialize(_in_layout(priced, stored), "priced-lines"), _PRICED_LINE)
+    census = take_census(lines, orders)
+    layout = {name: _PRICED_LINE[name] for name in (*_ALWAYS_STORED, *columns)}
+    stored = materialize(_in_layout(_priced(lines, orders, census, *roles), layout), "priced-lines")
+    return PricedLines(conform(stored, _PRICED_LINE), census)
 
 
-def product_items(priced: DataFrame) -> DataFrame:
-    """Plain items and expanded bundles, from ``priced_lines``."""
-    return stack(
-        conform(priced.where(F.col("role") == PLAIN), PRODUCT_ITEM),
-        conform(bundles.expand_bundles(priced), PRODUCT_ITEM),
-    )
+def product_items(priced: PricedLines) -> DataFrame:
+    """Plain items and expanded bundles. The latter are stored, for items and bags to share."""
+    plain = conform(priced.rows.where(F.col("role") == PLAIN), PRODUCT_ITEM)
+    return plain.union(materialize(_expanded(priced), "bundle-items"))
 
 
 def bag_charge_items(products: DataFrame) -> DataFrame:
@@ -152,17 +193,27 @@ def bag_charge_items(products: DataFrame) -> DataFrame:
     )
 
 
-def sold_items(priced: DataFrame) -> DataFrame:
-    """Product items and bags from ``priced_lines``, with the tax contained in their reductions."""
+def products_and_bags(priced: PricedLines) -> tuple[DataFrame, DataFrame]:
+    """The two kinds of sold items, each with the tax contained in its reductions."""
     products = product_items(priced)
     reduction = F.col("disc_promo_amount_total")
     before_tax = F.try_divide(reduction, F.col("tax_percentage") / 100 + 1)
-    return stack(
+    return (
         products.withColumns(
             {"tax_amount_include": F.lit(0.0), "tax_disc_promo": reduction - before_tax}
         ),
         bag_charge_items(products).withColumn("tax_disc_promo", F.lit(0.0)),
-    ).select(*SOLD_ITEM_COLUMNS)
+    )
+
+
+def sold_items(priced: PricedLines) -> DataFrame:
+    """All product items and bags."""
+    return stack(*products_and_bags(priced)).select(*SOLD_ITEM_COLUMNS)
+
+
+def tax_code() -> Column:
+    """The tax rate as text. Adding 0 turns a negative zero, which prints as "-0", into 0."""
+    return F.expr("format_number(tax_percentage + 0, '0.#################') AS items_taxCode")
 
 
 @cache
@@ -170,14 +221,12 @@ def money_columns() -> tuple[Column, ...]:
     """A sold item's published money. Its total subtracts tax, although an order's adds it."""
     value, tax = F.col("total_order_amount"), F.col("tax_amount")
     reduction = F.col("disc_promo_amount_total")
-    # Adding 0 turns a negative zero, which would print as "-0", into a positive one.
-    tax_code = F.expr("format_number(tax_percentage + 0, '0.#################')")
     return (
         F.col("quantity").alias("items_quantity"),
         (value - reduction - tax).alias("items_total"),
         (value + tax).alias("items_subTotal"),
         tax.alias("items_tax"),
-        tax_code.alias("items_taxCode"),
+        tax_code(),
         reduction.alias("items_discount"),
         F.col("base_price").alias("items_unitPrice"),
     )
@@ -219,5 +268,27 @@ def item_variants(items: DataFrame, *names: str) -> DataFrame:
     return items.select("order_id", "sku", "mod_product_name", *map(variant, names))
 
 
+@cache
+def _roles_and_links() -> Column:
+    def part(role: str, link: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), link.alias("link"))
+
+    as_bundle = part(BUNDLE, line_rules.bundle_link("order_detail_id"))
+    as_plain = part(PLAIN, line_rules.modifier_link("order_detail_id"))
+    return F.array(
+        F.when(line_rules.is_bundle(), as_bundle).when(line_rules.is_product(), as_plain),
+        F.when(line_rules.has_parent(), part(COMPONENT, line_rules.bundle_link(_PARENT))),
+    )
+
+
+def _priced(lines: DataFrame, orders: DataFrame, census: Census, *roles: str) -> DataFrame:
+    prorated = prorate(sellable_lines(lines, census, *roles), orders, census)
+    return modifiers.add_modifier_amounts(prorated)
+
+
+def _expanded(priced: PricedLines) -> DataFrame:
+    return conform(bundles.expand_bundles(priced.rows, priced.census), PRODUCT_ITEM)
+
+
 def _in_layout(rows: DataFrame, layout: Schema) -> DataFrame:
     return conform(rows.withColumnsRenamed(ITEM_LISTS), layout)

@@ -11,6 +11,7 @@ from tillbook.functions import json_lists, line_rules, reductions
 from tillbook.functions.money import or_zero
 from tillbook.functions.reductions import SLOTS
 from tillbook.support.joins import attach, stack
+from tillbook.support.skew import hot_keys
 
 SLOT_AMOUNTS = tuple(f"disc_promo_amount_{slot}" for slot in SLOTS)
 PROMO_AMOUNTS = (*SLOT_AMOUNTS, "disc_promo_amount_total")
@@ -37,11 +38,12 @@ def line_roles(lines: DataFrame) -> DataFrame:
     """Each line's ``role``, and ``is_component`` if its parent is a bundle in any order."""
     described = lines.withColumn("role", line_rules.role())
     parents = bundle_parents(lines).withColumn("under_bundle", F.lit(True))
-    has_parent = line_rules.has_parent()
+    children = described.where(line_rules.has_parent())
+    hot = hot_keys(children, "parent_order_detail_id")
     # Half of all lines have no parent. They bypass the join, where they would be one hot key.
     marked = stack(
-        attach(described.where(has_parent), parents, "parent_order_detail_id"),
-        described.where(~has_parent),
+        attach(children, parents, "parent_order_detail_id", hot=hot),
+        described.where(~line_rules.has_parent()),
     )
     return marked.select(
         "order_id",
@@ -53,17 +55,17 @@ def line_roles(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_promo_amounts(lines: DataFrame, as_components: bool = False) -> DataFrame:
+def with_promo_amounts(lines: DataFrame, by_role: bool = False) -> DataFrame:
     """Add ``PROMO_AMOUNTS``: slot n is the n-th discount plus the n-th promotion.
 
     A product's third slot leaves the discount out, as the published item fact always has, unless
-    the product is taken as a bundle's component. The total counts every entry.
+    it is taken ``by_role`` and its ``role`` is that of a component. The total counts every entry.
     """
     parsed = {
         "_discounts": reductions.discount_amounts(),
         "_promotions": reductions.promotion_amounts(),
     }
-    return lines.withColumns(parsed).select("*", *_promo_amounts(as_components)).drop(*parsed)
+    return lines.withColumns(parsed).select("*", *_promo_amounts(by_role)).drop(*parsed)
 
 
 def line_promo_amounts(lines: DataFrame) -> DataFrame:
@@ -89,11 +91,12 @@ def promo_ranks(promo_lists: DataFrame) -> DataFrame:
 
 
 @cache
-def _promo_amounts(as_components: bool) -> tuple[Column, ...]:
+def _promo_amounts(by_role: bool) -> tuple[Column, ...]:
     def slot_amount(slot: int) -> Column:
         discount = F.get("_discounts", slot - 1)
-        if slot == SLOTS[-1] and not as_components:
-            discount = F.when(~line_rules.is_product(), discount)
+        if slot == SLOTS[-1]:
+            counts = F.col("role") == line_rules.COMPONENT if by_role else ~line_rules.is_product()
+            discount = F.when(counts, discount)
         return or_zero(discount) + or_zero(F.get("_promotions", slot - 1))
 
     total = json_lists.total(F.col("_discounts")) + json_lists.total(F.col("_promotions"))

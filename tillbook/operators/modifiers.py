@@ -9,47 +9,43 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import line_rules
 from tillbook.functions.money import or_zero
+from tillbook.operators.census import take_census
 from tillbook.operators.lines import AMOUNTS, with_promo_amounts
-from tillbook.operators.proration import charge_pools, over_all_copies
+from tillbook.operators.proration import over_all_copies
 from tillbook.support.joins import attach
 
-_GROUP = ("order_id", "parent_order_detail_id", "sku")
 _JOINED_TEXTS = ("product_name", "modifier_product_sku")
 
 
 def modifier_rollup(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per order, parent and sku, with the modifiers' joined names and prorated sums."""
-    totals = _raw_totals(lines)
-    pooled = attach(totals, charge_pools(lines, orders), "order_id")
+    modifiers = with_promo_amounts(lines.where(~line_rules.is_product()))
+    totals = modifiers.groupBy("order_id", "parent_order_detail_id", "sku").agg(*raw_totals())
+    census = take_census(lines, orders, with_links=False)
+    pooled = attach(totals, census.pools, "order_id", hot=census.hot_lines)
     return pooled.withColumns(
         {f"mod_{amount}": _prorated_total(amount) for amount in AMOUNTS}
     ).select(*totals.columns)
 
 
-def plain_products(lines: DataFrame) -> DataFrame:
-    """The products that aren't bundles, each beside the raw totals of its modifiers.
+@cache
+def raw_totals() -> tuple[Column, ...]:
+    """Aggregates: the joined names and summed money of the modifiers among a group's lines."""
 
-    A modifier belongs to a product only if it names it as parent within the same order and
-    carries exactly its sku. Other modifiers are lost; ``audits.dropped_lines`` lists them.
-    """
-    products = lines.where(line_rules.is_product() & ~line_rules.is_bundle())
-    totals = _raw_totals(lines).withColumnRenamed("parent_order_detail_id", "order_detail_id")
-    return attach(with_promo_amounts(products), totals, "order_id", "order_detail_id", "sku")
+    def of_modifier(name: str) -> Column:
+        return F.when(~line_rules.is_product(), F.col(name))
+
+    return (
+        *(_joined(of_modifier(text)).alias(f"mod_{text}") for text in _JOINED_TEXTS),
+        *(F.sum(of_modifier(amount)).alias(f"mod_{amount}") for amount in AMOUNTS),
+    )
 
 
 def add_modifier_amounts(prorated: DataFrame) -> DataFrame:
-    """Add the modifiers' money to the own money of prorated ``plain_products``."""
+    """Add the ``raw_totals`` that stand beside prorated products to these products' own money."""
     return prorated.withColumns({amount: _with_modifiers(amount) for amount in AMOUNTS})
 
 
-def _raw_totals(lines: DataFrame) -> DataFrame:
-    modifiers = with_promo_amounts(lines.where(~line_rules.is_product()))
-    return modifiers.groupBy(*_GROUP).agg(
-        *(_joined(text).alias(f"mod_{text}") for text in _JOINED_TEXTS),
-        *(F.sum(amount).alias(f"mod_{amount}") for amount in AMOUNTS),
-    )
-
-
 @cache
 def _with_modifiers(amount: str) -> Column:
     return or_zero(amount) + or_zero(_prorated_total(amount))
@@ -59,7 +55,7 @@ def _prorated_total(amount: str) -> Column:
     return over_all_copies(F.col(f"mod_{amount}"), amount)
 
 
-def _joined(column: str) -> Column:
+def _joined(column: Column) -> Column:
     """Aggregate: the distinct values, sorted and comma-separated; null if there are none.
 
     The set is merged map-side and holds each of the menu's options at most once.

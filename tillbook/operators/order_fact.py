@@ -2,52 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import json_lists, order_rules
 from tillbook.functions.reductions import SLOTS
 from tillbook.operators.orders import (
     customer_name,
+    is_food,
     money_columns,
-    order_item_counts,
     shared_fact_columns,
     with_payments,
 )
 from tillbook.sources.fact_schemas import ORDER_FACT
 from tillbook.sources.schemas import conform
-from tillbook.support.joins import attach
 from tillbook.support.session import till_system
+from tillbook.support.skew import hot_keys, sum_over_key
 
 
 def order_fact(orders: DataFrame) -> DataFrame:
-    """Build the order fact. Its promo slots show the order's discounts only.
+    """Build the order fact. An order's item counts add up over all its rows.
+
+    The bulky JSON is parsed once and dropped before the one shuffle.
+    """
+    hot = hot_keys(orders, "order_id")
+    return sum_over_key(row_facts(orders), "refId", hot, "items_qty", "food_qty")
+
 
-    The bulky JSON is read and dropped before the one join, which brings in the item counts.
+def row_facts(orders: DataFrame, *carried: str) -> DataFrame:
+    """The order fact with each row's own item counts, followed by the ``carried`` columns.
+
+    It needs no shuffle, and is all that reports without the counts read. Where no order id
+    repeats, it is the order fact.
     """
-    first_line = F.get(json_lists.entries("order_details", "order_detail_id"), 0)
+    parsed = with_payments(orders).withColumns(
+        {
+            "coupons": json_lists.entries("discounts", "discount_name", "discount_amount"),
+            "listed": json_lists.entries("order_details", "order_detail_id", "product_type"),
+        }
+    )
+    platform = F.lit(till_system(orders.sparkSession)).alias("userPlatform")
+    extra = {name: data_type for name, data_type in orders.dtypes if name in carried}
+    return conform(parsed.select(*_fact_columns(), platform, *carried), {**ORDER_FACT, **extra})
+
+
+@cache
+def _fact_columns() -> tuple[Column, ...]:
+    """The promo slots show the order's discounts only."""
     coupons = {slot: F.get("coupons", slot - 1) for slot in SLOTS}
-    described = (
-        with_payments(orders)
-        .withColumn("coupons", json_lists.entries("discounts", "discount_name", "discount_amount"))
-        .select(
-            *shared_fact_columns(),
-            *money_columns(),
-            customer_name(),
-            order_rules.payment_status().alias("paymentStatus"),
-            order_rules.order_type().alias("orderType"),
-            first_line["order_detail_id"].alias("orderNumber"),
-            *(coupons[slot]["discount_name"].alias(f"promoName{slot}") for slot in SLOTS),
-            *(coupons[slot]["discount_amount"].alias(f"promoValue{slot}") for slot in SLOTS),
-            F.col("discounts").alias("coupon_applied"),
-            F.col("outlet_code").alias("storeNameInternal"),
-            F.col("total_tax_amount").alias("actual_tax"),
-            F.col("total_amount").alias("totalPay"),
-            F.col("total_shipping_amount").alias("deliveryFee"),
-            "currency",
-        )
+    food = F.filter("listed", lambda line: is_food(line["product_type"]))
+    counts = {"items_qty": F.size("listed"), "food_qty": F.size(food)}
+    return (
+        *shared_fact_columns(),
+        *money_columns(),
+        customer_name(),
+        order_rules.payment_status().alias("paymentStatus"),
+        order_rules.order_type().alias("orderType"),
+        F.get("listed", 0)["order_detail_id"].alias("orderNumber"),
+        *(F.when(F.size("listed") > 0, count).alias(name) for name, count in counts.items()),
+        *(coupons[slot]["discount_name"].alias(f"promoName{slot}") for slot in SLOTS),
+        *(coupons[slot]["discount_amount"].alias(f"promoValue{slot}") for slot in SLOTS),
+        F.col("discounts").alias("coupon_applied"),
+        F.col("outlet_code").alias("storeNameInternal"),
+        F.col("total_tax_amount").alias("actual_tax"),
+        F.col("total_amount").alias("totalPay"),
+        F.col("total_shipping_amount").alias("deliveryFee"),
+        F.col("currency"),
     )
-    counts = order_item_counts(orders).withColumnRenamed("order_id", "refId")
-    platform = F.lit(till_system(orders.sparkSession))
-    fact = attach(described, counts, "refId").withColumn("userPlatform", platform)
-    return conform(fact, ORDER_FACT)

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from tillbook.functions import json_lists, order_rules, periods
 from tillbook.functions.reductions import SLOTS, listed_reductions
 from tillbook.support.joins import attach
+from tillbook.support.skew import hot_keys
 
 # An embedded line is food if its product type contains this, in this letter case.
 FOOD_TYPE = "Food"
 
 
+def is_food(product_type: Column) -> Column:
+    return product_type.contains(FOOD_TYPE)
+
+
 def ref_id() -> Column:
     return F.col("order_id").alias("refId")
 
@@ -139,7 +144,7 @@ def with_listed_total(orders: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum("amount").alias("promoAmountTotal"))
     )
-    return attach(orders, totals, "order_id")
+    return attach(orders, totals, "order_id", hot=hot_keys(orders, "order_id"))
 
 
 def embedded_lines(orders: DataFrame, *fields: str) -> DataFrame:
@@ -154,7 +159,7 @@ def order_item_counts(orders: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count("*").alias("items_qty"),
-            F.count_if(F.col("product_type").contains(FOOD_TYPE)).alias("food_qty"),
+            F.count_if(is_food(F.col("product_type"))).alias("food_qty"),
         )
     )
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import line_rules, order_rules, reductions
 from tillbook.functions.reductions import SLOTS, item_reductions, listed_reductions
-from tillbook.support.joins import keep_matching
 
 
 def order_promo_slots(orders: DataFrame) -> DataFrame:
@@ -51,16 +50,28 @@ def item_promo_totals(products: DataFrame) -> DataFrame:
 
 
 def order_promotions(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``named_promo_slots`` from raw lines.
+
+    Every product line passes its lists on to at least one item, so the items needn't be built.
+    """
+    products = lines.where(line_rules.is_product() & reductions.may_list_any())
+    item_lists = products.withColumn("promotions", reductions.promotions_on_items())
+    return named_promo_slots(item_lists.withColumnsRenamed(reductions.ITEM_LISTS), orders)
+
+
+def named_promo_slots(item_lists: DataFrame, orders: DataFrame) -> DataFrame:
     """The order-level promotion slots as the item fact shows them, with ``promoAmountTotal``.
 
-    GoFood names all its promotions alike, so on its orders the names found on the items take
+    GoFood names all its promotions alike, so on its orders the names found in ``item_lists`` take
     over. The third name falls back on the order's *second*, on every channel; published reports
     have always shown it so.
     """
+    # The set is merged map-side and holds each promotion's name once. In a struct, null counts.
+    names = F.sort_array(F.collect_set(F.struct("name")))["name"]
     item_names = (
-        _fill_slots(_gofood_item_names(lines, orders), "name")
+        item_lists.select("order_id", F.inline(item_reductions("name")))
         .groupBy("order_id")
-        .agg(*(_in_slot(slot, "name").alias(f"itemName{slot}") for slot in SLOTS))
+        .agg(*(F.get(names, slot - 1).alias(f"itemName{slot}") for slot in SLOTS))
     )
 
     def shown_name(slot: int) -> Column:
@@ -83,21 +94,6 @@ def _on_gofood() -> Column:
     return F.col("channel").eqNullSafe("food_delivery") & order_rules.is_gofood()
 
 
-def _gofood_item_names(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct names listed on the items of GoFood orders.
-
-    Every product line passes its lists on to at least one item, so the items needn't be built.
-    """
-    products = keep_matching(
-        lines.where(line_rules.is_product() & reductions.may_list_any()),
-        orders.where(_on_gofood()).select("order_id").distinct(),
-    )
-    rewritten = reductions.as_json_list(reductions.bundle_promotion_entries())
-    shown = F.when(line_rules.is_bundle(), rewritten).otherwise(F.col("promotions"))
-    item_lists = products.withColumn("promotions", shown).withColumnsRenamed(reductions.ITEM_LISTS)
-    return item_lists.select("order_id", F.inline(item_reductions("name"))).distinct()
-
-
 def _fill_slots(entries: DataFrame, *order_by: str) -> DataFrame:
     """Each order's first entries, numbered in ``slot``.
 

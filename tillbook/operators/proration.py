@@ -13,71 +13,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import net_sum, or_zero
+from tillbook.functions.money import or_zero
+from tillbook.operators.census import CHARGES, Census, take_census
 from tillbook.support.joins import attach, stack
 
-# Each prorated line column, and the order column that holds its total.
-CHARGES = {
-    "tax_amount": "total_tax_amount",
-    "additional_charge": "total_additional_final_amount",
-}
 
-
-def charge_pools(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order id that has lines, with what there is to share and among how much.
-
-    ``line_copies`` is how often each line repeats. For each charge, ``<charge>_weight`` is the sum
-    of the raw lines' weights and ``<charge>_pool`` the sum of the order rows' totals.
-    """
-    both = stack(
-        lines.select("order_id", *CHARGES, F.lit(True).alias("is_line")),
-        orders.select("order_id", *CHARGES.values(), F.lit(False).alias("is_line")),
-    )
-    pools = both.groupBy("order_id").agg(
-        F.max("is_line").alias("has_lines"),
-        F.greatest(F.count_if(~F.col("is_line")), F.lit(1)).alias("line_copies"),
-        *(net_sum(charge).alias(f"{charge}_weight") for charge in CHARGES),
-        *(F.sum(total).alias(f"{charge}_pool") for charge, total in CHARGES.items()),
-    )
-    return pools.where("has_lines").drop("has_lines")
-
-
-def prorate(rows: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Replace the charges of ``rows``, a selection of ``lines``, by their shares of the order's.
+def prorate(rows: DataFrame, orders: DataFrame, census: Census) -> DataFrame:
+    """Replace the charges of ``rows``, some of the census's lines, by their shares of the order's.
 
     Each row comes back once per row of its order, and once if the order is missing. The columns
-    of ``charge_pools`` stay attached.
+    of the census's ``pools`` stay attached.
     """
-    pools = charge_pools(lines, orders)
-    repeated = F.col("line_copies") > 1
-    own_totals = {total: F.col(f"{charge}_pool") for charge, total in CHARGES.items()}
-    order_rows = orders.select("order_id", *CHARGES.values())
-    per_order_row = stack(
-        pools.where(~repeated).withColumns(own_totals),
-        attach(order_rows, pools.where(repeated), "order_id", how="inner"),
+    # Missing orders get a blank row. That makes both joins inner ones, which split on either side.
+    missing = census.pools.where("order_rows = 0").select("order_id")
+    order_rows = stack(orders.select("order_id", *CHARGES.values()), missing)
+    pooled = attach(order_rows, census.pools, "order_id", how="inner", hot=census.hot_orders)
+    joined = attach(
+        rows, pooled, "order_id", how="inner", hot=census.hot_lines, hot_in_other=census.hot_orders
     )
-    # Missing orders have a row too. That makes this an inner join, which splits on either side.
-    joined = attach(rows, per_order_row, "order_id", how="inner")
     return joined.withColumns(
         {charge: _share(F.col(charge), charge, total) for charge, total in CHARGES.items()}
     )
 
 
 def over_all_copies(raw_sum: Column, amount: str) -> Column:
-    """What a sum over raw lines becomes over their prorated copies. Needs ``charge_pools``.
+    """What a sum over raw lines becomes over their prorated copies. Needs the order's pool.
 
     Proration is linear, so lines can be summed first and prorated afterwards.
     """
     if amount in CHARGES:
         return _share(raw_sum, amount, f"{amount}_pool")
-    return raw_sum * F.col("line_copies")
+    return raw_sum * _line_copies()
 
 
 def line_proration(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """All lines in their own layout, with prorated charges."""
-    return prorate(lines, lines, orders).select(*lines.columns)
+    census = take_census(lines, orders, with_links=False)
+    return prorate(lines, orders, census).select(*lines.columns)
+
+
+def _line_copies() -> Column:
+    return F.expr("greatest(order_rows, 1)")
 
 
 def _share(weight: Column, charge: str, total: str) -> Column:
-    all_weights = F.col(f"{charge}_weight") * F.col("line_copies")
+    all_weights = F.col(f"{charge}_weight") * _line_copies()
     return or_zero(F.try_divide(weight, all_weights) * F.col(total))

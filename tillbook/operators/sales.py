@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import json_lists, order_rules, periods
 from tillbook.functions.money import sum_or_zero
 from tillbook.support.joins import attach
+from tillbook.support.skew import hot_keys
 
 TRAILING_DAYS = 7
 
@@ -175,7 +176,7 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
     )
     cohorts = visits.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     activity = (
-        attach(visits, cohorts, "customer_id")
+        attach(visits, cohorts, "customer_id", hot=hot_keys(visits, "customer_id"))
         .groupBy("cohort", "month")
         .agg(
             F.count_distinct("customer_id").alias("active_customers"),

@@ -18,6 +18,7 @@ from tillbook.functions.money import CURRENCY
 from tillbook.sources import schemas
 from tillbook.support.joins import attach, drop_matching, keep_matching, stack
 from tillbook.support.scratch import materialize
+from tillbook.support.skew import hot_keys
 
 REPEATED_ID = "repeated_id"
 
@@ -45,7 +46,7 @@ def order_findings(orders: DataFrame) -> DataFrame:
     # Only the few repeated orders have to be compared in all their columns.
     repeated = findings.where(F.col("rule") == REPEATED_ID).drop("rule")
     conflicts = (
-        attach(orders, repeated, "order_id", how="inner")
+        attach(orders, repeated, "order_id", how="inner", hot=hot_keys(orders, "order_id"))
         .distinct()
         .groupBy("order_id", "row_count")
         .count()
@@ -65,7 +66,7 @@ def line_findings(lines: DataFrame, orders: DataFrame) -> DataFrame:
     broken_links = (
         _broken_links(lines, orders)
         .groupBy("order_detail_id", "rule")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
     return stack(_row_findings(lines, "order_detail_id", rules), broken_links)
 
@@ -73,7 +74,9 @@ def line_findings(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def separate(rows: DataFrame, findings: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into the clean ones and those of failing ids, which get their id's ``rules``."""
     failing = findings.groupBy(key).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    return drop_matching(rows, findings.select(key)), attach(rows, failing, key, how="inner")
+    hot = hot_keys(rows, key)
+    clean = drop_matching(rows, findings.select(key), hot=hot)
+    return clean, attach(rows, failing, key, how="inner", hot=hot)
 
 
 def _row_findings(rows: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
@@ -87,10 +90,10 @@ def _row_findings(rows: DataFrame, key: str, rules: Mapping[str, Column]) -> Dat
 
 
 def _broken_links(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per line row and link rule that it breaks."""
-    links = lines.select(
+    """Each distinct link and rule that it breaks. Copies are combined first, in ``count``."""
+    links = lines.groupBy(
         "order_detail_id", "order_id", "parent_order_detail_id", "product_modifier_id"
-    )
+    ).count()
     orphans = drop_matching(links, orders.select("order_id").distinct())
 
     parents = lines.select(F.col("order_detail_id").alias("parent_order_detail_id"), "order_id")

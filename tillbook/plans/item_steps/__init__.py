@@ -69,7 +69,7 @@ def master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.master_coverage(sold, RawTables(spark, data_dir).product_master)
 
 
-def _priced(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _priced(spark: SparkSession, data_dir: str, *columns: str) -> items.PricedLines:
     raw = RawTables(spark, data_dir)
     return items.priced_lines(raw.lines, raw.orders, columns)
 

@@ -1,13 +1,12 @@
-"""Joins between rows and per-key summaries that stay balanced when one key is hot.
+"""Joins that stay balanced when one key is hot.
 
-A window over a key sends all the key's rows to one task. The library instead aggregates first,
-which combines map-side, and joins the result back, which adaptive execution can split.
+Given the ``hot`` keys of a side (see ``skew``), a join deals their rows out over many tasks and
+repeats their partners in each. Where counting has found none, it is a plain equi-join, which
+shares its partitioning with the steps around it on the same key.
 
-Adaptive execution splits a hot partition only if both sides of the join come straight from a
-shuffle and nothing downstream relies on the join's partitioning. A plain equi-join next to a
-``groupBy`` or another join on the same key shares its partitioning, and so is never split. The
-joins here also compare a salted hash of the key. That changes no result, but gives each join a
-partitioning of its own.
+A join that isn't told about hot keys leaves them to adaptive execution, which is enough for rows
+that all differ. That splits a partition only if nothing else relies on the join's partitioning, so
+such a join also compares a seeded hash of the key, and gets a partitioning of its own.
 """
 
 from __future__ import annotations
@@ -19,20 +18,35 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.support.skew import Shares, deal, repeat
 
-def attach(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Add the columns of ``summary`` to the rows with the same non-null ``keys``."""
-    return _join(rows, summary, keys, how)
+
+def attach(
+    rows: DataFrame,
+    other: DataFrame,
+    *keys: str,
+    how: str = "left",
+    hot: Shares | None = None,
+    hot_in_other: Shares | None = None,
+) -> DataFrame:
+    """Add the columns of ``other`` to the rows with the same non-null ``keys``."""
+    if hot_in_other and how != "inner":
+        raise ValueError("only an inner join can split its right side")
+    return _join(rows, other, keys, how, hot, hot_in_other)
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, keys: DataFrame, nulls_match: bool = False, hot: Shares | None = None
+) -> DataFrame:
     """The rows that equal one of the distinct ``keys`` in all its columns."""
-    return _join(rows, keys, keys.columns, "left_semi")
+    return _join(rows, keys, keys.columns, "left_semi", hot, nulls_match=nulls_match)
 
 
-def drop_matching(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
+def drop_matching(
+    rows: DataFrame, keys: DataFrame, nulls_match: bool = False, hot: Shares | None = None
+) -> DataFrame:
     """The rows that equal none of the distinct ``keys``."""
-    return _join(rows, keys, keys.columns, "left_anti", equals="<=>" if nulls_match else "=")
+    return _join(rows, keys, keys.columns, "left_anti", hot, nulls_match=nulls_match)
 
 
 def look_up(few: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
@@ -50,11 +64,28 @@ def stack(*parts: DataFrame) -> DataFrame:
 
 
 def _join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, equals: str = "="
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: Shares | None,
+    hot_in_other: Shares | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    aliases = {key: f"_other_{key}" for key in keys}
-    salt = zlib.crc32(" ".join([how, *other.columns]).encode())
+    shares = []
+    if hot:
+        rows, other = deal(rows, keys, hot, "_share"), repeat(other, keys, hot, "_share")
+        shares.append("_share")
+    if hot_in_other:
+        other = deal(other, keys, hot_in_other, "_partner_share")
+        rows = repeat(rows, keys, hot_in_other, "_partner_share")
+        shares.append("_partner_share")
+
+    aliases = {key: f"_other_{key}" for key in (*keys, *shares)}
+    equals = "<=>" if nulls_match else "="
     tests = [f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()]
-    tests.append(f"hash({salt}, `{keys[0]}`) = hash({salt}, `{aliases[keys[0]]}`)")
+    if hot is None or shares:
+        seed = zlib.crc32(" ".join([how, *other.columns]).encode())
+        tests.append(f"hash({seed}, `{keys[0]}`) = hash({seed}, `{aliases[keys[0]]}`)")
     joined = rows.join(other.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
-    return joined.drop(*aliases.values())
+    return joined.drop(*aliases.values(), *shares)

@@ -1,4 +1,4 @@
-"""The Spark session that jobs run in, and the library's own setting."""
+"""The Spark session that jobs run in, and the library's own settings."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 TILL_SYSTEM_SETTING = "spark.tillbook.tillSystem"
+BATCH_BYTES_SETTING = "spark.tillbook.batchBytes"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +34,15 @@ def till_system(spark: SparkSession) -> str:
     return spark.conf.get(TILL_SYSTEM_SETTING, "POS")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of input files a stream takes into one batch, per table."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(16 << 30)))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""
