@@ -21,12 +21,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_a_run_takes_its_parameters_and_keeps_its_output(spark, warehouse, tmp_path, capsys):
     orders = [order("old", order_date=datetime(2025, 1, 1)), order("new")]
     folders = ["--input", write_tables(tmp_path, pos_orders=orders), "--output", warehouse.folder]
-    extract = warehouse.table("extract_orders")
+    extract = f"{warehouse.folder}/extract_orders"
 
     cli.main(["run", "extract_orders", *folders, "--start", "2025-01-01"])
-    assert records(extract.read(), "order_id") == [("new",), ("old",)]
+    assert records(spark.read.parquet(extract), "order_id") == [("new",), ("old",)]
     cli.main(["run", "extract_orders", *folders])
-    assert records(extract.read(), "order_id") == [("new",)]
+    assert records(spark.read.parquet(extract), "order_id") == [("new",)]
 
     capsys.readouterr()
     cli.main(["run", "order_money", *folders, "--save"])
@@ -34,9 +34,13 @@ def test_a_run_takes_its_parameters_and_keeps_its_output(spark, warehouse, tmp_p
     assert spark.read.parquet(saved).count() == 2
 
     cli.main(["tables", "--output", warehouse.folder])
-    assert f"extract_orders current {extract.folders()[0]}" in capsys.readouterr().out
-    cli.main(["compact", "extract_orders", "--output", warehouse.folder])
-    assert capsys.readouterr().out.count("extract_orders unused") == 2
+    listed = capsys.readouterr().out
+    assert f"extract_orders current {extract}" in listed
+    assert listed.count("extract_orders unused") == 1
+
+    cli.main(["run", "order_fact", *folders])
+    cli.main(["compact", "order_fact", "--output", warehouse.folder])
+    assert capsys.readouterr().out.count("order_fact unused") == 1
 
 
 def test_a_parameter_that_the_query_lacks_is_refused():

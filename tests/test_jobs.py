@@ -20,14 +20,15 @@ from tillbook.jobs.reporting import DATASETS
 from tillbook.plans import reporting, sales, upkeep
 from tillbook.sources import schemas
 from tillbook.sources.raw import RawTables, SchemaError
+from tillbook.sources.warehouse import EXTRACTS
 
 
 def test_a_stopped_reporting_run_resumes_with_what_is_unfinished(spark, warehouse, tangled_dir):
     def run(start=date(2026, 3, 1)):
         return reporting.reporting_run(spark, tangled_dir, warehouse.folder, start)
 
-    def editions():
-        return {name: warehouse.table(name).edition() for name in DATASETS}
+    def writes():
+        return {name: len(warehouse.dataset(name).unused_folders()) + 1 for name in DATASETS}
 
     with stopped_before_commit("reconciliation_report", version=1):
         run()
@@ -36,12 +37,14 @@ def test_a_stopped_reporting_run_resumes_with_what_is_unfinished(spark, warehous
 
     assert_matches_sql(run(), "reporting_run", tangled_dir)
     assert_matches_sql(run(), "reporting_run", tangled_dir)
-    assert editions() == dict.fromkeys(DATASETS, 1)
+    # Each dataset was written once, and the report once more by the run that was stopped.
+    once = dict.fromkeys(DATASETS, 1) | {"reconciliation_report": 2}
+    assert writes() == once
     for name in DATASETS:
-        assert_matches_sql(warehouse.table(name).read(), name, tangled_dir)
+        assert_matches_sql(warehouse.dataset(name).read(), name, tangled_dir)
 
     run(start=date(2026, 1, 1))
-    assert editions() == {name: 2 if name.startswith("extract") else 1 for name in DATASETS}
+    assert writes() == once | dict.fromkeys(EXTRACTS, 2)
 
 
 def test_a_reporting_run_writes_nothing_if_a_schema_is_wrong(spark, warehouse, tmp_path):
@@ -165,15 +168,20 @@ def test_a_refresh_catches_up_after_a_stop_and_further_updates(spark, warehouse,
     assert_matches_sql(refresh(slice(12, None)), f"{fact}_refresh", data_dir)
     assert_matches_sql(refresh(slice(0, 3)), f"{fact}_refresh", data_dir)
 
-    folders = warehouse.table(fact).folders()
+    folders = warehouse.table(fact).paths()
     refresh(slice(0, 3))
-    assert warehouse.table(fact).folders() == folders
+    assert warehouse.table(fact).paths() == folders
 
 
 def test_a_refresh_rewrites_only_the_orders_that_a_change_reaches(spark, warehouse, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        pos_orders=[order(name) for name in ("holder", "giver", "other giver", "bystander")],
+        pos_orders=[
+            order("holder"),
+            order("giver"),
+            order("other giver", order_date=datetime(2026, 1, 1)),
+            order("bystander", order_date=datetime(2026, 2, 1)),
+        ],
         pos_order_details=[
             bundle("duo", "holder", 90),
             modifier("voided", "giver", "duo", quantity=2),
@@ -188,13 +196,52 @@ def test_a_refresh_rewrites_only_the_orders_that_a_change_reaches(spark, warehou
     fact = upkeep.item_fact_refresh(spark, data_dir, warehouse.folder)
     bundled = fact.where(F.col("bundleItemId").isNotNull())
     assert records(bundled, "refId", "globalProductName", "items_total") == [("holder", "Tea", 90)]
-    _, patch = warehouse.table("item_fact").folders()
+    *_, patch = warehouse.table("item_fact").paths()
     assert set(records(spark.read.parquet(patch), "refId")) == {("holder",)}
 
     published = sales.bundle_mix(spark, data_dir, warehouse.folder)
     assert records(published, "units", "revenue") == [(1, 90)]
 
 
+def test_published_facts_follow_their_input_and_keep_their_refreshes(spark, warehouse, tmp_path):
+    data_dir = write_tables(
+        tmp_path, pos_orders=[order("a", 1)], pos_order_updates=[update(1, order("a", 2))]
+    )
+    arguments = (spark, data_dir, warehouse.folder)
+    upkeep.order_fact_refresh(*arguments)
+    upkeep.reconciliation_refresh(*arguments)
+    versions = {name: warehouse.table(name).latest() for name in warehouse.published()}
+
+    assert records(reporting.extract_reconciliation(*arguments), "Order_Total") == [(2,)]
+    reporting.reporting_run(*arguments)
+    assert records(reporting.order_fact(*arguments), "refId", "total") == [("a", 2)]
+    assert {name: warehouse.table(name).latest() for name in versions} == versions
+
+    deliver(data_dir, "pos_orders", [order("b", 3)])
+    assert records(reporting.order_fact(*arguments), "refId", "total") == [("a", 1), ("b", 3)]
+    assert records(upkeep.order_fact_refresh(*arguments), "total") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize("ends", [(4,), (2, 4), (1, 3, 4)])
+def test_state_changes_do_not_depend_on_how_updates_are_batched(spark, warehouse, tmp_path, ends):
+    names = ("back", "twice")
+    data_dir = write_tables(
+        tmp_path,
+        pos_orders=list(map(order, names)),
+        pos_order_details=[product(name, name) for name in names],
+    )
+    log = [
+        update(1, order("back", 130)),
+        update(2, order("twice", status="cancelled")),
+        update(3, order("back")),
+        update(4, order("twice", 105)),
+    ]
+    for start, end in zip((0, *ends), ends):
+        deliver(data_dir, "pos_order_updates", log[start:end])
+        changes = upkeep.reconciliation_refresh(spark, data_dir, warehouse.folder)
+    assert records(changes) == [("twice", "matched", "anomaly", 0, 5)]
+
+
 def test_state_changes_survive_a_stop_after_the_report_was_patched(spark, warehouse, tangled_dir):
     with stopped_before_commit("applied/1", version=1):
         upkeep.reconciliation_refresh(spark, tangled_dir, warehouse.folder)
@@ -223,7 +270,7 @@ def test_a_stopped_backfill_finishes_the_remaining_days_only(spark, warehouse, t
         return backfill.backfill_order_fact(raw, warehouse, date(2026, 3, 1), days_per_commit=7)
 
     def stored_files():
-        files = (file for folder in table.folders() for file in Path(folder).rglob("*.parquet"))
+        files = (Path(file.removeprefix("file://")) for file in table.read().inputFiles())
         return {(file, file.stat().st_mtime_ns) for file in files}
 
     with stopped_before_commit("order_fact", version=3):
@@ -233,5 +280,5 @@ def test_a_stopped_backfill_finishes_the_remaining_days_only(spark, warehouse, t
 
     for _ in range(2):
         assert records(run(), "refId", "total") == [("closed", 1), ("early", 2), ("late", 2)]
-    assert finished < stored_files()
+    assert [file.parent.name for file, _ in finished - stored_files()] == ["localDate=2026-03-30"]
     assert [file.parent.name for file, _ in stored_files() - finished] == ["localDate=2026-03-20"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.comparing import assert_matches_sql, records
@@ -12,12 +14,13 @@ from tillbook.plans import live
 from tillbook.sources.fact_schemas import ORDER_FACT
 from tillbook.sources.raw import RawTables
 from tillbook.streaming import aggregates, running
-from tillbook.streaming.sinks import upsert_into
+from tillbook.streaming.sinks import tally_into
 from tillbook.streaming.sources import read_stream
 
 LIVE_TABLES = {
     "stream_order_fact": "live_order_fact",
     "stream_item_fact": "live_item_fact",
+    "stream_reconciliation": "live_anomalies",
     "stream_order_line_match": "live_order_completeness",
     "stream_hourly_sales": "live_hourly_sales",
     "stream_order_state": "live_order_state",
@@ -35,7 +38,7 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, warehouse, tmp_p
         return getattr(live, name)(spark, data_dir, warehouse.folder)
 
     run(slice(12, None))
-    next_version = len(warehouse.table(LIVE_TABLES[name]).folders()) + 1
+    next_version = warehouse.table(LIVE_TABLES[name]).latest().version + 1
     with stopped_before_commit(LIVE_TABLES[name], next_version):
         run(slice(4, 12))
     assert_matches_sql(run(slice(0, 4)), name, data_dir)
@@ -45,7 +48,7 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, warehouse
     data_dir = sample_dir("sf0.001")
     for _ in range(2):
         states = live.stream_order_state(spark, data_dir, warehouse.folder)
-        assert len(warehouse.table("live_order_state").folders()) == 3
+        assert warehouse.table("live_order_state").latest().version == 3
     assert_matches_sql(states, "stream_order_state", data_dir)
 
 
@@ -78,11 +81,11 @@ def test_an_older_or_bad_message_never_replaces_an_order(spark, warehouse, tmp_p
 
 
 def test_a_running_stream_picks_up_new_files_and_keeps_its_settings_to_itself(
-    spark, warehouse, tmp_path
+    spark, warehouse, tmp_path, capsys
 ):
     raw = RawTables(spark, write_tables(tmp_path, pos_orders=[order("a")] * 3))
     totals = aggregates.hourly_sales(read_stream(raw, warehouse, "pos_orders"))
-    query = running.start(spark, upsert_into(totals, warehouse, "live_hourly_sales"))
+    query = running.start(spark, tally_into(totals, warehouse, "live_hourly_sales"))
     try:
         query.processAllAvailable()
         deliver(tmp_path, "pos_orders", [order("a"), order("b", 50)])
@@ -90,10 +93,13 @@ def test_a_running_stream_picks_up_new_files_and_keeps_its_settings_to_itself(
         for _ in range(2):
             query.processAllAvailable()
         state_metrics = query.recentProgress[0].stateOperators[0].customMetrics
+        query.explain()
     finally:
         query.stop()
 
     stored = warehouse.table("live_hourly_sales").read()
     assert records(stored, "order_count", "nett_sales") == [(2, 150)]
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and not re.search("Python|Arrow", plan)
     assert any(name.startswith("rocksdb") for name in state_metrics)
     assert not any(spark.conf.get(name, None) for name in running.STATE_SETTINGS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from random import Random
 
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import records
-from tillbook.sources import tables
+from tillbook.sources.exports import Export
 from tillbook.sources.tables import Layout, Table
 from tillbook.support.files import Folder
 from tillbook.support.parallel import run_together
@@ -19,7 +20,7 @@ from tillbook.support.scratch import materialize, scratch_scope
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), Layout(("name",), "day", partition_by="day"))
+    return Table(spark, str(tmp_path / "a table"), Layout(("name",), "day", partition_by="day"))
 
 
 @pytest.fixture
@@ -50,7 +51,7 @@ def test_a_failed_write_leaves_the_last_version_in_place(table, rows):
     for write in (table.publish, table.upsert):
         with pytest.raises(PySparkException):
             write(failing, label="bad")
-    assert table.label() == "good"
+    assert table.latest().label == "good"
     assert records(table.read()) == [(1, 7, 10)]
 
 
@@ -67,8 +68,7 @@ def test_rows_of_another_shape_are_refused(table, rows):
         table.append(rows((1, 7, 10)).drop("amount"))
 
 
-def test_any_series_of_changes_equals_the_same_changes_to_a_list(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "PATCHES_PER_FOLD", 3)
+def test_any_series_of_changes_equals_the_same_changes_to_a_list(spark, table, rows):
     random = Random(5)
     expected = [(day, name, 0) for day in (None, 1, 2) for name in (None, 1, 2, 3, 4, 5)]
     table.publish(rows(*expected))
@@ -89,18 +89,38 @@ def test_any_series_of_changes_equals_the_same_changes_to_a_list(spark, table, r
             expected = [row for row in expected if row[1] != step % 5]
         expected.append(new)
         assert records(table.read()) == records(rows(*expected))
-    # Of the sixteen writes, nine patches in a row were folded twice over, into one folder.
-    assert len(table.folders()) == 8
+    plan = table.read().where("day = 2")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: .*day#\d+ = 2", plan)
+    assert not re.search("Join|Exchange|Union", plan)
 
-    edition = table.edition()
+    edition = table.latest().edition
     table.compact()
-    (folder,) = table.folders()
+    (folder,) = table.paths()
     assert records(spark.read.parquet(folder), "day", "name", "amount") == records(rows(*expected))
-    assert table.edition() == edition
+    assert table.latest().edition == edition
     assert folder not in table.unused_folders()
     assert len(table.unused_folders()) == len(list(Path(table.path, "data").iterdir())) - 1
 
 
+def test_a_change_rewrites_only_the_files_that_hold_its_keys(table, rows):
+    table.publish(rows((1, 7, 10), (2, 8, 20), (2, 9, 30)))
+    before = set(table.read().inputFiles())
+    table.upsert(rows((3, 8, 21)))
+    assert records(table.read()) == [(1, 7, 10), (2, 9, 30), (3, 8, 21)]
+    (untouched,) = before.intersection(table.read().inputFiles())
+    assert "/day=1/" in untouched
+
+
+def test_an_export_is_replaced_whole_and_never_takes_over_a_foreign_folder(spark, tmp_path, rows):
+    export = Export(spark, str(tmp_path), "extract")
+    export.publish(rows((1, 7, 10)))
+    with pytest.raises(PySparkException):
+        export.publish(rows((1, 7, 0)).withColumn("amount", F.raise_error("disk full").cast("int")))
+    assert records(export.read()) == [(1, 7, 10)]
+    with pytest.raises(FileExistsError):
+        Export(spark, str(tmp_path.parent), tmp_path.name).publish(rows())
+
+
 def test_two_writers_cannot_take_the_same_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")
@@ -110,14 +130,14 @@ def test_two_writers_cannot_take_the_same_version(spark, tmp_path):
 
 
 def test_published_tables_can_be_queried_by_name(spark, warehouse, rows):
-    warehouse.publish("extract_orders", rows((1, 7, 10)))
+    warehouse.publish("feed_orders", rows((1, 7, 10)))
     warehouse.register_views()
-    assert records(spark.sql("SELECT amount FROM extract_orders")) == [(10,)]
+    assert records(spark.sql("SELECT amount FROM feed_orders")) == [(10,)]
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark, rows):
     def folder_of(stored):
-        return Path(stored.inputFiles()[0].removeprefix("file://")).parent
+        return Path(stored.inputFiles()[0].removeprefix("file://")).parents[1]
 
     outside = folder_of(materialize(rows((1, 7, 10)), "outside"))
     with scratch_scope():

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from tillbook.plans.catalog import QUERIES
+from tillbook.sources.exports import Export
 from tillbook.sources.raw import SCHEMAS, RawTables, SchemaError
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import TABLES, Warehouse
@@ -46,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.set_defaults(command=_tables)
     tables.add_argument("--output", required=True, help="folder of the published tables")
 
-    compact = commands.add_parser("compact", help="rewrite a published table as one snapshot")
+    compact = commands.add_parser("compact", help="rewrite a published table as one folder")
     compact.set_defaults(command=_compact)
     compact.add_argument("table", choices=TABLES, metavar="TABLE")
     compact.add_argument("--output", required=True, help="folder of the published tables")
@@ -71,10 +72,9 @@ def _run(options: argparse.Namespace) -> None:
     with scratch_scope():
         result = query(spark, options.input, **given)
         if options.save:
-            saved = Table(spark, f"{options.output}/results/{options.query}")
-            saved.publish(result)
-            result = saved.read()
-            print("saved to", *saved.folders())
+            saved = Export(spark, f"{options.output}/results", options.query)
+            result = saved.publish(result)
+            print("saved to", saved.path)
         result.show(truncate=40)
 
 
@@ -90,7 +90,7 @@ def _check(options: argparse.Namespace) -> None:
 def _tables(options: argparse.Namespace) -> None:
     warehouse = Warehouse(session_builder("tillbook tables").getOrCreate(), options.output)
     for name in warehouse.published():
-        _describe(name, warehouse.table(name))
+        _describe(name, warehouse.dataset(name))
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -100,7 +100,7 @@ def _compact(options: argparse.Namespace) -> None:
     _describe(options.table, table)
 
 
-def _describe(name: str, table: Table) -> None:
-    for state, folders in (("current", table.folders()), ("unused", table.unused_folders())):
-        for folder in folders:
-            print(name, state, folder)
+def _describe(name: str, dataset: Table | Export) -> None:
+    for state, paths in (("current", dataset.paths()), ("unused", dataset.unused_folders())):
+        for path in paths:
+            print(name, state, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import order_rules, periods
 from tillbook.functions.money import sum_or_zero
+from tillbook.jobs.reporting import Publisher
 from tillbook.operators.extracts import orders_since
 from tillbook.operators.order_fact import order_fact
 from tillbook.operators.updates import corrected_orders
@@ -29,10 +30,9 @@ def backfill_order_fact(
     restart over the same input files begins at the first unfinished day.
     """
     table = warehouse.table("order_fact")
-    if not table.exists():
-        table.publish(order_fact(raw.orders))
+    Publisher(raw, warehouse).order_fact()
     progress = f"backfill of {raw.fingerprint(ORDERS, ORDER_UPDATES)} from {start} until "
-    label = table.label() or ""
+    label = table.latest().label or ""
     reached = label.removeprefix(progress) if label.startswith(progress) else start.isoformat()
     if reached != _FINISHED:
         first = date.fromisoformat(reached)

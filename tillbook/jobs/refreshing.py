@@ -3,8 +3,11 @@
 The raw tables together with the whole logs are the truth. A refresh rebuilds from them just the
 orders touched by updates that it hasn't applied yet, swaps those orders' rows in one commit, and
 only then notes the updates as applied. If it stops in between, the next run rebuilds the same
-orders again, which is harmless. A table that doesn't exist yet is first published from the raw
-tables.
+orders again, which is harmless. A table that doesn't exist yet, or stems from other raw tables, is
+first published from the raw tables.
+
+The narrow table ``raw_keys`` says which raw file holds each order and line, and how lines link up.
+A refresh follows the links there, and opens only the raw files that it names.
 """
 
 from __future__ import annotations
@@ -15,60 +18,79 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.item_fact import item_fact, item_sales
-from tillbook.operators.order_fact import order_fact
-from tillbook.operators.rebuild import Rebuild
+from tillbook.jobs.reporting import Publisher
+from tillbook.operators.item_fact import item_sales
+from tillbook.operators.order_fact import row_facts
+from tillbook.operators.rebuild import Reach, Rebuild, line_keys
 from tillbook.operators.reconciliation import reconcile, state_changes
-from tillbook.operators.updates import apply_updates, corrected_orders, surviving_rows
-from tillbook.sources.raw import LINE_UPDATES, ORDER_UPDATES, RawTables
+from tillbook.operators.updates import corrected_lines, corrected_orders, surviving_rows
+from tillbook.sources.raw import LINE_UPDATES, LINES, ORDER_UPDATES, ORDERS, RawTables
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.support.joins import drop_matching, keep_matching, stack
+from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize, scratch_scope
+from tillbook.support.skew import hot_keys
+
+_FILE = "_metadata.file_path"
 
 
 def refresh_order_fact(raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Replace, add or remove the updated orders' rows, and return the refreshed fact."""
     table = warehouse.table("order_fact")
-    if not table.exists():
-        table.publish(order_fact(raw.orders))
+    Publisher(raw, warehouse).order_fact()
     with _unapplied(table, raw, ORDER_UPDATES) as pending:
         if not pending.isEmpty():
             changed = pending.select("order_id").distinct()
             orders = surviving_rows(keep_matching(raw.order_updates, changed), "order_id")
-            table.replace_keys(changed, order_fact(orders))
+            table.replace_keys(changed, row_facts(orders))
     return table.read()
 
 
 def refresh_item_fact(raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Replace all item rows of the affected orders, and return the refreshed fact."""
-    table = warehouse.table("item_fact")
-    if not table.exists():
-        with scratch_scope():
-            table.publish(item_fact(raw.lines, raw.orders, raw.product_master))
+    table, publisher = warehouse.table("item_fact"), Publisher(raw, warehouse)
+    _, keys = run_together(raw.spark, publisher.item_fact, lambda: _raw_keys(publisher))
     with _unapplied(table, raw, ORDER_UPDATES, LINE_UPDATES) as pending:
         if not pending.isEmpty():
-            rebuild = _rebuild_for(pending, raw)
-            table.replace_keys(rebuild.affected, rebuild.item_fact(raw.product_master))
+            rebuild = _corrected(_first_load(pending, keys, raw), raw)
+            table.replace_keys(rebuild.reach.affected, rebuild.item_fact(raw.product_master))
     return table.read()
 
 
 def refresh_reconciliation(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Re-check the affected orders, and return each order's latest change of state."""
+    """Re-check the affected orders. Returns those whose state differs from that of the raw rows.
+
+    Each refresh compares with the raw rows and not with the refresh before it, so the result is
+    the same however the updates were batched.
+    """
     table = warehouse.table("reconciliation_report")
     changes = warehouse.table("reconciliation_changes")
-    if not table.exists():
-        with scratch_scope():
-            items = item_sales(raw.lines, raw.orders, raw.product_master)
-            table.publish(reconcile(items, order_fact(raw.orders)))
+    publisher, master = Publisher(raw, warehouse), raw.product_master
+
+    def whole_report() -> DataFrame:
+        return reconcile(item_sales(raw.lines, raw.orders, master), row_facts(raw.orders))
+
+    _, keys = run_together(
+        raw.spark,
+        lambda: publisher.publish("reconciliation_report", whole_report),
+        lambda: _raw_keys(publisher),
+    )
+    edition = f"report edition {table.latest().edition}"
+    is_first = changes.latest().source != edition
     with _unapplied(table, raw, ORDER_UPDATES, LINE_UPDATES) as pending:
-        if not (pending.isEmpty() and changes.exists()):
-            rebuild = _rebuild_for(pending, raw)
-            before = keep_matching(table.read(), rebuild.affected.toDF("RefId"))
-            after = materialize(rebuild.report(raw.product_master), "report-rows")
-            # Changes go first: once the report is patched, there is nothing left to compare.
-            changes.upsert(state_changes(before, after))
-            table.replace_keys(rebuild.affected, after)
+        if is_first or not pending.isEmpty():
+            original = _first_load(pending, keys, raw)
+            before, after = run_together(
+                raw.spark,
+                lambda: original.report(master),
+                lambda: materialize(_corrected(original, raw).report(master), "report-rows"),
+            )
+            table.replace_keys(original.reach.affected, after)
+            if is_first:
+                changes.publish(state_changes(before, after), edition)
+            else:
+                changes.replace_keys(original.reach.affected, state_changes(before, after))
     return changes.read()
 
 
@@ -78,7 +100,7 @@ def _unapplied(table: Table, raw: RawTables, *logs: str) -> Iterator[DataFrame]:
 
     Publishing the table anew starts a new record, since its rows are then the raw ones again.
     """
-    applied = Table(raw.spark, f"{table.path}/applied/{table.edition()}")
+    applied = Table(raw.spark, f"{table.path}/applied/{table.latest().edition}")
     updates = stack(*(raw.read(log).withColumn("log", F.lit(log)) for log in logs))
     ids = [name for name in ("order_id", "order_detail_id") if name in updates.columns]
     updates = updates.select("log", "update_id", *ids).distinct()
@@ -90,15 +112,32 @@ def _unapplied(table: Table, raw: RawTables, *logs: str) -> Iterator[DataFrame]:
             applied.append(pending.select("log", "update_id"))
 
 
-def _rebuild_for(pending: DataFrame, raw: RawTables) -> Rebuild:
-    def rows_of(order_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-        first_load = keep_matching(raw.lines, order_ids)
-        lines = apply_updates(first_load, raw.line_updates, "order_detail_id")
-        orders = corrected_orders(raw.orders, raw.order_updates, order_ids)
-        return keep_matching(lines, order_ids), orders
+def _raw_keys(publisher: Publisher) -> DataFrame:
+    raw, file = publisher.raw, F.col(_FILE).alias("file")
+    keys = stack(line_keys(raw.lines, "order_detail_id", file), raw.orders.select("order_id", file))
+    return publisher.publish("raw_keys", keys.distinct, inputs=(ORDERS, LINES))
+
 
+def _first_load(pending: DataFrame, keys: DataFrame, raw: RawTables) -> Rebuild:
+    """What the pending updates reach, with the rows that these orders were first loaded with."""
     # An update may move a line, so the orders that any version of it lay in have changed.
-    line_versions = stack(raw.lines, raw.line_updates)
-    moved_from = keep_matching(line_versions, pending.select("order_detail_id").distinct())
-    changed = stack(pending.select("order_id"), moved_from.select("order_id"))
-    return Rebuild.around(changed, line_versions, rows_of)
+    versions = stack(keys, line_keys(raw.line_updates, "order_detail_id"))
+    moved_from = keep_matching(versions, pending.select("order_detail_id").distinct())
+    reach = Reach.of(stack(pending.select("order_id"), moved_from.select("order_id")), versions)
+    named = keep_matching(keys, reach.needed).select("file").distinct()
+    files = [row.file for row in named.collect()]
+
+    def needed(rows: DataFrame) -> DataFrame:
+        nearby = rows.where(F.col(_FILE).isin(files))
+        return keep_matching(nearby, reach.needed, hot=hot_keys(nearby, "order_id"))
+
+    return Rebuild.stored(reach, lambda: needed(raw.lines), lambda: needed(raw.orders))
+
+
+def _corrected(original: Rebuild, raw: RawTables) -> Rebuild:
+    needed = original.reach.needed
+    return Rebuild.stored(
+        original.reach,
+        lambda: corrected_lines(original.lines, raw.line_updates, needed),
+        lambda: corrected_orders(original.orders, raw.order_updates, needed),
+    )

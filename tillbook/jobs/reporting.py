@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
-from enum import Enum, auto
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,85 +33,81 @@ DATASETS = {
 }
 
 
-class Reuse(Enum):
-    """Which stored datasets a ``Publisher`` keeps instead of building them again."""
-
-    NONE = auto()
-    SAME_INPUTS = auto()
-    ANY = auto()
-
-
 class Publisher:
     """Publishes a dataset, after those it is built from, and returns it as read back.
 
-    The dataset also becomes available to the session's SQL under its name.
+    A stored dataset that stems from the same input files is kept, with any refreshes made to it
+    since, unless ``rebuild`` is set. It also becomes available to the session's SQL by its name.
     """
 
-    def __init__(self, raw: RawTables, warehouse: Warehouse, reuse: Reuse = Reuse.NONE) -> None:
+    def __init__(self, raw: RawTables, warehouse: Warehouse, rebuild: bool = False) -> None:
         self.raw = raw
         self.warehouse = warehouse
-        self.reuse = reuse
+        self.rebuild = rebuild
+        self._fingerprint = cache(raw.fingerprint)
 
     def order_fact(self) -> DataFrame:
-        return self._publish("order_fact", lambda: order_fact(self.raw.orders))
+        return self.publish("order_fact", lambda: order_fact(self.raw.orders), inputs=[ORDERS])
 
     def item_fact(self) -> DataFrame:
         raw = self.raw
-        return self._publish(
+        return self.publish(
             "item_fact", lambda: item_fact(raw.lines, raw.orders, raw.product_master)
         )
 
     def reconciliation_report(self) -> DataFrame:
-        return self._publish(
+        return self.publish(
             "reconciliation_report",
             lambda: reconcile(*run_together(self.raw.spark, self.item_fact, self.order_fact)),
         )
 
     def extract_orders(self, start: date) -> DataFrame:
-        return self._publish(
-            "extract_orders", lambda: extracts.orders_since(self.raw.orders, start), start
+        return self._export(
+            "extract_orders",
+            lambda: extracts.orders_since(self.raw.orders, start),
+            lambda: f"{self._fingerprint(ORDERS)} from {start}",
         )
 
     def extract_order_details(self, start: date) -> DataFrame:
-        raw = self.raw
-        return self._publish(
+        return self._export(
             "extract_order_details",
-            lambda: extracts.lines_since(raw.lines, raw.orders, start),
-            start,
+            lambda: extracts.lines_since(self.raw.lines, self.raw.orders, start),
+            lambda: f"{self._fingerprint(ORDERS, LINES)} from {start}",
         )
 
     def extract_reconciliation(self, start: date) -> DataFrame:
         report = self.reconciliation_report()
-        return self._publish(
-            "extract_reconciliation", lambda: extracts.report_since(report, start), start
+        version = self.warehouse.table("reconciliation_report").latest().version
+        return self._export(
+            "extract_reconciliation",
+            lambda: extracts.report_since(report, start),
+            lambda: f"report version {version} from {start}",
         )
 
-    @cached_property
-    def _inputs(self) -> str:
-        return f"{till_system(self.raw.spark)} files {self.raw.fingerprint(*INPUTS)}"
-
-    def _publish(
-        self, name: str, build: Callable[[], DataFrame], start: date | None = None
+    def publish(
+        self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str] = INPUTS
     ) -> DataFrame:
+        """The table ``name``, which ``build`` makes from the raw tables ``inputs``."""
         table = self.warehouse.table(name)
-        label = None
-        if self.reuse is Reuse.SAME_INPUTS:
-            label = f"{self._inputs} from {start or 'the beginning'}"
-            finished = table.label() == label
-        else:
-            finished = self.reuse is Reuse.ANY and table.exists()
-        if not finished:
+        source = f"{till_system(self.raw.spark)} files {self._fingerprint(*inputs)}"
+        if self.rebuild or table.latest().source != source:
             with scratch_scope():
-                table.publish(build(), label)
-        published = table.read()
-        published.createOrReplaceTempView(name)
-        return published
+                table.publish(build(), source)
+        return _as_view(name, table.read())
+
+    def _export(
+        self, name: str, build: Callable[[], DataFrame], describe: Callable[[], str]
+    ) -> DataFrame:
+        export = self.warehouse.dataset(name)
+        label = "" if self.rebuild else describe()
+        is_current = not self.rebuild and export.label() == label
+        return _as_view(name, export.read() if is_current else export.publish(build(), label))
 
 
 def run_reporting(raw: RawTables, warehouse: Warehouse, start: date) -> DataFrame:
     """Bring all six datasets up to date, skipping finished ones, and count what they hold."""
     raw.check_schemas(*INPUTS)
-    publisher = Publisher(raw, warehouse, Reuse.SAME_INPUTS)
+    publisher = Publisher(raw, warehouse)
     run_together(
         raw.spark,
         publisher.item_fact,
@@ -124,8 +119,13 @@ def run_reporting(raw: RawTables, warehouse: Warehouse, start: date) -> DataFram
     return stack(*(_summary(warehouse, name, column) for name, column in DATASETS.items()))
 
 
+def _as_view(name: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 def _summary(warehouse: Warehouse, name: str, order_column: str) -> DataFrame:
-    rows = warehouse.table(name).read()
+    rows = warehouse.dataset(name).read()
     return rows.agg(
         F.lit(name).alias("dataset"),
         F.count("*").alias("row_count"),

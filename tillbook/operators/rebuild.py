@@ -11,47 +11,66 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import line_rules
 from tillbook.operators.item_fact import item_fact, item_sales
-from tillbook.operators.order_fact import order_fact
+from tillbook.operators.order_fact import row_facts
 from tillbook.operators.reconciliation import reconcile
 from tillbook.support.joins import keep_matching, stack
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize
 
-# Given order ids, returns those orders' current lines and their current order rows.
-RowFetcher = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+def line_keys(lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """What ``Reach`` needs of a line: its order, its parent, and its id if it is a bundle."""
+    bundle_id = F.when(line_rules.is_bundle(), F.col("order_detail_id")).alias("bundle_id")
+    return lines.select("order_id", bundle_id, "parent_order_detail_id", *columns)
 
 
 @dataclass(frozen=True)
-class Rebuild:
-    """The ``affected`` order ids, with the lines and orders that rebuilding them needs."""
+class Reach:
+    """The ids of the orders that a change has ``affected``, and of those ``needed`` to rebuild."""
 
     affected: DataFrame
-    lines: DataFrame
-    orders: DataFrame
+    needed: DataFrame
 
     @classmethod
-    def around(cls, changed: DataFrame, line_versions: DataFrame, rows_of: RowFetcher) -> Rebuild:
-        """Gather what a change to the orders in ``changed`` reaches.
+    def of(cls, changed: DataFrame, keys: DataFrame) -> Reach:
+        """Follow the links from the orders in ``changed``.
 
-        ``line_versions`` holds the current lines and what they were before, since a link that was
-        removed matters too. Each set of ids is stored before it is used, so that Spark knows when
-        it may broadcast it and scan the large tables without shuffling them.
+        ``keys`` holds the ``line_keys`` of the current lines and of what they were before, since a
+        link that was removed matters too. Each set of ids is stored before it is used, so that
+        Spark knows when it may broadcast it and scan the keys without shuffling them.
         """
-        own_id = F.when(line_rules.is_bundle(), F.col("order_detail_id"))
-        bundles = _links(line_versions, own_id)
-        contributors = _links(line_versions, own_id, F.col("parent_order_detail_id"))
+        bundles = _links(keys, "bundle_id")
+        contributors = _links(keys, "bundle_id", "parent_order_detail_id")
         changed = materialize(changed.select("order_id").distinct(), "changed-orders")
         affected = _with_linked(changed, leaving_by=contributors, arriving_by=bundles)
-        needed = _with_linked(affected, leaving_by=bundles, arriving_by=contributors)
-        fetches = (partial(materialize, rows, "needed-rows") for rows in rows_of(needed))
-        return cls(affected, *run_together(line_versions.sparkSession, *fetches))
+        return cls(affected, _with_linked(affected, leaving_by=bundles, arriving_by=contributors))
+
+
+@dataclass(frozen=True)
+class Rebuild:
+    """The lines and order rows of the orders that a ``reach`` needs."""
+
+    reach: Reach
+    lines: DataFrame
+    orders: DataFrame
+
+    @classmethod
+    def stored(
+        cls, reach: Reach, lines: Callable[[], DataFrame], orders: Callable[[], DataFrame]
+    ) -> Rebuild:
+        """Fetch both kinds of rows at once and store them, for the item pipeline to go over."""
+        fetched = run_together(
+            reach.needed.sparkSession,
+            lambda: materialize(lines(), "needed-lines"),
+            lambda: materialize(orders(), "needed-orders"),
+        )
+        return cls(reach, *fetched)
 
     def item_fact(self, product_master: DataFrame) -> DataFrame:
         """The affected orders' rows of the item fact."""
@@ -60,13 +79,13 @@ class Rebuild:
     def report(self, product_master: DataFrame) -> DataFrame:
         """The affected orders' rows of the reconciliation report."""
         items = item_sales(self.lines, self.orders, product_master)
-        return reconcile(self._only_affected(items), self._only_affected(order_fact(self.orders)))
+        return reconcile(self._only_affected(items), self._only_affected(row_facts(self.orders)))
 
     def _only_affected(self, fact: DataFrame) -> DataFrame:
-        return keep_matching(fact, self.affected.toDF("refId"))
+        return keep_matching(fact, self.reach.affected.toDF("refId"))
 
 
-def _links(lines: DataFrame, *bundle_ids: Column) -> DataFrame:
+def _links(lines: DataFrame, *bundle_ids: str) -> DataFrame:
     return lines.select("order_id", F.explode(F.array(*bundle_ids)).alias("bundle_id")).dropna()
 
 

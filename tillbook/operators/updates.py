@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.support.joins import drop_matching, keep_matching, look_up, stack
+from tillbook.support.scratch import materialize
+from tillbook.support.skew import hot_keys
 
 UPDATE_ORDER = ("updated_at", "update_id")
 
@@ -29,14 +31,25 @@ def surviving_rows(updates: DataFrame, key: str) -> DataFrame:
 
 def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """``rows``, with all rows of each updated key replaced by its surviving row, if any."""
-    untouched = drop_matching(rows, updates.select(key).distinct())
+    untouched = drop_matching(rows, updates.select(key).distinct(), hot=hot_keys(rows, key))
     return stack(untouched, surviving_rows(updates, key).select(*rows.columns))
 
 
 def corrected_orders(orders: DataFrame, updates: DataFrame, order_ids: DataFrame) -> DataFrame:
     """The current rows of some orders. Both inputs are cut down before they meet in a shuffle."""
-    wanted, their_updates = keep_matching(orders, order_ids), keep_matching(updates, order_ids)
-    return apply_updates(wanted, their_updates, "order_id")
+    wanted = keep_matching(orders, order_ids, hot=hot_keys(orders, "order_id"))
+    return apply_updates(wanted, keep_matching(updates, order_ids), "order_id")
+
+
+def corrected_lines(lines: DataFrame, updates: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The current lines of some orders, given the ``lines`` that these were first loaded with.
+
+    Winners are picked only for the line ids that have ever lain in one of the orders.
+    """
+    ever = stack(lines, keep_matching(updates, order_ids)).select("order_detail_id").distinct()
+    their_updates = materialize(keep_matching(updates, ever), "line-updates")
+    current = apply_updates(lines, their_updates, "order_detail_id")
+    return keep_matching(current, order_ids, hot=hot_keys(lines, "order_id"))
 
 
 def newer_than(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.models import anomaly_rules
 from tillbook.operators import audits, causes, reconciliation
@@ -22,7 +23,7 @@ def recon_order_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The order fact's side of the reconciliation: unrounded sums per completed order and day."""
-    return reconciliation.order_side_totals(facts_of(spark, data_dir, output_dir).order_fact())
+    return reconciliation.order_side_totals(facts_of(spark, data_dir, output_dir).order_sales())
 
 
 def recon_daily_summary(
@@ -57,8 +58,8 @@ def recon_drilldown(
 ) -> DataFrame:
     """The items behind a payment method's discounted anomalies, beside the order's differences."""
     facts = facts_of(spark, data_dir, output_dir)
-    items = _stored(facts.item_fact(), *reconciliation.DRILLDOWN_COLUMNS)
-    report = reconciliation.reconcile(items, facts.order_fact())
+    paid_so = F.col("paymentMethod1").contains(payment_method)
+    report, items = facts.report_and_items(paid_so, *reconciliation.DRILLDOWN_COLUMNS)
     return reconciliation.drilldown(report, items, payment_method)
 
 
@@ -101,12 +102,6 @@ def promo_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     raw, facts = RawTables(spark, data_dir), facts_of(spark, data_dir, output_dir)
-    items = _stored(facts.item_sales(), "sic")
-    report = reconciliation.reconcile(items, facts.order_fact())
+    items = materialize(facts.item_sales().select(*reconciliation.ITEM_COLUMNS, "sic"), "items")
+    report = reconciliation.reconcile(items, facts.order_sales())
     return causes.diagnose(report, items, raw.lines, raw.orders, raw.product_master)
-
-
-def _stored(item_fact: DataFrame, *columns: str) -> DataFrame:
-    """The reconciled item columns and the given ones, computed once for their two readers."""
-    needed = dict.fromkeys((*reconciliation.ITEM_COLUMNS, *columns))
-    return materialize(item_fact.select(*needed), "items")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillbook.jobs.reporting import Publisher, Reuse
+from tillbook.jobs.reporting import Publisher
 from tillbook.operators.item_fact import item_fact, item_sales
-from tillbook.operators.order_fact import order_fact
-from tillbook.operators.reconciliation import reconcile
+from tillbook.operators.order_fact import order_fact, row_facts
+from tillbook.operators.reconciliation import ITEM_COLUMNS, reconcile
 from tillbook.sources.raw import RawTables
 from tillbook.sources.warehouse import Warehouse
+from tillbook.support.joins import keep_matching
+from tillbook.support.scratch import materialize
 
 # The first day of the open period: extracts and backfills start here, and training ends here.
 DEFAULT_START = date(2026, 3, 1)
@@ -26,6 +28,10 @@ class Facts:
     def order_fact(self) -> DataFrame:
         return order_fact(self.raw.orders)
 
+    def order_sales(self) -> DataFrame:
+        """The order fact for a report that doesn't read its item counts."""
+        return row_facts(self.raw.orders)
+
     def item_fact(self) -> DataFrame:
         return item_fact(self.raw.lines, self.raw.orders, self.raw.product_master)
 
@@ -33,7 +39,15 @@ class Facts:
         return item_sales(self.raw.lines, self.raw.orders, self.raw.product_master, with_variants)
 
     def reconciliation_report(self) -> DataFrame:
-        return reconcile(self.item_sales(), self.order_fact())
+        return reconcile(self.item_sales(), self.order_sales())
+
+    def report_and_items(self, orders: Column, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The report and the given item columns, for at least the orders that meet a condition."""
+        sales = self.order_sales()
+        wanted = materialize(sales.where(orders).select("refId").distinct(), "wanted-orders")
+        narrow = self.item_fact().select(*dict.fromkeys((*ITEM_COLUMNS, *columns)))
+        items = materialize(keep_matching(narrow, wanted), "items")
+        return reconcile(items, keep_matching(sales, wanted)), items
 
 
 class PublishedFacts(Facts):
@@ -41,11 +55,14 @@ class PublishedFacts(Facts):
 
     def __init__(self, raw: RawTables, warehouse: Warehouse) -> None:
         super().__init__(raw)
-        self._publisher = Publisher(raw, warehouse, reuse=Reuse.ANY)
+        self._publisher = Publisher(raw, warehouse)
 
     def order_fact(self) -> DataFrame:
         return self._publisher.order_fact()
 
+    def order_sales(self) -> DataFrame:
+        return self.order_fact()
+
     def item_fact(self) -> DataFrame:
         return self._publisher.item_fact()
 
@@ -55,12 +72,16 @@ class PublishedFacts(Facts):
     def reconciliation_report(self) -> DataFrame:
         return self._publisher.reconciliation_report()
 
+    def report_and_items(self, orders: Column, *columns: str) -> tuple[DataFrame, DataFrame]:
+        return self.reconciliation_report(), self.item_fact()
+
 
 def facts_of(spark: SparkSession, data_dir: str, output_dir: str | None) -> Facts:
     """The facts for a report to read.
 
     With ``output_dir`` these are the tables published there, as the last run or refresh left
-    them, so any number of reports share one computation. A missing table is published first.
+    them, so any number of reports share one computation. A table that is missing, or stems from
+    other raw tables, is published first.
     """
     raw = RawTables(spark, data_dir)
     return PublishedFacts(raw, Warehouse(spark, output_dir)) if output_dir else Facts(raw)

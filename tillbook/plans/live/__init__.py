@@ -12,8 +12,8 @@ from tillbook.sources.raw import FEED, LINES, ORDER_UPDATES, ORDERS, RawTables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import aggregates, facts
 from tillbook.streaming.running import catch_up
-from tillbook.streaming.sinks import upsert_into
-from tillbook.streaming.sources import read_stream, read_streams
+from tillbook.streaming.sinks import tally_into
+from tillbook.streaming.sources import read_backlogs
 
 # The columns of each live fact that its job reports back.
 _ORDER_DIGEST = (
@@ -56,7 +56,8 @@ def stream_order_fact(
 ) -> DataFrame:
     """Keep the order fact current from till messages, across redeliveries and resent orders."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    catch_up(spark, facts.maintain_order_fact(read_stream(raw, warehouse, FEED), warehouse))
+    (messages,) = read_backlogs(raw, warehouse, FEED)
+    catch_up(spark, facts.maintain_order_fact(messages, warehouse))
     return warehouse.table("live_order_fact").read().select(*_ORDER_DIGEST)
 
 
@@ -65,7 +66,7 @@ def stream_item_fact(
 ) -> DataFrame:
     """Keep the item fact current while orders and lines arrive on separate streams."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    orders, lines = read_streams(raw, warehouse, ORDERS, LINES)
+    orders, lines = read_backlogs(raw, warehouse, ORDERS, LINES)
     catch_up(spark, facts.maintain_item_fact(orders, lines, raw.product_master, warehouse))
     return warehouse.table("live_item_fact").read().select(*_ITEM_DIGEST)
 
@@ -75,7 +76,7 @@ def stream_reconciliation(
 ) -> DataFrame:
     """Keep a list of the orders that fail reconciliation, withdrawing those that late rows mend."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    orders, lines = read_streams(raw, warehouse, ORDERS, LINES)
+    orders, lines = read_backlogs(raw, warehouse, ORDERS, LINES)
     catch_up(spark, facts.maintain_anomalies(orders, lines, raw.product_master, warehouse))
     anomalies = warehouse.table("live_anomalies").read()
     return anomalies.select("RefId", "LocalDate", "paymentMethod1", *DIFFERENCES)
@@ -86,7 +87,7 @@ def stream_order_line_match(
 ) -> DataFrame:
     """Keep track of which orders are complete and which still wait for their order or lines."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    orders, lines = read_streams(raw, warehouse, ORDERS, LINES)
+    orders, lines = read_backlogs(raw, warehouse, ORDERS, LINES)
     states = aggregates.order_completeness(orders, lines)
     return _caught_up(states, warehouse, "live_order_completeness")
 
@@ -96,7 +97,7 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Keep hourly sales per outlet right when offline tills send orders late or twice."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    totals = aggregates.hourly_sales(read_stream(raw, warehouse, ORDERS))
+    totals = aggregates.hourly_sales(*read_backlogs(raw, warehouse, ORDERS))
     return _caught_up(totals, warehouse, "live_hourly_sales")
 
 
@@ -105,10 +106,10 @@ def stream_order_state(
 ) -> DataFrame:
     """Keep each order's latest status, despite redelivered and out-of-order updates."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
-    states = aggregates.order_state(read_stream(raw, warehouse, ORDER_UPDATES))
+    states = aggregates.order_state(*read_backlogs(raw, warehouse, ORDER_UPDATES))
     return _caught_up(states, warehouse, "live_order_state")
 
 
-def _caught_up(aggregate: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    catch_up(warehouse.spark, upsert_into(aggregate, warehouse, name))
+def _caught_up(tally: aggregates.Tally, warehouse: Warehouse, name: str) -> DataFrame:
+    catch_up(warehouse.spark, tally_into(tally, warehouse, name))
     return warehouse.table(name).read()

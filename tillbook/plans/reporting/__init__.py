@@ -52,8 +52,12 @@ def extract_order_details(
 def extract_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = DEFAULT_START
 ) -> DataFrame:
-    """Publish the reconciliation report and export its rows from ``start`` on."""
-    return _publisher(spark, data_dir, output_dir).extract_reconciliation(start)
+    """Export the published reconciliation report from ``start`` on.
+
+    The report is published first only if it is missing or stems from other raw tables.
+    """
+    publisher = Publisher(RawTables(spark, data_dir), Warehouse(spark, output_dir))
+    return publisher.extract_reconciliation(start)
 
 
 def reporting_run(
@@ -68,7 +72,7 @@ def reporting_run(
 
 
 def _publisher(spark: SparkSession, data_dir: str, output_dir: str | None) -> Publisher:
-    return Publisher(RawTables(spark, data_dir), Warehouse(spark, output_dir))
+    return Publisher(RawTables(spark, data_dir), Warehouse(spark, output_dir), rebuild=True)
 
 
 def _newest_first(fact: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def monthly_sales_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Sales by month, order type and outlet, with subtotals and a grand total."""
-    return sales.monthly_sales_rollup(facts_of(spark, data_dir, output_dir).order_fact())
+    return sales.monthly_sales_rollup(facts_of(spark, data_dir, output_dir).order_sales())
 
 
 def weekly_channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:

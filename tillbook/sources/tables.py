@@ -1,42 +1,40 @@
 """Parquet tables whose every change appears whole or not at all.
 
 Spark's own overwrite deletes the old data before the new is complete, so a stopped job leaves a
-hole. Here each write goes to a new folder, and a small numbered commit file then lists the
-folders that make up the table::
+hole. Here each write goes to a new folder, and a small numbered commit file then lists the folders
+and files that make up the table::
 
-    <table>/data/<id>/part-*.parquet
+    <table>/data/write=<id>/part-*.parquet
     <table>/commits/0000000001.json
 
-A change to some keys or days writes only the new rows and notes which older rows they replace,
-so it costs as much as the change and not as much as the table. Stored files are never altered
-or deleted. A table has one writer at a time.
+A change rewrites the files that hold affected rows and swaps them in one commit, so a read is
+always one plain scan. Stored files are never altered or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.support.files import Folder
-from tillbook.support.joins import drop_matching, stack
-
-# This many patches of one generation are rewritten as one of the next. A table that takes a
-# patch per micro-batch thus keeps a logarithmic number of folders.
-PATCHES_PER_FOLD = 8
+from tillbook.support.joins import drop_matching, keep_matching
+from tillbook.support.scratch import materialize, scratch_scope
+from tillbook.support.skew import hot_keys
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
-    ``key`` names the columns by which rows are replaced; several rows may share a key. Snapshots
-    and replaced ranges keep the rows of one ``cluster_by`` value in the same files, so filters on
-    it skip the other files, and get a folder per ``partition_by`` value.
+    ``key`` names the columns by which rows are replaced; several rows may share a key. The rows of
+    one ``cluster_by`` value share their files, so filters on it skip the other files, and there is
+    a folder per ``partition_by`` value.
     """
 
     key: tuple[str, ...] = ()
@@ -48,22 +46,19 @@ _AS_GIVEN = Layout()
 
 
 @dataclass(frozen=True)
-class _Part:
-    """One folder of rows, and which rows of the earlier parts it replaces."""
-
-    rows: str
-    replaced_keys: str | None = None
-    replaced_where: str | None = None
-    generation: int | None = 0  # None for snapshots and ranges: they keep their layout.
+class Commit:
+    """One version of a table.
 
+    ``label`` is that of the latest write. ``edition`` and ``source`` change only when the table is
+    published anew: they are the version and the label of that write.
+    """
 
-@dataclass(frozen=True)
-class _Commit:
     version: int = 0
-    schema: StructType | None = None
-    parts: tuple[_Part, ...] = ()
+    paths: Sequence[str] = ()
+    schema: str = ""
     label: str | None = None
     edition: int = 0
+    source: str | None = None
 
 
 class Table:
@@ -76,163 +71,141 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._data = f"{path}/data"
         self._commits = Folder(spark, f"{path}/commits")
 
     def exists(self) -> bool:
         return self._has_version(1)
 
-    def label(self) -> str | None:
-        """The label of the latest write."""
-        return self._latest().label
-
-    def edition(self) -> int:
-        """A number that changes only when the table is published anew."""
-        return self._latest().edition
+    def latest(self) -> Commit:
+        """The current version; number 0 if there is none."""
+        # Versions have no gaps, so a search finds the last without listing a long history.
+        present, absent = 0, 1
+        while self._has_version(absent):
+            present, absent = absent, absent * 2
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._has_version(middle) else (present, middle)
+        if not present:
+            return Commit()
+        return Commit(**json.loads(self._commits.read_text(_commit_name(present))))
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the returned DataFrame."""
-        commit = self._latest()
+        commit = self.latest()
         if not commit.version:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._live_rows(commit.parts, commit.schema)
+        return self._scan(commit)
 
     def publish(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the whole table."""
-        version = self._latest_version() + 1
-        self._commit(_Commit(version, rows.schema, self._snapshot(rows), label, edition=version))
+        before = self.latest().version
+        anew = Commit(before, schema=rows.schema.json(), edition=before + 1, source=label)
+        self._commit(anew, rows, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows and keep all stored ones."""
-        base = self._latest_for(rows)
-        self._patch(base, _Part(self._write(rows)), label)
+        self._commit(self._latest_for(rows), rows, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows in place of all stored rows with the same keys."""
-        base = self._latest_for(rows)
-        folder = self._write(rows)
-        self._patch(base, _Part(folder, replaced_keys=folder), label)
+        with scratch_scope():
+            rows = materialize(rows, "new-rows") if self.exists() else rows
+            self.replace_keys(rows.select(*self.layout.key), rows, label)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Remove all stored rows with one of ``keys``, and add ``rows``."""
-        base = self._latest_for(rows)
-        replaced = self._write(keys.toDF(*self.layout.key))
-        self._patch(base, _Part(self._write(rows), replaced_keys=replaced), label)
+        key = self.layout.key
+        keys = keys.toDF(*key)
+        self._replace(
+            lambda stored: keep_matching(stored, keys, nulls_match=True),
+            lambda stored: drop_matching(stored, keys, nulls_match=True, hot=hot_keys(stored, key)),
+            rows,
+            label,
+        )
 
     def replace_where(self, condition: str, rows: DataFrame, label: str | None = None) -> None:
         """Replace the stored rows that meet a SQL condition by those of ``rows`` that meet it."""
-        base = self._latest_for(rows)
-        folder = self._write(rows.where(condition), self.layout)
-        self._patch(base, _Part(folder, replaced_where=condition, generation=None), label)
+        self._replace(
+            lambda stored: stored.where(condition),
+            lambda stored: stored.where(f"({condition}) IS NOT TRUE"),
+            rows.where(condition),
+            label,
+        )
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, which any Parquet reader can open."""
-        base = self._latest()
-        self._commit(replace(base, version=base.version + 1, parts=self._snapshot(self.read())))
+        """Rewrite the table as one folder of well-sized files, for any Parquet reader."""
+        base = self.latest()
+        self._commit(replace(base, paths=()), self._scan(base).hint("rebalance"), base.label)
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows: exactly one after ``publish`` or ``compact``."""
-        return [self._data_path(part.rows) for part in self._latest().parts]
+    def paths(self) -> list[str]:
+        """The folders and files with the current rows: one folder after a publish or compaction."""
+        return [f"{self._data}/{path}" for path in self.latest().paths]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, for a retention policy to expire."""
-        used = {name for part in self._latest().parts for name in (part.rows, part.replaced_keys)}
-        stored = Folder(self.spark, f"{self.path}/data").names()
-        return [self._data_path(name) for name in stored if name not in used]
-
-    def _live_rows(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        live = []
-        for position, part in enumerate(parts):
-            rows = self.spark.read.schema(schema).parquet(self._data_path(part.rows))
-            later = parts[position + 1 :]
-            for condition in filter(None, (newer.replaced_where for newer in later)):
-                rows = rows.where(f"({condition}) IS NOT TRUE")
-            if (keys := self._replaced_keys(later, schema)) is not None:
-                rows = drop_matching(rows, keys, nulls_match=True)
-            live.append(rows)
-        return stack(*live).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _replaced_keys(self, parts: Sequence[_Part], schema: StructType) -> DataFrame | None:
-        paths = [self._data_path(part.replaced_keys) for part in parts if part.replaced_keys]
-        if not paths:
-            return None
-        key_schema = StructType([schema[name] for name in self.layout.key])
-        return self.spark.read.schema(key_schema).parquet(*paths)
-
-    def _snapshot(self, rows: DataFrame) -> tuple[_Part]:
-        return (_Part(self._write(rows, self.layout), generation=None),)
-
-    def _patch(self, base: _Commit, part: _Part, label: str | None) -> None:
-        parts = [*base.parts, part]
-        while _due_for_folding(newest := parts[-PATCHES_PER_FOLD:]):
-            parts[-PATCHES_PER_FOLD:] = [self._fold(newest, base.schema)]
-        self._commit(replace(base, version=base.version + 1, parts=tuple(parts), label=label))
-
-    def _fold(self, parts: Sequence[_Part], schema: StructType) -> _Part:
-        keys = self._replaced_keys(parts, schema)
-        return _Part(
-            rows=self._write(self._live_rows(parts, schema).hint("rebalance")),
-            replaced_keys=None if keys is None else self._write(keys.distinct()),
-            generation=parts[0].generation + 1,
-        )
-
-    def _write(self, rows: DataFrame, layout: Layout = _AS_GIVEN) -> str:
-        name = uuid4().hex
-        if layout.cluster_by:
+        used = {path.partition("/")[0] for path in self.latest().paths}
+        stored = Folder(self.spark, self._data).names()
+        return [f"{self._data}/{name}" for name in stored if name not in used]
+
+    def _replace(
+        self,
+        stale: Callable[[DataFrame], DataFrame],
+        surviving: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+        label: str | None,
+    ) -> None:
+        """Swap the files with ``stale`` rows for their ``surviving`` rows and the new ones.
+
+        Finding them reads only the columns that ``stale`` tests, and returns only file names.
+        """
+        base = self._latest_for(rows)
+        touched = set()
+        if base.version:
+            located = self._scan(base, "_metadata.file_path AS file")
+            files = stale(located).select("file").distinct()
+            touched = {_relative(row.file) for row in files.collect()}
+        if touched:
+            split = {file.partition("/")[0] for file in touched}.intersection(base.paths)
+            siblings = self._scan(replace(base, paths=sorted(split))).inputFiles() if split else ()
+            kept = {*base.paths, *map(_relative, siblings)} - split - touched
+            rewritten = surviving(self._scan(replace(base, paths=sorted(touched))))
+            base, rows = replace(base, paths=sorted(kept)), rewritten.union(rows)
+        self._commit(base, rows, label)
+
+    def _scan(self, commit: Commit, *extra: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(commit.schema))
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{path}" for path in commit.paths))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names), *extra)
+
+    def _commit(self, base: Commit, rows: DataFrame, label: str | None) -> None:
+        """Write ``rows``, and make them and the paths of ``base`` the next version."""
+        name = f"write=w{uuid4().hex}"
+        if self.layout.cluster_by:
             # Rebalancing puts quiet days together and spreads a busy day over many tasks.
-            rows = rows.hint("rebalance", layout.cluster_by)
-        writer = rows.write.partitionBy(layout.partition_by) if layout.partition_by else rows.write
-        writer.parquet(self._data_path(name))
-        return name
-
-    def _commit(self, commit: _Commit) -> None:
-        record = {
-            "label": commit.label,
-            "edition": commit.edition,
-            "parts": [asdict(part) for part in commit.parts],
-            "schema": commit.schema.jsonValue(),
-        }
-        self._commits.create_text(_commit_name(commit.version), json.dumps(record))
-
-    def _latest(self) -> _Commit:
-        version = self._latest_version()
-        if not version:
-            return _Commit()
-        record = json.loads(self._commits.read_text(_commit_name(version)))
-        parts = tuple(_Part(**part) for part in record["parts"])
-        schema = StructType.fromJson(record["schema"])
-        return _Commit(version, schema, parts, record["label"], record["edition"])
-
-    def _latest_for(self, rows: DataFrame) -> _Commit:
+            rows = rows.hint("rebalance", self.layout.cluster_by)
+        rows.write.parquet(f"{self._data}/{name}", partitionBy=self.layout.partition_by)
+        commit = replace(base, version=base.version + 1, paths=[*base.paths, name], label=label)
+        self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+
+    def _latest_for(self, rows: DataFrame) -> Commit:
         """The commit that ``rows`` will be added to, after checking that they fit it."""
-        commit = self._latest()
+        commit = self.latest()
         if not commit.version:
-            return _Commit(schema=rows.schema)
-        stored, given = commit.schema.simpleString(), rows.schema.simpleString()
-        if stored != given:
-            raise ValueError(f"{self.path} holds {stored}, not {given}")
+            return Commit(schema=rows.schema.json())
+        stored = StructType.fromJson(json.loads(commit.schema)).simpleString()
+        if stored != rows.schema.simpleString():
+            raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
         return commit
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a search finds the last without listing a long history."""
-        present, absent = 0, 1
-        while self._has_version(absent):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._has_version(middle) else (present, middle)
-        return present
-
     def _has_version(self, version: int) -> bool:
         return self._commits.has(_commit_name(version))
 
-    def _data_path(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _due_for_folding(parts: Sequence[_Part]) -> bool:
-    generations = {part.generation for part in parts}
-    return len(parts) == PATCHES_PER_FOLD and len(generations) == 1 and None not in generations
+def _relative(file_uri: str) -> str:
+    return "write=" + unquote(file_uri).rpartition("/write=")[2]

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.exports import Export
 from tillbook.sources.tables import Layout, Table
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import new_folder
@@ -15,16 +16,17 @@ from tillbook.support.scratch import new_folder
 _ORDER_FACT = Layout(("refId",), cluster_by="localDate", partition_by="localDate")
 _ITEM_FACT = Layout(("refId",), cluster_by="localDate", partition_by="localMonth")
 _REPORT = Layout(("RefId",), cluster_by="LocalDate")
+_HELD_ROWS = Layout(partition_by="batch_id")
+
+EXTRACTS = ("extract_orders", "extract_order_details", "extract_reconciliation")
 
 TABLES = {
-    # The facts, their reconciliation and the analysts' extracts.
+    # The facts, their reconciliation, and the keys by which refreshes find raw rows.
     "order_fact": _ORDER_FACT,
     "item_fact": _ITEM_FACT,
     "reconciliation_report": _REPORT,
     "reconciliation_changes": Layout(("RefId",)),
-    "extract_orders": Layout(),
-    "extract_order_details": Layout(),
-    "extract_reconciliation": Layout(),
+    "raw_keys": Layout(),
     # Loaded from till messages.
     "feed_orders": Layout(),
     "feed_order_details": Layout(),
@@ -44,13 +46,19 @@ TABLES = {
     "order_status_history": Layout(),
     "line_promo_lists": Layout(),
     "daily_customer_sketches": Layout(),
+    # Month-end accounts.
+    "monthly_tax_report": Layout(),
+    "tax_held_back_orders": Layout(),
+    "restated_orders": Layout(),
     # Kept current by streams.
     "live_order_fact": _ORDER_FACT,
     "live_rejected_messages": Layout(("message_id",)),
     "live_item_fact": _ITEM_FACT,
-    "live_item_fact_inputs": Layout(),
+    "live_item_fact_inputs": _HELD_ROWS,
+    "live_item_fact_keys": Layout(),
     "live_anomalies": Layout(("RefId",)),
-    "live_anomalies_inputs": Layout(),
+    "live_anomalies_inputs": _HELD_ROWS,
+    "live_anomalies_keys": Layout(),
     "live_order_completeness": Layout(("order_id",)),
     "live_hourly_sales": Layout(("outlet_id", "hour_start")),
     "live_order_state": Layout(("order_id",)),
@@ -67,6 +75,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", TABLES[name])
 
+    def dataset(self, name: str) -> Table | Export:
+        return Export(self.spark, self.folder, name) if name in EXTRACTS else self.table(name)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
         table = self.table(name)
@@ -83,9 +94,9 @@ class Warehouse:
         return f"{self.folder}/{name}/stream"
 
     def published(self) -> list[str]:
-        return [name for name in TABLES if self.table(name).exists()]
+        return [name for name in (*TABLES, *EXTRACTS) if self.dataset(name).exists()]
 
     def register_views(self) -> None:
         """Make every published table available to Spark SQL under its name."""
         for name in self.published():
-            self.table(name).read().createOrReplaceTempView(name)
+            self.dataset(name).read().createOrReplaceTempView(name)

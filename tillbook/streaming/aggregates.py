@@ -1,14 +1,14 @@
-"""Live figures that Spark's own state store can keep.
+"""Live figures that are sums, minima and maxima over distinct rows.
 
-Each first drops what it has seen before and then aggregates. State is spread by the identity of
-the single row, and the aggregates combine map-side, so a busy order or outlet is no hot spot.
+Spark's state store remembers which rows were seen, spread by the identity of the single row. The
+figures combine map-side, so a busy order or outlet is no hot spot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,43 +21,67 @@ from tillbook.support.joins import stack
 _LATEST = ("update_id", "updated_at", "is_deleted", "status", "payment_status", "total_amount")
 
 
-def hourly_sales(orders: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Tally:
+    """A stream of ``rows`` of which copies count once, and how they add up to a table.
+
+    ``contribution`` turns each row into the table row that it would make alone, and ``combine``
+    merges table rows with the same key.
+    """
+
+    rows: DataFrame
+    contribution: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+def hourly_sales(orders: DataFrame) -> Tally:
     """Orders and sales per outlet and clock hour. Rows equal in all columns count once."""
-    cancelled = order_rules.is_cancelled()
     dated = orders.where(F.col("order_date").isNotNull()).select(
         _row_digest().alias("digest"),
         "outlet_id",
         periods.hour_start(F.col("order_date")).alias("hour_start"),
-        "status",
+        order_rules.is_cancelled().alias("cancelled"),
         "total_amount",
     )
-    return (
-        _first_sightings(dated, "digest")
-        .groupBy("outlet_id", "hour_start")
-        .agg(
-            F.count_if(~cancelled).alias("order_count"),
-            F.count_if(cancelled).alias("cancelled_count"),
-            sum_or_zero(F.when(~cancelled, F.col("total_amount"))).alias("nett_sales"),
+
+    def contribution(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            "int(NOT cancelled) AS order_count",
+            "int(cancelled) AS cancelled_count",
+            "if(cancelled, 0, total_amount) AS nett_sales",
         )
-    )
+
+    def combine(parts: DataFrame) -> DataFrame:
+        measures = ("order_count", "cancelled_count", "nett_sales")
+        sums = (sum_or_zero(name).alias(name) for name in measures)
+        return parts.groupBy("outlet_id", "hour_start").agg(*sums)
+
+    return Tally(dated, contribution, combine)
 
 
-def order_state(updates: DataFrame) -> DataFrame:
+def order_state(updates: DataFrame) -> Tally:
     """Each order's latest update, its number of updates and when it was first cancelled."""
-    cancelled_at = F.when(order_rules.is_cancelled_or_refunded(), F.col("updated_at"))
-    return (
-        _first_sightings(updates.select("order_id", *_LATEST), "update_id")
-        .groupBy("order_id")
-        .agg(
-            F.max_by(F.struct(*_LATEST), F.struct(*UPDATE_ORDER)).alias("latest"),
-            F.count("*").alias("update_count"),
-            F.min(cancelled_at).alias("first_cancelled_at"),
+
+    def contribution(rows: DataFrame) -> DataFrame:
+        cancelled_at = F.when(order_rules.is_cancelled_or_refunded(), F.col("updated_at"))
+        return rows.withColumns({"update_count": F.lit(1), "first_cancelled_at": cancelled_at})
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return (
+            parts.groupBy("order_id")
+            .agg(
+                F.max_by(F.struct(*_LATEST), F.struct(*UPDATE_ORDER)).alias("latest"),
+                F.sum("update_count").alias("update_count"),
+                F.min("first_cancelled_at").alias("first_cancelled_at"),
+            )
+            .select("order_id", "latest.*", "update_count", "first_cancelled_at")
         )
-        .select("order_id", "latest.*", "update_count", "first_cancelled_at")
-    )
+
+    return Tally(updates.select("order_id", *_LATEST), contribution, combine)
 
 
-def order_completeness(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_completeness(orders: DataFrame, lines: DataFrame) -> Tally:
     """Whether each order and all the lines that it lists have arrived.
 
     Each line id is counted once as listed, once as arrived and once as known from either side.
@@ -70,45 +94,30 @@ def order_completeness(orders: DataFrame, lines: DataFrame) -> DataFrame:
         identified = rows.where(F.col("order_detail_id").isNotNull())
         return identified.select("order_id", "order_detail_id", seen_as)
 
-    def count(seen_as: str) -> Column:
-        return F.count_if(F.col("seen_as") == seen_as)
+    def contribution(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "order_id",
+            "if(seen_as = 'order', 'waiting_for_lines', 'waiting_for_order') AS state",
+            "int(seen_as = 'listed') AS listed_count",
+            "int(seen_as = 'arrived') AS line_count",
+            "int(seen_as = 'known') - int(seen_as = 'arrived') AS missing_count",
+        )
+
+    def combine(parts: DataFrame) -> DataFrame:
+        state = (
+            F.when(F.bool_and(F.col("state") == "waiting_for_order"), "waiting_for_order")
+            .when((F.sum("line_count") == 0) | (F.sum("missing_count") > 0), "waiting_for_lines")
+            .otherwise("complete")
+        )
+        sums = (F.sum(name).alias(name) for name in ("listed_count", "line_count", "missing_count"))
+        return parts.groupBy("order_id").agg(state.alias("state"), *sums)
 
     seen = stack(
         sightings(embedded_lines(orders, "order_detail_id"), "listed"),
         sightings(lines, "arrived"),
         orders.select("order_id", F.lit("order").alias("seen_as")),
     )
-    missing = count("known") - count("arrived")
-    state = (
-        F.when(count("order") == 0, "waiting_for_order")
-        .when((count("arrived") == 0) | (missing > 0), "waiting_for_lines")
-        .otherwise("complete")
-    )
-    return (
-        _first_sightings(seen, *seen.columns)
-        .groupBy("order_id")
-        .agg(
-            state.alias("state"),
-            count("listed").alias("listed_count"),
-            count("arrived").alias("line_count"),
-            missing.alias("missing_count"),
-        )
-    )
-
-
-def _first_sightings(rows: DataFrame, *identity: str) -> DataFrame:
-    """Drop the rows whose ``identity`` was seen before; rows that share it must be copies.
-
-    Streaming deduplication has no map-side step, so a till stuck resending one row would flood a
-    single task. Copies within an Arrow batch are therefore dropped before the shuffle.
-    """
-
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(list(identity))
+    return Tally(seen, contribution, combine)
 
 
 def _row_digest() -> Column:

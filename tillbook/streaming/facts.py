@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators import feed
-from tillbook.operators.order_fact import order_fact
-from tillbook.operators.rebuild import Rebuild
+from tillbook.operators.order_fact import row_facts
+from tillbook.operators.rebuild import Reach, Rebuild, line_keys
 from tillbook.operators.updates import newer_than
 from tillbook.sources import schemas
 from tillbook.sources.warehouse import Warehouse
@@ -18,6 +18,7 @@ from tillbook.streaming.sinks import for_each_batch
 from tillbook.support.joins import keep_matching, stack
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize
+from tillbook.support.skew import hot_keys
 
 
 def maintain_order_fact(till_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -33,10 +34,7 @@ def maintain_order_fact(till_feed: DataFrame, warehouse: Warehouse) -> DataStrea
         if table.exists():
             stored = table.read().withColumnRenamed("refId", "order_id")
             latest = newer_than(stored, latest, "order_id", ["message_id"])
-        latest = materialize(latest, "newer-messages")
-        fact = order_fact(latest)
-        sources = latest.select(F.col("order_id").alias("refId"), "message_id")
-        table.upsert(fact.join(sources, "refId"))
+        table.upsert(row_facts(latest, "message_id"))
 
     def apply(batch: DataFrame, _: int) -> None:
         messages = materialize(feed.parse_messages(batch).drop("lines"), "messages")
@@ -81,17 +79,24 @@ def _rebuild_on_arrival(
     """Hold every arrived row, and in each batch rebuild the orders that its rows affect.
 
     One late line changes all items of its order and perhaps of others, which no streaming
-    operator can retract. The rows are therefore held in a table instead of the state store.
+    operator can retract. The rows are therefore held in a table instead of the state store. A
+    narrow second table says which batches hold each order and how bundles link up, so that only
+    those batches are opened again.
     """
-    table, held = warehouse.table(name), warehouse.table(f"{name}_inputs")
+    table = warehouse.table(name)
+    held, keys = warehouse.table(f"{name}_inputs"), warehouse.table(f"{name}_keys")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Repeated rows are data here, so a batch that is replayed must not be held twice.
         label = f"batch {batch_id}"
-        if held.label() != label:
+        if held.latest().label != label:
             held.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), label)
-        rebuild = _reach_of_batch(held.read(), batch_id)
-        table.replace_keys(rebuild.affected, build(rebuild), label)
+        rows = held.read()
+        arrived = rows.where(F.col("batch_id") == batch_id)
+        if keys.latest().label != label:
+            keys.append(line_keys(arrived, "batch_id").distinct(), label)
+        rebuild = _fetch(Reach.of(arrived, keys.read()), keys.read(), rows)
+        table.replace_keys(rebuild.reach.affected, build(rebuild), label)
 
     arrivals = stack(
         orders.withColumn("is_line", F.lit(False)), lines.withColumn("is_line", F.lit(True))
@@ -99,12 +104,12 @@ def _rebuild_on_arrival(
     return for_each_batch(arrivals, warehouse, name, apply)
 
 
-def _reach_of_batch(held: DataFrame, batch_id: int) -> Rebuild:
-    lines = held.where(F.col("is_line")).select(*schemas.LINES)
-    orders = held.where(~F.col("is_line")).select(*schemas.ORDERS)
-    arrived = held.where(F.col("batch_id") == batch_id).select("order_id")
-    if batch_id == 0:
-        return Rebuild(arrived.distinct(), lines, orders)
-    return Rebuild.around(
-        arrived, lines, lambda ids: (keep_matching(lines, ids), keep_matching(orders, ids))
+def _fetch(reach: Reach, keys: DataFrame, held: DataFrame) -> Rebuild:
+    named = keep_matching(keys, reach.needed).select("batch_id").distinct().collect()
+    nearby = held.where(F.col("batch_id").isin([row.batch_id for row in named]))
+    needed = keep_matching(nearby, reach.needed, hot=hot_keys(nearby, "order_id"))
+    return Rebuild.stored(
+        reach,
+        lambda: needed.where("is_line").select(*schemas.LINES),
+        lambda: needed.where("NOT is_line").select(*schemas.ORDERS),
     )

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.sources.warehouse import Warehouse
-from tillbook.support.scratch import scratch_scope
+from tillbook.streaming.aggregates import Tally
+from tillbook.support.joins import keep_matching
+from tillbook.support.scratch import materialize, scratch_scope
 
 
 def for_each_batch(
@@ -27,7 +30,27 @@ def for_each_batch(
     )
 
 
-def upsert_into(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """Write each changed row of a streaming aggregate over its key's earlier row."""
+def tally_into(tally: Tally, warehouse: Warehouse, name: str) -> DataStreamWriter:
+    """Keep table ``name`` at the combined contributions of all distinct rows seen so far.
+
+    Copies are dropped by a streaming aggregate and not by ``dropDuplicates``, which has no map-side
+    step, so a till that is stuck resending one row floods no task. A row is new if it has been seen
+    at only one batch time.
+    """
     table = warehouse.table(name)
-    return for_each_batch(stream, warehouse, name, lambda batch, _: table.upsert(batch))
+    timed = tally.rows.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy(*tally.rows.columns).agg(
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch is computed too, to restore the state, but isn't added a second time.
+        added = materialize(tally.combine(tally.contribution(batch.where("is_new"))), "tally")
+        keys, label = added.select(*table.layout.key), f"batch {batch_id}"
+        if not table.exists():
+            table.append(added, label)
+        elif table.latest().label != label:
+            before = keep_matching(table.read(), keys, nulls_match=True)
+            table.replace_keys(keys, tally.combine(before.unionByName(added)), label)
+
+    return for_each_batch(seen, warehouse, name, apply)

@@ -14,40 +14,54 @@ from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.support.files import Folder, data_files
 from tillbook.support.parallel import run_together
+from tillbook.support.session import batch_bytes
 
-# A backlog is worked off in about this many batches: enough that a stop loses only part of the
-# work, and few enough that looking up earlier rows doesn't come to dominate it.
+# Catching up takes at least about this many batches, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
 
 _ROWS_PER_PIECE = 100_000
 
 
-def read_stream(raw: RawTables, warehouse: Warehouse, table: str) -> DataFrame:
+def read_stream(
+    raw: RawTables, warehouse: Warehouse, table: str, max_bytes: int | None = None
+) -> DataFrame:
     """A raw table as a stream with its declared schema.
 
-    A folder is followed in place, so files that arrive later are picked up. Spark can't stream
-    from a single file; such a table is copied into the warehouse as several files, once.
+    A batch takes whole files, up to ``max_bytes`` or else the session's ``batch_bytes``. A folder
+    is followed in place, so files that arrive later are picked up. Spark can't stream from a single
+    file; such a table is copied into the warehouse as several files, once.
     """
-    folder = raw.path(table)
-    if Folder(raw.spark, folder).is_file():
-        folder = _as_folder(raw, warehouse, table)
-    per_batch = max(1, math.ceil(data_files(raw.spark, folder).count() / BACKLOG_BATCHES))
-    reader = raw.spark.readStream.schema(schemas.ddl(SCHEMAS[table]))
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+    folder = _folder_of(raw, warehouse, table)
+    return _follow(raw, table, folder, max_bytes or batch_bytes(raw.spark))
+
+
+def read_backlogs(raw: RawTables, warehouse: Warehouse, *tables: str) -> list[DataFrame]:
+    """``read_stream`` for a run that stops once it has caught up, in several batches at least."""
 
+    def read(table: str) -> DataFrame:
+        folder = _folder_of(raw, warehouse, table)
+        stored = data_files(raw.spark, folder).agg(F.sum("length")).first()[0] or 0
+        max_bytes = min(batch_bytes(raw.spark), stored // BACKLOG_BATCHES + 1)
+        return _follow(raw, table, folder, max_bytes)
 
-def read_streams(raw: RawTables, warehouse: Warehouse, *tables: str) -> list[DataFrame]:
-    return run_together(raw.spark, *(partial(read_stream, raw, warehouse, name) for name in tables))
+    return run_together(raw.spark, *(partial(read, table) for table in tables))
+
+
+def _follow(raw: RawTables, table: str, folder: str, max_bytes: int) -> DataFrame:
+    reader = raw.spark.readStream.schema(schemas.ddl(SCHEMAS[table]))
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(folder)
 
 
-def _as_folder(raw: RawTables, warehouse: Warehouse, table: str) -> str:
+def _folder_of(raw: RawTables, warehouse: Warehouse, table: str) -> str:
+    if not Folder(raw.spark, raw.path(table)).is_file():
+        return raw.path(table)
     pieces = Table(raw.spark, f"{warehouse.folder}/stream_sources/{table}")
     source = raw.fingerprint(table)
     if not pieces.exists():
         pieces.publish(_in_pieces(raw.read(table)), source)
-    elif pieces.label() != source:
+    elif pieces.latest().source != source:
         raise ValueError(f"{raw.path(table)} changed under a stream; deliver new rows as a folder")
-    return pieces.folders()[0]
+    return pieces.paths()[0]
 
 
 def _in_pieces(rows: DataFrame) -> DataFrame:

@@ -20,12 +20,15 @@ class Folder:
         """The path with its scheme and authority, which means the same on every machine."""
         return self._files.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder doesn't exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith("."))
@@ -58,6 +61,12 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a new path, at which nothing may exist yet."""
+        target = self._hadoop_path(path)
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise FileExistsError(f"{path} was written by another job")
+
     def remove(self) -> None:
         self._files.delete(self._root, True)
 
