@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.rows import write_tables
 from tests.tangled import tangled_tables
+from tillbook.plans.catalog import QUERIES
 from tillbook.sources.warehouse import Warehouse
 from tillbook.support.scratch import scratch_scope
 from tillbook.support.session import session_builder
@@ -19,12 +20,13 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("tillbook tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with daylight saving, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
@@ -52,6 +54,19 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a query over hand-made tables, and return its rows in order with nulls first."""
+
+    def run(query: str, orders: list[dict], lines=(), master=(), **others: list[dict]):
+        tables = {"pos_orders": orders, "pos_order_details": lines, "product_master": master}
+        result = QUERIES[query](spark, write_tables(tmp_path, **tables, **others))
+        rows = map(tuple, result.collect())
+        return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+    return run
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""

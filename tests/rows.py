@@ -91,6 +91,14 @@ def promotions(*entries: tuple) -> str:
     return json.dumps([dict(zip(fields, entry, strict=False)) for entry in entries])
 
 
+def payments(*entries: tuple) -> str:
+    return json.dumps([{"payment_type_name": name, "amount": x} for name, x in entries])
+
+
+def listing(sic: str | None, category: str | None, country: str = "ID") -> dict:
+    return {"sic": sic, "sic_category_1": category, "country": country}
+
+
 def orders_frame(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, schemas.ORDERS, *rows)
 
