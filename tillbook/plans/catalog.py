@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillbook.plans import (
+    accounts,
     audits,
     insights,
     item_steps,
@@ -19,7 +20,18 @@ from tillbook.plans import (
     upkeep,
 )
 
-GROUPS = (reporting, upkeep, live, order_steps, line_steps, item_steps, audits, sales, insights)
+GROUPS = (
+    reporting,
+    upkeep,
+    live,
+    order_steps,
+    line_steps,
+    item_steps,
+    audits,
+    sales,
+    accounts,
+    insights,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
