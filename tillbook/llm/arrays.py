@@ -44,7 +44,8 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries in one array, and each one's offset in it."""
     is_large = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offset_buffer, data = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64 if is_large else np.int32, texts.offset + len(texts) + 1)
+    offset_type = np.int64 if is_large else np.int32
+    offsets = np.frombuffer(offset_buffer, offset_type, texts.offset + len(texts) + 1)
     offsets = offsets[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

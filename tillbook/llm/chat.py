@@ -74,7 +74,8 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 
 def escape(text: Column) -> Column:
     marks = "|".join(mark.removeprefix("<") for mark in (OPEN, SAYS, MORE, CLOSE))
-    return F.regexp_replace(F.regexp_replace(text, "&(?=lt;|amp;)", "&amp;"), f"<(?={marks})", "&lt;")
+    protected = F.regexp_replace(text, "&(?=lt;|amp;)", "&amp;")
+    return F.regexp_replace(protected, f"<(?={marks})", "&lt;")
 
 
 def unescape(text: Column) -> Column:

@@ -148,8 +148,10 @@ class ItemIndex:
                     best[row][item] = match
         return {"leaks": pa.array(map(self._describe, best), pa.list_(_LEAK))}
 
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Start and size of each window that lies within the radius of an item's, and that start."""
+    def _candidates(
+        self, shingles: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """Start and size of each window within the radius of an item's, and the latter's start."""
         windows = {}
         for size in self._indexes:
             n_windows = np.maximum((np.diff(bounds) - size) // stride_of(size) + 1, 0)

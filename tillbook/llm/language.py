@@ -180,7 +180,9 @@ def _fit_duels(
     examples = sample.join(cast, "lang").where("rank <= quota")
     ordered = examples.repartition(len(duels), "duel").sortWithinPartitions("duel", "rank", "lang")
     fit = partial(_fit_machines, cost)
-    fitted = map_batches(ordered.select("duel", "side", "features"), fit, "duel long, weights binary")
+    fitted = map_batches(
+        ordered.select("duel", "side", "features"), fit, "duel long, weights binary"
+    )
     for duel, packed in fitted.collect():
         weights[duel] = np.frombuffer(packed, np.float32)
     return weights

@@ -86,8 +86,8 @@ def _compare_parts(members: DataFrame, payloads: DataFrame, related: Relation) -
 
 def _link_tiles(related: Relation, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "tile"):
-        tiles, nodes, payloads = batch["tile"].to_numpy(), batch["node"].to_numpy(), batch["payload"]
-        probing = batch["probing"].to_numpy(zero_copy_only=False)
+        tiles, nodes = batch["tile"].to_numpy(), batch["node"].to_numpy()
+        probing, payloads = batch["probing"].to_numpy(zero_copy_only=False), batch["payload"]
         roots = nodes.copy()
         borders = np.flatnonzero(tiles[1:] != tiles[:-1]) + 1
         for start, end in pairwise([0, *borders.tolist(), len(tiles)]):

@@ -69,7 +69,8 @@ class Similarity:
         data, offsets = bytes_of(texts)
         lowered = data | (data - ord("A") < 26).view(np.uint8) * np.uint8(0x20)
         in_word = (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
-        shingles, bounds = shingle_hashes(*word_hashes(lowered, offsets, in_word), self.shingle_words)
+        words, word_offsets = word_hashes(lowered, offsets, in_word)
+        shingles, bounds = shingle_hashes(words, word_offsets, self.shingle_words)
         return [_sorted_set(shingles[start:end]) for start, end in pairwise(bounds.tolist())]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:

@@ -117,7 +117,8 @@ class PieceModel:
             return False
         words = [piece.replace(SPACE, " ") for piece in self._ids]
         texts = ["".join(words[at : at + 8]) for at in range(0, len(words), 8)]
-        return self.encode(pa.array(texts)).to_pylist() == self._library.encode(texts, num_threads=1)
+        expected = self._library.encode(texts, num_threads=1)
+        return self.encode(pa.array(texts)).to_pylist() == expected
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []

@@ -200,7 +200,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     windows = F.transform(
         starts,
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")),
+        lambda start: F.struct(
+            F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")
+        ),
     )
     return (
         F.when(n_windows < 2, 0)

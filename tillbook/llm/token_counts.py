@@ -98,7 +98,9 @@ def _chunk_maps(machine: Transducer, chunks: np.ndarray, entry: int) -> np.ndarr
         lanes, entries = np.divmod(wanted[wanted < _row_key(len(chunks), 0)], 1 << 32)
         if not len(lanes):
             return maps
-        newest = np.stack([lanes, entries, *_rerun(machine, columns, states, tokens, lanes, entries)])
+        newest = np.stack(
+            [lanes, entries, *_rerun(machine, columns, states, tokens, lanes, entries)]
+        )
         maps = np.concatenate([maps, newest], axis=1)
 
 

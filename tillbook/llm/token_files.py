@@ -52,7 +52,7 @@ def tokenize(
     id_bytes: int = 2,
     by_words: bool = False,
 ) -> DataFrame:
-    """doc_id and the packed ``ids`` of each text, without special tokens but followed by ``end_id``.
+    """doc_id and each text's packed ``ids``, without special tokens but followed by ``end_id``.
 
     A null text is empty. With ``by_words``, the tokenizer sees each distinct word only once per
     worker, which is several times faster. Set it for tokenizers that drop white space and keep
@@ -61,7 +61,8 @@ def tokenize(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = documents.select("doc_id", whole_text().alias("text"))
     prepare = partial(_packing_tokenizer, definition, by_words, end_id, id_bytes)
-    return with_computed(texts, F.col("text"), "ids binary", prepare, _TEXT_SLICE_BYTES).drop("text")
+    tokenized = with_computed(texts, F.col("text"), "ids binary", prepare, _TEXT_SLICE_BYTES)
+    return tokenized.drop("text")
 
 
 def write_tokens(
@@ -113,7 +114,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
-    """The ids numbered ``start`` to ``end`` - 1, as runs of (start, ids). Reads only their blocks."""
+    """The ids numbered ``start`` to ``end`` - 1 as runs of (start, ids), from just their blocks."""
     wanted = f"greatest(start, {start:d}) < least(start + n_tokens, {end:d})"
     read = partial(_read_range, start, end)
     return map_batches(_segments(spark, folder, wanted), read, "start long, ids binary")
@@ -219,8 +220,8 @@ class _Segment:
         bits = self._checkpoints[first_block : math.ceil(end / self._block) + 1]
         first_byte, end_byte = int(bits[0]) // 8, (int(bits[-1]) + 7) // 8
         stream = self._file.read_at(end_byte - first_byte, self._stream_offset + first_byte)
-        n_tokens = skipped + end - start
-        return self._code.decode(stream, bits[:-1] - 8 * first_byte, self._block, n_tokens)[skipped:]
+        checkpoints = bits[:-1] - 8 * first_byte
+        return self._code.decode(stream, checkpoints, self._block, skipped + end - start)[skipped:]
 
 
 def _segments(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:

@@ -43,12 +43,14 @@ def judge_pages(
     """
     address = F.col("address")
     addressed = pages.select("page_id", "html", urls.address_of(F.col("url")).alias("address"))
-    aliases = F.array_append(urls.declared_aliases(address, F.col("html")), urls.plain_form(address))
+    declared = urls.declared_aliases(address, F.col("html"))
+    aliases = F.array_append(declared, urls.plain_form(address))
     linked = stored(addressed.select("page_id", "address", aliases.alias("aliases")), "addresses")
 
     edges = linked.where(address.isNotNull()).select("address", F.explode("aliases").alias("alias"))
     if redirects is not None:
-        edges = edges.union(redirects.select(*(urls.address_of(F.col(c)) for c in ("url", "target"))))
+        ends = (urls.address_of(F.col(name)) for name in ("url", "target"))
+        edges = edges.union(redirects.select(*ends))
     components = connected_components(edges)
 
     known = edges.select(F.explode(F.array("address", "alias")).alias("address"))

@@ -49,7 +49,8 @@ def plain_form(address: Column) -> Column:
         lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER),
     )
     location = F.regexp_replace(F.substring_index(address, "?", 1), _MIRROR_LABEL, "")
-    return F.regexp_replace(F.concat(location, F.lit("?"), F.array_join(parameters, "&")), r"\?\z", "")
+    rebuilt = F.concat(location, F.lit("?"), F.array_join(parameters, "&"))
+    return F.regexp_replace(rebuilt, r"\?\z", "")
 
 
 def _link_in(tag: Column) -> Column:

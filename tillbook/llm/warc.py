@@ -59,7 +59,9 @@ def write_archives(
         "page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest")
     )
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    uuid = F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
     records = digested.withColumn("record_id", uuid)
     marked = attach(records, _revisits(records), "record_id")
     write = partial(_write_archive, target, captured_at)

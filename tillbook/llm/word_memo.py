@@ -1,4 +1,4 @@
-"""Tokenize each distinct word once: texts are cut where no token can span, and looked up in bulk."""
+"""Tokenize each distinct word once: cut texts where no token spans, and look the words up."""
 
 from __future__ import annotations
 
@@ -54,7 +54,8 @@ class WordMemo:
         rows[unknown] = len(self._words) + np.arange(len(unknown))
 
         new_words = words.take(unknown)
-        some = (new_words[at : at + _WORDS_AT_ONCE] for at in range(0, len(unknown), _WORDS_AT_ONCE))
+        starts = range(0, len(unknown), _WORDS_AT_ONCE)
+        some = (new_words[start : start + _WORDS_AT_ONCE] for start in starts)
         new_ids = [pa.array(self._encode_words(strings_of(part)), _IDS) for part in some]
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
