@@ -48,6 +48,7 @@ _N_FEATURES = 1 << FEATURE_BITS
 _LONGEST_NGRAM = 4
 _GRAM_FACTORS = odd_constants(_LONGEST_NGRAM, seed=3).astype(np.uint32)[:, None]
 _TEXTS_AT_ONCE = 512
+_BYTES_AT_ONCE = 1 << 16
 _SHARPNESS = 3.0
 
 
@@ -226,17 +227,23 @@ def _features(texts: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(pc.utf8_lower(texts))
     letters = data * ((data - ord("a") < 26) | (data >= 0x80))
     counts = np.zeros((len(texts), _N_FEATURES), np.float32)
+    margin = np.zeros(_LONGEST_NGRAM - 1, np.uint8)
     for row, start, end in zip(counts, offsets, offsets[1:]):
-        grams = np.zeros((_LONGEST_NGRAM, end - start + _LONGEST_NGRAM), np.uint32)
-        grams[0, : end - start] = letters[start:end]
-        for size in range(1, _LONGEST_NGRAM):
-            grams[size] = grams[0]
-            grams[size, 1:] |= grams[size - 1, :-1] << 8
-        grams *= _GRAM_FACTORS
-        row[1:] = np.bincount((grams >> 32 - FEATURE_BITS).ravel(), minlength=_N_FEATURES)[1:]
+        padded = np.concatenate([margin, letters[start:end], margin])
+        for first in range(0, len(padded) - len(margin), _BYTES_AT_ONCE):
+            row[1:] += _gram_counts(padded[first : first + len(margin) + _BYTES_AT_ONCE])[1:]
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
+def _gram_counts(letters: np.ndarray) -> np.ndarray:
+    """Count the grams that end at each byte but the first three. Spaces alone hash to 0."""
+    grams = np.tile(letters.astype(np.uint32), (_LONGEST_NGRAM, 1))
+    for size in range(1, _LONGEST_NGRAM):
+        grams[size, 1:] |= grams[size - 1, :-1] << 8
+    hashed = grams[:, _LONGEST_NGRAM - 1 :] * _GRAM_FACTORS >> 32 - FEATURE_BITS
+    return np.bincount(hashed.ravel(), minlength=_N_FEATURES)
+
+
 def _pack_features(texts: pa.Array) -> Columns:
     features = _features(texts).astype(np.float16)
     return {"features": binaries(features.ravel(), np.arange(len(texts) + 1) * _N_FEATURES)}
