@@ -6,11 +6,15 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), windows AS (
+    SELECT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM (SELECT doc_id, len(words) AS size, unnest(words) AS word,
+              unnest(range(len(words))) AS start FROM worded)
+    QUALIFY start = 0 OR start + 5 <= size
 ), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingles
-    FROM worded
+    SELECT doc_id, list_distinct(list(shingle)) AS shingles
+    FROM documents LEFT JOIN windows USING (doc_id) GROUP BY doc_id
 ), entries AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), links AS (
@@ -35,10 +39,11 @@ WITH pieces AS MATERIALIZED (
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT row_id, unnest(range(len(words) - 4)) AS start,
-        unnest(list_transform(range(len(words) - 4),
-            lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS phrase
-    FROM pieces
+    SELECT row_id, start, string_agg(word, ' ') OVER (
+        PARTITION BY row_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS phrase
+    FROM (SELECT row_id, len(words) AS size, unnest(words) AS word,
+              unnest(range(len(words))) AS start FROM pieces)
+    QUALIFY start + 5 <= size
 ), repeated AS (
     SELECT row_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_id, phrase) > 1
 ), covered AS (
@@ -56,7 +61,7 @@ WITH pieces AS MATERIALIZED (
             lambda line: regexp_matches(line, '[.!?…。！？][ \t\r"'')”’»]*$'))) AS n_sentence_lines,
         length(regexp_replace(content, '\PL', '', 'g')) AS n_letters,
         len(regexp_extract_all(content, '\p{Lu}')) AS n_capitals,
-        len(list_filter(range(1, len(words)), lambda i: words[i] = words[i + 1])) AS n_stutters
+        len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS n_stutters
     FROM pieces LEFT JOIN covered USING (row_id)
 ), ledger AS (
     SELECT *, (
