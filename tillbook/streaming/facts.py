@@ -95,7 +95,7 @@ def _rebuild_on_arrival(
         arrived = rows.where(F.col("batch_id") == batch_id)
         if keys.latest().label != label:
             keys.append(line_keys(arrived, "batch_id").distinct(), label)
-        rebuild = _fetch(Reach.of(arrived, keys.read()), keys.read(), rows)
+        rebuild = _around(arrived, keys.read(), rows) if batch_id else _all_of(arrived)
         table.replace_keys(rebuild.reach.affected, build(rebuild), label)
 
     arrivals = stack(
@@ -104,12 +104,22 @@ def _rebuild_on_arrival(
     return for_each_batch(arrivals, warehouse, name, apply)
 
 
-def _fetch(reach: Reach, keys: DataFrame, held: DataFrame) -> Rebuild:
+def _lines(held: DataFrame) -> DataFrame:
+    return held.where("is_line").select(*schemas.LINES)
+
+
+def _orders(held: DataFrame) -> DataFrame:
+    return held.where("NOT is_line").select(*schemas.ORDERS)
+
+
+def _all_of(first_batch: DataFrame) -> Rebuild:
+    ids = first_batch.select("order_id").distinct()
+    return Rebuild(Reach(ids, ids), _lines(first_batch), _orders(first_batch))
+
+
+def _around(arrived: DataFrame, keys: DataFrame, held: DataFrame) -> Rebuild:
+    reach = Reach.of(arrived, keys)
     named = keep_matching(keys, reach.needed).select("batch_id").distinct().collect()
     nearby = held.where(F.col("batch_id").isin([row.batch_id for row in named]))
     needed = keep_matching(nearby, reach.needed, hot=hot_keys(nearby, "order_id"))
-    return Rebuild.stored(
-        reach,
-        lambda: needed.where("is_line").select(*schemas.LINES),
-        lambda: needed.where("NOT is_line").select(*schemas.ORDERS),
-    )
+    return Rebuild.stored(reach, lambda: _lines(needed), lambda: _orders(needed))
