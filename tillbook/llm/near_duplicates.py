@@ -85,11 +85,29 @@ def shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
         slice_size=1 << 19,
     )
     entries = keyed.select(F.explode("keys").alias("group"), "node")
-    buckets = entries.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    buckets = entries.groupBy("group").agg(
+        F.min("node").alias("leader"), F.count("*").alias("size")
+    )
     shared = stored(buckets.where("size > 1"), "buckets")
     return stored(attach(entries, shared, "group", how="inner"), "bucket-members")
 
 
+def merge_overlapping(buckets: DataFrame) -> DataFrame:
+    """Put all the buckets of one leader together, wherever that makes no more pairs.
+
+    Near copies meet in most of their buckets, and would otherwise be compared in each of them.
+    A member's ``size`` becomes the sum over the buckets that were merged.
+    """
+    stars = buckets.groupBy("leader", "node").agg(F.expr("sum(double(size)) AS pairs"))
+    choices = stars.groupBy("leader").agg(F.expr("pow(count(*), 2) <= sum(pairs) AS merged"))
+    merged = (
+        attach(buckets, choices, "leader")
+        .groupBy(F.expr("if(merged, leader, group) AS group"), "node", "leader")
+        .agg(F.sum("size").alias("size"))
+    )
+    return stored(merged, "merged-buckets")
+
+
 def signature_clusters(
     buckets: DataFrame, signatures: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -102,19 +120,20 @@ def signature_clusters(
 def _candidate_clusters(sketches: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """The signature clusters as groups. Each is led by the member in the fullest buckets, which
     is the one closest to the text that the others were copied from."""
-    buckets = shared_buckets(sketches, similarity)
+    buckets = merge_overlapping(shared_buckets(sketches, similarity))
     clusters = signature_clusters(buckets, sketches, similarity, block_rows)
     facts = (
         clusters.selectExpr("explode(array(node, component)) AS node", "component")
         .unionByName(buckets.select("node", "size"), allowMissingColumns=True)
         .unionByName(sketches.select("node", "n_shingles"), allowMissingColumns=True)
     )
+    rows_filled = F.greatest(F.lit(1), F.max("n_shingles") / SHINGLES_PER_ROW)
     members = (
         facts.groupBy("node")
         .agg(
             F.max("component").alias("group"),
             F.sum("size").alias("centrality"),
-            (F.greatest(F.lit(1), F.max("n_shingles") / SHINGLES_PER_ROW) / block_rows).alias("weight"),
+            (rows_filled / block_rows).alias("weight"),
         )
         .where("group IS NOT NULL")
     )
