@@ -26,6 +26,7 @@ from tillbook.llm.minhash import Similarity
 from tillbook.llm.storage import stored
 from tillbook.llm.workers import Columns, whole_text, with_computed
 from tillbook.support.joins import attach, drop_matching, keep_matching
+from tillbook.support.session import shuffle_partitions
 
 # What one block of a tile holds: this many documents, or fewer with this many shingles.
 BLOCK_ROWS = 1024
@@ -77,8 +78,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = _DEFAULT
 
 def shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """group (an index key), node, leader and size, for the keys that several signatures have."""
+    # Signatures are dealt out anew, since their files are small against the keys that they yield.
+    n_tasks = shuffle_partitions(signatures.sparkSession)
     keyed = with_computed(
-        signatures.select("node", "signature"),
+        signatures.select("node", "signature").repartition(n_tasks, "node"),
         F.col("signature"),
         "keys array<long>",
         lambda: partial(_index_keys, similarity),
