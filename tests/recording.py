@@ -44,13 +44,16 @@ class Recording:
     def shuffles(self) -> int:
         return sum(node["nodeName"] == "Exchange" for node in self.nodes())
 
-    def shuffled_rows_by_stage(self) -> list[list[int]]:
-        """For each stage, the rows that each of its tasks read from shuffles."""
-        stages = defaultdict(list)
+    def shuffled_rows(self, n_partitions: int) -> list[list[int]]:
+        """For each join, sort or aggregation, the rows that each of its tasks read from shuffles.
+
+        The branches of a union run in one stage, each with ``n_partitions`` tasks of its own.
+        """
+        steps = defaultdict(list)
         for task in self._tasks():
             read = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            stages[task["Stage ID"]].append(read)
-        return list(stages.values())
+            steps[task["Stage ID"], task["Task Info"]["Partition ID"] // n_partitions].append(read)
+        return list(steps.values())
 
     def _tasks(self) -> list[dict]:
         return [event for event in self.events if "Task Metrics" in event]

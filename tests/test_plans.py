@@ -70,7 +70,7 @@ def test_a_hot_key_is_split_over_several_tasks(spark, settings, plan_of, hot_key
         result = HOT_KEY_JOBS[job](hot_keys)
         result.collect()
     # Each hot key has 8,000 rows or more, so no task may get even half of one.
-    largest = max(map(max, run.shuffled_rows_by_stage()))
+    largest = max(map(max, run.shuffled_rows(8)))
     assert 0 < largest < 4000
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result, "simple"))
 

@@ -67,9 +67,9 @@ def test_no_task_is_flooded_when_a_third_of_the_rows_are_copies(
     settings(LARGE_TABLES)
     with recorded(spark, tmp_path) as run:
         result = QUERIES[query](spark, data_dir).toArrow()
-    large_stages = [tasks for tasks in run.shuffled_rows_by_stage() if sum(tasks) > n_copies]
-    assert large_stages
-    for tasks in large_stages:
+    large_steps = [tasks for tasks in run.shuffled_rows(16) if sum(tasks) > n_copies]
+    assert large_steps
+    for tasks in large_steps:
         assert max(tasks) <= 3 * median(tasks)
     assert_matches_sql(result, query, data_dir)
 
