@@ -13,6 +13,7 @@ from tests.recording import recorded
 from tests.rows import bundle, deliver, modifier, order, product, update, write_tables
 from tillbook.plans import live, upkeep
 from tillbook.plans.catalog import QUERIES
+from tillbook.support import skew
 
 # Plans as for large tables: only the product master is broadcast, and no partitions are merged.
 LARGE_TABLES = {
@@ -74,6 +75,15 @@ def test_no_task_is_flooded_when_a_third_of_the_rows_are_copies(
     assert_matches_sql(result, query, data_dir)
 
 
+@pytest.mark.parametrize("query", ["order_fact", "item_fact", "extract_order_details"])
+def test_results_stay_the_same_when_every_repeated_key_is_split(
+    spark, monkeypatch, tangled_dir, query
+):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "HOT_KEYS_PER_PARTITION", 1000)
+    assert_matches_sql(QUERIES[query](spark, tangled_dir), query, tangled_dir)
+
+
 def test_the_facts_read_and_shuffle_little(spark, settings, sample_dir, tmp_path):
     settings(LARGE_TABLES | FULL_PLANS)
     with recorded(spark, tmp_path) as items:
