@@ -151,7 +151,7 @@ def _packing_tokenizer(
 
 
 def _count_ids(rows: DataFrame, id_bytes: int) -> np.ndarray:
-    """How often each id occurs. The driver gets one row per id of the vocabulary at most."""
+    """How often each id occurs. One row per id of the vocabulary is collected at most."""
 
     def count(batches: Batches) -> Batches:
         for batch in _in_segments(batches, id_bytes):
