@@ -1,7 +1,7 @@
 """Find the components of a costly pairwise relation inside groups, without listing the pairs.
 
 Each member first meets only its group's leader, which settles a mass of copies in linear time.
-Then, in groups that still hold several components, all members outside the largest meet everyone.
+Then, in groups that still fall into several parts, all members outside the largest meet everyone.
 Two members stay uncompared only if they are already connected, so no link is lost.
 
 The comparing is done in tiles of bounded weight, so a huge group spreads over many tasks, and a
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.components import connected_components, with_component
+from tillbook.llm.components import connected_components
+from tillbook.llm.storage import stored
 from tillbook.llm.workers import Batches, map_batches, whole_groups
 from tillbook.support.joins import attach
 
@@ -33,14 +34,18 @@ def link_within_groups(
     """``connected_components`` of all related pairs that share a group, and of the links ``also``.
 
     ``members`` has group, node, the group's leader, and weight: the share of a block that the
-    node's payload fills. ``payloads`` has node and payload.
+    node's payload fills. A group whose leader is null skips the first step. ``payloads`` has node
+    and payload.
     """
-    stars = members.selectExpr("leader AS group", "node", "weight", "node = leader AS part")
-    settled = connected_components(_compare_parts(stars.distinct(), payloads, related))
-
-    followers = members.where("node != leader").drop("leader")
-    parts = with_component(followers, settled, "node", "part")
-    links = settled.union(_compare_parts(parts, payloads, related))
+    led = members.where("leader IS NOT NULL")
+    stars = led.selectExpr("leader AS group", "node", "weight", "node = leader AS part")
+    first_links = stored(_compare_parts(stars.distinct(), payloads, related), "first-links")
+
+    # Parts need only be connected and not maximal, so the lowest neighbour serves as their name.
+    lowest = first_links.groupBy("node").agg(F.min("component").alias("part"))
+    followers = attach(members.where("NOT node <=> leader"), lowest, "node", hot={})
+    parts = followers.withColumn("part", F.coalesce("part", "node"))
+    links = first_links.union(_compare_parts(parts, payloads, related))
     return connected_components(links if also is None else links.union(also))
 
 
@@ -70,14 +75,11 @@ def _compare_parts(members: DataFrame, payloads: DataFrame, related: Relation) -
         "if(probing, pmod(hash(node), n_probing), n_probing + pmod(hash(node), n_main)) AS block",
         "if(probing, n_probing + n_main, n_probing) AS n_partners",
     )
-    tiled = (
-        placed.withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
-        .where("partner != block")
-        .selectExpr(
-            "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile",
-            "probing",
-            "node",
-        )
+    partner = F.expr("explode(array_remove(sequence(0, n_partners - 1), block))")
+    tiled = placed.withColumn("partner", partner).selectExpr(
+        "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile",
+        "probing",
+        "node",
     )
     loaded = attach(tiled, payloads, "node", how="inner")
     ordered = loaded.repartition("tile").sortWithinPartitions("tile", F.desc("probing"))

@@ -114,8 +114,13 @@ def merge_overlapping(buckets: DataFrame) -> DataFrame:
 def signature_clusters(
     buckets: DataFrame, signatures: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The components of all pairs of signatures within the radius, from ``shared_buckets``."""
-    members = buckets.select("group", "node", "leader", F.lit(1 / block_rows).alias("weight"))
+    """The components of all pairs of signatures within the radius, from ``shared_buckets``.
+
+    Only merged buckets and those of several blocks meet their leader first; a small one is settled
+    by a single tile anyway.
+    """
+    leader = F.expr(f"if(group = leader OR size > {block_rows}, leader, NULL) AS leader")
+    members = buckets.select("group", "node", leader, F.lit(1 / block_rows).alias("weight"))
     payloads = signatures.selectExpr("node", "signature AS payload")
     return link_within_groups(members, payloads, similarity.within_radius)
 
