@@ -43,21 +43,22 @@ class Census:
 
 
 def take_census(lines: DataFrame, orders: DataFrame, with_links: bool = True) -> Census:
-    """Count and sum by order and, ``with_links``, by the links between lines."""
+    """Count and sum by order and, ``with_links``, by the links to bundles."""
     spark = lines.sparkSession
     of_orders = _order_entries(is_head=True)
     entries = stack(
         lines.select("order_id", *CHARGES, F.inline(F.array(*_line_entries(with_links)))),
         orders.select(*CHARGES.values(), F.inline(F.array(*of_orders))),
     )
-    grouped = entries.where("kind IS NOT NULL").groupBy("kind", "key", "hash").agg(*_aggregates())
+    grouped = entries.where("kind IS NOT NULL").groupBy("kind", "key").agg(*_aggregates())
     is_large = f"members + heads > {skew.MIN_HOT_ROWS}"
     is_childless = "kind = 'link' AND members = 0"
     counts = materialize(grouped.where(f"kind = 'order' OR {is_large} OR {is_childless}"), "census")
 
     # Order ids may be hot in either table, and a line counts under two links at most.
-    largest = counts.where(is_large).orderBy(F.expr("members + heads").desc())
-    largest = largest.take(4 * skew.most_hot_keys(spark) + 1)
+    ranked = counts.where(is_large).orderBy(F.expr("members + heads").desc())
+    hashed = ranked.withColumn("hash", skew.key_hash("key"))
+    largest = hashed.take(4 * skew.most_hot_keys(spark) + 1)
     total = max((row.members + row.heads for row in largest), default=0)
     by_order = [row for row in largest if row.kind == "order"]
     by_link = [row for row in largest if row.kind == "link"]
@@ -68,6 +69,14 @@ def take_census(lines: DataFrame, orders: DataFrame, with_links: bool = True) ->
     def shares(counted: dict[int, int]) -> skew.Shares:
         return skew.shares_of(spark, ((key, min(n, total)) for key, n in counted.items()), total)
 
+    hot_lines = shares({row.hash: row.members for row in by_order})
+    hot_links = shares({row.hash: row.members + row.heads for row in by_link})
+    if with_links and hot_lines:
+        # Copies of a product share their order, so they are worth counting only if one is hot.
+        link = line_rules.modifier_link("order_detail_id").alias("link")
+        products = lines.where(line_rules.is_product()).select(link)
+        hot_links = {**hot_links, **skew.hot_keys(products, "link")}
+
     sums = (f"{charge}_{part}" for charge in CHARGES for part in ("weight", "pool"))
     return Census(
         pools=counts.where("kind = 'order' AND members > 0").selectExpr(
@@ -75,21 +84,16 @@ def take_census(lines: DataFrame, orders: DataFrame, with_links: bool = True) ->
         ),
         childless_bundles=counts.where(is_childless).selectExpr("key AS link"),
         hot_orders=shares({row.hash: row.heads for row in by_order}),
-        hot_lines=shares({row.hash: row.members for row in by_order}),
+        hot_lines=hot_lines,
         hot_items=shares(items),
-        hot_links=shares({row.hash: row.members + row.heads for row in by_link}),
+        hot_links=hot_links,
         hot_bundles=shares({row.hash: row.heads for row in by_link}),
     )
 
 
 def _entry(kind: str, key: Column, is_head: bool = False) -> Column:
     """One row's part in a count. Order rows and bundles are heads; what hangs on them, members."""
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        key.alias("key"),
-        skew.key_hash(key).alias("hash"),
-        F.lit(is_head).alias("is_head"),
-    )
+    return F.struct(F.lit(kind).alias("kind"), key.alias("key"), F.lit(is_head).alias("is_head"))
 
 
 @cache
@@ -103,13 +107,10 @@ def _line_entries(with_links: bool) -> tuple[Column, ...]:
     if not with_links:
         return entries
     as_bundle = _entry("link", line_rules.bundle_link("order_detail_id"), is_head=True)
-    # Plain products are only counted, for which the link's hash is enough.
-    as_plain = _entry("link", line_rules.modifier_link("order_detail_id"))
-    as_plain = as_plain.withField("key", F.lit(None).cast("string"))
     as_component = _entry("link", line_rules.bundle_link("parent_order_detail_id"))
     return (
         *entries,
-        F.when(line_rules.is_bundle(), as_bundle).when(line_rules.is_product(), as_plain),
+        F.when(line_rules.is_bundle(), as_bundle),
         F.when(line_rules.has_parent(), as_component),
     )
 
