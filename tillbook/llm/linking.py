@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.components import connected_components
 from tillbook.llm.storage import stored
 from tillbook.llm.workers import Batches, map_batches, whole_groups
-from tillbook.support.joins import attach
+from tillbook.support.joins import attach, stack
 
 # Given a tile's payloads and a number n: which of the first n are linked with which of all.
 Relation = Callable[[pa.Array, int], np.ndarray]
@@ -43,8 +43,9 @@ def link_within_groups(
 
     # Parts need only be connected and not maximal, so the lowest neighbour serves as their name.
     lowest = first_links.groupBy("node").agg(F.min("component").alias("part"))
-    followers = attach(members.where("NOT node <=> leader"), lowest, "node", hot={})
-    parts = followers.withColumn("part", F.coalesce("part", "node"))
+    followers = attach(led.where("node != leader"), lowest, "node", hot={})
+    unsettled = stack(followers, members.where("leader IS NULL"))
+    parts = unsettled.withColumn("part", F.coalesce("part", "node"))
     links = first_links.union(_compare_parts(parts, payloads, related))
     return connected_components(links if also is None else links.union(also))
 
