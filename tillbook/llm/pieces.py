@@ -29,7 +29,7 @@ from tillbook.llm.workers import Columns, whole_text, with_computed
 
 SPACE = "▁"
 
-_TEXT_SLICE_BYTES = 4 << 20
+_REMEMBERED_WORD_BYTES = 24 << 20
 _REMEMBERED_PAIRS = 1 << 18
 # Stands for a control piece while decoding. Like the byte before it, it never occurs in UTF-8.
 _CONTROL = 0xFF
@@ -48,7 +48,7 @@ def encode(documents: DataFrame, model_file: str, with_decoded: bool = False) ->
         return {"ids": ids, "decoded": _load(model).decode(ids)} if with_decoded else {"ids": ids}
 
     schema = "ids array<int>" + (", decoded string" if with_decoded else "")
-    return with_computed(documents, whole_text(), schema, lambda: compute, _TEXT_SLICE_BYTES)
+    return with_computed(documents, whole_text(), schema, lambda: compute)
 
 
 def decode(rows: DataFrame, model_file: str) -> DataFrame:
@@ -90,7 +90,9 @@ class PieceModel:
             for pair in zip(piece.encode(), piece.encode()[1:]):
                 cuts[pair] = False
         self._matcher.make_automaton()
-        self._memo = WordMemo(cuts, lambda words: list(map(self._encode_word, words)))
+        self._memo = WordMemo(
+            cuts, lambda words: list(map(self._encode_word, words)), _REMEMBERED_WORD_BYTES
+        )
         self._surfaces = pa.array(map(self._surface, ids), pa.binary())
         self._adds_space = library.normalize("a") == f"{SPACE}a"
 

@@ -53,6 +53,8 @@ def with_computed(
             for part in slices(values, slice_size):
                 columns = compute(values[part])
                 yield pa.StructArray.from_arrays([columns[name] for name in names], names)
+                # Workers live on between tasks, and would each sit on their peak memory.
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
     computed = F.arrow_udf(compute_slices, fields).asNondeterministic()(source)
