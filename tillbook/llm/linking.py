@@ -4,7 +4,7 @@ Each member first meets only its group's leader, which settles a mass of copies
 Then, in groups that still fall into several parts, all members outside the largest meet everyone.
 Two members stay uncompared only if they are already connected, so no link is lost.
 
-The comparing is done in tiles of bounded weight, so a huge group spreads over many tasks, and a
+That second step works in tiles of bounded weight, so a huge group spreads over many tasks, and a
 tile reports only a spanning forest of the links that it finds.
 """
 
@@ -16,17 +16,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
 from tillbook.llm.storage import stored
-from tillbook.llm.workers import Batches, map_batches, whole_groups
+from tillbook.llm.workers import SLICE_BYTES, Batches, map_batches, slices, whole_groups
 from tillbook.support.joins import attach, stack
 
 # Given a tile's payloads and a number n: which of the first n are linked with which of all.
 Relation = Callable[[pa.Array, int], np.ndarray]
 
+_LINKS = "node long, component long"
+
 
 def link_within_groups(
     members: DataFrame, payloads: DataFrame, related: Relation, also: DataFrame | None = None
@@ -37,19 +40,44 @@ def link_within_groups(
     node's payload fills. A group whose leader is null skips the first step. ``payloads`` has node
     and payload.
     """
-    led = members.where("leader IS NOT NULL")
-    stars = led.selectExpr("leader AS group", "node", "weight", "node = leader AS part")
-    first_links = stored(_compare_parts(stars.distinct(), payloads, related), "first-links")
+    followers = members.where("node != leader")
+    first_links = stored(_compare_with_leaders(followers, payloads, related), "first-links")
 
-    # Parts need only be connected and not maximal, so the lowest neighbour serves as their name.
+    # Parts need only be connected and not maximal, so the lowest linked leader is their name.
     lowest = first_links.groupBy("node").agg(F.min("component").alias("part"))
-    followers = attach(led.where("node != leader"), lowest, "node", hot={})
-    unsettled = stack(followers, members.where("leader IS NULL"))
+    unsettled = stack(attach(followers, lowest, "node", hot={}), members.where("leader IS NULL"))
     parts = unsettled.withColumn("part", F.coalesce("part", "node"))
     links = first_links.union(_compare_parts(parts, payloads, related))
     return connected_components(links if also is None else links.union(also))
 
 
+def _compare_with_leaders(
+    followers: DataFrame, payloads: DataFrame, related: Relation
+) -> DataFrame:
+    """A link from each follower to each of its leaders that it is related to.
+
+    The leader's payload is attached last, so that its copies are never shuffled. Nothing relies on
+    that join's partitioning, which lets adaptive execution split a leader with many followers.
+    """
+    pairs = attach(followers.select("node", "leader").distinct(), payloads, "node", how="inner")
+    of_leaders = payloads.selectExpr("node AS leader", "payload AS leader_payload")
+    loaded = attach(pairs, of_leaders, "leader", how="inner")
+    return map_batches(loaded, partial(_link_to_leaders, related), _LINKS)
+
+
+def _link_to_leaders(related: Relation, batches: Batches) -> Batches:
+    for batch in batches:
+        for rows in (batch[part] for part in slices(batch["payload"], SLICE_BYTES)):
+            leaders, payloads = rows["leader_payload"], rows["payload"]
+            borders = pc.indices_nonzero(pc.not_equal(leaders[1:], leaders[:-1])).to_numpy() + 1
+            linked = [
+                related(pa.concat_arrays([leaders[start : start + 1], payloads[start:end]]), 1)
+                for start, end in pairwise([0, *borders.tolist(), len(rows)])
+            ]
+            links = pa.record_batch({"node": rows["node"], "component": rows["leader"]})
+            yield links.filter(np.concatenate([found[0, 1:] for found in linked]))
+
+
 def _compare_parts(members: DataFrame, payloads: DataFrame, related: Relation) -> DataFrame:
     """Links from comparing the members outside each group's heaviest ``part`` with all members.
 
@@ -84,7 +112,7 @@ def _compare_parts(members: DataFrame, payloads: DataFrame, related: Relation) -
     )
     loaded = attach(tiled, payloads, "node", how="inner")
     ordered = loaded.repartition("tile").sortWithinPartitions("tile", F.desc("probing"))
-    return map_batches(ordered, partial(_link_tiles, related), "node long, component long")
+    return map_batches(ordered, partial(_link_tiles, related), _LINKS)
 
 
 def _link_tiles(related: Relation, batches: Batches) -> Batches:
