@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from tests.comparing import records
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, sample_rows
 from tillbook.llm import queries
 from tillbook.llm.decontamination import ItemIndex, Search, drop_contaminated, find_leaks
+from tillbook.llm.overlap import OverlapIndex
 from tillbook.llm.simhash import HammingIndex, WindowHasher
 
 ITEMS = "item_id long, text string"
@@ -40,6 +43,35 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert HammingIndex(known, radius).search(asked) == list(map(tuple, expected.tolist()))
 
 
+@pytest.mark.parametrize(("size", "n_kinds"), [(1, 9), (4, 6), (12, 9), (31, 14)])
+def test_the_overlap_index_finds_exactly_the_windows_that_are_similar_enough(size, n_kinds):
+    random = np.random.default_rng(size)
+    hashes, weights = random.integers(0, 2**64, n_kinds, np.uint64), random.integers(1, 5, n_kinds)
+    known, asked = random.integers(1, n_kinds, 120), random.integers(0, n_kinds, 120)
+    starts = np.flatnonzero(random.random(121 - size) < 0.7)
+    expected = []
+    for start in starts:
+        for other in starts:
+            a, b = Counter(asked[start : start + size]), Counter(known[other : other + size])
+            common, either = (weights[list(bag.elements())].sum() for bag in (a & b, a | b))
+            if common / either >= 0.6:
+                expected.append((start, other, common / either))
+    index = OverlapIndex(hashes[known], weights[known], starts, size, 0.6)
+    assert list(index.search(hashes[asked], weights[asked], starts)) == expected != []
+
+
+@pytest.mark.parametrize(
+    ("length", "changed"), [(16, [8]), (20, [10]), (20, [6, 13]), (30, [10, 20])]
+)
+def test_every_short_item_with_few_changed_words_is_found(length, changed):
+    items, texts = [prose(seed, length) for seed in range(200)], []
+    for n, item in enumerate(items):
+        # The corrupted copies are made up for the test.
+        words = ["changed" if at in changed else word for at, word in enumerate(item.split())]
+        texts.append(" ".join([prose(1000 + n, n % 13), *words, prose(2000 + n, 9)]))
+    assert leaked(items, texts) == [[n] for n in range(200)]
+
+
 def test_a_copy_of_any_length_is_found_at_any_offset_by_its_own_window():
     items = [prose(length, length) for length in (*range(5, 70), 400)]
     for offset in range(12):

@@ -1,13 +1,14 @@
-"""Find benchmark items inside documents, by SimHash over windows of the items' own size.
+"""Find benchmark items inside documents, by comparing windows of the items' own size.
 
-Windows slide over every whole text. Each one's fingerprint is searched in a multi-index of the
-items' fingerprints, and every candidate within the radius is verified by the exact weighted
-Jaccard similarity of its shingles. Case, punctuation and spacing are ignored, and a shingle weighs
-less the more items have it, so that a benchmark's template isn't taken for its content.
+Windows slide over every whole text, and an exact index finds each item window that is alike enough
+by the weighted Jaccard similarity of their shingles. Case, punctuation and spacing are ignored, and
+a shingle weighs less the more items have it, so that a benchmark's template isn't taken for its
+content.
 
-Items of similar length share a window size, which covers most of each. An item
-is indexed at every offset at which the window fits, and so the window can advance several words at
-a time and still line up with every copy. A short window finds excerpts in the same way.
+An item is compared as a whole, and at every offset of a window that covers most of it, whose size
+items of similar length share. A short window finds verbatim excerpts: its SimHash fingerprint is
+searched in a multi-index, and the candidates are verified by the same similarity. It too is indexed
+at every offset, and so can advance several words at a time and still line up with every excerpt.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bytes_of, ranges, shingle_hashes, word_hashes
+from tillbook.llm.overlap import OverlapIndex, Sieve
 from tillbook.llm.simhash import HammingIndex, WindowHasher
 from tillbook.llm.storage import stored
 from tillbook.llm.workers import Columns, whole_text, with_computed
@@ -41,14 +43,15 @@ _SHINGLES_AT_ONCE = 1 << 15
 class Search:
     """How leaks are searched for.
 
-    Fingerprints within ``radius`` bits are candidates, and those with a ``similarity`` at least
-    this high are leaks. A verbatim excerpt of ``excerpt_words`` words is always found, unless it is
-    mostly template. Items of under ``min_words`` words, such as "Yes", prove nothing and are left
-    out. The benchmark is searched in blocks of about ``block_bytes``, which bounds each index.
+    Every window with at least this ``similarity`` to an item, or to most of it, is a leak, and none
+    is missed. A verbatim excerpt of ``excerpt_words`` words is always found, unless it is mostly
+    template; its candidates are the fingerprints within ``excerpt_radius`` bits.
+
+    Items of under ``min_words`` words, such as "Yes", prove nothing and are left out. The benchmark
+    is searched in blocks of about ``block_bytes``, which bounds each index.
     """
 
     shingle_words: int = 2
-    radius: int = 11
     similarity: float = 0.6
     excerpt_words: int = 14
     excerpt_radius: int = 3
@@ -129,37 +132,45 @@ class ItemIndex:
         self._light_weights = np.array([*self._lighter.values(), _FULL_WEIGHT], np.uint8)
         self._item_at = np.repeat(np.arange(len(texts)), np.diff(bounds))
 
-        self._indexes: dict[int, list[tuple[np.ndarray, HammingIndex]]] = defaultdict(list)
-        for (size, radius), starts in self._item_windows(bounds).items():
-            found = self._fingerprints(self._shingles, {size: starts})
-            prints = np.concatenate([fingerprints for _, _, fingerprints in found])
-            self._indexes[size].append((starts, HammingIndex(prints, radius)))
+        weights = self._weights(self._shingles)
+        self._excerpt = window_for(search.excerpt_words - search.shingle_words + 1)
+        windows, self._excerpt_starts = self._item_windows(bounds, weights)
+        self._sieve = Sieve(self._shingles, search.similarity)
+        self._indexes = {
+            size: OverlapIndex(self._shingles, weights, np.array(starts), size, search.similarity)
+            for size, starts in windows.items()
+        }
+        found = self._fingerprints(self._shingles, weights, self._excerpt_starts)
+        prints = np.concatenate([np.empty(0, np.uint64), *(some for _, some in found)])
+        self._excerpts = HammingIndex(prints, search.excerpt_radius)
 
     def find(self, texts: pa.Array) -> Columns:
         shingles, bounds = self._shingle(texts)
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
-        for start, size, item_start in self._candidates(shingles, bounds):
+        for start, item_start, similarity in self._matches(shingles, bounds):
             row, item = bounds.searchsorted(start, "right") - 1, self._item_at[item_start]
-            earliness = int(bounds[row] - start)
-            to_beat = best[row].get(item, (self._search.similarity, -math.inf))
-            if (1.0, earliness) > to_beat:
-                match = (self._similarity(shingles[start : start + size], item_start), earliness)
-                if match > to_beat:
-                    best[row][item] = match
+            match = (similarity, int(bounds[row] - start))
+            best[row][item] = max(match, best[row].get(item, match))
         return {"leaks": pa.array(map(self._describe, best), pa.list_(_LEAK))}
 
-    def _candidates(
+    def _matches(
         self, shingles: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """Start and size of each window within the radius of an item's, and the latter's start."""
-        windows = {}
-        for size in self._indexes:
-            n_windows = np.maximum((np.diff(bounds) - size) // stride_of(size) + 1, 0)
-            windows[size] = ranges(bounds[:-1], n_windows, stride_of(size))
-        for size, starts, fingerprints in self._fingerprints(shingles, windows):
-            for item_starts, index in self._indexes[size]:
-                for window, entry in index.search(fingerprints):
-                    yield starts[window], size, item_starts[entry]
+    ) -> Iterator[tuple[int, int, float]]:
+        """The start of each window that is like an item's, the latter's, and their similarity."""
+        weights = self._weights(shingles)
+        for size, starts in self._sieve.windows(shingles, weights, bounds, self._indexes):
+            yield from self._indexes[size].search(shingles, weights, starts)
+        if not len(self._excerpt_starts):
+            return
+        stride = stride_of(self._excerpt)
+        n_windows = np.maximum((np.diff(bounds) - self._excerpt) // stride + 1, 0)
+        windows = ranges(bounds[:-1], n_windows, stride)
+        for starts, fingerprints in self._fingerprints(shingles, weights, windows):
+            for window, entry in self._excerpts.search(fingerprints):
+                start, item_start = starts[window], self._excerpt_starts[entry]
+                similarity = self._similarity(shingles[start : start + self._excerpt], item_start)
+                if similarity >= self._search.similarity:
+                    yield start, item_start, similarity
 
     def _describe(self, best: dict[int, tuple[float, int]]) -> list[tuple[int | None, float, int]]:
         leaks = {(self._ids[item], similarity, -back) for item, (similarity, back) in best.items()}
@@ -179,33 +190,34 @@ class ItemIndex:
         is_light = self._light_shingles[nearest] == shingles
         return np.where(is_light, self._light_weights[nearest], np.uint8(_FULL_WEIGHT))
 
-    def _item_windows(self, bounds: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """The ascending starts of the indexed windows, by size and radius."""
-        overlap = self._search.shingle_words - 1
-        excerpt = window_for(self._search.excerpt_words - overlap)
-        is_content = np.append(0, np.cumsum(self._weights(self._shingles) == _FULL_WEIGHT))
-        windows = defaultdict(list)
+    def _item_windows(
+        self, bounds: np.ndarray, weights: np.ndarray
+    ) -> tuple[dict[int, list[int]], np.ndarray]:
+        """The ascending starts of the items' own windows by size, and those of their excerpts."""
+        overlap, excerpt = self._search.shingle_words - 1, self._excerpt
+        is_content = np.append(0, np.cumsum(weights == _FULL_WEIGHT))
+        windows, excerpts = defaultdict(list), []
         for start, end in pairwise(bounds.tolist()):
             if end > start and end - start + overlap >= self._search.min_words:
                 size = window_for(end - start)
-                windows[size, self._search.radius] += range(start, end - size + 1)
+                for own_size in {size, end - start}:
+                    windows[own_size] += range(start, end - own_size + 1)
                 if size > excerpt:
                     firsts = np.arange(start, end - excerpt + 1)
                     is_own = 2 * (is_content[firsts + excerpt] - is_content[firsts]) > excerpt
-                    windows[excerpt, self._search.excerpt_radius] += firsts[is_own].tolist()
-        return {shape: np.array(starts) for shape, starts in windows.items() if starts}
+                    excerpts += firsts[is_own].tolist()
+        return windows, np.array(excerpts, np.int64)
 
     def _fingerprints(
-        self, shingles: np.ndarray, windows: dict[int, np.ndarray]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Size, starts and fingerprints of the given windows, one stretch of text at a time."""
-        longest = max(windows, default=0)
+        self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts and fingerprints of the given excerpt windows, one stretch of text at a time."""
+        size = self._excerpt
         for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            stretch = shingles[first : first + _SHINGLES_AT_ONCE + longest]
-            hasher = WindowHasher(stretch, self._weights(stretch), longest * _FULL_WEIGHT)
-            for size, starts in windows.items():
-                own = starts[slice(*starts.searchsorted([first, first + _SHINGLES_AT_ONCE]))]
-                yield size, own, hasher.fingerprints(own - first, size)
+            stretch = slice(first, first + _SHINGLES_AT_ONCE + size)
+            hasher = WindowHasher(shingles[stretch], weights[stretch], size * _FULL_WEIGHT)
+            own = starts[slice(*starts.searchsorted([first, first + _SHINGLES_AT_ONCE]))]
+            yield own, hasher.fingerprints(own - first, size)
 
     def _similarity(self, window: np.ndarray, item_start: int) -> float:
         """The weight of the shingles in both windows over that of the shingles in either."""
