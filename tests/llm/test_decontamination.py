@@ -116,6 +116,22 @@ def test_odd_rows_in_one_block_or_several(spark, block_bytes):
     assert records(drop_contaminated(documents, benchmark, search)) == clean
 
 
+def test_a_templated_benchmark_gives_the_same_leaks_in_one_block_and_in_many(spark):
+    template, ending = prose(999, 20), prose(998, 3)
+    items = [f"{template} {prose(n, 25)} {ending * (n < 4)}" for n in range(20)]
+    # The last text has shingles that are light only because of items in other blocks.
+    foreign = " ".join([*items[9].split()[:30], ending, *items[9].split()[33:]])
+    texts = [f"{template} {prose(500, 40)}", items[3], edited(items[7], 1, 3), foreign]
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
+    documents = frame(spark, list(enumerate(texts)))
+    one, many = (
+        find_leaks(documents, benchmark, Search(block_bytes=size)).orderBy("doc_id").collect()
+        for size in (1 << 20, 800)
+    )
+    assert [[leak.item_id for leak in row.leaks] for row in one] == [[], [3], [7], [9]]
+    assert many == one
+
+
 def test_empty_tables(spark):
     documents, benchmark = frame(spark, [(1, "text")]), frame(spark, [(1, prose(1, 9))], ITEMS)
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 1

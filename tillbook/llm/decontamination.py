@@ -36,6 +36,7 @@ from tillbook.support.joins import attach, stack
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()})
 _FULL_WEIGHT = 4
+_LIGHTER_FROM = 4
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -68,15 +69,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = _DEF
     ``benchmark`` has item_id and text. Null and empty texts neither leak nor have leaks, and an
     empty benchmark gives none. All rows and other columns of ``documents`` stay as they are, except
     that a column named ``leaks`` is replaced. Each block of the benchmark takes one scan; only if
-    there are several are their findings joined to the documents.
+    there are several are their findings joined to the documents. Shingles are counted over the
+    whole benchmark, so the blocks change no result.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / search.block_bytes)
+    shared = _count_shared(items, search)
 
     def scan(rows: DataFrame, block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
-        prepare = partial(_finder, own["item_id"].to_pylist(), own["text"].to_pylist(), search)
+        ids, texts = own["item_id"].to_pylist(), own["text"].to_pylist()
+        prepare = partial(_finder, ids, texts, search, shared)
         return with_computed(rows, whole_text(), f"leaks {_LEAKS}", prepare)
 
     if n_blocks == 1:
@@ -113,26 +117,52 @@ def window_for(n_shingles: int) -> int:
     return size
 
 
-class ItemIndex:
-    """One block of benchmark items, indexed by window size."""
+class SharedShingles:
+    """How many items of the whole benchmark have each shingle, where that lowers its weight.
 
-    def __init__(self, ids: Sequence[int | None], texts: Sequence[str], search: Search) -> None:
-        self._ids, self._search = ids, search
-        self._shingles, bounds = self._shingle(pa.array(texts, pa.string()))
-        n_items = Counter(
-            shingle for a, b in pairwise(bounds) for shingle in set(self._shingles[a:b].tolist())
-        )
+    Every block needs them all, since a text's shingles weigh the same whichever items they meet.
+    """
+
+    def __init__(self, hashes: np.ndarray, n_items: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
         # One less for each doubling of the items that have the shingle, from four items on.
-        self._lighter = {
-            shingle: max(1, _FULL_WEIGHT + 2 - count.bit_length())
-            for shingle, count in sorted(n_items.items())
-            if count >= 4
-        }
-        self._light_shingles = np.array([*self._lighter, 2**64 - 1], np.uint64)
-        self._light_weights = np.array([*self._lighter.values(), _FULL_WEIGHT], np.uint8)
+        _, doublings = np.frexp(np.append(n_items[order], 0) // _LIGHTER_FROM)
+        self._weights = np.maximum(_FULL_WEIGHT - doublings, 1).astype(np.uint8)
+
+    @classmethod
+    def among(cls, texts: pa.Array, search: Search) -> SharedShingles:
+        """The counts of a benchmark that is at hand as a whole."""
+        listed = _countable(search, texts)["hashes"].flatten().to_numpy()
+        hashes, n_items = np.unique(listed.view(np.uint64), return_counts=True)
+        is_shared = n_items >= _LIGHTER_FROM
+        return cls(hashes[is_shared], n_items[is_shared])
+
+    def weights(self, shingles: np.ndarray) -> np.ndarray:
+        return self._weights[self._entries(shingles)]
+
+    def _entries(self, hashes: np.ndarray) -> np.ndarray:
+        nearest = self._hashes.searchsorted(hashes)
+        return np.where(self._hashes[nearest] == hashes, nearest, -1)
+
+
+class ItemIndex:
+    """One block of benchmark items, indexed by window size; without ``shared``, the only block."""
+
+    def __init__(
+        self,
+        ids: Sequence[int | None],
+        texts: Sequence[str],
+        search: Search,
+        shared: SharedShingles | None = None,
+    ) -> None:
+        items = pa.array(texts, pa.string())
+        self._ids, self._search = ids, search
+        self._shared = shared or SharedShingles.among(items, search)
+        self._shingles, bounds = _shingle(items, search)
         self._item_at = np.repeat(np.arange(len(texts)), np.diff(bounds))
 
-        weights = self._weights(self._shingles)
+        weights = self._shared.weights(self._shingles)
         self._excerpt = window_for(search.excerpt_words - search.shingle_words + 1)
         windows, self._excerpt_starts = self._item_windows(bounds, weights)
         self._sieve = Sieve(self._shingles, search.similarity)
@@ -145,7 +175,7 @@ class ItemIndex:
         self._excerpts = HammingIndex(prints, search.excerpt_radius)
 
     def find(self, texts: pa.Array) -> Columns:
-        shingles, bounds = self._shingle(texts)
+        shingles, bounds = _shingle(texts, self._search)
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
         for start, item_start, similarity in self._matches(shingles, bounds):
             row, item = bounds.searchsorted(start, "right") - 1, self._item_at[item_start]
@@ -157,7 +187,7 @@ class ItemIndex:
         self, shingles: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
         """The start of each window that is like an item's, the latter's, and their similarity."""
-        weights = self._weights(shingles)
+        weights = self._shared.weights(shingles)
         for size, starts in self._sieve.windows(shingles, weights, bounds, self._indexes):
             yield from self._indexes[size].search(shingles, weights, starts)
         if not len(self._excerpt_starts):
@@ -176,20 +206,6 @@ class ItemIndex:
         leaks = {(self._ids[item], similarity, -back) for item, (similarity, back) in best.items()}
         return sorted(leaks, key=lambda leak: (leak[0] is not None, leak))
 
-    def _shingle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = bytes_of(pc.utf8_lower(texts))
-        in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
-        # The blanks and punctuation of U+0080 to U+00BF and of U+2000 to U+203F part words too.
-        latin = np.flatnonzero(data == 0xC2)
-        general = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
-        in_word[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-        return shingle_hashes(*word_hashes(data, offsets, in_word), self._search.shingle_words)
-
-    def _weights(self, shingles: np.ndarray) -> np.ndarray:
-        nearest = self._light_shingles.searchsorted(shingles)
-        is_light = self._light_shingles[nearest] == shingles
-        return np.where(is_light, self._light_weights[nearest], np.uint8(_FULL_WEIGHT))
-
     def _item_windows(
         self, bounds: np.ndarray, weights: np.ndarray
     ) -> tuple[dict[int, list[int]], np.ndarray]:
@@ -226,13 +242,43 @@ class ItemIndex:
         if dict(found) == dict(wanted):
             return 1.0
         common, either = (
-            sum(count * self._lighter.get(shingle, _FULL_WEIGHT) for shingle, count in bag.items())
+            int(self._shared.weights(np.fromiter(bag.elements(), np.uint64)).sum())
             for bag in (found & wanted, found | wanted)
         )
         return common / either
 
 
+def _shingle(texts: pa.Array, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(pc.utf8_lower(texts))
+    in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
+    # The blanks and punctuation of U+0080 to U+00BF and of U+2000 to U+203F part words too.
+    latin = np.flatnonzero(data == 0xC2)
+    general = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
+    in_word[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
+    return shingle_hashes(*word_hashes(data, offsets, in_word), search.shingle_words)
+
+
+def _countable(search: Search, texts: pa.Array) -> Columns:
+    """Each item's distinct shingle ``hashes``."""
+    shingles, bounds = _shingle(texts, search)
+    hashes = [np.unique(shingles[a:b]).view(np.int64) for a, b in pairwise(bounds)]
+    return {"hashes": pa.array(hashes, pa.list_(pa.int64()))}
+
+
+def _count_shared(items: DataFrame, search: Search) -> SharedShingles:
+    schema = "hashes array<long>"
+    counts = (
+        with_computed(items, F.col("text"), schema, lambda: partial(_countable, search))
+        .select(F.explode("hashes").alias("hash"))
+        .groupBy("hash")
+        .count()
+        .where(F.col("count") >= _LIGHTER_FROM)
+        .toArrow()
+    )
+    return SharedShingles(counts["hash"].to_numpy().view(np.uint64), counts["count"].to_numpy())
+
+
 def _finder(
-    ids: Sequence[int | None], texts: Sequence[str], search: Search
+    ids: Sequence[int | None], texts: Sequence[str], search: Search, shared: SharedShingles
 ) -> Callable[[pa.Array], Columns]:
-    return ItemIndex(ids, texts, search).find
+    return ItemIndex(ids, texts, search, shared).find
