@@ -132,6 +132,36 @@ def test_a_templated_benchmark_gives_the_same_leaks_in_one_block_and_in_many(spa
     assert many == one
 
 
+@pytest.mark.parametrize("n_ids", [4, 40])
+def test_an_item_listed_under_many_ids_leaks_as_it_does_under_one(spark, n_ids):
+    item = prose(1, 59)
+    copies = [(item.upper() if n % 2 else item) + "!" * n for n in range(n_ids)]
+    texts = [" ".join([prose(2, 20), *item.split()[10:40], prose(3, 20)]), edited(item, 1, 3)]
+    assert leaked(copies, texts) == [list(range(n_ids))] * 2
+
+    documents = frame(spark, list(enumerate(texts)))
+    one, many = (
+        records(find_leaks(documents, benchmark).selectExpr("inline(leaks)", "doc_id"))
+        for benchmark in (frame(spark, list(enumerate(copies[:n])), ITEMS) for n in (1, n_ids))
+    )
+    assert many == [(n, *leak[1:]) for n in range(n_ids) for leak in one]
+
+
+@pytest.mark.parametrize(("n_questions", "passage_words"), [(4, 40), (15, 40), (50, 120)])
+def test_an_excerpt_of_a_passage_that_questions_share_is_found(n_questions, passage_words):
+    passage = prose(999, passage_words)
+    items = [f"{passage} {prose(seed, 19)}" for seed in range(n_questions)]
+    texts = [" ".join([prose(500, n), *passage.split()[n : n + 14]]) for n in range(20)]
+    assert leaked(items, texts) == [list(range(n_questions))] * 20
+
+
+def test_an_excerpt_is_found_although_each_of_its_shingles_is_common():
+    random, words = np.random.default_rng(0), prose(1, 12).split()
+    items = [" ".join(random.choice(words, 59)) for _ in range(100)]
+    texts = [" ".join(item.split()[20:34]) for item in items]
+    assert all(n in found for n, found in enumerate(leaked(items, texts)))
+
+
 def test_empty_tables(spark):
     documents, benchmark = frame(spark, [(1, "text")]), frame(spark, [(1, prose(1, 9))], ITEMS)
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 1

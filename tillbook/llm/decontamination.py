@@ -23,11 +23,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bytes_of, ranges, shingle_hashes, word_hashes
-from tillbook.llm.overlap import OverlapIndex, Sieve
+from tillbook.llm.overlap import OverlapIndex, Sieve, covered, window_sums
 from tillbook.llm.simhash import HammingIndex, WindowHasher
 from tillbook.llm.storage import stored
 from tillbook.llm.workers import Columns, whole_text, with_computed
@@ -48,6 +49,10 @@ class Search:
     is missed. A verbatim excerpt of ``excerpt_words`` words is always found, unless it is mostly
     template; its candidates are the fingerprints within ``excerpt_radius`` bits.
 
+    Template is a run of half an excerpt or more that at least ``template_items`` items share,
+    unless such runs carry most of the item's weight, as a passage with many short questions does.
+    Here and in the weights, items with the same words count once, whatever their ids.
+
     Items of under ``min_words`` words, such as "Yes", prove nothing and are left out. The benchmark
     is searched in blocks of about ``block_bytes``, which bounds each index.
     """
@@ -58,6 +63,20 @@ class Search:
     excerpt_radius: int = 3
     min_words: int = 5
     block_bytes: int = 256 << 10
+    template_items: int = 16
+
+    @property
+    def excerpt_window(self) -> int:
+        return window_for(self.excerpt_words - self.shingle_words + 1)
+
+    @property
+    def run_shingles(self) -> int:
+        return (self.excerpt_window + 1) // 2
+
+    @property
+    def shared_from(self) -> int:
+        """The fewest items whose sharing a shingle or a run makes a difference."""
+        return min(_LIGHTER_FROM, self.template_items)
 
 
 _DEFAULT = Search()
@@ -118,7 +137,7 @@ def window_for(n_shingles: int) -> int:
 
 
 class SharedShingles:
-    """How many items of the whole benchmark have each shingle, where that lowers its weight.
+    """How many items of the whole benchmark have each of the shingles and runs that are shared.
 
     Every block needs them all, since a text's shingles weigh the same whichever items they meet.
     """
@@ -126,21 +145,27 @@ class SharedShingles:
     def __init__(self, hashes: np.ndarray, n_items: np.ndarray) -> None:
         order = np.argsort(hashes)
         self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self._n_items = np.append(n_items[order], 0)
         # One less for each doubling of the items that have the shingle, from four items on.
-        _, doublings = np.frexp(np.append(n_items[order], 0) // _LIGHTER_FROM)
+        _, doublings = np.frexp(self._n_items // _LIGHTER_FROM)
         self._weights = np.maximum(_FULL_WEIGHT - doublings, 1).astype(np.uint8)
 
     @classmethod
     def among(cls, texts: pa.Array, search: Search) -> SharedShingles:
         """The counts of a benchmark that is at hand as a whole."""
-        listed = _countable(search, texts)["hashes"].flatten().to_numpy()
+        items = _countable(search, texts)
+        distinct = pc.index_in(items["wording"].unique(), items["wording"])
+        listed = items["hashes"].take(distinct).flatten().to_numpy()
         hashes, n_items = np.unique(listed.view(np.uint64), return_counts=True)
-        is_shared = n_items >= _LIGHTER_FROM
+        is_shared = n_items >= search.shared_from
         return cls(hashes[is_shared], n_items[is_shared])
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         return self._weights[self._entries(shingles)]
 
+    def n_items(self, hashes: np.ndarray) -> np.ndarray:
+        return self._n_items[self._entries(hashes)]
+
     def _entries(self, hashes: np.ndarray) -> np.ndarray:
         nearest = self._hashes.searchsorted(hashes)
         return np.where(self._hashes[nearest] == hashes, nearest, -1)
@@ -163,7 +188,7 @@ class ItemIndex:
         self._item_at = np.repeat(np.arange(len(texts)), np.diff(bounds))
 
         weights = self._shared.weights(self._shingles)
-        self._excerpt = window_for(search.excerpt_words - search.shingle_words + 1)
+        self._excerpt = search.excerpt_window
         windows, self._excerpt_starts = self._item_windows(bounds, weights)
         self._sieve = Sieve(self._shingles, search.similarity)
         self._indexes = {
@@ -211,7 +236,7 @@ class ItemIndex:
     ) -> tuple[dict[int, list[int]], np.ndarray]:
         """The ascending starts of the items' own windows by size, and those of their excerpts."""
         overlap, excerpt = self._search.shingle_words - 1, self._excerpt
-        is_content = np.append(0, np.cumsum(weights == _FULL_WEIGHT))
+        is_template = self._template(bounds, weights)
         windows, excerpts = defaultdict(list), []
         for start, end in pairwise(bounds.tolist()):
             if end > start and end - start + overlap >= self._search.min_words:
@@ -219,11 +244,22 @@ class ItemIndex:
                 for own_size in {size, end - start}:
                     windows[own_size] += range(start, end - own_size + 1)
                 if size > excerpt:
-                    firsts = np.arange(start, end - excerpt + 1)
-                    is_own = 2 * (is_content[firsts + excerpt] - is_content[firsts]) > excerpt
-                    excerpts += firsts[is_own].tolist()
+                    firsts = np.arange(end - start - excerpt + 1)
+                    is_own = 2 * window_sums(is_template[start:end], firsts, excerpt) < excerpt
+                    excerpts += (start + firsts[is_own]).tolist()
         return windows, np.array(excerpts, np.int64)
 
+    def _template(self, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Whether each of the items' shingles is part of a template."""
+        size = self._search.run_shingles
+        runs, run_bounds = shingle_hashes(self._shingles, bounds, size)
+        starts = ranges(bounds[:-1], np.diff(run_bounds))
+        is_whole = starts + size <= bounds[self._item_at[starts] + 1]
+        is_common = self._shared.n_items(runs) >= self._search.template_items
+        in_run = covered(starts[is_whole & is_common], size, len(weights))
+        excess = np.bincount(self._item_at, np.where(in_run, 1, -1) * weights)
+        return in_run & (excess[self._item_at] <= 0)
+
     def _fingerprints(
         self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -259,20 +295,28 @@ def _shingle(texts: pa.Array, search: Search) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _countable(search: Search, texts: pa.Array) -> Columns:
-    """Each item's distinct shingle ``hashes``."""
+    """A digest of each item's ``wording``, and the distinct ``hashes`` of its shingles and runs."""
     shingles, bounds = _shingle(texts, search)
-    hashes = [np.unique(shingles[a:b]).view(np.int64) for a, b in pairwise(bounds)]
-    return {"hashes": pa.array(hashes, pa.list_(pa.int64()))}
+    runs, run_bounds = shingle_hashes(shingles, bounds, search.run_shingles)
+    wordings, hashes = [], []
+    for (a, b), (c, d) in zip(pairwise(bounds), pairwise(run_bounds)):
+        wordings.append(xxhash.xxh3_128_digest(shingles[a:b].tobytes()))
+        hashes.append(np.union1d(shingles[a:b], runs[c:d]).view(np.int64))
+    return {
+        "wording": pa.array(wordings, pa.binary()),
+        "hashes": pa.array(hashes, pa.list_(pa.int64())),
+    }
 
 
 def _count_shared(items: DataFrame, search: Search) -> SharedShingles:
-    schema = "hashes array<long>"
+    schema = "wording binary, hashes array<long>"
     counts = (
         with_computed(items, F.col("text"), schema, lambda: partial(_countable, search))
+        .dropDuplicates(["wording"])
         .select(F.explode("hashes").alias("hash"))
         .groupBy("hash")
         .count()
-        .where(F.col("count") >= _LIGHTER_FROM)
+        .where(F.col("count") >= search.shared_from)
         .toArrow()
     )
     return SharedShingles(counts["hash"].to_numpy().view(np.uint64), counts["count"].to_numpy())
