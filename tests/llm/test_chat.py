@@ -54,6 +54,24 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, segment_turns):
     assert records(digests.drop("formatted_chars")) == expected
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_turns_of_one_role_merge_across_segments(spark, conv_id):
+    # These turns are made up for the test.
+    said = [(None, "user", "a"), (255, "user", "b"), (256, "user", "c"), (257, "assistant", "d")]
+    said += [(1000, "assistant", "e"), (5000, "assistant", "f"), (9000, "user", "g")]
+    rows = [*((conv_id, *turn, "") for turn in said), (2, 9999, "user", "apart", "")]
+    result = chat.format_conversations(frame(spark, rows, TURNS))
+    *segments, other = result.orderBy("conv_id", "segment").collect()
+    assert "".join(row.formatted for row in segments) == (
+        "<turn>user<says>a<more>b<more>c</turn>\n"
+        "<turn>assistant<says>d<more>e<more>f</turn>\n"
+        "<turn>user<says>g</turn>\n"
+    )
+    trained = [row.formatted[at : at + n] for row in segments for at, n in row.loss_spans]
+    assert trained == ["d", "e", "f"]
+    assert other.formatted == "<turn>user<says>apart</turn>\n"
+
+
 def test_an_endless_conversation_is_cut_into_segments_and_no_turns_give_none(spark):
     turns = frame(spark, [(1, n, "user", "again", "") for n in range(1000)], TURNS)
     assert records(chat.format_conversations(turns), "segment") == [(0,), (1,), (2,), (3,)]

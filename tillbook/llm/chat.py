@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, SAYS, MORE, CLOSE = "<turn>", "<says>", "<more>", "</turn>"
@@ -29,8 +29,9 @@ def format_conversations(
     """Format rows of (conv_id, turn, role, text) as conv_id, segment, formatted and loss_spans.
 
     A segment covers ``segment_turns`` turn numbers, so that an endless conversation spreads over
-    many tasks; its segments in order make up the whole. ``loss_spans`` holds the start (from 0)
-    and length, in code points of ``formatted``, of each text of the ``trained_roles``.
+    many tasks; its segments in order make up the whole, and a message may run on from one into the
+    next. ``loss_spans`` holds the start (from 0) and length, in code points of ``formatted``, of
+    each text of the ``trained_roles``.
 
     Rows go by turn, then role, then text; a null turn comes first, in a null segment. A null role
     or text is empty, rows without conv_id are one conversation, repeated rows are repeated turns,
@@ -38,22 +39,25 @@ def format_conversations(
     """
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
+    placed = turns.select(
+        F.struct("conv_id", segment).alias("place"), F.struct("turn", role, text).alias("turn")
+    )
     collected = (
-        turns.select("conv_id", segment, F.struct("turn", role, text).alias("turn"))
-        .groupBy("conv_id", "segment")
+        placed.groupBy("place")
         .agg(_merge_adjacent(F.sort_array(F.collect_list("turn"))).alias("messages"))
+        .join(_open_borders(placed), "place", "left")
+        .select("place", _with_marks(F.col("messages")).alias("messages"))
     )
     messages = F.col("messages")
     return collected.select(
-        "conv_id",
-        "segment",
+        "place.*",
         F.array_join(F.transform(messages, _render), "").alias("formatted"),
         _loss_spans(messages, trained_roles).alias("loss_spans"),
     )
 
 
 def read_turns(formatted: Column) -> Column:
-    """The (role, text) of each original turn in a formatted text."""
+    """The (role, text) of each original turn in a whole conversation's formatted text."""
 
     def turns_of(message: Column) -> Column:
         role = unescape(F.substring_index(message, SAYS, 1)).alias("role")
@@ -98,23 +102,51 @@ def _merge_adjacent(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
+def _open_borders(placed: DataFrame) -> DataFrame:
+    """The segments whose first message ``continues`` another, or whose last ``is_continued``."""
+    speaker = F.struct("turn.turn", "turn.role")
+    in_order = Window.partitionBy("place.conv_id").orderBy("place.segment")
+    return (
+        placed.groupBy("place")
+        .agg(F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last"))
+        .select(
+            "place",
+            (F.lag("last").over(in_order) == F.col("first")).alias("continues"),
+            (F.lead("first").over(in_order) == F.col("last")).alias("is_continued"),
+        )
+        .where("continues OR is_continued")
+    )
+
+
+def _with_marks(messages: Column) -> Column:
+    """Give each message of a segment the ``head`` and ``tail`` that stand around its texts."""
+
+    def mark(message: Column, at: Column) -> Column:
+        opening = F.concat(F.lit(OPEN), message["role"], F.lit(SAYS))
+        head = F.when((at == 0) & F.col("continues"), MORE).otherwise(opening)
+        stays_open = (at == F.size(messages) - 1) & F.col("is_continued")
+        tail = F.when(stays_open, "").otherwise(CLOSE + "\n")
+        return message.withField("head", head).withField("tail", tail)
+
+    return F.transform(messages, mark)
+
+
 def _render(message: Column) -> Column:
-    said = F.array_join(message["texts"], MORE)
-    return F.concat(F.lit(OPEN), message["role"], F.lit(SAYS), said, F.lit(CLOSE + "\n"))
+    return F.concat(message["head"], F.array_join(message["texts"], MORE), message["tail"])
 
 
 def _loss_spans(messages: Column, trained_roles: Sequence[str]) -> Column:
     """Walk over the texts with the lengths of the marks before and after each."""
 
     def layout(message: Column) -> Column:
-        head = len(OPEN) + F.length(message["role"]) + len(SAYS)
+        head, tail = F.length(message["head"]), F.length(message["tail"])
         last = F.size(message["texts"]) - 1
         return F.transform(
             message["texts"],
             lambda text, at: F.struct(
                 F.when(at == 0, head).otherwise(len(MORE)).alias("before"),
                 F.length(text).alias("length"),
-                F.when(at == last, len(CLOSE) + 1).otherwise(0).alias("after"),
+                F.when(at == last, tail).otherwise(0).alias("after"),
                 unescape(message["role"]).isin(*trained_roles).alias("trained"),
             ),
         )

@@ -148,7 +148,7 @@ def chat_digests(turns: DataFrame, segment_turns: int = 256) -> DataFrame:
     formatted = F.col("formatted")
     read_back = F.struct(
         "segment",
-        chat.read_turns(formatted).alias("turns"),
+        "formatted",
         chat.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
     )
     whole = (
@@ -158,8 +158,9 @@ def chat_digests(turns: DataFrame, segment_turns: int = 256) -> DataFrame:
             F.sort_array(F.collect_list(read_back)).alias("segments"),
             F.sum(F.length(formatted)).alias("formatted_chars"),
         )
+        .withColumn("turns", chat.read_turns(F.array_join("segments.formatted", "")))
     )
-    read_turns, loss = F.flatten("segments.turns"), F.array_join("segments.loss", "")
+    read_turns, loss = F.col("turns"), F.array_join("segments.loss", "")
     lines = F.transform(read_turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return whole.select(
         "conv_id",
