@@ -44,6 +44,10 @@ class Recording:
     def shuffles(self) -> int:
         return sum(node["nodeName"] == "Exchange" for node in self.nodes())
 
+    def shuffled_bytes(self) -> int:
+        written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks())
+        return sum(metrics["Shuffle Bytes Written"] for metrics in written)
+
     def shuffled_rows(self, n_partitions: int) -> list[list[int]]:
         """For each join, sort or aggregation, the rows that each of its tasks read from shuffles.
 

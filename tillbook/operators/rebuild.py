@@ -19,9 +19,10 @@ from tillbook.functions import line_rules
 from tillbook.operators.item_fact import item_fact, item_sales
 from tillbook.operators.order_fact import row_facts
 from tillbook.operators.reconciliation import reconcile
-from tillbook.support.joins import keep_matching, stack
+from tillbook.support.joins import distinct_matches, drop_matching, keep_matching, stack
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize
+from tillbook.support.skew import key_hash
 
 
 def line_keys(lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -32,10 +33,15 @@ def line_keys(lines: DataFrame, *columns: Column | str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Reach:
-    """The ids of the orders that a change has ``affected``, and of those ``needed`` to rebuild."""
+    """The ids of the orders that a change has ``affected``, and of others ``contributing``."""
 
     affected: DataFrame
-    needed: DataFrame
+    contributing: DataFrame
+
+    @property
+    def needed(self) -> DataFrame:
+        """The orders whose rows it takes to rebuild the affected ones."""
+        return stack(self.affected, self.contributing)
 
     @classmethod
     def of(cls, changed: DataFrame, keys: DataFrame) -> Reach:
@@ -48,8 +54,8 @@ class Reach:
         bundles = _links(keys, "bundle_id")
         contributors = _links(keys, "bundle_id", "parent_order_detail_id")
         changed = materialize(changed.select("order_id").distinct(), "changed-orders")
-        affected = _with_linked(changed, leaving_by=contributors, arriving_by=bundles)
-        return cls(affected, _with_linked(affected, leaving_by=bundles, arriving_by=contributors))
+        affected = stack(changed, _linked_to(changed, leaving_by=contributors, arriving_by=bundles))
+        return cls(affected, _linked_to(affected, leaving_by=bundles, arriving_by=contributors))
 
 
 @dataclass(frozen=True)
@@ -82,14 +88,19 @@ class Rebuild:
         return reconcile(self._only_affected(items), self._only_affected(row_facts(self.orders)))
 
     def _only_affected(self, fact: DataFrame) -> DataFrame:
-        return keep_matching(fact, self.reach.affected.toDF("refId"))
+        # Few bundles span orders, so the orders to leave out are far fewer than those to keep.
+        return drop_matching(fact.where("refId IS NOT NULL"), self.reach.contributing.toDF("refId"))
 
 
 def _links(lines: DataFrame, *bundle_ids: str) -> DataFrame:
-    return lines.select("order_id", F.explode(F.array(*bundle_ids)).alias("bundle_id")).dropna()
+    named = lines.select("order_id", F.explode(F.array(*bundle_ids)).alias("bundle_id")).dropna()
+    return named.select("order_id", key_hash("bundle_id").alias("link"))
 
 
-def _with_linked(order_ids: DataFrame, leaving_by: DataFrame, arriving_by: DataFrame) -> DataFrame:
-    links = keep_matching(leaving_by, order_ids).select("bundle_id").distinct()
-    linked = keep_matching(arriving_by, materialize(links, "bundle-links")).select("order_id")
-    return materialize(stack(order_ids, linked).distinct(), "linked-orders")
+def _linked_to(order_ids: DataFrame, leaving_by: DataFrame, arriving_by: DataFrame) -> DataFrame:
+    """The other orders that links lead to. Ids travel as hashes; a clash only rebuilds more."""
+    order = key_hash("order_id").alias("order_hash")
+    leaving = keep_matching(leaving_by.select(order, "link").distinct(), order_ids.select(order))
+    links = materialize(leaving.select("link").distinct(), "bundle-links")
+    linked = distinct_matches(arriving_by, links).select("order_id").distinct()
+    return materialize(drop_matching(linked, order_ids), "linked-orders")

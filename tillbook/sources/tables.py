@@ -14,19 +14,28 @@ always one plain scan. Stored files are never altered or deleted. A table has on
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.support.files import Folder
-from tillbook.support.joins import drop_matching, keep_matching
+from tillbook.support.joins import distinct_matches, drop_few, sift
+from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize, scratch_scope
 from tillbook.support.skew import hot_keys
 
+# Most stored bytes are ids in hexadecimal, which Spark's default codec doesn't shrink.
+_CODEC = "zstd"
+
+_FILE = "_metadata.file_path AS file"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,12 +43,14 @@ class Layout:
 
     ``key`` names the columns by which rows are replaced; several rows may share a key. The rows of
     one ``cluster_by`` value share their files, so filters on it skip the other files, and there is
-    a folder per ``partition_by`` value.
+    a folder per ``partition_by`` value. Clustering takes a shuffle. ``sort_by`` takes none: new
+    rows are sorted within their files, so filters skip pages, and only compaction clusters them.
     """
 
     key: tuple[str, ...] = ()
     cluster_by: str | None = None
     partition_by: str | None = None
+    sort_by: str | None = None
 
 
 _AS_GIVEN = Layout()
@@ -115,28 +126,35 @@ class Table:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Remove all stored rows with one of ``keys``, and add ``rows``."""
-        key = self.layout.key
-        keys = keys.toDF(*key)
-        self._replace(
-            lambda stored: keep_matching(stored, keys, nulls_match=True),
-            lambda stored: drop_matching(stored, keys, nulls_match=True, hot=hot_keys(stored, key)),
-            rows,
-            label,
-        )
+        key, base = self.layout.key, self._latest_for(rows)
+        if not base.version:
+            self._commit(base, rows, label)
+            return
+
+        keys, located = keys.toDF(*key), self._scan(base, _FILE).select(*key, "file")
+        hot = hot_keys(sift(located, keys), key)
+
+        def surviving(stored: DataFrame, stale: DataFrame) -> DataFrame:
+            return drop_few(stored, stale.select(*key), nulls_match=True, hot=hot)
+
+        found = distinct_matches(located, keys, nulls_match=True)
+        with scratch_scope():
+            self._replace(base, materialize(found, "stale-keys"), surviving, rows, label)
 
     def replace_where(self, condition: str, rows: DataFrame, label: str | None = None) -> None:
         """Replace the stored rows that meet a SQL condition by those of ``rows`` that meet it."""
-        self._replace(
-            lambda stored: stored.where(condition),
-            lambda stored: stored.where(f"({condition}) IS NOT TRUE"),
-            rows.where(condition),
-            label,
-        )
+        base, rows = self._latest_for(rows), rows.where(condition)
+        if not base.version:
+            self._commit(base, rows, label)
+            return
+        stale, fails = self._scan(base, _FILE).where(condition), f"({condition}) IS NOT TRUE"
+        self._replace(base, stale, lambda stored, _: stored.where(fails), rows, label)
 
     def compact(self) -> None:
         """Rewrite the table as one folder of well-sized files, for any Parquet reader."""
         base = self.latest()
-        self._commit(replace(base, paths=()), self._scan(base).hint("rebalance"), base.label)
+        rows = self._scan(base).hint("rebalance", *filter(None, [self.layout.sort_by]))
+        self._commit(replace(base, paths=()), rows, base.label)
 
     def paths(self) -> list[str]:
         """The folders and files with the current rows: one folder after a publish or compaction."""
@@ -150,28 +168,43 @@ class Table:
 
     def _replace(
         self,
-        stale: Callable[[DataFrame], DataFrame],
-        surviving: Callable[[DataFrame], DataFrame],
+        base: Commit,
+        stale: DataFrame,
+        surviving: Callable[[DataFrame, DataFrame], DataFrame],
         rows: DataFrame,
         label: str | None,
     ) -> None:
-        """Swap the files with ``stale`` rows for their ``surviving`` rows and the new ones.
-
-        Finding them reads only the columns that ``stale`` tests, and returns only file names.
-        """
-        base = self._latest_for(rows)
-        touched = set()
-        if base.version:
-            located = self._scan(base, "_metadata.file_path AS file")
-            files = stale(located).select("file").distinct()
-            touched = {_relative(row.file) for row in files.collect()}
-        if touched:
-            split = {file.partition("/")[0] for file in touched}.intersection(base.paths)
-            siblings = self._scan(replace(base, paths=sorted(split))).inputFiles() if split else ()
-            kept = {*base.paths, *map(_relative, siblings)} - split - touched
-            rewritten = surviving(self._scan(replace(base, paths=sorted(touched))))
-            base, rows = replace(base, paths=sorted(kept)), rewritten.union(rows)
-        self._commit(base, rows, label)
+        """Swap each ``file`` that ``stale`` names for its ``surviving`` rows, and add new ones."""
+
+        def left_in(files: Sequence[str], folder: str = "") -> DataFrame:
+            stored = self._scan(replace(base, paths=sorted(map(_relative, files))))
+            return surviving(stored, stale.where(F.col("file").contains(folder)))
+
+        files = [row.file for row in stale.select("file").distinct().collect()]
+        touched = set(map(_relative, files))
+        split = {file.partition("/")[0] for file in touched}.intersection(base.paths)
+        siblings = self._scan(replace(base, paths=sorted(split))).inputFiles() if split else ()
+        kept = sorted({*base.paths, *map(_relative, siblings)} - split - touched)
+        if files and self.layout.partition_by and not self.layout.cluster_by:
+            kept.append(self._copy_by_folder(files, left_in))
+        elif files:
+            rows = left_in(files).union(rows)
+        self._commit(replace(base, paths=kept), rows, label)
+
+    def _copy_by_folder(
+        self, files: Sequence[str], rows_of: Callable[[Sequence[str], str], DataFrame]
+    ) -> str:
+        """Write each partition's rows on their own, which spares them a sort that would spill."""
+        name, folders = _write_name(), defaultdict(list)
+        for file in files:
+            folders[file.split("/")[-2]].append(file)
+
+        def copy(folder: str) -> None:
+            rows = rows_of(folders[folder], folder).drop(self.layout.partition_by)
+            rows.write.parquet(f"{self._data}/{name}/{unquote(folder)}", compression=_CODEC)
+
+        run_together(self.spark, *(partial(copy, folder) for folder in folders))
+        return name
 
     def _scan(self, commit: Commit, *extra: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(commit.schema))
@@ -181,11 +214,13 @@ class Table:
 
     def _commit(self, base: Commit, rows: DataFrame, label: str | None) -> None:
         """Write ``rows``, and make them and the paths of ``base`` the next version."""
-        name = f"write=w{uuid4().hex}"
+        name, folder_by = _write_name(), self.layout.partition_by
         if self.layout.cluster_by:
             # Rebalancing puts quiet days together and spreads a busy day over many tasks.
             rows = rows.hint("rebalance", self.layout.cluster_by)
-        rows.write.parquet(f"{self._data}/{name}", partitionBy=self.layout.partition_by)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [folder_by, self.layout.sort_by]))
+        rows.write.parquet(f"{self._data}/{name}", partitionBy=folder_by, compression=_CODEC)
         commit = replace(base, version=base.version + 1, paths=[*base.paths, name], label=label)
         self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
 
@@ -203,6 +238,10 @@ class Table:
         return self._commits.has(_commit_name(version))
 
 
+def _write_name() -> str:
+    return f"write=w{uuid4().hex}"
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -12,9 +12,10 @@ from tillbook.support.parallel import run_together
 from tillbook.support.scratch import new_folder
 
 # Orders are corrected by the day and items are reported by the month. The report is so narrow that
-# a folder per day would only make small files.
+# a folder per day would only make small files. Items are too wide and too many to be shuffled once
+# more for their days; that is left to compaction.
 _ORDER_FACT = Layout(("refId",), cluster_by="localDate", partition_by="localDate")
-_ITEM_FACT = Layout(("refId",), cluster_by="localDate", partition_by="localMonth")
+_ITEM_FACT = Layout(("refId",), partition_by="localMonth", sort_by="localDate")
 _REPORT = Layout(("RefId",), cluster_by="LocalDate")
 _HELD_ROWS = Layout(partition_by="batch_id")
 

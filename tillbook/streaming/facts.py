@@ -15,7 +15,7 @@ from tillbook.operators.updates import newer_than
 from tillbook.sources import schemas
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.sinks import for_each_batch
-from tillbook.support.joins import keep_matching, stack
+from tillbook.support.joins import distinct_matches, keep_few, stack
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize
 from tillbook.support.skew import hot_keys
@@ -94,8 +94,8 @@ def _rebuild_on_arrival(
         rows = held.read()
         arrived = rows.where(F.col("batch_id") == batch_id)
         if keys.latest().label != label:
-            keys.append(line_keys(arrived, "batch_id").distinct(), label)
-        rebuild = _around(arrived, keys.read(), rows) if batch_id else _all_of(arrived)
+            keys.append(line_keys(arrived, "batch_id"), label)
+        rebuild = _around(batch_id, keys.read(), rows) if batch_id else _all_of(arrived)
         table.replace_keys(rebuild.reach.affected, build(rebuild), label)
 
     arrivals = stack(
@@ -114,12 +114,20 @@ def _orders(held: DataFrame) -> DataFrame:
 
 def _all_of(first_batch: DataFrame) -> Rebuild:
     ids = first_batch.select("order_id").distinct()
-    return Rebuild(Reach(ids, ids), _lines(first_batch), _orders(first_batch))
+    return Rebuild(Reach(ids, ids.limit(0)), _lines(first_batch), _orders(first_batch))
 
 
-def _around(arrived: DataFrame, keys: DataFrame, held: DataFrame) -> Rebuild:
+def _around(batch_id: int, keys: DataFrame, held: DataFrame) -> Rebuild:
+    """A batch's own rows, read where they lie, and the earlier rows that go with them."""
+    is_new = F.col("batch_id") == batch_id
+    arrived = held.where(is_new & F.col("order_id").isNotNull())
     reach = Reach.of(arrived, keys)
-    named = keep_matching(keys, reach.needed).select("batch_id").distinct().collect()
-    nearby = held.where(F.col("batch_id").isin([row.batch_id for row in named]))
-    needed = keep_matching(nearby, reach.needed, hot=hot_keys(nearby, "order_id"))
-    return Rebuild.stored(reach, lambda: _lines(needed), lambda: _orders(needed))
+    known = distinct_matches(keys.where(~is_new).select("order_id", "batch_id"), reach.needed)
+    known = materialize(known, "known-orders")
+    named = [row.batch_id for row in known.select("batch_id").distinct().collect()]
+    # Neither items nor anomalies depend on an order's embedded line list, its bulkiest column.
+    nearby = held.where(F.col("batch_id").isin(named)).drop("order_details")
+    ids = known.select("order_id").distinct()
+    earlier = materialize(keep_few(nearby, ids, hot=hot_keys(nearby, "order_id")), "earlier-rows")
+    needed = stack(arrived, earlier)
+    return Rebuild(reach, _lines(needed), _orders(needed))

@@ -7,6 +7,9 @@ shares its partitioning with the steps around it on the same key.
 A join that isn't told about hot keys leaves them to adaptive execution, which is enough for rows
 that all differ. That splits a partition only if nothing else relies on the join's partitioning, so
 such a join also compares a seeded hash of the key, and gets a partitioning of its own.
+
+A join that concerns only a small part of a table ``sift``s it first, so that the rest isn't
+shuffled when the keys outgrow a broadcast.
 """
 
 from __future__ import annotations
@@ -15,11 +18,15 @@ import zlib
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.support.skew import Shares, deal, repeat
 
+# A sieve has at most this many words of 64 bits, whatever the number of keys. It lets about 1% of
+# other rows through at 2 million keys, and a fifth at 10 million.
+SIEVE_WORDS = 1 << 19
+
 
 def attach(
     rows: DataFrame,
@@ -49,6 +56,32 @@ def drop_matching(
     return _join(rows, keys, keys.columns, "left_anti", hot, nulls_match=nulls_match)
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal one of ``keys``, nulls included, and a few others; none is shuffled.
+
+    Rows with the same key stay or go together. An exact step has to follow.
+    """
+    return _sieve_join(rows, keys, "left_semi")
+
+
+def keep_few(rows: DataFrame, keys: DataFrame, hot: Shares | None = None) -> DataFrame:
+    """``keep_matching`` that shuffles little more than the rows it keeps."""
+    return keep_matching(sift(rows, keys), keys, hot=hot)
+
+
+def drop_few(
+    rows: DataFrame, keys: DataFrame, nulls_match: bool = False, hot: Shares | None = None
+) -> DataFrame:
+    """``drop_matching`` that scans twice, and shuffles little more than the rows it drops."""
+    cleared = drop_matching(sift(rows, keys), keys, nulls_match, hot)
+    return _sieve_join(rows, keys, "left_anti").union(cleared)
+
+
+def distinct_matches(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
+    """One of each row that equals one of ``keys``. Copies are combined before they are joined."""
+    return keep_matching(sift(rows, keys).distinct(), keys, nulls_match)
+
+
 def look_up(few: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
     """``attach`` for a small stored left side and a large right side.
 
@@ -63,6 +96,22 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def _sieve_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Each key sets three bits in one word, and a row matches if all its key's bits are set."""
+    fields = rows.select(*keys.columns).schema
+    typed = keys.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
+    word, bits = _word_and_bits(*keys.columns)
+    sieve = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
+    return rows.join(F.broadcast(sieve), is_set, how)
+
+
+def _word_and_bits(*keys: str) -> tuple[Column, Column]:
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (40, 46, 52))
+    return F.expr(f"{hashed} & {SIEVE_WORDS - 1}"), F.expr(" | ".join(bits))
+
+
 def _join(
     rows: DataFrame,
     other: DataFrame,
