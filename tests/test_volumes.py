@@ -72,3 +72,15 @@ def test_a_batch_shuffles_new_orders_once_and_no_stored_ones(spark, warehouse, t
     with shuffling(times=1):
         fact = arrive([f"new {name}" for name in IDS], product("late", "0"))
     assert_matches_sql(fact, "stream_item_fact", write_tables(tmp_path))
+
+
+def test_a_single_file_is_cut_into_batches_without_a_shuffle(spark, warehouse, tmp_path, shuffling):
+    lines = [product(name, name, 60, product_generic_name=bulky(name)) for name in IDS]
+    tables = {"pos_orders": list(map(order, IDS)), "pos_order_details": lines}
+    folders = write_tables(tmp_path / "folders", **tables)
+    for name in (*tables, "product_master"):
+        pq.write_table(pq.read_table(f"{folders}/{name}.parquet"), tmp_path / f"{name}.parquet")
+    with shuffling(times=0):
+        anomalies = QUERIES["stream_reconciliation"](spark, str(tmp_path), warehouse.folder)
+    assert warehouse.table("live_anomalies").latest().version == 3
+    assert_matches_sql(anomalies, "stream_reconciliation", folders)

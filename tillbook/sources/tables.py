@@ -45,12 +45,14 @@ class Layout:
     one ``cluster_by`` value share their files, so filters on it skip the other files, and there is
     a folder per ``partition_by`` value. Clustering takes a shuffle. ``sort_by`` takes none: new
     rows are sorted within their files, so filters skip pages, and only compaction clusters them.
+    A task starts a new file after ``rows_per_file`` rows, if that is set.
     """
 
     key: tuple[str, ...] = ()
     cluster_by: str | None = None
     partition_by: str | None = None
     sort_by: str | None = None
+    rows_per_file: int | None = None
 
 
 _AS_GIVEN = Layout()
@@ -220,7 +222,10 @@ class Table:
             rows = rows.hint("rebalance", self.layout.cluster_by)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [folder_by, self.layout.sort_by]))
-        rows.write.parquet(f"{self._data}/{name}", partitionBy=folder_by, compression=_CODEC)
+        writer = rows.write
+        if self.layout.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.layout.rows_per_file)
+        writer.parquet(f"{self._data}/{name}", partitionBy=folder_by, compression=_CODEC)
         commit = replace(base, version=base.version + 1, paths=[*base.paths, name], label=label)
         self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
 

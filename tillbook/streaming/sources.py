@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.sources import schemas
 from tillbook.sources.raw import SCHEMAS, RawTables
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import Layout, Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.support.files import Folder, data_files
 from tillbook.support.parallel import run_together
@@ -58,14 +58,14 @@ def _folder_of(raw: RawTables, warehouse: Warehouse, table: str) -> str:
     pieces = Table(raw.spark, f"{warehouse.folder}/stream_sources/{table}")
     source = raw.fingerprint(table)
     if not pieces.exists():
-        pieces.publish(_in_pieces(raw.read(table)), source)
+        rows = raw.read(table)
+        Table(raw.spark, pieces.path, _in_pieces(rows.count())).publish(rows, source)
     elif pieces.latest().source != source:
         raise ValueError(f"{raw.path(table)} changed under a stream; deliver new rows as a folder")
     return pieces.paths()[0]
 
 
-def _in_pieces(rows: DataFrame) -> DataFrame:
-    """Cut a file's rows into consecutive pieces, the same number for each batch."""
-    per_batch = max(1, math.ceil(rows.count() / BACKLOG_BATCHES / _ROWS_PER_PIECE))
-    placed = rows.withColumn("position", F.col("_metadata.row_index"))
-    return placed.repartitionByRange(per_batch * BACKLOG_BATCHES, "position").drop("position")
+def _in_pieces(n_rows: int) -> Layout:
+    """Cut a file's rows into consecutive pieces as they are read, as many for each batch."""
+    per_batch = max(1, math.ceil(n_rows / BACKLOG_BATCHES / _ROWS_PER_PIECE))
+    return Layout(rows_per_file=math.ceil(n_rows / (per_batch * BACKLOG_BATCHES)))
