@@ -84,3 +84,15 @@ def test_a_single_file_is_cut_into_batches_without_a_shuffle(spark, warehouse, t
         anomalies = QUERIES["stream_reconciliation"](spark, str(tmp_path), warehouse.folder)
     assert warehouse.table("live_anomalies").latest().version == 3
     assert_matches_sql(anomalies, "stream_reconciliation", folders)
+
+
+def test_sound_lines_are_counted_once_and_never_joined(answer, shuffling):
+    lines = [product(bulky(name), name) for name in IDS]
+    lines += [rows.modifier(name, name, bulky(name)) for name in IDS]
+    lines += [rows.modifier("loose", "0", "gone", 5), product("lost", "gone")]
+    with shuffling(times=1):
+        dropped = answer("dropped_lines", list(map(order, IDS)), lines)
+    assert dropped == [
+        ("0", "loose", "COF0001", "no_parent", 5),
+        ("gone", "lost", "COF0001", "no_order", 100),
+    ]

@@ -9,10 +9,11 @@ from tillbook.functions import json_lists, line_rules, order_rules, reductions
 from tillbook.functions.money import is_material, net_sum, or_zero, to_cents
 from tillbook.functions.reductions import SLOTS
 from tillbook.operators.census import CHARGES
-from tillbook.operators.lines import bundle_parents
+from tillbook.operators.lines import bundle_parents, missing_orders
 from tillbook.operators.orders import embedded_lines, with_listed_total
-from tillbook.support.joins import attach, drop_matching, stack
-from tillbook.support.skew import Shares, hot_keys
+from tillbook.support.joins import attach, drop_matching, keep_matching, sift, stack
+from tillbook.support.scratch import materialize
+from tillbook.support.skew import Shares, finer, hot_keys
 
 # The name under which each prorated charge is reported.
 CHARGE_KINDS = {"tax_amount": "tax", "additional_charge": "additional_charge"}
@@ -53,15 +54,22 @@ def dropped_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines whose money never reaches the item fact, each with the first reason that applies.
 
     A line under a bundle is never listed: its money goes with the bundle, whatever its own order.
+    Two narrow counts find the orders in which something is amiss; only their lines are joined.
     """
     in_order = ("order_id", _PARENT)
-    hot = hot_keys(lines, "order_id", "order_detail_id", in_order, (*in_order, "sku"))
-    order_ids = orders.select("order_id").distinct()
-    suspects = stack(_empty_bundles(lines, hot), _detached_modifiers(lines, hot))
-    marked = attach(suspects, order_ids, "order_id", how="inner", hot=hot)
-    orderless = drop_matching(lines, order_ids, hot=hot).withColumn("reason", F.lit("no_order"))
-    listed = stack(orderless, marked)
-    return drop_matching(listed, bundle_parents(lines), hot=hot_keys(lines, _PARENT)).select(
+    missing = materialize(missing_orders(lines, orders), "missing-orders")
+    doubtful = sift(lines, materialize(_orders_with_loose_modifiers(lines), "doubtful-orders"))
+    hot = finer(hot_keys(lines, "order_id", _PARENT))
+    hot_in_order = finer(hot_keys(lines, in_order, (*in_order, "sku"))) if hot else {}
+    hot_bundles = hot_keys(lines.where(line_rules.is_bundle()), "order_detail_id")
+    suspects = stack(
+        _empty_bundles(lines, hot_bundles),
+        _detached_modifiers(doubtful, hot_in_order),
+    )
+    marked = drop_matching(suspects, missing, nulls_match=True, hot=hot)
+    orderless = keep_matching(sift(lines, missing), missing, nulls_match=True, hot=hot)
+    listed = stack(orderless.withColumn("reason", F.lit("no_order")), marked)
+    return drop_matching(listed, bundle_parents(lines), hot=hot).select(
         "order_id", "order_detail_id", "sku", "reason", F.col("total_order_amount").alias("amount")
     )
 
@@ -167,7 +175,7 @@ def promo_totals_check(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _empty_bundles(lines: DataFrame, hot: Shares) -> DataFrame:
     filled = (
-        lines.where(line_rules.has_parent())
+        sift(lines.where(line_rules.has_parent()), bundle_parents(lines))
         .groupBy(F.col(_PARENT).alias("order_detail_id"))
         .agg(net_sum("quantity").alias("units"))
         .where(F.col("units") != 0)
@@ -177,6 +185,17 @@ def _empty_bundles(lines: DataFrame, hot: Shares) -> DataFrame:
     return empty.withColumn("reason", F.lit("empty_bundle"))
 
 
+def _orders_with_loose_modifiers(lines: DataFrame) -> DataFrame:
+    """The orders in which a modifier's parent and sku aren't those of a product."""
+    head = F.when(line_rules.is_product(), F.col("order_detail_id")).otherwise(F.col(_PARENT))
+    return (
+        lines.groupBy("order_id", head.alias("head"), "sku")
+        .agg(F.count("product_modifier_id").alias("modifiers"), F.count("*").alias("members"))
+        .where("modifiers > 0 AND (modifiers = members OR head IS NULL OR sku IS NULL)")
+        .select("order_id")
+    )
+
+
 def _detached_modifiers(lines: DataFrame, hot: Shares) -> DataFrame:
     products = lines.where(line_rules.is_product()).select(
         "order_id", F.col("order_detail_id").alias(_PARENT), "sku"

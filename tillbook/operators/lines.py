@@ -34,6 +34,13 @@ def bundle_parents(lines: DataFrame) -> DataFrame:
     return bundles.select(F.col("order_detail_id").alias("parent_order_detail_id")).distinct()
 
 
+def missing_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct order ids that lines name but that match no order, as null never does."""
+    named = stack(lines.select("order_id"), orders.select("order_id", F.lit(True).alias("found")))
+    ids = named.groupBy("order_id").agg(F.max("found").alias("found"))
+    return ids.where("found IS NULL OR order_id IS NULL").select("order_id")
+
+
 def line_roles(lines: DataFrame) -> DataFrame:
     """Each line's ``role``, and ``is_component`` if its parent is a bundle in any order."""
     described = lines.withColumn("role", line_rules.role())

@@ -53,6 +53,11 @@ def hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> Shares:
     return shares_of(spark, greatest.items(), total)
 
 
+def finer(hot: Shares) -> Shares:
+    """Smaller shares, for a table of which too few other rows are left to even the tasks out."""
+    return {key: 8 * count for key, count in hot.items()}
+
+
 def deal(rows: DataFrame, keys: Sequence[str], hot: Shares, name: str) -> DataFrame:
     """Add the column ``name``: the share that each row of a hot key falls to in turn, else 0.
 
