@@ -96,3 +96,11 @@ def test_sound_lines_are_counted_once_and_never_joined(answer, shuffling):
         ("0", "loose", "COF0001", "no_parent", 5),
         ("gone", "lost", "COF0001", "no_order", 100),
     ]
+
+
+def test_repeated_lines_are_found_without_shuffling_every_id_again(answer, shuffling):
+    lines = [product(bulky(name), name, product_id="cup") for name in (*IDS, "7")]
+    # Once for the items, and once to look for loose modifiers.
+    with shuffling(times=2):
+        causes = answer("recon_anomaly_causes", list(map(order, IDS)), lines)
+    assert causes == [("7", True, *[False] * 9)]

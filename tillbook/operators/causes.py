@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions import order_rules
 from tillbook.operators import audits
 from tillbook.operators.products import listing_counts
-from tillbook.support.joins import attach, stack
+from tillbook.support.joins import attach, sift, stack
+from tillbook.support.scratch import materialize
+from tillbook.support.skew import key_hash
 
 CAUSES = (
     "repeated_rows",
@@ -77,13 +79,21 @@ def _order_evidence(orders: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """The ids that an order has twice. Only lines whose short hash repeats are compared in full."""
+    ids = ("order_id", "order_detail_id")
+    hashed = lines.select(*ids, key_hash(*ids).alias("hash"))
+    repeats = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    likely = sift(hashed, materialize(repeats, "repeated-hashes"))
+    return likely.groupBy(*ids).count().where(F.col("count") > 1)
+
+
 def _line_evidence(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    repeated = lines.groupBy("order_id", "order_detail_id").count().where(F.col("count") > 1)
     lost = stack(
         audits.dropped_lines(lines, orders).where(F.col("amount") != 0).select("order_id"),
         audits.unallocated_charges(lines, orders).select("order_id"),
     )
     return stack(
-        repeated.select("order_id", F.lit(True).alias("repeated_rows")),
+        _repeated_lines(lines).select("order_id", F.lit(True).alias("repeated_rows")),
         lost.withColumn("lost_money", F.lit(True)),
     )
