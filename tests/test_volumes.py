@@ -104,3 +104,16 @@ def test_repeated_lines_are_found_without_shuffling_every_id_again(answer, shuff
     with shuffling(times=2):
         causes = answer("recon_anomaly_causes", list(map(order, IDS)), lines)
     assert causes == [("7", True, *[False] * 9)]
+
+
+def test_a_refresh_shuffles_only_the_rows_that_it_replaces(spark, warehouse, tmp_path, shuffling):
+    orders = [order(name, customer_email=bulky(name)) for name in IDS]
+    lines = [product(bulky(f"line {name}"), name, product_id="cup") for name in IDS]
+    updates = [rows.update(1, product("added", "0"))]
+    data_dir = write_tables(
+        tmp_path, pos_orders=orders, pos_order_details=lines, pos_detail_updates=updates
+    )
+    # The first publication shuffles the orders once and the lines once.
+    with shuffling(times=2):
+        fact = QUERIES["item_fact_refresh"](spark, data_dir, warehouse.folder)
+    assert_matches_sql(fact, "item_fact_refresh", data_dir)

@@ -27,7 +27,7 @@ from tillbook.operators.updates import corrected_lines, corrected_orders, surviv
 from tillbook.sources.raw import LINE_UPDATES, LINES, ORDER_UPDATES, ORDERS, RawTables
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
-from tillbook.support.joins import drop_matching, keep_matching, stack
+from tillbook.support.joins import distinct_matches, drop_matching, keep_few, keep_matching, stack
 from tillbook.support.parallel import run_together
 from tillbook.support.scratch import materialize, scratch_scope
 from tillbook.support.skew import hot_keys
@@ -115,21 +115,22 @@ def _unapplied(table: Table, raw: RawTables, *logs: str) -> Iterator[DataFrame]:
 def _raw_keys(publisher: Publisher) -> DataFrame:
     raw, file = publisher.raw, F.col(_FILE).alias("file")
     keys = stack(line_keys(raw.lines, "order_detail_id", file), raw.orders.select("order_id", file))
-    return publisher.publish("raw_keys", keys.distinct, inputs=(ORDERS, LINES))
+    return publisher.publish("raw_keys", lambda: keys, inputs=(ORDERS, LINES))
 
 
 def _first_load(pending: DataFrame, keys: DataFrame, raw: RawTables) -> Rebuild:
     """What the pending updates reach, with the rows that these orders were first loaded with."""
     # An update may move a line, so the orders that any version of it lay in have changed.
     versions = stack(keys, line_keys(raw.line_updates, "order_detail_id"))
-    moved_from = keep_matching(versions, pending.select("order_detail_id").distinct())
+    updated = pending.select("order_detail_id").dropna().distinct()
+    moved_from = distinct_matches(versions.select("order_id", "order_detail_id"), updated)
     reach = Reach.of(stack(pending.select("order_id"), moved_from.select("order_id")), versions)
-    named = keep_matching(keys, reach.needed).select("file").distinct()
-    files = [row.file for row in named.collect()]
+    named = distinct_matches(keys.select("order_id", "file"), reach.needed)
+    files = [row.file for row in named.select("file").distinct().collect()]
 
     def needed(rows: DataFrame) -> DataFrame:
         nearby = rows.where(F.col(_FILE).isin(files))
-        return keep_matching(nearby, reach.needed, hot=hot_keys(nearby, "order_id"))
+        return keep_few(nearby, reach.needed, hot=hot_keys(nearby, "order_id"))
 
     return Rebuild.stored(reach, lambda: needed(raw.lines), lambda: needed(raw.orders))
 
