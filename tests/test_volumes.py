@@ -117,3 +117,12 @@ def test_a_refresh_shuffles_only_the_rows_that_it_replaces(spark, warehouse, tmp
     with shuffling(times=2):
         fact = QUERIES["item_fact_refresh"](spark, data_dir, warehouse.folder)
     assert_matches_sql(fact, "item_fact_refresh", data_dir)
+
+
+def test_an_extract_leaves_the_lines_of_earlier_orders_unshuffled(answer, settings, shuffling):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orders = [order(name, order_date=rows.NOON.replace(year=2025)) for name in IDS[1:]]
+    lines = [product(name, name, product_name=bulky(name)) for name in IDS]
+    with shuffling(times=0):
+        extract = answer("extract_order_details", [*orders, order("0"), order("0")], lines)
+    assert [line[:2] for line in extract] == [("0", "0")] * 2

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import midnight
-from tillbook.support.joins import attach
+from tillbook.support.joins import attach, sift
 from tillbook.support.parallel import run_together
 from tillbook.support.skew import hot_keys
 
@@ -26,7 +26,8 @@ def lines_since(lines: DataFrame, orders: DataFrame, start: date) -> DataFrame:
         lambda: hot_keys(lines, "order_id"),
         lambda: hot_keys(recent, "order_id"),
     )
-    return attach(lines, recent, "order_id", how="inner", hot=hot_lines, hot_in_other=hot_orders)
+    likely = sift(lines, recent)
+    return attach(likely, recent, "order_id", how="inner", hot=hot_lines, hot_in_other=hot_orders)
 
 
 def report_since(report: DataFrame, start: date) -> DataFrame:
