@@ -126,3 +126,15 @@ def test_an_extract_leaves_the_lines_of_earlier_orders_unshuffled(answer, settin
     with shuffling(times=0):
         extract = answer("extract_order_details", [*orders, order("0"), order("0")], lines)
     assert [line[:2] for line in extract] == [("0", "0")] * 2
+
+
+def test_validation_leaves_clean_rows_unshuffled(spark, settings, warehouse, tmp_path, shuffling):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = [rows.modifier(name, "a", "cup", product_modifier_id=bulky(name)) for name in IDS]
+    lines += [product("cup", "a"), rows.modifier("stray", "b", "cup")]
+    data_dir = write_tables(tmp_path, pos_orders=[order("a")], pos_order_details=lines)
+    with shuffling(times=0):
+        findings = QUERIES["validate_order_details"](spark, data_dir, warehouse.folder)
+    assert records(findings) == [("stray", "no_order", 1), ("stray", "parent_in_other_order", 1)]
+    assert warehouse.table("order_details_clean").read().count() == len(lines) - 1
+    assert warehouse.table("order_details_quarantine").read().count() == 1

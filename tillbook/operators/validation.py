@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import json_lists, line_rules
 from tillbook.functions.money import CURRENCY
+from tillbook.operators.lines import missing_orders
 from tillbook.sources import schemas
-from tillbook.support.joins import attach, drop_matching, keep_matching, stack
+from tillbook.support.joins import attach, distinct_matches, drop_few, keep_matching, sift, stack
 from tillbook.support.scratch import materialize
 from tillbook.support.skew import hot_keys
 
 REPEATED_ID = "repeated_id"
 
+_PARENT = "parent_order_detail_id"
+
 # The amounts that an order's subtotal, discount and total are made of.
 _ORDER_AMOUNTS = (
     "total_order_amount",
@@ -74,9 +77,9 @@ def line_findings(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def separate(rows: DataFrame, findings: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into the clean ones and those of failing ids, which get their id's ``rules``."""
     failing = findings.groupBy(key).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    hot = hot_keys(rows, key)
-    clean = drop_matching(rows, findings.select(key), hot=hot)
-    return clean, attach(rows, failing, key, how="inner", hot=hot)
+    hot, ids = hot_keys(rows, key), findings.select(key)
+    clean = drop_few(rows, ids, hot=hot)
+    return clean, attach(sift(rows, ids), failing, key, how="inner", hot=hot)
 
 
 def _row_findings(rows: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
@@ -90,23 +93,25 @@ def _row_findings(rows: DataFrame, key: str, rules: Mapping[str, Column]) -> Dat
 
 
 def _broken_links(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct link and rule that it breaks. Copies are combined first, in ``count``."""
-    links = lines.groupBy(
-        "order_detail_id", "order_id", "parent_order_detail_id", "product_modifier_id"
-    ).count()
-    orphans = drop_matching(links, orders.select("order_id").distinct())
-
-    parents = lines.select(F.col("order_detail_id").alias("parent_order_detail_id"), "order_id")
-    children = links.where(line_rules.has_parent())
-    strays = materialize(drop_matching(children, parents.distinct()), "stray-lines")
-    elsewhere = (
-        keep_matching(parents.drop("order_id"), strays.select("parent_order_detail_id").distinct())
-        .distinct()
-        .withColumn("rule", F.lit("parent_in_other_order"))
-    )
+    """Each distinct link and rule that it breaks. Copies are combined first, in ``count``.
+
+    The missing orders and parents are found from ids alone, and then the lines that name them.
+    """
+
+    def links(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_detail_id", "order_id", _PARENT, "product_modifier_id").count()
+
+    def links_to(missing: DataFrame) -> DataFrame:
+        return keep_matching(links(sift(lines, missing)), missing, nulls_match=True)
+
+    orphans = links_to(materialize(missing_orders(lines, orders), "missing-orders"))
+    absent = materialize(_missing_parents(lines), "missing-parents")
+    ids = lines.select(F.col("order_detail_id").alias(_PARENT))
+    elsewhere = distinct_matches(ids, absent.select(_PARENT).distinct())
+    elsewhere = elsewhere.withColumn("rule", F.lit("parent_in_other_order"))
     unattached = stack(
-        attach(strays, elsewhere, "parent_order_detail_id"),
-        links.where(~line_rules.has_parent()),
+        attach(links_to(absent), elsewhere, _PARENT),
+        links(lines.where(~line_rules.has_parent() & ~line_rules.is_product())),
     )
     rule = F.coalesce("rule", F.when(~line_rules.is_product(), "no_parent"))
     return stack(
@@ -115,5 +120,21 @@ def _broken_links(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _missing_parents(lines: DataFrame) -> DataFrame:
+    """Each order and parent id that a line names, but that no line of that order has."""
+    mentions = F.array(
+        F.struct(F.col("order_detail_id").alias(_PARENT), F.lit(True).alias("found")),
+        F.struct(_PARENT, F.lit(False).alias("found")),
+    )
+    return (
+        lines.select("order_id", F.inline(mentions))
+        .where(line_rules.has_parent())
+        .groupBy("order_id", _PARENT)
+        .agg(F.max("found").alias("found"))
+        .where("NOT found OR order_id IS NULL")
+        .drop("found")
+    )
+
+
 def _any(tests: Iterable[Column]) -> Column:
     return reduce(or_, tests)
