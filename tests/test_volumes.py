@@ -138,3 +138,13 @@ def test_validation_leaves_clean_rows_unshuffled(spark, settings, warehouse, tmp
     assert records(findings) == [("stray", "no_order", 1), ("stray", "parent_in_other_order", 1)]
     assert warehouse.table("order_details_clean").read().count() == len(lines) - 1
     assert warehouse.table("order_details_quarantine").read().count() == 1
+
+
+def test_products_meet_modifiers_and_orders_in_one_shuffle(spark, settings, tmp_path, shuffling):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = [product(name, name, product_name=bulky(name)) for name in IDS]
+    lines += [rows.modifier(f"on {name}", name, name, 5) for name in IDS]
+    data_dir = write_tables(tmp_path, pos_orders=list(map(order, IDS)), pos_order_details=lines)
+    with shuffling(times=1):
+        items = QUERIES["plain_items"](spark, data_dir).toArrow()
+    assert_matches_sql(items, "plain_items", data_dir)

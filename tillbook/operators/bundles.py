@@ -90,6 +90,7 @@ def _with_factors(parts: DataFrame, prorated: DataFrame, census: Census) -> Data
             F.count_if(~is_component).alias("bundle_rows"),
             net_sum(F.when(is_component, F.col("quantity"))).alias("total_quantity"),
         )
+        .where("bundle_rows > 0")
     )
     factor = F.try_divide("quantity", F.col("total_quantity") * F.col("bundle_rows"))
     copies = F.sequence(F.lit(1), F.when(is_component, F.col("bundle_rows")).otherwise(1))

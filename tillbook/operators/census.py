@@ -24,7 +24,7 @@ CHARGES = {
 
 @dataclass(frozen=True)
 class Census:
-    """What each order has to share out, which bundles are empty, and which keys are hot.
+    """What each order has to share out, which links lead to bundles, and which keys are hot.
 
     ``pools`` has a row per order id that has lines, with its number of ``order_rows`` and, for each
     charge, ``<charge>_weight``, the sum of the lines' weights, and ``<charge>_pool``, the sum of
@@ -32,6 +32,7 @@ class Census:
     """
 
     pools: DataFrame
+    bundles: DataFrame
     childless_bundles: DataFrame
     # Order ids, as they are hot among order rows, among lines and among sold items.
     hot_orders: skew.Shares
@@ -52,8 +53,8 @@ def take_census(lines: DataFrame, orders: DataFrame, with_links: bool = True) ->
     )
     grouped = entries.where("kind IS NOT NULL").groupBy("kind", "key").agg(*_aggregates())
     is_large = f"members + heads > {skew.MIN_HOT_ROWS}"
-    is_childless = "kind = 'link' AND members = 0"
-    counts = materialize(grouped.where(f"kind = 'order' OR {is_large} OR {is_childless}"), "census")
+    is_bundle = "kind = 'link' AND heads > 0"
+    counts = materialize(grouped.where(f"kind = 'order' OR {is_large} OR {is_bundle}"), "census")
 
     # Order ids may be hot in either table, and a line counts under two links at most.
     ranked = counts.where(is_large).orderBy(F.expr("members + heads").desc())
@@ -82,7 +83,8 @@ def take_census(lines: DataFrame, orders: DataFrame, with_links: bool = True) ->
         pools=counts.where("kind = 'order' AND members > 0").selectExpr(
             "key AS order_id", "heads AS order_rows", *sums
         ),
-        childless_bundles=counts.where(is_childless).selectExpr("key AS link"),
+        bundles=counts.where(is_bundle).selectExpr("key AS link"),
+        childless_bundles=counts.where(f"{is_bundle} AND members = 0").selectExpr("key AS link"),
         hot_orders=shares({row.hash: row.heads for row in by_order}),
         hot_lines=hot_lines,
         hot_items=shares(items),

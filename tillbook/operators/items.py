@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import json_lists, line_rules, reductions
-from tillbook.functions.line_rules import BUNDLE, COMPONENT, PLAIN
+from tillbook.functions.line_rules import BUNDLE, COMPONENT, MODIFIER, PLAIN
 from tillbook.functions.reductions import ITEM_LISTS, SLOTS
 from tillbook.functions.variants import variant
 from tillbook.operators import bundles, modifiers
@@ -18,7 +18,7 @@ from tillbook.operators.census import CHARGES, Census, take_census
 from tillbook.operators.lines import AMOUNTS, SLOT_AMOUNTS, with_promo_amounts
 from tillbook.operators.proration import prorate
 from tillbook.sources.schemas import Schema, conform
-from tillbook.support.joins import attach, stack
+from tillbook.support.joins import sift, stack
 from tillbook.support.scratch import materialize
 
 # The product under which an order's additional charge is sold.
@@ -102,27 +102,23 @@ def sellable_lines(lines: DataFrame, census: Census, *roles: str) -> DataFrame:
     carries exactly its sku. Other modifiers are lost; ``audits.dropped_lines`` lists them. Bundles
     and their components share a ``link``, and a bundle inside a bundle appears in both roles.
 
-    One join brings products their modifiers and tells children whether their parent is a bundle.
+    A few children of other lines may pass as components; the join to the bundles drops them.
     """
-    is_bundle, role = line_rules.is_bundle(), F.col("role")
-    is_modifier = ~line_rules.is_product() & line_rules.has_parent() & F.col("sku").isNotNull()
-    is_wanted = (is_modifier & F.lit(PLAIN in roles)) | (is_bundle & F.lit(BUNDLE in roles))
-    own_link = line_rules.bundle_link("order_detail_id")
-    link = F.when(is_bundle, own_link).otherwise(line_rules.modifier_link(_PARENT)).alias("link")
-    totals = (
-        with_promo_amounts(lines.where(is_wanted))
-        .groupBy(link)
-        .agg(F.lit(True).alias("is_linked"), *modifiers.raw_totals())
-    )
-    cast = lines.select("*", F.inline(_roles_and_links())).where(role.isin(*roles))
-    joined = attach(cast, totals, "link", hot=census.hot_links)
-    sellable = joined.where((role != COMPONENT) | F.col("is_linked"))
-    return with_promo_amounts(sellable, by_role=True).withColumns(
-        {
-            "promotions": reductions.promotions_on_items(),
-            "link": F.when(role != PLAIN, F.col("link")),
-        }
+    role, is_child = F.col("role"), line_rules.has_parent()
+    cast = (
+        lines.where(line_rules.is_product() | (is_child & F.col("sku").isNotNull()))
+        .withColumn("role", line_rules.role())
+        .where(role.isin(*roles, MODIFIER) if PLAIN in roles else role.isin(*roles))
     )
+    if COMPONENT in roles:
+        children = lines.where(is_child).withColumn("link", line_rules.bundle_link(_PARENT))
+        components = sift(children, census.bundles).drop("link")
+        cast = cast.unionByName(components.withColumn("role", F.lit(COMPONENT)))
+    described = with_promo_amounts(cast, by_role=True).withColumns(_carried_columns())
+    link = F.when(role.isin(PLAIN, MODIFIER), line_rules.modifier_link("head_id"))
+    link = link.otherwise(line_rules.bundle_link("head_id"))
+    sellable = modifiers.with_raw_totals(described, link, census).drop("head_id")
+    return sellable.withColumn("link", F.when(role != PLAIN, F.col("link")))
 
 
 def plain_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -269,16 +265,14 @@ def item_variants(items: DataFrame, *names: str) -> DataFrame:
 
 
 @cache
-def _roles_and_links() -> Column:
-    def part(role: str, link: Column) -> Column:
-        return F.struct(F.lit(role).alias("role"), link.alias("link"))
-
-    as_bundle = part(BUNDLE, line_rules.bundle_link("order_detail_id"))
-    as_plain = part(PLAIN, line_rules.modifier_link("order_detail_id"))
-    return F.array(
-        F.when(line_rules.is_bundle(), as_bundle).when(line_rules.is_product(), as_plain),
-        F.when(line_rules.has_parent(), part(COMPONENT, line_rules.bundle_link(_PARENT))),
-    )
+def _carried_columns() -> dict[str, Column]:
+    """What lines take into the shuffle: one id, and for modifiers only what products get."""
+    role = F.col("role")
+    names = ("product_id", "product_generic_name", "quantity", "base_price", "tax_percentage")
+    own = {name: F.col(name) for name in (*names, "discounts")}
+    own["promotions"] = reductions.promotions_on_items()
+    head = F.when(role.isin(PLAIN, BUNDLE), F.col("order_detail_id")).otherwise(F.col(_PARENT))
+    return {"head_id": head, **{name: F.when(role != MODIFIER, own[name]) for name in own}}
 
 
 def _priced(lines: DataFrame, orders: DataFrame, census: Census, *roles: str) -> DataFrame:

@@ -102,7 +102,9 @@ def _promo_amounts(by_role: bool) -> tuple[Column, ...]:
     def slot_amount(slot: int) -> Column:
         discount = F.get("_discounts", slot - 1)
         if slot == SLOTS[-1]:
-            counts = F.col("role") == line_rules.COMPONENT if by_role else ~line_rules.is_product()
+            counts = ~line_rules.is_product()
+            if by_role:
+                counts |= F.col("role") == line_rules.COMPONENT
             discount = F.when(counts, discount)
         return or_zero(discount) + or_zero(F.get("_promotions", slot - 1))
 

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import line_rules
+from tillbook.functions.line_rules import MODIFIER
 from tillbook.functions.money import or_zero
-from tillbook.operators.census import take_census
+from tillbook.operators.census import Census, take_census
 from tillbook.operators.lines import AMOUNTS, with_promo_amounts
 from tillbook.operators.proration import over_all_copies
 from tillbook.support.joins import attach
 
 _JOINED_TEXTS = ("product_name", "modifier_product_sku")
+_TOTALLED = (*_JOINED_TEXTS, *AMOUNTS)
 
 
 def modifier_rollup(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per order, parent and sku, with the modifiers' joined names and prorated sums."""
     modifiers = with_promo_amounts(lines.where(~line_rules.is_product()))
-    totals = modifiers.groupBy("order_id", "parent_order_detail_id", "sku").agg(*raw_totals())
+    totals = _totals_by(modifiers, "order_id", "parent_order_detail_id", "sku")
     census = take_census(lines, orders, with_links=False)
     pooled = attach(totals, census.pools, "order_id", hot=census.hot_lines)
     return pooled.withColumns(
@@ -28,21 +30,29 @@ def modifier_rollup(lines: DataFrame, orders: DataFrame) -> DataFrame:
     ).select(*totals.columns)
 
 
-@cache
-def raw_totals() -> tuple[Column, ...]:
-    """Aggregates: the joined names and summed money of the modifiers among a group's lines."""
-
-    def of_modifier(name: str) -> Column:
-        return F.when(~line_rules.is_product(), F.col(name))
+def with_raw_totals(rows: DataFrame, link: Column, census: Census) -> DataFrame:
+    """Fold the rows whose ``role`` is modifier into the others of their order and ``link``.
 
-    return (
-        *(_joined(of_modifier(text)).alias(f"mod_{text}") for text in _JOINED_TEXTS),
-        *(F.sum(of_modifier(amount)).alias(f"mod_{amount}") for amount in AMOUNTS),
-    )
+    Those get the modifiers' joined names and summed money as ``mod_<column>``. The rows are
+    shuffled once, by order, which also serves the proration that follows. Only when an order is
+    too large for one task do they meet in a join, which can be split.
+    """
+    is_modifier = F.col("role") == MODIFIER
+    if census.hot_lines:
+        linked = rows.withColumn("link", link)
+        totals = _totals_by(linked.where(is_modifier), "link")
+        return attach(linked.where(~is_modifier), totals, "link", hot=census.hot_links)
+    family = Window.partitionBy("order_id", "link")
+    totals = {
+        f"mod_{name}": _total(name, F.when(is_modifier, F.col(name))).over(family)
+        for name in _TOTALLED
+    }
+    gathered = rows.repartition("order_id").withColumn("link", link).withColumns(totals)
+    return _with_joined_texts(gathered.where(~is_modifier))
 
 
 def add_modifier_amounts(prorated: DataFrame) -> DataFrame:
-    """Add the ``raw_totals`` that stand beside prorated products to these products' own money."""
+    """Add the raw totals that stand beside prorated products to these products' own money."""
     return prorated.withColumns({amount: _with_modifiers(amount) for amount in AMOUNTS})
 
 
@@ -55,10 +65,20 @@ def _prorated_total(amount: str) -> Column:
     return over_all_copies(F.col(f"mod_{amount}"), amount)
 
 
-def _joined(column: Column) -> Column:
-    """Aggregate: the distinct values, sorted and comma-separated; null if there are none.
+def _totals_by(modifiers: DataFrame, *keys: str) -> DataFrame:
+    totals = (_total(name, F.col(name)).alias(f"mod_{name}") for name in _TOTALLED)
+    return _with_joined_texts(modifiers.groupBy(*keys).agg(*totals))
 
-    The set is merged map-side and holds each of the menu's options at most once.
-    """
-    values = F.sort_array(F.collect_set(column))
-    return F.when(F.size(values) > 0, F.array_join(values, ","))
+
+def _total(name: str, value: Column) -> Column:
+    """Aggregate: a sum, or a set of texts, which holds each of the menu's options at most once."""
+    return F.collect_set(value) if name in _JOINED_TEXTS else F.sum(value)
+
+
+def _with_joined_texts(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({f"mod_{text}": _joined(f"mod_{text}") for text in _JOINED_TEXTS})
+
+
+def _joined(values: str) -> Column:
+    """A set's values, sorted and comma-separated; null if there are none."""
+    return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ","))
