@@ -148,3 +148,13 @@ def test_products_meet_modifiers_and_orders_in_one_shuffle(spark, settings, tmp_
     with shuffling(times=1):
         items = QUERIES["plain_items"](spark, data_dir).toArrow()
     assert_matches_sql(items, "plain_items", data_dir)
+
+
+def test_the_item_fact_is_published_without_a_second_shuffle(spark, warehouse, tmp_path, shuffling):
+    orders = [order(name, customer_email=bulky(name)) for name in IDS]
+    lines = [product(name, name) for name in IDS]
+    data_dir = write_tables(tmp_path, pos_orders=orders, pos_order_details=lines)
+    # Orders go once to their items, and for their own fact once by id and once by day.
+    with shuffling(times=3):
+        report = QUERIES["reconciliation_report"](spark, data_dir, warehouse.folder)
+    assert_matches_sql(report, "reconciliation_report", data_dir)

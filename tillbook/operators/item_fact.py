@@ -87,6 +87,9 @@ def item_sales(
 
 
 def _under_headers(sold: DataFrame, headers: DataFrame, census: Census) -> DataFrame:
+    # Both sides grow with the orders. Their files are so compressed that Spark would take hundreds
+    # of thousands of wide rows for a table worth broadcasting.
+    headers = headers.hint("merge")
     return attach(
         sold, headers, "refId", how="inner", hot=census.hot_items, hot_in_other=census.hot_orders
     )
