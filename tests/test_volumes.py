@@ -158,3 +158,11 @@ def test_the_item_fact_is_published_without_a_second_shuffle(spark, warehouse, t
     with shuffling(times=3):
         report = QUERIES["reconciliation_report"](spark, data_dir, warehouse.folder)
     assert_matches_sql(report, "reconciliation_report", data_dir)
+
+
+def test_the_extract_of_a_new_report_shuffles_products_twice(spark, warehouse, tmp_path, shuffling):
+    lines = [product(name, name, product_id=bulky(name)) for name in IDS]
+    data_dir = write_tables(tmp_path, pos_orders=list(map(order, IDS)), pos_order_details=lines)
+    with shuffling(times=2):
+        extract = QUERIES["extract_reconciliation"](spark, data_dir, warehouse.folder)
+    assert_matches_sql(extract, "extract_reconciliation", data_dir)
