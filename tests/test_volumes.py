@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import contextmanager
 from random import Random
 
@@ -14,7 +15,7 @@ from tests.recording import recorded
 from tests.rows import deliver, order, product, write_tables
 from tillbook.plans.catalog import QUERIES
 from tillbook.sources.tables import Layout, Table
-from tillbook.support import joins
+from tillbook.support import joins, skew
 
 IDS = [str(number) for number in range(200)]
 BULK = 20_000
@@ -166,3 +167,49 @@ def test_the_extract_of_a_new_report_shuffles_products_twice(spark, warehouse, t
     with shuffling(times=2):
         extract = QUERIES["extract_reconciliation"](spark, data_dir, warehouse.folder)
     assert_matches_sql(extract, "extract_reconciliation", data_dir)
+
+
+def test_the_extract_of_a_new_report_shuffles_orders_twice(spark, warehouse, tmp_path, shuffling):
+    listed = {"order_details": '[{"product_type": "Food"}, {}]'}
+    orders = [order(name, customer_email=bulky(name), **listed) for name in IDS]
+    orders += [order("7", order_date=rows.NOON.replace(year=2025), **listed), order("8")]
+    orders += [order(None, order_date=None, **listed)] * 2
+    lines = [product(name, name) for name in IDS]
+    data_dir = write_tables(tmp_path, pos_orders=orders, pos_order_details=lines)
+    # Once to their items, and once by day.
+    with shuffling(times=2):
+        extract = QUERIES["extract_reconciliation"](spark, data_dir, warehouse.folder)
+    assert_matches_sql(extract, "extract_reconciliation", data_dir)
+    fact, unpublished = warehouse.table("order_fact").read(), QUERIES["order_fact"](spark, data_dir)
+    assert records(fact.where("refId = '7'"), "items_qty", "food_qty") == [(4, 2)] * 2
+    assert Counter(fact.collect()) == Counter(unpublished.collect())
+
+
+def test_more_items_take_more_tasks_and_no_more_shuffles(
+    spark, settings, monkeypatch, warehouse, tmp_path, shuffling
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 40)
+    settings({"spark.sql.shuffle.partitions": "2"})
+    orders = [order(name, customer_email=bulky(name)) for name in IDS]
+    lines = [product(name, name, product_id=bulky(f"line {name}")) for name in IDS]
+    lines += [rows.modifier(f"{n} on {name}", name, name, 5) for name in IDS for n in range(4)]
+    data_dir = write_tables(tmp_path, pos_orders=orders, pos_order_details=lines)
+    # The orders once and the products twice.
+    with shuffling(times=3):
+        fact = QUERIES["item_fact"](spark, data_dir, warehouse.folder)
+    # All items are of one month, so a file holds all that its task sorted.
+    files = (tmp_path / "warehouse" / "item_fact").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= skew.ROWS_PER_TASK
+    assert_matches_sql(fact, "item_fact", data_dir)
+
+
+def test_counted_tasks_and_split_keys_leave_the_extract_the_same(
+    spark, monkeypatch, warehouse, tangled_dir
+):
+    monkeypatch.setattr(skew, "tasks_for", lambda spark, n_rows: 5)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "HOT_KEYS_PER_PARTITION", 1000)
+    extract = QUERIES["extract_reconciliation"](spark, tangled_dir, warehouse.folder)
+    assert_matches_sql(extract, "extract_reconciliation", tangled_dir)
+    for fact in ("order_fact", "item_fact"):
+        assert_matches_sql(warehouse.table(fact).read(), fact, tangled_dir)

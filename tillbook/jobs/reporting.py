@@ -47,7 +47,9 @@ class Publisher:
         self._fingerprint = cache(raw.fingerprint)
 
     def order_fact(self) -> DataFrame:
-        return self.publish("order_fact", lambda: order_fact(self.raw.orders), inputs=[ORDERS])
+        return self.publish(
+            "order_fact", lambda: order_fact(self.raw.orders, scan_twice=True), inputs=[ORDERS]
+        )
 
     def item_fact(self) -> DataFrame:
         raw = self.raw

@@ -41,6 +41,8 @@ class Census:
     # Links, as they are hot among all lines and among bundles.
     hot_links: skew.Shares
     hot_bundles: skew.Shares
+    # All steps by order take the same number of tasks, which lets them share their shuffles.
+    tasks: int | None
 
 
 def take_census(lines: DataFrame, orders: DataFrame, with_links: bool = True) -> Census:
@@ -90,6 +92,7 @@ def take_census(lines: DataFrame, orders: DataFrame, with_links: bool = True) ->
         hot_items=shares(items),
         hot_links=hot_links,
         hot_bundles=shares({row.hash: row.heads for row in by_link}),
+        tasks=skew.tasks_for(spark, total),
     )
 
 

@@ -52,10 +52,13 @@ def item_fact(lines: DataFrame, orders: DataFrame, product_master: DataFrame) ->
     sold = items.with_promo_names(described).select(
         *_item_columns(), *items.promo_slot_columns(), *variants.PHRASES
     )
-    promoted = attach(with_payments(orders), promotions, "order_id", hot=priced.census.hot_orders)
+    census = priced.census
+    promoted = attach(
+        with_payments(orders), promotions, "order_id", hot=census.hot_orders, tasks=census.tasks
+    )
     slots = (f"{prefix}{slot}" for prefix in ("promoName", "promoValue") for slot in SLOTS)
     headers = promoted.select(*_order_columns(), *money_columns_item_form(), *slots)
-    rows = once_per_listing(_under_headers(sold, headers, priced.census), product_master)
+    rows = once_per_listing(_under_headers(sold, headers, census), product_master)
     constants = {**CONSTANTS, "userPlatform": till_system(orders.sparkSession)}
     completed = rows.select(
         "*",
@@ -91,7 +94,13 @@ def _under_headers(sold: DataFrame, headers: DataFrame, census: Census) -> DataF
     # of thousands of wide rows for a table worth broadcasting.
     headers = headers.hint("merge")
     return attach(
-        sold, headers, "refId", how="inner", hot=census.hot_items, hot_in_other=census.hot_orders
+        sold,
+        headers,
+        "refId",
+        how="inner",
+        hot=census.hot_items,
+        hot_in_other=census.hot_orders,
+        tasks=census.tasks,
     )
 
 

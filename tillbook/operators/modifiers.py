@@ -47,7 +47,8 @@ def with_raw_totals(rows: DataFrame, link: Column, census: Census) -> DataFrame:
         f"mod_{name}": _total(name, F.when(is_modifier, F.col(name))).over(family)
         for name in _TOTALLED
     }
-    gathered = rows.repartition("order_id").withColumn("link", link).withColumns(totals)
+    by_order = rows.repartition(*filter(None, [census.tasks, "order_id"]))
+    gathered = by_order.withColumn("link", link).withColumns(totals)
     return _with_joined_texts(gathered.where(~is_modifier))
 
 

@@ -18,17 +18,28 @@ from tillbook.operators.orders import (
 )
 from tillbook.sources.fact_schemas import ORDER_FACT
 from tillbook.sources.schemas import conform
+from tillbook.support.joins import sift, sift_out
+from tillbook.support.scratch import materialize
 from tillbook.support.session import till_system
-from tillbook.support.skew import hot_keys, sum_over_key
+from tillbook.support.skew import hot_keys, key_hash, sum_over_key
 
+_COUNTS = ("items_qty", "food_qty")
 
-def order_fact(orders: DataFrame) -> DataFrame:
+
+def order_fact(orders: DataFrame, scan_twice: bool = False) -> DataFrame:
     """Build the order fact. An order's item counts add up over all its rows.
 
-    The bulky JSON is parsed once and dropped before the one shuffle.
+    The bulky JSON is parsed once and dropped before the one shuffle. With ``scan_twice``, little
+    more than the rows of repeated ids go through that, which suits a fact that is shuffled again.
     """
     hot = hot_keys(orders, "order_id")
-    return sum_over_key(row_facts(orders), "refId", hot, "items_qty", "food_qty")
+    if not scan_twice:
+        return sum_over_key(row_facts(orders), "refId", hot, *_COUNTS)
+    hashed = orders.withColumn("id_hash", key_hash("order_id"))
+    repeats = hashed.groupBy("id_hash").count().where("count > 1").select("id_hash")
+    repeats = materialize(repeats, "repeated-orders")
+    summed = sum_over_key(row_facts(sift(hashed, repeats)), "refId", hot, *_COUNTS)
+    return row_facts(sift_out(hashed, repeats)).unionByName(summed)
 
 
 def row_facts(orders: DataFrame, *carried: str) -> DataFrame:

@@ -10,6 +10,8 @@ sum of weights grows n-fold with it, so the order's charge is shared among the c
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,9 @@ def prorate(rows: DataFrame, orders: DataFrame, census: Census) -> DataFrame:
     # Missing orders get a blank row. That makes both joins inner ones, which split on either side.
     missing = census.pools.where("order_rows = 0").select("order_id")
     order_rows = stack(orders.select("order_id", *CHARGES.values()), missing)
-    pooled = attach(order_rows, census.pools, "order_id", how="inner", hot=census.hot_orders)
-    joined = attach(
-        rows, pooled, "order_id", how="inner", hot=census.hot_lines, hot_in_other=census.hot_orders
-    )
+    join = partial(attach, how="inner", tasks=census.tasks)
+    pooled = join(order_rows, census.pools, "order_id", hot=census.hot_orders)
+    joined = join(rows, pooled, "order_id", hot=census.hot_lines, hot_in_other=census.hot_orders)
     return joined.withColumns(
         {charge: _share(F.col(charge), charge, total) for charge, total in CHARGES.items()}
     )

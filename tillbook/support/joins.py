@@ -10,6 +10,9 @@ such a join also compares a seeded hash of the key, and gets a partitioning of i
 
 A join that concerns only a small part of a table ``sift``s it first, so that the rest isn't
 shuffled when the keys outgrow a broadcast.
+
+Adaptive execution sizes tasks by their compressed input, so a join that makes much wider rows of it
+would spill them. Such a join is given its number of ``tasks``.
 """
 
 from __future__ import annotations
@@ -35,11 +38,12 @@ def attach(
     how: str = "left",
     hot: Shares | None = None,
     hot_in_other: Shares | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``other`` to the rows with the same non-null ``keys``."""
     if hot_in_other and how != "inner":
         raise ValueError("only an inner join can split its right side")
-    return _join(rows, other, keys, how, hot, hot_in_other)
+    return _join(rows, other, keys, how, hot, hot_in_other, tasks=tasks)
 
 
 def keep_matching(
@@ -64,6 +68,11 @@ def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _sieve_join(rows, keys, "left_semi")
 
 
+def sift_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``sift`` leaves, none of which equals one of ``keys``."""
+    return _sieve_join(rows, keys, "left_anti")
+
+
 def keep_few(rows: DataFrame, keys: DataFrame, hot: Shares | None = None) -> DataFrame:
     """``keep_matching`` that shuffles little more than the rows it keeps."""
     return keep_matching(sift(rows, keys), keys, hot=hot)
@@ -74,7 +83,7 @@ def drop_few(
 ) -> DataFrame:
     """``drop_matching`` that scans twice, and shuffles little more than the rows it drops."""
     cleared = drop_matching(sift(rows, keys), keys, nulls_match, hot)
-    return _sieve_join(rows, keys, "left_anti").union(cleared)
+    return sift_out(rows, keys).union(cleared)
 
 
 def distinct_matches(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
@@ -120,6 +129,7 @@ def _join(
     hot: Shares | None,
     hot_in_other: Shares | None = None,
     nulls_match: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     shares = []
     if hot:
@@ -133,8 +143,12 @@ def _join(
     aliases = {key: f"_other_{key}" for key in (*keys, *shares)}
     equals = "<=>" if nulls_match else "="
     tests = [f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()]
+    compared = [f"`{key}`" for key in aliases]
     if hot is None or shares:
         seed = zlib.crc32(" ".join([how, *other.columns]).encode())
         tests.append(f"hash({seed}, `{keys[0]}`) = hash({seed}, `{aliases[keys[0]]}`)")
+        compared.append(f"hash({seed}, `{keys[0]}`)")
+    if tasks:
+        rows, other = (side.repartition(tasks, *map(F.expr, compared)) for side in (rows, other))
     joined = rows.join(other.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
     return joined.drop(*aliases.values(), *shares)

@@ -23,6 +23,9 @@ Shares = Mapping[int, int]
 HOT_KEYS_PER_PARTITION = 4
 MIN_HOT_ROWS = 1000
 
+# This many rows of a fact take about 250 MB while they are sorted.
+ROWS_PER_TASK = 200_000
+
 
 def key_hash(*keys: Column | str) -> Column:
     return F.xxhash64(*keys)
@@ -33,6 +36,13 @@ def most_hot_keys(spark: SparkSession) -> int:
     return HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks can sort that many wide rows in memory; None if Spark uses as many anyway."""
+    needed = -(-n_rows // ROWS_PER_TASK)
+    anyway = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return needed if needed > anyway else None
+
+
 def shares_of(spark: SparkSession, counts: Iterable[tuple[int, int]], total: int) -> Shares:
     """The hot keys among (hash, rows), in a table of ``total`` rows.
 
